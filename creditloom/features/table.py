@@ -1,6 +1,6 @@
 """The feature table: every usable application with the blocks of its five histories."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
@@ -12,7 +12,7 @@ from creditloom.columns import APPLICANT, LABEL, text_columns
 from creditloom.concurrency import all_at_once
 from creditloom.features import applications, histories
 from creditloom.operators.encode import NO_CATEGORIES, Codes, Vocabulary
-from creditloom.operators.joins import attach
+from creditloom.operators.joins import attach, attach_packed
 from creditloom.sources.schemas import HISTORY_SOURCES
 
 Sources = Mapping[str, DataFrame]
@@ -56,11 +56,11 @@ class Encoding:
         return self.vocabularies.get(table, NO_CATEGORIES)
 
 
-def feature_table(sources: Sources, encoding: Encoding) -> DataFrame:
+def feature_table(sources: Sources, encoding: Encoding, only: Collection[str] | None = None) -> DataFrame:
     """One row per usable application. The features of a history that the applicant lacks are null.
 
     Each history is reduced to one row per applicant before it is joined, and all joins share that one
-    partitioning. The plan is lazy, so features that a caller does not select are never computed.
+    partitioning. With ``only``, features other than the named ones are neither returned nor computed.
     """
     blocks = [
         histories.bureau_block(
@@ -72,12 +72,15 @@ def feature_table(sources: Sources, encoding: Encoding) -> DataFrame:
         histories.credit_card_block(sources["credit_card_balance"], encoding.of("credit_card_balance")),
     ]
     own = applications.application_block(_applications(sources), encoding.codes, encoding.of("applications"))
-    return attach(own, blocks, APPLICANT)
+    if only is None:
+        return attach_packed(own, blocks, APPLICANT)
+    table = attach(own, blocks, APPLICANT)
+    return table.select(APPLICANT, LABEL, *(name for name in feature_names(table) if name in only))
 
 
-def core_feature_table(sources: Sources) -> DataFrame:
+def core_feature_table(sources: Sources, only: Collection[str] | None = None) -> DataFrame:
     """The feature table without indicators and category shares, so with the same columns for any data."""
-    return feature_table(sources, Encoding.learn(sources, categories=False))
+    return feature_table(sources, Encoding.learn(sources, categories=False), only)
 
 
 def labelled(table: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Every ``Column`` operation is a call into the JVM, so expressions over hundreds
 text and parsed in one go.
 """
 
+import json
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -17,7 +19,9 @@ def quoted(name: str) -> str:
 
 def double_literal(value: float | None) -> str:
     """A literal that parses back to exactly this double."""
-    return "double(NULL)" if value is None else f"{float(value)!r}D"
+    if value is None:
+        return "double(NULL)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def finite_double(name: str) -> str:
@@ -30,6 +34,11 @@ def array_of(elements: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(elements)})")
 
 
+def text_array(values: Iterable[str | None]) -> Column:
+    """A constant array of any text. It is passed as one JSON literal, so no value is ever parsed as SQL."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def columns_as_array(names: Iterable[str], element_type: str = "double") -> Column:
     """The named columns, cast to one type and gathered in an array."""
     elements = array_of(f"cast({quoted(name)} AS {element_type})" for name in names)

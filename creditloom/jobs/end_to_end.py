@@ -64,7 +64,7 @@ def _decide(table: DataFrame, model_dir: str, folder: str) -> None:
     explained = checkpointed(explained.select(APPLICANT, "p_default", "decision", "phi"))
     main_reason = F.get(explanations.reason_names(trees.features, 1), 0)
     outputs = {
-        "decisions": tables.clustered(explained.withColumn("main_reason", main_reason).drop("phi"), APPLICANT),
+        "decisions": explained.withColumn("main_reason", main_reason).drop("phi").orderBy(APPLICANT),
         "feature_importance": explanations.importance(explained, trees.features),
     }
     tables.write_tables(outputs, folder)

@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import APPLICANT, LABEL
+from creditloom.features.incremental import PosCashFeatureStore
 from creditloom.features.table import Encoding, feature_table, unlabelled
 from creditloom.sources.csv_files import read_csv, write_csv
 from creditloom.sources.tables import read_document, read_table, read_tables, table_path, write_document
@@ -54,3 +55,10 @@ def export_unlabelled_features(spark: SparkSession, input_dir: str, output_dir:
     table = unlabelled(feature_table(sources, Encoding.learn(sources))).drop(LABEL)
     path = write_csv(table, output_folder(spark, output_dir, "feature-export"), "unlabelled_features")
     return read_csv(spark, path, table.schema)
+
+
+def refresh_pos_cash_features(spark: SparkSession, input_dir: str, output_dir: str, load: int) -> DataFrame:
+    """Merge the folder's ``pos_cash_balance`` table, as the load of that number, into the stored ``pos_`` block."""
+    store = PosCashFeatureStore(spark, output_dir)
+    store.merge(read_table(spark, input_dir, "pos_cash_balance"), load)
+    return store.read()

@@ -1,5 +1,7 @@
 """The two reports that come before any modelling: on data quality, and on what drives default."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import LABEL
@@ -8,7 +10,7 @@ from creditloom.operators import profile
 from creditloom.operators.categories import value_frequencies
 from creditloom.operators.reshape import for_each_table
 from creditloom.plans import exploration, profiling
-from creditloom.sources.tables import read_table, read_tables, write_table, write_tables
+from creditloom.sources.tables import build_tables, read_table, read_tables, write_table, write_tables
 from creditloom.workspace import output_folder
 
 
@@ -31,19 +33,20 @@ def profile_sources(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def explore_default_drivers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the exploratory report on the labelled applications, and return its default rates by category."""
-    folder = output_folder(spark, output_dir, "exploration")
-    sections = {
-        "default_rate_by_category": exploration.default_rate_by_category,
-        "default_rate_by_band": exploration.default_rate_by_band,
-        "class_balance": _class_balance,
-        "numeric_summary": profiling.numeric_summary,
-        "outlier_profile": profiling.outlier_profile,
-        "class_density": exploration.class_density,
-        "target_correlation": exploration.target_correlation,
-        "correlation_matrix": exploration.correlation_matrix,
-    }
-    return side_by_side(spark, lambda name: write_table(sections[name](spark, input_dir), folder, name), sections)[0]
+    numbers = profiling.main_numbers(spark, input_dir)
+    quartiles = dict(zip(numbers.values(), side_by_side(spark, profile.exact_quartiles, numbers.values())))
 
+    def spread(report: Callable[..., DataFrame]) -> DataFrame:
+        return for_each_table(numbers, lambda table: report(table, quartiles[table]))
 
-def _class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
-    return value_frequencies(read_table(spark, input_dir, "application_train"), [LABEL])
+    sections = {
+        "class_balance": lambda: value_frequencies(read_table(spark, input_dir, "application_train"), [LABEL]),
+        "default_rate_by_category": lambda: exploration.default_rate_by_category(spark, input_dir),
+        "default_rate_by_band": lambda: exploration.default_rate_by_band(spark, input_dir),
+        "numeric_summary": lambda: spread(profile.numeric_summary),
+        "outlier_profile": lambda: spread(profile.outlier_profile),
+        "class_density": lambda: exploration.class_density(spark, input_dir),
+        "target_correlation": lambda: exploration.target_correlation(spark, input_dir),
+        "correlation_matrix": lambda: exploration.correlation_matrix(spark, input_dir),
+    }
+    return build_tables(spark, sections, output_folder(spark, output_dir, "exploration"))["default_rate_by_category"]

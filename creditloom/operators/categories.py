@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.columns import DEFAULTED, LABEL, REPAID
 from creditloom.functions.bands import Bands
 from creditloom.functions.numeric import percent
+from creditloom.functions.sql_text import text_array
 from creditloom.operators.encode import MISSING_CATEGORY, Vocabulary
 from creditloom.operators.reshape import name_at, stack, stack_values
 from creditloom.sources.tables import local_table
@@ -115,7 +116,7 @@ def indicator_statistics(df: DataFrame, key: str, column: str) -> DataFrame:
 
     All five follow from two counts, so no indicator column is ever built.
     """
-    categories = F.lit([*Vocabulary.learn(df, [column]).categories[column], None]).cast("array<string>")
+    categories = text_array([*Vocabulary.learn(df, [column]).categories[column], None])
     place = F.coalesce(F.array_position(categories, F.col(column)), F.size(categories)).cast("int") - 1
     counts = df.where(F.col(key).isNotNull()).groupBy(key, place.alias("place")).count()
     # A key has at most one entry per category, and learning the vocabulary has checked their number.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import distinct_column_names
-from creditloom.functions.sql_text import array_of, quoted
+from creditloom.functions.sql_text import array_of, quoted, text_array
 from creditloom.operators.reshape import stack_values
 
 MISSING_CATEGORY = "nan"
@@ -111,7 +111,7 @@ NO_CATEGORIES = Vocabulary({})
 
 def _place(column: str, values: Sequence[str]) -> Column:
     """The 1-based place of the column's value in the list: 0 if it is not there, and null if it is null."""
-    return F.array_position(F.lit(list(values)).cast("array<string>"), F.col(quoted(column))).cast("int")
+    return F.array_position(text_array(values), F.col(quoted(column))).cast("int")
 
 
 def _collect_categories(categories: DataFrame, columns: Sequence[str]) -> list:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql_text import quoted
+
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 1024
 
@@ -12,13 +14,30 @@ SALTS = 1024
 def attach(parent: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
     """Add the columns of each block to its parent row; they are null for a parent that a block lacks.
 
-    A block that was just aggregated by the key is already partitioned for the join and is not shuffled again.
+    Blocks grow with the parent, so they are never broadcast. One that was just aggregated by the key is already
+    partitioned for the join and is not shuffled again.
     """
     for block in blocks:
-        parent = parent.join(block, key, "left")
+        parent = parent.join(block.hint("merge"), key, "left")
     return parent
 
 
+def attach_packed(parent: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
+    """:func:`attach` for when hundreds of columns are all going to be read.
+
+    Each side travels as one struct, which a join copies as a run of bytes rather than field by field. The price
+    is that Spark can no longer prune columns that go unused.
+    """
+
+    def packed(number: int, df: DataFrame) -> DataFrame:
+        fields = ", ".join(quoted(column) for column in df.columns if column != key)
+        return df.selectExpr(quoted(key), f"struct({fields}) AS side_{number}")
+
+    first, *others = (packed(number, side) for number, side in enumerate([parent, *blocks]))
+    joined = attach(first, others, key)
+    return joined.select(key, *(f"{side}.*" for side in joined.columns[1:]))
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: list[str], spread_by: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:

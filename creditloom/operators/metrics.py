@@ -70,7 +70,10 @@ def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = (), threshold: fl
             total(F.when(predicted == prediction, defaulted if label == DEFAULTED else repaid)).alias(cell)
             for cell, (label, prediction) in _OUTCOMES.items()
         ]
-    return roc_points(scored, score, by).groupBy(*by).agg(*measures)
+    # A row without a score is counted in neither class, but keeps its group in the result.
+    is_scored = F.col(score).isNotNull()
+    rows = scored.select(*by, F.when(is_scored, F.col(LABEL)).alias(LABEL), F.coalesce(score, F.lit(0)).alias(score))
+    return roc_points(rows, score, by).groupBy(*by).agg(*measures)
 
 
 def roc_curve(scored: DataFrame, score: str) -> DataFrame:

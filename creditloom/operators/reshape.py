@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import side_by_side
-from creditloom.functions.sql_text import columns_as_array
+from creditloom.functions.sql_text import columns_as_array, text_array
 
 
 def stack(
@@ -32,7 +32,7 @@ def stack_values(
 
 def name_at(names: Sequence[str], place: Column | str = "place") -> Column:
     """The name at a 0-based place, to turn the ``place`` of :func:`stack` back into text."""
-    return F.get(F.lit(list(names)).cast("array<string>"), place)
+    return F.get(text_array(names), place)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from creditloom.functions.decisions import default_probability
 from creditloom.functions.outcomes import CELLS, Payoffs, f_beta
 from creditloom.models.trees import BASIC_MODEL, load_trees, with_margin
 from creditloom.operators import metrics
-from creditloom.operators.reshape import name_at, stack_values
+from creditloom.operators.reshape import name_at, stack, stack_values
 from creditloom.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def approx_roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """The model's exact AUC beside that of each outside score, for which a lower value means more risk."""
     risks = {"model": F.col("margin"), **{score: -F.col(score) for score in OUTSIDE_SCORES}}
-    scores = stack_values(_scored(spark, input_dir).withColumns(risks), list(risks), [LABEL])
+    scores = stack(_scored(spark, input_dir).withColumns(risks), list(risks), [LABEL])
     aucs = metrics.roc_auc(scores, "value", by=["place"])
     return aucs.select(name_at(list(risks)).alias("scorer"), "n_repaid", "n_defaulted", "auc")
 

@@ -46,7 +46,7 @@ def top_reasons(spark: SparkSession, input_dir: str, n: int = explanations.DEFAU
 def refusal_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which engineered features chiefly drive the ``full`` model's refusals among the unlabelled applicants."""
     trees = load_trees(spark, input_dir, FULL_MODEL)
-    portfolio = unlabelled(core_feature_table(read_tables(spark, input_dir)))
+    portfolio = unlabelled(core_feature_table(read_tables(spark, input_dir), trees.features))
     refused = with_margin(portfolio, trees).where("margin > 0").select(*trees.features)
     counts = explanations.main_reason_counts(with_attributions(refused, Explainer.by_cover(trees)), trees.features)
     return counts.withColumnRenamed("n_rows", "n_refused")

@@ -16,7 +16,8 @@ from creditloom.operators.sampling import FOLD, SPLIT, class_sizes, stratified_s
 from creditloom.sources.schemas import APPLICATION_SOURCES
 from creditloom.sources.tables import local_table, read_table, read_tables
 
-_TO_CONVERGENCE = {"tolerance": 1e-12, "max_iterations": 2000}
+# Enough iterations that a fit ends because it has converged.
+_AMPLE_ITERATIONS = 2000
 
 
 def baseline_majority(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,13 +38,14 @@ def baseline_stratified(spark: SparkSession, input_dir: str) -> DataFrame:
 def logistic_regression(spark: SparkSession, input_dir: str, c: float = 1.0) -> DataFrame:
     """Score the unlabelled applications with a class-balanced, L2-penalised logistic regression."""
     labelled, unlabelled = read_tables(spark, input_dir, APPLICATION_SOURCES).values()
-    return _fit_on_numbers(labelled, Logistic("l2", c, **_TO_CONVERGENCE)).score(unlabelled, [APPLICANT])
+    settings = Logistic("l2", c, tolerance=1e-9, max_iterations=_AMPLE_ITERATIONS)
+    return _fit_on_numbers(labelled, settings).score(unlabelled, [APPLICANT])
 
 
 def sparse_logistic_regression(spark: SparkSession, input_dir: str, c: float = 0.1) -> DataFrame:
     """The coefficients of a class-balanced, L1-penalised logistic regression, and which features it keeps."""
     labelled = read_table(spark, input_dir, "application_train")
-    fitted = _fit_on_numbers(labelled, Logistic("l1", c, **_TO_CONVERGENCE))
+    fitted = _fit_on_numbers(labelled, Logistic("l1", c, max_iterations=_AMPLE_ITERATIONS))
     terms = [*zip(fitted.vectoriser.names(), fitted.model.coefficients), ("intercept", fitted.model.intercept)]
     rows = [(term, coefficient, coefficient != 0) for term, coefficient in terms]
     return local_table(spark, rows, "term string, coefficient double, kept boolean")

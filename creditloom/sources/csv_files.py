@@ -3,7 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from creditloom.functions.sql_text import quoted
 from creditloom.sources.folders import base_name, children
@@ -16,6 +16,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WIDER = {"int": "bigint"}
 
 
 class HeaderMismatch(ValueError):
@@ -47,7 +48,9 @@ def read_csv(
     """
     options = {**DIALECT, "encoding": encoding, "mode": "FAILFAST", "enforceSchema": False}
     if schema is None:
-        schema = spark.read.options(**options, inferSchema=True).csv(path).schema
+        inferred = spark.read.options(**options, inferSchema=True).csv(path).dtypes
+        # Whole numbers are always 64 bits wide, so that the types do not change from one delivery to the next.
+        schema = StructType.fromDDL(", ".join(f"{quoted(name)} {_WIDER.get(kind, kind)}" for name, kind in inferred))
     else:
         _check_header(path, spark.read.options(**options).csv(path).columns, schema.names)
     reader = spark.read.options(**options).schema(schema)
@@ -81,7 +84,6 @@ def _check_header(path: str, header: list[str], declared: list[str]) -> None:
 
 
 def _normalised(df: DataFrame) -> DataFrame:
-    def value(field) -> str:
-        return f"nanvl({quoted(field.name)}, NULL)" if field.dataType == DoubleType() else quoted(field.name)
-
-    return df.selectExpr(*(f"{value(field)} AS {quoted(field.name.lower())}" for field in df.schema))
+    """Lower-case names and no NaN."""
+    values = (f"nanvl({quoted(name)}, NULL)" if kind == "double" else quoted(name) for name, kind in df.dtypes)
+    return df.selectExpr(*values).toDF(*(name.lower() for name in df.columns))

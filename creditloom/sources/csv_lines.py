@@ -8,20 +8,23 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
+from creditloom.functions.numeric import finite
 from creditloom.functions.sql_text import quoted
 
 FAULT = "fault"
 
 # One field and its closing comma. The possessive repeats never backtrack, so a line of any length is safe.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_LITERALS = {
+    LongType(): r"\A[+-]?[0-9]++\z",
+    DoubleType(): r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
+}
 
 
 def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Add ``fault`` and the schema's columns to every line except headers. The first column is the id.
+    """Add ``fault`` and the schema's text, long and double columns to every line except headers.
 
     ``fault`` is the first of these that applies, and leaves all parsed columns null:
 
@@ -31,29 +34,33 @@ def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
 
     An empty field is null. Nothing is trimmed.
     """
+    if unsupported := [field.name for field in schema if field.dataType not in (StringType(), *_LITERALS)]:
+        raise TypeError(f"Only text, long and double columns can be parsed, and not {unsupported}.")
     line = F.col(text)
     is_header = line.rlike(rf'(?i)\A("?){re.escape(schema.names[0])}\1(,|\z)')
     records = lines.where(line.isNull() | ~is_header)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    records = _with_evaluated(records, "_fields", fields)
-    records = _with_evaluated(records, "_texts", F.transform("_fields", _unquoted))
-    values = ", ".join(f"{_value(place, field)} AS {quoted(field.name)}" for place, field in enumerate(schema))
-    records = _with_evaluated(records, "_record", F.expr(f"struct({values})"))
+    # The fields are read into one array per type, named after the type, which is null at the other fields.
+    records = _with_evaluated(records, "_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1))
+    records = _with_evaluated(records, "_string", F.transform("_fields", _unquoted))
+    has_bad_number = F.lit(False)
+    for number_type in _LITERALS:
+        places = [place for place, field in enumerate(schema) if field.dataType == number_type]
+        numbers = f"_{number_type.typeName()}"
+        records = _with_evaluated(records, numbers, _numbers_at(places, number_type))
+        has_bad_number |= _is_unread_at(places, numbers)
 
     is_whole = (F.size("_fields") == len(schema)) & (F.array_join("_fields", ",") == line)
-    unreadable = " OR ".join(
-        f"(get(_texts, {place}) IS NOT NULL AND _record.{quoted(field.name)} IS NULL)"
-        for place, field in enumerate(schema)
-    )
     fault = (
         F.when(line.isNull() | ~is_whole, "field_count")
-        .when(F.get("_texts", 0).isNull(), "missing_id")
-        .when(F.expr(unreadable), "bad_number")
+        .when(F.get("_string", 0).isNull(), "missing_id")
+        .when(has_bad_number, "bad_number")
+    )
+    values = (
+        f"if({FAULT} IS NULL, get(_{field.dataType.typeName()}, {place}), NULL) AS {quoted(field.name)}"
+        for place, field in enumerate(schema)
     )
-    judged = records.withColumn(FAULT, fault)
-    judged = judged.withColumn("_record", F.when(F.col(FAULT).isNull(), F.col("_record")))
-    return judged.select(*lines.columns, FAULT, "_record.*")
+    return _with_evaluated(records, FAULT, fault).selectExpr(*map(quoted, lines.columns), FAULT, *values)
 
 
 def good_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -71,12 +78,16 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _value(place: int, field: StructField) -> str:
-    """SQL for the typed value of a field, which is null if its text is no literal of that type."""
-    text = f"get(_texts, {place})"
-    if isinstance(field.dataType, StringType):
-        return text
-    number = f"try_cast({text} AS {field.dataType.simpleString()})"
-    if isinstance(field.dataType, IntegralType):
-        return f"if({text} RLIKE r'{_INTEGER}', {number}, NULL)"
-    return f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
+def _numbers_at(places: list[int], number_type: LongType | DoubleType) -> Column:
+    def number(text: Column, place: Column) -> Column:
+        return F.when(place.isin(places) & text.rlike(_LITERALS[number_type]), text.try_cast(number_type))
+
+    numbers = F.transform("_string", number)
+    return F.transform(numbers, finite) if number_type == DoubleType() else numbers
+
+
+def _is_unread_at(places: list[int], numbers: str) -> Column:
+    def is_unread(place: Column) -> Column:
+        return F.get("_string", place).isNotNull() & F.get(numbers, place).isNull()
+
+    return F.exists(F.lit(places).cast("array<int>"), is_unread)

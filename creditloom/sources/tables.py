@@ -1,7 +1,7 @@
 """Parquet tables and small JSON documents, kept in a folder under their names."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -43,9 +43,12 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, written))
 
 
-def clustered(df: DataFrame, key: str) -> DataFrame:
-    """The rows, laid out so that reading one key from the written table skips most Parquet pages."""
-    return df.sortWithinPartitions(key)
+def build_tables(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """:func:`write_tables` for tables that take Spark jobs to define, so that those run side by side too."""
+    written = side_by_side(spark, lambda name: write_table(builders[name](), folder, name), builders)
+    return dict(zip(builders, written))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from creditloom.sources.batched_tables import AppendedTable, UpsertedTable
 from creditloom.sources.csv_lines import good_lines
 from creditloom.sources.schemas import APPLICATION, APPLICATION_LINES
 from creditloom.sources.tables import read_table
-from creditloom.streaming.feeds import Feed
+from creditloom.streaming.feeds import Feed, without_copies
 
 _INITIAL_BATCH = -1
 
@@ -32,7 +32,7 @@ def stream_application_upsert(spark: SparkSession, lines: Feed, input_dir: str,
 
 def stream_score_applications(spark: SparkSession, lines: Feed, input_dir: str, output_dir: str) -> DataFrame:
     """Decide on every good line once with the ``basic`` model, and return the stored decisions."""
-    distinct_lines = lines.read(spark, APPLICATION_LINES).dropDuplicates(["line_id"])
+    distinct_lines = without_copies(lines.read(spark, APPLICATION_LINES), ["line_id"])
     applications = good_lines(distinct_lines, "line_text", APPLICATION)
     scored = with_margin(applications, load_trees(spark, input_dir, BASIC_MODEL))
     risks = scored.select("line_id", APPLICANT, default_probability("margin").alias("p_default"))

@@ -9,7 +9,7 @@ from creditloom.operators.aggregate import aggregate, statistics
 from creditloom.operators.reshape import union_all
 from creditloom.sources.batched_tables import UpsertedTable
 from creditloom.sources.schemas import SOURCES
-from creditloom.streaming.feeds import Feed
+from creditloom.streaming.feeds import Feed, without_copies
 
 _VERSION = "num_instalment_version"
 
@@ -28,7 +28,8 @@ def stream_installment_features(spark: SparkSession, payments: Feed, output_dir:
 def _running_features(payments: DataFrame) -> DataFrame:
     """A stream cannot count distinct values, so each plan version enters once, as a row of its own."""
     # Adding 0.0 turns -0.0 into 0.0, which the state store would otherwise keep apart.
-    versions = payments.select(APPLICANT, (F.col(_VERSION) + 0.0).alias(_VERSION)).dropna().dropDuplicates()
+    versions = payments.select(APPLICANT, (F.col(_VERSION) + 0.0).alias(_VERSION)).dropna()
+    versions = without_copies(versions, versions.columns)
     rows = union_all([with_payment_gaps(payments).drop(_VERSION).withColumn("is_payment", F.lit(True)), versions])
     counts = {f"instal_{_VERSION}_nunique": f"count({_VERSION})", "instal_count": "count(is_payment)"}
     return aggregate(rows, APPLICANT, statistics(INSTALLMENT_STATISTICS, "instal_") | counts)

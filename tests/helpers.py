@@ -19,6 +19,14 @@ def read_pandas(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet")
 
 
+def linked_copy(folder: str, copy: Path, without: str) -> str:
+    """A folder that links to all tables but one, which the caller then writes itself."""
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem != without:
+            (copy / path.name).symlink_to(path)
+    return str(copy)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the folder's tables."""
     with duckdb.connect() as connection:
