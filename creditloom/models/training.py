@@ -14,6 +14,7 @@ from creditloom.columns import APPLICANT, LABEL
 from creditloom.concurrency import MAX_CONCURRENT_JOBS, side_by_side
 from creditloom.models.classifier import Classifier
 from creditloom.models.learners import Settings
+from creditloom.operators.neighbours import NEAR_EXACT
 from creditloom.operators.oversampling import synthetic_rows, with_synthetic
 from creditloom.operators.preprocess import FEATURES, Vectoriser
 from creditloom.operators.sampling import WEIGHT, balanced_weights, class_sizes, undersample
@@ -38,7 +39,7 @@ def by_undersampling(vectors: DataFrame) -> DataFrame:
     return undersample(vectors).withColumn(WEIGHT, F.lit(1.0))
 
 
-def by_oversampling(vectors: DataFrame, slack: float = 0.0) -> DataFrame:
+def by_oversampling(vectors: DataFrame, slack: float = NEAR_EXACT) -> DataFrame:
     """Balance the classes by adding synthetic rows to the smaller one."""
     return with_synthetic(vectors, synthetic_rows(vectors, slack=slack)).withColumn(WEIGHT, F.lit(1.0))
 
