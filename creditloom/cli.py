@@ -23,7 +23,17 @@ from creditloom.jobs import (
 )
 from creditloom.models.selection import grid
 from creditloom.models.tuning import OBJECTIVES
-from creditloom.plans import clients, evaluation, explanation, exploration, features, files, profiling, sampling, training
+from creditloom.plans import (
+    clients,
+    evaluation,
+    explanation,
+    exploration,
+    features,
+    files,
+    profiling,
+    sampling,
+    training,
+)
 from creditloom.session import create_session
 from creditloom.streaming import applications, payments, requests
 from creditloom.streaming.feeds import Feed

@@ -1,5 +1,6 @@
 """Batch jobs that write a set of tables and return the main one.
 
 Each takes ``(spark, input_dir, output_dir)``. Without an output folder, a new one is made inside the
-cluster's shared checkpoint folder. Running a job again replaces the tables it wrote before.
+cluster's shared checkpoint folder. Running a job again replaces the tables it wrote before, whose earlier
+versions are kept in the subfolder ``_earlier``.
 """

@@ -8,6 +8,7 @@ from creditloom.columns import APPLICANT, LABEL
 from creditloom.features.incremental import PosCashFeatureStore
 from creditloom.features.table import Encoding, feature_table, unlabelled
 from creditloom.sources.csv_files import read_csv, write_csv
+from creditloom.sources.folders import vacated
 from creditloom.sources.tables import read_document, read_table, read_tables, table_path, write_document
 from creditloom.workspace import output_folder
 
@@ -25,7 +26,7 @@ def store_feature_table(spark: SparkSession, input_dir: str, folder: str) -> tup
     encoding = Encoding.learn(sources)
     table = feature_table(sources, encoding).selectExpr("*", f"{LABEL} IS NOT NULL AS {_PARTITION}")
     writer = table.sortWithinPartitions(_PARTITION, APPLICANT).write.partitionBy(_PARTITION)
-    writer.mode("overwrite").parquet(table_path(folder, FEATURE_TABLE))
+    writer.parquet(vacated(spark, table_path(folder, FEATURE_TABLE)))
     write_document(spark, asdict(encoding), folder, ENCODING)
     return read_feature_table(spark, folder), encoding
 

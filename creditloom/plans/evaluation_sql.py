@@ -45,7 +45,8 @@ _RISKS = cells_sql("scored", "target", {"model": "margin"} | {name: f"-{name}" f
 ROC_AUC_SQL = f"""
 WITH {_SCORED}
 SELECT feature AS scorer, {_CLASS_COUNTS}, {_AUC}
-FROM (SELECT *, {_mid_rank("feature", "value")} FROM ({_RISKS}) WHERE value IS NOT NULL) GROUP BY 1
+FROM (SELECT feature, if(value IS NULL, NULL, target) AS target, {_mid_rank("feature", "value")} FROM ({_RISKS}))
+GROUP BY 1
 """
 
 BUSINESS_SCORE_SQL = f"""

@@ -41,7 +41,7 @@ def _counted(rows: str, prefix: str, spec: dict[str, str]) -> str:
 
 
 def _ratio(top: str, bottom: str) -> str:
-    return f"CASE WHEN {bottom} <> 0 THEN {top} / {bottom} WHEN {bottom} = 0 THEN nullif(sign({top}), 0) * 'inf'::DOUBLE END"
+    return f"if({bottom} = 0, nullif(sign({top}), 0) * 'inf'::DOUBLE, {top} / nullif({bottom}, 0))"
 
 
 def _text_columns(table: str) -> list[str]:

@@ -23,9 +23,9 @@ _DISTINCT_ROWS = " UNION ALL ".join(
 )
 
 SOURCE_SUMMARY_SQL = f"""
-SELECT *, round_even(100 * n_missing / (n_rows * n_columns), 2) AS missing_pct,
-       round_even(100 * n_repeated / (n_rows * n_columns), 2) AS duplicate_cell_pct,
-       round_even(100 * n_repeated / n_rows, 2) AS duplicate_row_pct
+SELECT *, round_even(100 * n_missing / nullif(n_rows * n_columns, 0), 2) AS missing_pct,
+       round_even(100 * n_repeated / nullif(n_rows * n_columns, 0), 2) AS duplicate_cell_pct,
+       round_even(100 * n_repeated / nullif(n_rows, 0), 2) AS duplicate_row_pct
 FROM (
     SELECT table_name, n_rows, count(*) AS n_columns, sum(n_rows - n_values)::BIGINT AS n_missing,
            n_rows - n_distinct AS n_repeated
@@ -40,6 +40,7 @@ FROM installments_payments QUALIFY ordinal <= 5
 
 _MAIN_NUMBERS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::DOUBLE AS x FROM {table}"
+    f" UNION ALL SELECT '{table}', '{column}', NULL"
     for table, columns in MAIN_NUMBERS.items()
     for column in columns
 )

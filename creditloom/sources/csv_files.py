@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.functions.sql_text import quoted
-from creditloom.sources.folders import base_name, children
+from creditloom.sources.folders import base_name, children, vacated
 
 # A quote inside a field is doubled, a quoted field may span lines, and white space is data.
 DIALECT = {
@@ -69,7 +69,7 @@ def read_csv(
 def write_csv(df: DataFrame, folder: str, name: str, encoding: str = "UTF-8") -> str:
     """Write the rows as a folder of CSV files called ``<name>.csv``, and return its path."""
     path = f"{folder}/{name}.csv"
-    df.write.options(**DIALECT, encoding=encoding, emptyValue="").mode("overwrite").csv(path)
+    df.write.options(**DIALECT, encoding=encoding, emptyValue="").csv(vacated(df.sparkSession, path))
     return path
 
 

@@ -1,8 +1,11 @@
-"""Listing files on whatever file system Spark is reading from."""
+"""Files and folders on whatever file system Spark is using."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 COMPLETION_MARKER = "_SUCCESS"
+EARLIER_VERSIONS = "_earlier"
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
@@ -20,6 +23,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
+def vacated(spark: SparkSession, path: str) -> str:
+    """The path, made free for a new version of an output.
+
+    Whatever was there is kept, with a timestamp, in the folder ``_earlier`` beside it. So neither a rerun that
+    fails nor a mistaken output folder can destroy data.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        name = f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{location.getName()}"
+        _, archive = _locate(spark, f"{location.getParent().toString()}/{EARLIER_VERSIONS}/{name}")
+        if not (file_system.mkdirs(archive.getParent()) and file_system.rename(location, archive)):
+            raise OSError(f"The earlier version of {path} could not be kept as {archive.toString()}.")
+    return path
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rstrip("/").rpartition("/")[2]

@@ -15,19 +15,21 @@ _setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder inside the one that ``spark.checkpoint.dir`` names.
+    """The folder that ``spark.checkpoint.dir`` names, or else the context's checkpoint folder.
 
-    A local session without the setting gets a temporary folder. On a cluster the setting is required,
-    because executors cannot see each other's disks.
+    A local session with neither gets a temporary folder. On a cluster one of them is required, because
+    executors cannot see each other's disks.
     """
     context = spark.sparkContext
     with _setup:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(folder or _local_folder().name)
-        return context.getCheckpointDir()
+            folder = _local_folder().name
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+        return folder
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom.session import create_session
-from creditloom.sources.schemas import SOURCES
+from creditloom.sources.schemas import APPLICATION_SOURCES, SOURCES
 from creditloom.sources.tables import local_table
 from tests.helpers import sample_dir
 
 _KEYED = ("application_train", "application_test", "bureau", "previous_application")
+_TABLES = (*SOURCES, "application_lines", "score_requests", "column_dictionary", "model_trees")
 
 
 @pytest.fixture(scope="session")
@@ -61,7 +62,7 @@ def awkward_dir(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     generator = np.random.default_rng(1)
     emptied = {("application_train", "ext_source_1"), ("previous_application", "cnt_payment")}
-    for name in (*SOURCES, "application_lines", "score_requests", "column_dictionary", "model_trees"):
+    for name in _TABLES:
         rows = pq.read_table(f"{small_dir}/{name}.parquet")
         for place, column in enumerate(rows.column_names if name in SOURCES else ()):
             if column != "target" and not (name in _KEYED and place == 0):
@@ -71,3 +72,18 @@ def awkward_dir(small_dir, tmp_path_factory):
             rows = pa.concat_tables([rows, rows.take(generator.integers(len(rows), size=len(rows) // 10))])
         pq.write_table(rows.take(generator.permutation(len(rows))), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def bare_dir(small_dir, tmp_path_factory):
+    """A lender on its first day: four applications per table, no default, no known gender and no history."""
+    folder = tmp_path_factory.mktemp("bare")
+    for name in _TABLES:
+        rows = pq.read_table(f"{small_dir}/{name}.parquet")
+        if name in APPLICATION_SOURCES:
+            rows = (rows.filter(pc.field("target") == 0) if "target" in rows.column_names else rows).slice(0, 4)
+            rows = rows.set_column(rows.column_names.index("code_gender"), "code_gender", pa.nulls(4, pa.string()))
+        elif name != "model_trees":
+            rows = rows.slice(0, 0)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)

@@ -91,6 +91,6 @@ def test_a_stream_works_off_its_folder(run, small_dir, tmp_path):
     requests = read_pandas(small_dir, "score_requests").astype({"sk_id_curr": "Int64"})
     (tmp_path / "feed").mkdir()
     requests.to_parquet(tmp_path / "feed" / "requests.parquet")
-    folders = ["--feed-dir", tmp_path / "feed", "--progress-dir", tmp_path / "progress", "--output-dir", tmp_path / "out"]
-    answers = run("serve-score-requests", "--input-dir", small_dir, *folders)
+    folders = ["--feed-dir", tmp_path / "feed", "--progress-dir", tmp_path / "progress"]
+    answers = run("serve-score-requests", "--input-dir", small_dir, "--output-dir", tmp_path / "answers", *folders)
     assert sorted(answers.request_id) == sorted(set(requests.request_id))

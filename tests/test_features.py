@@ -32,11 +32,12 @@ def test_category_columns_hold_indicators_and_shares(stored, awkward_dir):
     names = ("application_train", "bureau", "bureau_balance", "previous_application", "credit_card_balance")
     own, bureau, months, previous, cards = (read_pandas(awkward_dir, name) for name in names)
     paid_per_credit = (months.status == "paid").groupby(months.sk_id_bureau).mean()
+    is_running = cards.name_contract_status == "Running"
     expected = {
         "buro_credit_active_active_mean": (bureau.credit_active == "Active").groupby(bureau.sk_id_curr).mean(),
         "buro_status_paid_mean_mean": bureau.sk_id_bureau.map(paid_per_credit).groupby(bureau.sk_id_curr).mean(),
         "prev_channel_type_nan_mean": previous.channel_type.isna().groupby(previous.sk_id_curr).mean(),
-        "cc_name_contract_status_running_var": (cards.name_contract_status == "Running").groupby(cards.sk_id_curr).var(),
+        "cc_name_contract_status_running_var": is_running.groupby(cards.sk_id_curr).var(),
     }
     for name, values in expected.items():
         np.testing.assert_allclose(table[name], values.reindex(table.index), atol=1e-12, err_msg=name)

@@ -1,6 +1,7 @@
 """Samples, splits, folds, weights and baselines."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -49,7 +50,7 @@ def test_undersampling_odd_classes(spark, sizes, kept):
 
 @pytest.mark.parametrize(
     "choose",
-    [sampling.stratified_split, sampling.stratified_folds, sampling.undersample, lambda df: sampling.sample_exact(df, 9)],
+    [sampling.stratified_split, sampling.stratified_folds, sampling.undersample, partial(sampling.sample_exact, n=9)],
     ids=["split", "folds", "undersample", "sample"],
 )
 def test_choices_do_not_depend_on_partitioning(spark, choose):

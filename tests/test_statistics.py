@@ -70,7 +70,8 @@ def test_history_quartiles_are_within_their_rank_error(spark, awkward_dir):
         assert set(found.loc[name].index) == set(numbers)
         for column in numbers:
             values, row = numbers[column].dropna(), found.loc[name, column]
-            np.testing.assert_equal((row.n_values, row.min_value, row.max_value), (len(values), values.min(), values.max()))
+            assert row.n_values == len(values)
+            np.testing.assert_equal((row.min_value, row.max_value), (values.min(), values.max()))
             for fraction, estimate in zip(profile.QUARTILES, (row.q1, row.q2, row.q3)):
                 assert_near_rank(values, estimate, fraction, 0.001)
 

@@ -14,12 +14,13 @@ from tests.helpers import rows_of
 SCHEMA = "id long, value string"
 
 
-def test_writing_again_replaces_only_that_table(spark, table, tmp_path):
+def test_writing_again_replaces_only_that_table_and_keeps_its_earlier_version(spark, table, tmp_path):
     folder = str(tmp_path)
     write_document(spark, {"median": 0.1, "名": None}, folder, "facts")
     write_table(table([(1, "old")], SCHEMA), folder, "facts")
     write_table(table([(2, "new")], SCHEMA), folder, "facts")
     assert rows_of(read_table(spark, folder, "facts")) == [(2, "new")]
+    assert rows_of(spark.read.parquet(*map(str, tmp_path.glob("_earlier/*")))) == [(1, "old")]
     assert read_document(spark, folder, "facts") == {"median": 0.1, "名": None}
 
 
