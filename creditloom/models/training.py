@@ -22,9 +22,10 @@ from creditloom.workspace import checkpointed
 
 Balancing = Callable[[DataFrame], DataFrame]
 
-# A fit runs hundreds of short jobs. Feature values per task: the fewest worth a task, and the most that fit one.
-_MIN_TASK_VALUES = 1_000_000
-_MAX_TASK_VALUES = 16_000_000
+# A fit runs hundreds of short jobs, so a task should hold millions of feature values. Tasks are kept at the
+# lower size until there are plenty of them, and then grow to the upper one.
+_TASK_VALUES = (3_000_000, 16_000_000)
+_PLENTY_OF_TASKS = 256
 # Every running fit caches its own binned copy of the rows, so their number is limited across all searches.
 _fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
 
@@ -66,7 +67,7 @@ class TrainingSet:
         """Vectorise and balance the rows.
 
         They are partitioned and ordered by their identity alone, so that MLlib's seeded sampling gives the
-        same model however the input was laid out.
+        same model however the input was laid out and however large the cluster is.
         """
         vectoriser = recipe.vectorise(labelled, recipe.columns)
         balanced = recipe.balance(vectoriser.apply(labelled, [APPLICANT, LABEL]))
@@ -74,9 +75,8 @@ class TrainingSet:
         if not all(sizes.values()):
             raise ValueError(f"Training needs rows of both classes, but their counts are {sizes}.")
         n_rows = sum(sizes.values())
-        n_values = n_rows * max(len(vectoriser.names()), 1)
-        n_cores = labelled.sparkSession.sparkContext.defaultParallelism
-        n_tasks = math.ceil(max(n_values / _MAX_TASK_VALUES, min(n_values / _MIN_TASK_VALUES, n_cores)))
+        most, fewest = (n_rows * max(len(vectoriser.names()), 1) / values for values in _TASK_VALUES)
+        n_tasks = math.ceil(max(fewest, min(most, _PLENTY_OF_TASKS)))
         identity = [column for column in balanced.columns if column not in (LABEL, WEIGHT, FEATURES)]
         laid_out = balanced.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
         return cls(vectoriser, checkpointed(laid_out.select(LABEL, WEIGHT, FEATURES)), n_rows)

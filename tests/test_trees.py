@@ -1,5 +1,6 @@
 """Scoring with tree ensembles and explaining the scores, against walking the trees one row at a time."""
 
+import json
 import random
 from math import inf
 
@@ -163,6 +164,16 @@ def test_attributions_of_the_stored_model_add_up_to_its_margins(spark, awkward_d
     np.testing.assert_allclose(found.phi.sum() + found.base_value.max(), found.margin.max(), atol=1e-12)
 
 
+def test_every_applicant_gets_a_score_record(spark, awkward_dir):
+    trees = brute_force.stored_trees(awkward_dir, "basic")
+    applicants = read_pandas(awkward_dir, "application_test").sort_values("sk_id_curr").to_dict("records")
+    answers = sorted(clients.score_applications(spark, awkward_dir).collect())
+    for applicant, answer in zip(applicants, answers, strict=True):
+        risk = 1 / (1 + np.exp(-brute_force.margin(trees, applicant)))
+        assert json.loads(answer.response) == {"prediction": risk > 0.5, "proba": pytest.approx(1 - risk)}
+        assert (answer.decision, answer.risk_pct) == ("refused" if risk > 0.5 else "granted", round(100 * risk, 2))
+
+
 def test_client_reports_agree_with_the_single_queries(spark, awkward_dir, tmp_path):
     decisions = publish_client_reports(spark, awkward_dir, str(tmp_path), n_reasons=3).toPandas()
     decisions = decisions.set_index("sk_id_curr").sort_index()
