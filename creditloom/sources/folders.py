@@ -44,5 +44,7 @@ def base_name(path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
+    """The path's Hadoop file system, and its absolute form there."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
