@@ -38,6 +38,11 @@ def vacated(spark: SparkSession, path: str) -> str:
     return path
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same place to every executor."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rstrip("/").rpartition("/")[2]
