@@ -84,9 +84,9 @@ GENERATORS = (
     Generator("ip", "[0-9]", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?+\p{XDigit}{1,4}+){2,7}+(?![\w:])"),
     Generator("ip", "[0-9]", r"(?<![0-9])[0-9]{1,3}+(?:\[\.\][0-9]{1,3}+){3}"),
     # The shapes of cards and of national phone numbers, whatever their check digit and whatever number stands beside.
-    Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}([\x20.-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
-    Generator("phone", "[0-9]", r"(?<![0-9])(?:\+1\x20?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-]?)[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])"),
-    Generator("phone", "[0-9]", r"(?<![0-9])(?:\([0-9]{2,5}\)|[0-9]{2,5}+)(?:[\x20./-][0-9]{2,8}+){1,5}+(?![0-9])"),
+    Generator("card", "[0-9]", r"(?<!\d)\d{4}([\x20.-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)"),
+    Generator("phone", "[0-9]", r"(?<!\d)(?:\+1\x20?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-]?)\d{3}[\x20.-]?\d{4}(?!\d)"),
+    Generator("phone", "[0-9]", r"(?<!\d)(?:\(\d{2,5}\)|\d{2,5}+)(?:[\x20./-]\d{2,8}+){1,5}+(?!\d)"),
 )
 
 
@@ -118,6 +118,7 @@ def features(span: Column) -> dict[str, Column]:
         **{f"n_{name}": F.regexp_count(value, F.lit(mark)) for name, mark in marks.items()},
         "n_groups": F.size(groups),
         "longest_group": F.array_max(groups),
+        "first_group": F.get(groups, 0),
         "last_group": F.try_element_at(groups, F.lit(-1)),
         "has_brackets": value.rlike(r"[\[({]"),
         "has_at_sign": value.contains("@"),
@@ -131,6 +132,7 @@ def features(span: Column) -> dict[str, Column]:
         "follows_other_cue": before.rlike(rf"(?iU)\b({_OTHER_CUES})\W+(\w+\W+)?$"),
         "precedes_unit": after.rlike(rf"(?i)^\s?({_UNITS})\b"),
         "is_inside_word": before.rlike(r"\p{L}\z") | after.rlike(r"^\p{L}"),
+        "is_beside_number": before.rlike(r"[0-9]\x20\z") | after.rlike(r"^\x20[0-9]"),
         "is_inside_number": before.rlike(r"[0-9][.,:/-]\z") | after.rlike("^[.,:/-][0-9]"),
     }
     return {name: F.coalesce(number.cast("double"), F.lit(0.0)) for name, number in described.items()}

@@ -1,6 +1,7 @@
 """Made-up sentences with annotated personal data, to train on where no annotated documents are at hand.
 
-Each sentence holds one value in one of the formats below, after a fitting cue or after ordinary words.
+Each sentence holds one value in one of the formats below, after a fitting cue or after ordinary words. Now and
+then a second value follows at once, so that spans across two values are seen too.
 """
 
 import json
@@ -63,7 +64,7 @@ _FAMILIES = (
     _Family(
         "phone",
         "(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##|0#.##.##.##.##|0## #### ####|0###/#######|"
-        "(0###) ######|00## ## #######",
+        "(0###) ######|00## ## #######|+1 (###) ###-####|+## ## #### ####",
         "||call|phone:|tel.|fax|reach me on",
     ),
     _Family("phone", "##########|### ### ####|<lead>## ## ## ##", "call|phone:|tel.|mobile"),
@@ -71,7 +72,10 @@ _FAMILIES = (
     _Family(None, "<year>-<month>-<day>|<day>.<month>.<year>|<day>/<month>/<year>|<year>-<year>", "||dated|on"),
     _Family(None, "<lead># ### ###|<lead>##.###.###|<lead>#.##|<lead>## ### ### ###", "|total|price", "| EUR| people"),
     _Family(None, "##|####|######|########|##########|#############|##-##|###-###|## ## ##|+#.##|+## ###"),
+    _Family(None, "#" * 20 + "|" + "#" * 24 + "|## ## ## ## ## ## ## ##|### ### ### ### ###|# ## ### #### # ##"),
 )
+_UNANNOUNCED = [family for family in _FAMILIES if family.kind and "" in family.cues.split("|")]
+_NEIGHBOUR_CHANCE = 0.2
 
 
 def made_up_examples(spark: SparkSession, size: int = 6_000, seed: int = 42) -> DataFrame:
@@ -83,14 +87,20 @@ def made_up_examples(spark: SparkSession, size: int = 6_000, seed: int = 42) ->
 
 
 def _example(family: _Family, chance: random.Random) -> dict:
+    def one_of(listed: str) -> str:
+        return chance.choice(listed.split("|"))
+
     def fill(mark: re.Match) -> str:
         return chance.choice(_PARTS[mark[1]] if mark[1] else "0123456789" if mark[0] == "#" else "0123456789abcdef")
 
     def words(at_least: int) -> list[str]:
         return chance.choices(_PARTS["word"], k=chance.randint(at_least, 5))
 
-    form, cue, ending = (chance.choice(listed.split("|")) for listed in (family.formats, family.cues, family.endings))
-    before = "".join(f"{word} " for word in [*words(0), *cue.split()])
-    value = re.sub(r"<(\w+)>|#|%", fill, form)
-    spans = [{"kind": family.kind, "start": len(before), "end": len(before + value)}] if family.kind else []
-    return {"text": " ".join([before + value + ending, *words(1)]), "spans": spans}
+    has_neighbour = family.kind and chance.random() < _NEIGHBOUR_CHANCE
+    parts, spans = [*words(0), *one_of(family.cues).split()], []
+    for own in [family, chance.choice(_UNANNOUNCED)] if has_neighbour else [family]:
+        start = len(" ".join([*parts, ""]))
+        parts.append(re.sub(r"<(\w+)>|#|%", fill, one_of(own.formats)))
+        if own.kind:
+            spans.append({"kind": own.kind, "start": start, "end": start + len(parts[-1])})
+    return {"text": " ".join([" ".join(parts) + one_of(family.endings), *words(1)]), "spans": spans}
