@@ -5,7 +5,7 @@ each one votes on good and on bad documents (Dawid and Skene, 1979), and Bayes'
 into the probability that it is good. Measuring, voting and scoring are built-in SQL, and no text is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -149,17 +149,23 @@ def fit_vote_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> VoteMo
 
 
 def _count_repeated(words: Column, width: int) -> Column:
-    """The number of words that lie in a repeated window. Sorting the windows brings equal ones together."""
+    """The number of words that lie in a repeated window.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(width)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Sorting brings equal windows together. Numbers sort many times faster than texts, so windows are first sorted by
+    a hash with their start in its low bits, and only those that meet a twin there are sorted by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(width)]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return own["phrase"].isin(F.get(windows, at - 1)["phrase"], F.get(windows, at + 1)["phrase"])
+    def twins(values: Column, key: Callable[[Column], Column]) -> Column:
+        def with_equal_neighbour(ordered: Column) -> Column:
+            return F.filter(ordered, lambda own, at: key(own).isin([key(F.get(ordered, at + by)) for by in (-1, 1)]))
 
-        starts = F.filter(windows, has_twin)["start"]
-        return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + width - 1))))
+        return let(F.sort_array(values), with_equal_neighbour)
 
-    return F.size(let(F.sort_array(F.transform(places(F.size(words) - width + 1), window)), covered))
+    numbers = F.transform(places(F.size(words) - width + 1), lambda start: F.hash(*window(start)) * 2**32 + start)
+    likely = F.transform(twins(numbers, lambda n: F.shiftright(n, 32)), lambda n: F.pmod(n, F.lit(2**32)).cast("int"))
+    phrases = F.transform(likely, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
+    starts = twins(phrases, lambda phrase: phrase["text"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + width - 1)))))
