@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``labels`` and ``benchmark``, and works
 on all that the stage before it kept. All but the last return the columns that they were given, whatever their names.
 An empty table passes through every stage as an empty table.
+
+As a command: ``spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR`` writes the table ``encoded_documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from creditloom.llm.quality_classifier import train_quality_model, without_poor_
 from creditloom.llm.queries import PIECE_MODEL, tokenizer_file
 from creditloom.llm.sentence_pieces import with_piece_ids
 from creditloom.llm.shuffles import settled
-from creditloom.sources.tables import read_table
+from creditloom.session import create_session
+from creditloom.sources.tables import read_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder to write to")
+    folders = parser.parse_args()
+    write_table(run(create_session("corpus pipeline"), folders.input_dir), folders.output_dir, "encoded_documents")
