@@ -21,11 +21,11 @@ def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 def nearest(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """Measure every query against every candidate. Both frames are indexed by id."""
-    rows = []
+    rows, ids, points = [], candidates.index.to_numpy(), np.ascontiguousarray(candidates.to_numpy(float))
     for query, vector in zip(queries.index, queries.to_numpy(float)):
-        distances = np.sqrt(np.square(np.ascontiguousarray(candidates.to_numpy(float)) - vector).sum(axis=1))
-        closest = sorted(zip(distances, candidates.index))[:k]
-        rows += [(query, rank, neighbour, distance) for rank, (distance, neighbour) in enumerate(closest, start=1)]
+        distances = np.sqrt(np.square(points - vector).sum(axis=1))
+        closest = np.lexsort((ids, distances))[:k]
+        rows += [(query, rank, ids[place], distances[place]) for rank, place in enumerate(closest, start=1)]
     return pd.DataFrame(sorted(rows), columns=["query_id", "rank_no", "neighbour_id", "distance"])
 
 

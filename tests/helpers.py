@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
