@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from creditloom.columns import DEFAULTED, LABEL, REPAID
 from creditloom.functions.bands import Bands
 from creditloom.functions.numeric import percent
-from creditloom.functions.sql_text import text_array
-from creditloom.operators.encode import MISSING_CATEGORY, Vocabulary
+from creditloom.operators.encode import MISSING_CATEGORY
+from creditloom.operators.joins import look_up
+from creditloom.operators.ordering import with_row_index
 from creditloom.operators.reshape import name_at, stack, stack_values
 from creditloom.sources.tables import local_table
+from creditloom.workspace import checkpointed
 
 
 def class_counts() -> list[Column]:
@@ -114,20 +116,23 @@ def nested_category_shares(rows: DataFrame, column: str, items: DataFrame, item:
 def indicator_statistics(df: DataFrame, key: str, column: str) -> DataFrame:
     """Five statistics of each category's 0/1 indicator per key, for all categories of the table and null.
 
-    All five follow from two counts, so no indicator column is ever built.
+    All five follow from two counts, so no indicator column is ever built and the categories may be any number.
     """
-    categories = text_array([*Vocabulary.learn(df, [column]).categories[column], None])
-    place = F.coalesce(F.array_position(categories, F.col(column)), F.size(categories)).cast("int") - 1
-    counts = df.where(F.col(key).isNotNull()).groupBy(key, place.alias("place")).count()
-    # A key has at most one entry per category, and learning the vocabulary has checked their number.
-    per_key = counts.groupBy(key).agg(
-        F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("hits")
-    )
-    cells = per_key.select("*", F.posexplode(categories).alias("place", "value"))
-    n, hits = F.col("n"), F.coalesce(F.try_element_at("hits", "place"), F.lit(0))
+    category = ["category", "is_missing"]
+    counts = checkpointed(df.groupBy(key, *_category(column)).count())
+    only_null = local_table(df.sparkSession, [(MISSING_CATEGORY, True)], "category string, is_missing boolean")
+    distinct = counts.select(category).union(only_null).distinct()
+    categories = checkpointed(with_row_index(distinct, F.struct(*category), "place"))
+    n_categories = categories.count()
+
+    sizes = counts.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("count").alias("n"))
+    slots = sizes.withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_categories - 1))))
+    named = look_up(slots, categories, ["place"], spread_by=key, table_size=n_categories)
+    cells = named.join(counts, [key, *category], "left")
+    n, hits = F.col("n"), F.coalesce("count", F.lit(0))
     return cells.select(
         key,
-        *_category("value"),
+        *category,
         (hits == n).cast("int").alias("indicator_min"),
         (hits > 0).cast("int").alias("indicator_max"),
         (hits / n).alias("indicator_mean"),

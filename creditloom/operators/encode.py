@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from creditloom.functions.names import distinct_column_names
 from creditloom.functions.sql_text import array_of, quoted, text_array
 from creditloom.operators.reshape import stack_values
+from creditloom.sources.tables import local_table
 
 MISSING_CATEGORY = "nan"
 MAX_CATEGORIES = 20_000
+# Up to this many values, comparing a text with each is cheaper than a join.
+_MAX_SCANNED = 64
 
 
 class TooManyCategories(ValueError):
@@ -35,8 +38,9 @@ class Codes:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace the text of each column by its code."""
-        codes = {column: _place(column, values) - 1 for column, values in self.categories.items()}
-        return df.withColumns({column: F.coalesce(code, F.lit(-1)) for column, code in codes.items()})
+        places = {column: f"_place_{number}" for number, column in enumerate(self.categories)}
+        codes = {column: F.coalesce(F.col(place) - 1, F.lit(-1)) for column, place in places.items()}
+        return _with_places(df, self.categories).withColumns(codes).drop(*places.values())
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,7 @@ class Vocabulary:
         """The :meth:`names` of the indicators that are 1 in a row."""
 
         def set_name(column: str) -> Column:
-            known = F.when(_place(column, self.categories[column]) > 0, F.col(quoted(column)))
+            known = F.when(F.col(quoted(column)).isin(list(self.categories[column])), F.col(quoted(column)))
             value = known.when(F.isnull(quoted(column)), MISSING_CATEGORY if self.with_missing else None)
             return F.concat(F.lit(f"{column}_"), value)
 
@@ -93,8 +97,7 @@ class Vocabulary:
 
     def with_places(self, df: DataFrame) -> DataFrame:
         """Look each text up once, so that every indicator is an integer comparison."""
-        places = (_place(column, values) for column, values in self.categories.items())
-        return df.select("*", *(place.alias(f"_place_{number}") for number, place in enumerate(places)))
+        return _with_places(df, self.categories)
 
     def indicator_sql(self) -> list[str]:
         """The SQL of each indicator, over the result of :meth:`with_places`."""
@@ -109,9 +112,21 @@ class Vocabulary:
 NO_CATEGORIES = Vocabulary({})
 
 
-def _place(column: str, values: Sequence[str]) -> Column:
-    """The 1-based place of the column's value in the list: 0 if it is not there, and null if it is null."""
-    return F.array_position(text_array(values), F.col(quoted(column))).cast("int")
+def _with_places(df: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add ``_place_<n>``: the 1-based place of the n-th column's value in its list, 0 if absent and null for null.
+
+    A long list is a hashed lookup. ``MAX_CATEGORIES`` bounds what is broadcast for it.
+    """
+    places = {}
+    for number, (column, values) in enumerate(categories.items()):
+        name, text = f"_place_{number}", F.col(quoted(column))
+        if len(values) <= _MAX_SCANNED:
+            places[name] = F.array_position(text_array(values), text).cast("int")
+        else:
+            listed = local_table(df.sparkSession, enumerate(values, start=1), f"{name} int, _value string")
+            df = df.join(F.broadcast(listed), text == F.col("_value"), "left").drop("_value")
+            places[name] = F.when(text.isNotNull(), F.coalesce(name, F.lit(0)))
+    return df.withColumns(places)
 
 
 def _collect_categories(categories: DataFrame, columns: Sequence[str]) -> list:

@@ -1,6 +1,6 @@
-"""Left joins onto tables that have one row per key, so that no join changes the number of rows."""
+"""Left joins onto tables that have one row per key, and a filter that spares a join the rows it will not need."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from creditloom.functions.sql_text import quoted
 
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 1024
+# The size of a key filter in 64-bit words. Of ten million keys it lets 7% of the others through.
+FILTER_WORDS = 2**21
 
 
 def attach(parent: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
@@ -39,7 +41,12 @@ def attach_packed(parent: DataFrame, blocks: Iterable[DataFrame], key: str) -> D
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: list[str], spread_by: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    key: list[str],
+    spread_by: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    table_size: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``table`` to rows among which one key, or null, may be very frequent.
 
@@ -47,9 +54,10 @@ def look_up(
     which is then never shuffled. Beyond that, the rows of a key are salted by ``spread_by``, a column that
     differs between them, and the key's match is copied once per salt in use.
 
-    Both sides are read more than once, so they should be stored or cheap to compute.
+    Both sides are read more than once, so they should be stored or cheap to compute. A ``table_size`` that the
+    table is known not to exceed saves one of those reads.
     """
-    if table.count() <= max_broadcast_rows:
+    if (table.count() if table_size is None else table_size) <= max_broadcast_rows:
         return rows.join(F.broadcast(table), key, "left")
     if rows.count() <= max_broadcast_rows:
         matches = table.join(F.broadcast(rows.select(key)), key, "left_semi")
@@ -58,3 +66,15 @@ def look_up(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     matches = salted.select(*key, "_salt").distinct().join(table, key)
     return salted.join(matches, [*key, "_salt"], "left").drop("_salt")
+
+
+def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose key is among the wanted ones, and a few others, without shuffling them.
+
+    It is a Bloom filter with one hash. What is broadcast never exceeds ``FILTER_WORDS`` rows, however many keys
+    there are. Both sides must have the key in the same type.
+    """
+    word, bit = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return lambda rows: rows.join(words, (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")

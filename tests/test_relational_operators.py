@@ -60,6 +60,20 @@ def test_free_text_is_refused_as_a_vocabulary(spark):
         Vocabulary.learn(spark.range(encode.MAX_CATEGORIES + 1).selectExpr("string(id) AS note"), ["note"])
 
 
+def test_a_long_vocabulary_is_looked_up_like_a_short_one(table):
+    codes = Codes({"kind": [f"v{number}" for number in range(500)]})
+    rows = table(enumerate(["v0", "v499", "unseen", None]), "id long, kind string")
+    assert rows_of(codes.encode(rows)) == [(0, 0), (1, 499), (2, -1), (3, -1)]
+    indicators = rows_of(Vocabulary(codes.categories, with_missing=True).with_indicator_array(rows, "set"))
+    assert [np.flatnonzero(row[2]).tolist() for row in indicators] == [[0], [499], [], [500]]
+
+
+def test_indicator_statistics_have_no_limit_on_categories(spark):
+    n_values = encode.MAX_CATEGORIES + 10
+    found = indicator_statistics(spark.range(n_values).selectExpr("id % 2 AS key", "string(id) AS kind"), "key", "kind")
+    assert tuple(found.agg(F.count("*"), F.sum("indicator_sum")).first()) == (2 * (n_values + 1), n_values)
+
+
 def test_null_and_the_text_nan_are_different_categories(table):
     rows = table([(1, "nan"), (1, None), (1, None), (1, None), (None, "x")], "key long, c string")
     assert rows_of(category_shares(rows, "key", ["c"])) == [(1, "c", "nan", False, 0.25), (1, "c", "nan", True, 0.75)]
