@@ -20,6 +20,7 @@ from creditloom.jobs import (
     reports,
     scoring,
     searches,
+    service,
 )
 from creditloom.models.selection import grid
 from creditloom.models.tuning import OBJECTIVES
@@ -39,7 +40,7 @@ from creditloom.streaming import applications, payments, requests
 from creditloom.streaming.feeds import Feed
 
 _MODULES = (
-    *(end_to_end, ingestion, reports, feature_tables, preparation, searches, comparison, publishing, scoring),
+    *(end_to_end, ingestion, reports, feature_tables, preparation, searches, comparison, publishing, scoring, service),
     *(applications, payments, requests),
     *(files, profiling, exploration, features, sampling, training, evaluation, explanation, clients),
 )
@@ -55,6 +56,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "load": {"type": int, "help": "number of this load; must be higher than those merged before"},
     "limit": {"type": int, "help": "read only this many rows of each source"},
     "infer_types": {"action": "store_true", "help": "take the columns from the files, not the declared schemas"},
+    "single_line": {"action": "store_true", "help": "no text spans lines, so several tasks may share one file"},
+    "all_features": {"action": "store_true", "help": "include the indicators and category shares"},
+    "missing_as_category": {"nargs": "*", "help": "tables in which null is a category: histories, or applications"},
+    "max_train_rows": {"type": int, "help": "fit on at most this many random labelled rows"},
     "with_missing": {"action": "store_true", "help": "add an indicator per column for missing values"},
     "ignore": {"nargs": "+", "help": "columns that the model must not learn from"},
     "sizes": {"nargs": "+", "type": int, "help": "sample sizes"},
@@ -79,7 +84,8 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     def is_command(function: Callable) -> bool:
         signature = inspect.signature(function)
         has_input = any(one.name == "input_dir" or one.annotation is Feed for one in signature.parameters.values())
-        return has_input and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
+        is_public = "spark" in signature.parameters and not function.__name__.startswith("_")
+        return is_public and has_input and signature.return_annotation is DataFrame
 
     return {
         name.replace("_", "-"): function

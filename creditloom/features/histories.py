@@ -70,6 +70,32 @@ LOAN_DATES = (
     "days_termination",
 )
 
+# The columns that are computed for each row of a history before it is summed up, and what from.
+DERIVED = {
+    "app_credit_perc": ("amt_application", "amt_credit"),
+    "payment_perc": ("amt_payment", "amt_instalment"),
+    "payment_diff": ("amt_payment", "amt_instalment"),
+    "dpd": ("days_entry_payment", "days_instalment"),
+    "dbd": ("days_entry_payment", "days_instalment"),
+}
+PREFIXES = ("buro_", "active_", "closed_", "prev_", "approved_", "refused_", "pos_", "instal_", "cc_")
+
+
+def needed_columns() -> dict[str, set[str]]:
+    """The columns of each history without which its block cannot be built."""
+
+    def inputs(spec: Spec) -> set[str]:
+        return {APPLICANT, *(source for column in spec for source in DERIVED.get(column, [column]))}
+
+    return {
+        "bureau": {BUREAU_CREDIT, "credit_active", *inputs(BUREAU_STATISTICS)} - {*statistics(BUREAU_MONTH_STATISTICS)},
+        "bureau_balance": {BUREAU_CREDIT, *BUREAU_MONTH_STATISTICS},
+        "previous_application": {"name_contract_status", *inputs(PREVIOUS_STATISTICS)},
+        "pos_cash_balance": inputs(POS_CASH_STATISTICS),
+        "installments_payments": inputs(INSTALLMENT_STATISTICS),
+        "credit_card_balance": {APPLICANT},
+    }
+
 
 def bureau_block(
     credits: DataFrame,
@@ -96,7 +122,7 @@ def bureau_block(
 
 def clean_previous(previous: DataFrame) -> DataFrame:
     """Clear placeholder dates in earlier applications and add the ratio of the amount asked to that offered."""
-    dates = {column: known_day(column) for column in LOAN_DATES}
+    dates = {column: known_day(column) for column in LOAN_DATES if column in previous.columns}
     return previous.withColumns({**dates, "app_credit_perc": ratio("amt_application", "amt_credit")})
 
 

@@ -8,6 +8,7 @@ from creditloom.columns import APPLICANT
 from creditloom.features.histories import POS_CASH_STATISTICS
 from creditloom.operators.aggregate import ROW_COUNT, aggregate, statistics
 from creditloom.sources.batched_tables import UpsertedTable
+from creditloom.workspace import checkpointed
 
 # A mean cannot be merged, so the table keeps the exact sums and counts behind it.
 _TOTALS = statistics(dict.fromkeys(POS_CASH_STATISTICS, ("max", "sum", "count"))) | {"n_rows": ROW_COUNT}
@@ -26,15 +27,14 @@ class PosCashFeatureStore:
         """Merge in one load of monthly balances, and say whether it was new.
 
         Loads are numbered in rising order. One that was merged before changes nothing, and one that is
-        interrupted leaves the table as it was. Only the applicants in the load are rewritten.
+        interrupted leaves the table as it was. Only the applicants in the load are merged and rewritten.
         """
-        applied = self._table.batches()
-        if load in applied:
-            return False
-        if applied and load < max(applied):
-            raise ValueError(f"Load {load} is new but numbered below load {max(applied)}, which is merged already.")
-        arrived = aggregate(balances, APPLICANT, _TOTALS).withColumn("last_load", F.lit(load))
-        both = arrived.unionByName(self._table.read())
+        if (last := self._table.last_batch()) is not None and load <= last:
+            if self._table.last_batch(before=load + 1) == load:
+                return False
+            raise ValueError(f"Load {load} is new but numbered below load {last}, which is merged already.")
+        arrived = checkpointed(aggregate(balances, APPLICANT, _TOTALS).withColumn("last_load", F.lit(load)))
+        both = arrived.unionByName(self._table.read(about=arrived))
         merged = aggregate(both, APPLICANT, _MERGED | {"last_load": "max(last_load)"})
         self._table.upsert(merged.where(F.col("last_load") == load), load)
         return True

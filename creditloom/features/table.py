@@ -1,22 +1,34 @@
 """The feature table: every usable application with the blocks of its five histories."""
 
+import re
+import warnings
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.columns import APPLICANT, LABEL, text_columns
+from creditloom.columns import APPLICANT, BUREAU_CREDIT, LABEL, text_columns
 from creditloom.concurrency import all_at_once
 from creditloom.features import applications, histories
+from creditloom.functions.names import distinct_column_names
+from creditloom.operators.aggregate import STATISTICS
 from creditloom.operators.encode import NO_CATEGORIES, Codes, Vocabulary
-from creditloom.operators.joins import attach, attach_packed
+from creditloom.operators.joins import attach, attach_packed, key_filter
 from creditloom.sources.schemas import HISTORY_SOURCES
+from creditloom.sources.tables import read_document
 
 Sources = Mapping[str, DataFrame]
 
+ENCODING = "encoding"
+APPLICATIONS = "applications"
+
+
+class MissingColumns(ValueError):
+    """The sources lack columns that features are made of."""
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -26,24 +38,27 @@ class Encoding:
     vocabularies: Mapping[str, Vocabulary]
 
     @classmethod
-    def learn(cls, sources: Sources, categories: bool = True) -> Self:
+    def learn(
+        cls, sources: Sources, categories: bool = True, missing_as_category: Collection[str] = HISTORY_SOURCES
+    ) -> Self:
         """Learn the codes and, with ``categories``, the vocabularies for indicators and category shares.
 
-        In the histories null is a category of its own; in the applications it is not.
+        Null is a category of its own in the tables that ``missing_as_category`` names: histories, or ``applications``.
         """
+        check_columns(sources)
         usable = _applications(sources)
         if not categories:
             return cls(applications.learn_codes(usable), {})
         codes, *vocabularies = all_at_once(
             usable.sparkSession,
             partial(applications.learn_codes, usable),
-            partial(applications.learn_vocabulary, usable),
+            partial(applications.learn_vocabulary, usable, APPLICATIONS in missing_as_category),
             *(
-                partial(Vocabulary.learn, sources[name], text_columns(sources[name]), with_missing=True)
+                partial(Vocabulary.learn, sources[name], text_columns(sources[name]), name in missing_as_category)
                 for name in HISTORY_SOURCES
             ),
         )
-        return cls(codes, dict(zip(["applications", *HISTORY_SOURCES], vocabularies)))
+        return cls(codes, dict(zip([APPLICATIONS, *HISTORY_SOURCES], vocabularies)))
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> Self:
@@ -55,6 +70,42 @@ class Encoding:
         """The vocabulary of one table."""
         return self.vocabularies.get(table, NO_CATEGORIES)
 
+    def features_from(self, column: str, features: Iterable[str]) -> list[str]:
+        """Those of the features that are the column or come of it: its indicators, shares, statistics and ratios."""
+        derived = applications.RATIOS | histories.DERIVED
+        stems = [re.escape(column), *(name for name, operands in derived.items() if column.lower() in operands)]
+        for vocabulary in self.vocabularies.values():
+            indicators = zip(vocabulary.entries(), distinct_column_names(vocabulary.names()))
+            stems += [rf"{name}(_\d+)?" for (source, _), name in indicators if source.lower() == column.lower()]
+        stem, prefix, statistic = map("|".join, (stems, histories.PREFIXES, STATISTICS))
+        pattern = re.compile(f"({stem})|({prefix})({stem})(_({statistic})){{1,2}}", re.IGNORECASE)
+        return list(filter(pattern.fullmatch, features))
+
+
+def read_encoding(spark: SparkSession, folder: str) -> Encoding:
+    """The encoding that was stored with a feature table or a model."""
+    return Encoding.from_document(read_document(spark, folder, ENCODING))
+
+
+def check_columns(sources: Sources) -> None:
+    """Raise :class:`MissingColumns` unless the sources have every column that a feature needs."""
+    own = {APPLICANT, *applications.TWO_VALUED, *(name for pair in applications.RATIOS.values() for name in pair)}
+    needed = {"application_train": {LABEL, *own}, "application_test": own, **histories.needed_columns()}
+    absent = {table: sorted(names - set(map(str.lower, sources[table].columns))) for table, names in needed.items()}
+    if problems := [f"{table} lacks {', '.join(names)}" for table, names in absent.items() if names]:
+        raise MissingColumns(f"The features cannot be built: {'; '.join(problems)}.")
+
+
+def sources_about(chosen: DataFrame, sources: Sources) -> Sources:
+    """The sources with the chosen applications as the only ones. Other applicants' histories are dropped at the scan.
+
+    A few of those slip through the filter, and are left behind when the blocks are joined.
+    """
+    of_applicants = key_filter(chosen, APPLICANT)
+    kept = {name: of_applicants(sources[name]) for name in HISTORY_SOURCES if name != "bureau_balance"}
+    kept["bureau_balance"] = key_filter(kept["bureau"], BUREAU_CREDIT)(sources["bureau_balance"])
+    return {"application_train": sources["application_train"].limit(0), "application_test": chosen, **kept}
+
 
 def feature_table(sources: Sources, encoding: Encoding, only: Collection[str] | None = None) -> DataFrame:
     """One row per usable application. The features of a history that the applicant lacks are null.
@@ -71,18 +122,13 @@ def feature_table(sources: Sources, encoding: Encoding, only: Collection[str] |
         histories.installment_block(sources["installments_payments"], encoding.of("installments_payments")),
         histories.credit_card_block(sources["credit_card_balance"], encoding.of("credit_card_balance")),
     ]
-    own = applications.application_block(_applications(sources), encoding.codes, encoding.of("applications"))
+    own = applications.application_block(_applications(sources), encoding.codes, encoding.of(APPLICATIONS))
     if only is None:
         return attach_packed(own, blocks, APPLICANT)
     table = attach(own, blocks, APPLICANT)
     return table.select(APPLICANT, LABEL, *(name for name in feature_names(table) if name in only))
 
 
-def core_feature_table(sources: Sources, only: Collection[str] | None = None) -> DataFrame:
-    """The feature table without indicators and category shares, so with the same columns for any data."""
-    return feature_table(sources, Encoding.learn(sources, categories=False), only)
-
-
 def labelled(table: DataFrame) -> DataFrame:
     """The applications whose outcome is known."""
     return table.where(F.col(LABEL).isNotNull())
@@ -93,10 +139,16 @@ def unlabelled(table: DataFrame) -> DataFrame:
     return table.where(F.col(LABEL).isNull())
 
 
-def feature_names(table: DataFrame, ignore: Iterable[str] = ()) -> list[str]:
-    """The columns a model may learn from: all but the id, the label and any to ignore, in table order."""
-    excluded = {APPLICANT, LABEL, *(name.lower() for name in ignore)}
-    return [column for column in table.columns if column.lower() not in excluded]
+def feature_names(table: DataFrame, ignore: Iterable[str] = (), encoding: Encoding | None = None) -> list[str]:
+    """The columns a model may learn from, in table order: all but the id, the label and what comes of ignored ones.
+
+    The ``encoding`` tells the indicators and shares of a text column. A name that matches nothing is warned about.
+    """
+    features = [column for column in table.columns if column.lower() not in (APPLICANT, LABEL)]
+    ignored = {name: (encoding or Encoding(Codes({}), {})).features_from(name, features) for name in ignore}
+    if unmatched := [name for name, matches in ignored.items() if not matches]:
+        warnings.warn(f"No feature comes of the columns to ignore {unmatched}.", stacklevel=2)
+    return [name for name in features if not any(name in matches for matches in ignored.values())]
 
 
 def _applications(sources: Sources) -> DataFrame:

@@ -1,20 +1,18 @@
 """The whole path from delivered files to explained decisions, as one command that can be restarted."""
 
-import logging
-import time
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.columns import APPLICANT
-from creditloom.features.table import unlabelled
+from creditloom.features.table import check_columns, feature_names, read_encoding, unlabelled
+from creditloom.functions.sql_text import quoted
 from creditloom.jobs import publishing
-from creditloom.jobs.feature_tables import read_encoding, read_feature_table, store_feature_table
+from creditloom.jobs.feature_tables import read_feature_table, store_feature_table
 from creditloom.jobs.scoring import with_decisions
+from creditloom.jobs.stages import Stages
 from creditloom.models import explanations
 from creditloom.models.learners import Boosting
 from creditloom.models.shapley import Explainer, with_attributions
@@ -22,11 +20,9 @@ from creditloom.models.trees import load_trees
 from creditloom.operators.sampling import holdout_rows
 from creditloom.plans.files import read_source_files
 from creditloom.sources import tables
-from creditloom.sources.folders import is_complete
+from creditloom.sources.schemas import SOURCES
 from creditloom.workspace import checkpointed, output_folder
 
-_log = logging.getLogger(__name__)
-
 
 def files_to_decisions(
     spark: SparkSession,
@@ -34,30 +30,60 @@ def files_to_decisions(
     output_dir: str | None = None,
     settings: Boosting = publishing.PRODUCTION_SETTINGS,
     ignore: Sequence[str] = (),
+    max_train_rows: int | None = None,
+    infer_types: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load the CSV sources, build features, train a model, and return each decision with its main reason.
 
     The stages write to ``sources``, ``features``, ``model`` and ``decisions`` in the output folder, and their
     durations to ``stage_times``. Run it again with the same folder to go on after a stop; use a new folder
-    for a new delivery.
+    for a new delivery. ``infer_types`` and ``single_line`` say how the files are read, as in ``load_source_files``.
     """
     folder = output_folder(spark, output_dir, "decisions")
     sources, features, model, decisions = (f"{folder}/{name}" for name in ("sources", "features", "model", "decisions"))
 
+    def load() -> None:
+        files = read_source_files(spark, input_dir, infer_types=infer_types, single_line=single_line)
+        check_columns(files)
+        tables.write_tables(files, sources)
+
     def train() -> None:
-        rows, classifier = publishing.train(read_feature_table(spark, features), settings, ignore)
-        publishing.publish(classifier, read_encoding(spark, features), holdout_rows(rows), model)
+        table, encoding = read_feature_table(spark, features), read_encoding(spark, features)
+        rows, classifier = publishing.train(table, encoding, settings, ignore, max_train_rows)
+        publishing.publish(classifier, encoding, holdout_rows(rows), model)
 
-    stages = _Stages(spark, f"{folder}/stages")
-    stages.run("sources", input_dir, lambda: tables.write_tables(read_source_files(spark, input_dir), sources))
+    stages = Stages(spark, f"{folder}/stages")
+    stages.run("sources", [input_dir, infer_types, single_line], load)
     stages.run("features", None, lambda: store_feature_table(spark, sources, features))
-    stages.run("model", [asdict(settings), list(ignore)], train)
+    stages.run("model", [asdict(settings), list(ignore), max_train_rows], train)
     stages.run("decisions", None, lambda: _decide(read_feature_table(spark, features), model, decisions))
     times = tables.local_table(spark, stages.times, "stage string, seconds double, was_reused boolean")
     tables.write_table(times, folder, "stage_times")
     return tables.read_table(spark, decisions, "decisions")
 
 
+def onboard_undeclared_sources(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = publishing.PRODUCTION_SETTINGS,
+) -> DataFrame:
+    """Take CSV sources with other columns than the declared ones all the way to decisions.
+
+    This is :func:`files_to_decisions` with inferred types. To show what the delivery brought, each decision comes
+    with the features that undeclared columns gave rise to, and with their number, ``n_new_features``.
+    """
+    folder = output_folder(spark, output_dir, "onboarding")
+    decisions = files_to_decisions(spark, input_dir, folder, settings, infer_types=True)
+    table, encoding = read_feature_table(spark, f"{folder}/features"), read_encoding(spark, f"{folder}/features")
+    loaded = tables.read_tables(spark, f"{folder}/sources")
+    undeclared = {column for name in SOURCES for column in loaded[name].columns if column not in SOURCES[name].names}
+    added = sorted({name for column in undeclared for name in encoding.features_from(column, feature_names(table))})
+    shown = unlabelled(table).select(APPLICANT, *map(quoted, added), F.lit(len(added)).alias("n_new_features"))
+    return shown.join(decisions, APPLICANT)
+
+
 def _decide(table: DataFrame, model_dir: str, folder: str) -> None:
     trees = load_trees(table.sparkSession, model_dir, publishing.PUBLISHED_MODEL)
     explained = with_attributions(with_decisions(unlabelled(table), trees), Explainer.by_cover(trees))
@@ -68,34 +94,3 @@ def _decide(table: DataFrame, model_dir: str, folder: str) -> None:
         "feature_importance": explanations.importance(explained, trees.features),
     }
     tables.write_tables(outputs, folder)
-
-
-class _Stages:
-    """Runs stages in order and keeps a receipt for each, so that a later run can skip the finished ones.
-
-    A receipt is voided before its stage starts and written after it ends. It names the stage's settings and
-    the receipt before it, so a stage is also redone if either has changed.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.times: list[tuple[str, float, bool]] = []
-        self._spark = spark
-        self._folder = folder
-        self._previous = None
-
-    def run(self, name: str, settings: Any, work: Callable[[], Any]) -> None:
-        """Do the work, unless an earlier run finished it with these settings and the same input."""
-        basis = {"settings": settings, "after": self._previous}
-        has_receipt = is_complete(self._spark, tables.document_path(self._folder, name))
-        receipt = tables.read_document(self._spark, self._folder, name) if has_receipt else {}
-        is_finished = receipt.get("basis") == basis
-        if not is_finished:
-            if has_receipt:
-                tables.write_document(self._spark, {}, self._folder, name)
-            started = time.perf_counter()
-            work()
-            receipt = {"basis": basis, "id": uuid.uuid4().hex, "seconds": time.perf_counter() - started}
-            tables.write_document(self._spark, receipt, self._folder, name)
-        _log.info("Stage %s took %.1f s%s", name, receipt["seconds"], " in an earlier run" if is_finished else "")
-        self.times.append((name, receipt["seconds"], is_finished))
-        self._previous = receipt["id"]

@@ -1,32 +1,35 @@
 """Building and storing the feature table."""
 
+from collections.abc import Collection
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import APPLICANT, LABEL
 from creditloom.features.incremental import PosCashFeatureStore
-from creditloom.features.table import Encoding, feature_table, unlabelled
+from creditloom.features.table import ENCODING, Encoding, feature_table, sources_about
 from creditloom.sources.csv_files import read_csv, write_csv
-from creditloom.sources.folders import vacated
-from creditloom.sources.tables import read_document, read_table, read_tables, table_path, write_document
+from creditloom.sources.folders import replacing
+from creditloom.sources.schemas import HISTORY_SOURCES
+from creditloom.sources.tables import read_table, read_tables, table_path, write_document
 from creditloom.workspace import output_folder
 
 FEATURE_TABLE = "features"
-ENCODING = "encoding"
 _PARTITION = "is_labelled"
 
 
-def store_feature_table(spark: SparkSession, input_dir: str, folder: str) -> tuple[DataFrame, Encoding]:
+def store_feature_table(
+    spark: SparkSession, input_dir: str, folder: str, missing_as_category: Collection[str] = HISTORY_SOURCES
+) -> tuple[DataFrame, Encoding]:
     """Compute the whole feature table once, store it with its encoding, and return both.
 
     Labelled and unlabelled rows go to separate partitions of the table, each sorted by applicant.
     """
     sources = read_tables(spark, input_dir)
-    encoding = Encoding.learn(sources)
+    encoding = Encoding.learn(sources, missing_as_category=missing_as_category)
     table = feature_table(sources, encoding).selectExpr("*", f"{LABEL} IS NOT NULL AS {_PARTITION}")
-    writer = table.sortWithinPartitions(_PARTITION, APPLICANT).write.partitionBy(_PARTITION)
-    writer.parquet(vacated(spark, table_path(folder, FEATURE_TABLE)))
+    with replacing(spark, table_path(folder, FEATURE_TABLE)) as draft:
+        table.sortWithinPartitions(_PARTITION, APPLICANT).write.partitionBy(_PARTITION).parquet(draft)
     write_document(spark, asdict(encoding), folder, ENCODING)
     return read_feature_table(spark, folder), encoding
 
@@ -36,24 +39,29 @@ def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FEATURE_TABLE).drop(_PARTITION)
 
 
-def read_encoding(spark: SparkSession, folder: str) -> Encoding:
-    """The encoding that was stored with a feature table or a model."""
-    return Encoding.from_document(read_document(spark, folder, ENCODING))
-
-
-def build_feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    all_features: bool = False,
+    missing_as_category: Collection[str] = tuple(HISTORY_SOURCES),
+) -> DataFrame:
     """Store one row of features per application, with all indicators and category shares.
 
-    Returns the stored table's core columns, which are the same for any data.
+    Returns the stored table's core columns, which are the same for any data, or else ``all_features``.
+    ``missing_as_category`` names the tables in which null is a category: histories, or ``applications``.
     """
-    table, encoding = store_feature_table(spark, input_dir, output_folder(spark, output_dir, "features"))
+    folder = output_folder(spark, output_dir, "features")
+    table, encoding = store_feature_table(spark, input_dir, folder, missing_as_category)
+    if all_features:
+        return table
     return table.select(feature_table(read_tables(spark, input_dir), Encoding(encoding.codes, {})).columns)
 
 
 def export_unlabelled_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all features of the unlabelled applications as CSV for other tools, and return them as read back."""
     sources = read_tables(spark, input_dir)
-    table = unlabelled(feature_table(sources, Encoding.learn(sources))).drop(LABEL)
+    table = feature_table(sources_about(sources["application_test"], sources), Encoding.learn(sources)).drop(LABEL)
     path = write_csv(table, output_folder(spark, output_dir, "feature-export"), "unlabelled_features")
     return read_csv(spark, path, table.schema)
 

@@ -18,12 +18,13 @@ def load_source_files(
     output_dir: str | None = None,
     limit: int | None = None,
     infer_types: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Store the eight CSV sources as Parquet tables, and report on every stored column.
 
     All headers are checked before anything is written. ``limit`` loads only the first rows of each source.
     """
-    sources = read_source_files(spark, input_dir, limit=limit, infer_types=infer_types)
+    sources = read_source_files(spark, input_dir, limit=limit, infer_types=infer_types, single_line=single_line)
     return for_each_table(write_tables(sources, output_folder(spark, output_dir, "sources")), column_contents)
 
 

@@ -1,4 +1,7 @@
-"""Cross-validating classifiers on the applications' own columns. Each job saves its refitted ``Classifier``."""
+"""Cross-validating classifiers on the applications' own columns. Each job saves its refitted ``Classifier``.
+
+``max_train_rows`` bounds the labelled rows that each fit draws. All rows are still scored.
+"""
 
 from collections.abc import Sequence
 
@@ -19,7 +22,7 @@ from creditloom.models.selection import (
     best_of,
     prepare_search,
 )
-from creditloom.models.training import Recipe, by_oversampling, by_undersampling
+from creditloom.models.training import BY_OVERSAMPLING, BY_UNDERSAMPLING, Recipe
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.preprocess import Vectoriser
 from creditloom.operators.sampling import FOLD, HOLDOUT, holdout_rows, stratified_split, train_rows
@@ -30,21 +33,31 @@ _OUTCOME = "mean_train_auc double, mean_valid_auc double, is_best boolean"
 
 
 def logistic_grid_search(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, grid: Sequence[Logistic] = LOGISTIC_GRID
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    grid: Sequence[Logistic] = LOGISTIC_GRID,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Choose the penalty and strength of a class-balanced logistic regression on the numeric columns."""
     labelled = read_table(spark, input_dir, "application_train")
-    results = _search(labelled, Recipe(numeric_columns(labelled), Vectoriser.for_distances), grid, output_dir)
+    recipe = Recipe(numeric_columns(labelled), Vectoriser.for_distances, max_rows=max_train_rows)
+    results = _search(labelled, recipe, grid, output_dir)
     rows = [(one.settings.penalty, one.settings.c, *_outcome(one, results)) for one in results]
     return local_table(spark, rows, f"penalty string, c double, {_OUTCOME}")
 
 
 def forest_grid_search(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, grid: Sequence[Forest] = FOREST_GRID
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    grid: Sequence[Forest] = FOREST_GRID,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Choose the size and depth of a random forest that is trained on undersampled rows."""
     labelled = read_table(spark, input_dir, "application_train")
-    results = _search(labelled, Recipe(feature_names(labelled), balance=by_undersampling), grid, output_dir)
+    recipe = Recipe(feature_names(labelled), balance=BY_UNDERSAMPLING, max_rows=max_train_rows)
+    results = _search(labelled, recipe, grid, output_dir)
     rows = [
         (one.settings.n_trees, one.settings.max_depth, one.n_fitted, *_outcome(one, results)) for one in results
     ]
@@ -52,21 +65,29 @@ def forest_grid_search(
 
 
 def boosted_grid_search(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, grid: Sequence[Boosting] = BOOSTING_GRID
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    grid: Sequence[Boosting] = BOOSTING_GRID,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Choose the tree count and learning rate of class-balanced boosted trees."""
     labelled = read_table(spark, input_dir, "application_train")
-    results = _search(labelled, Recipe(feature_names(labelled)), grid, output_dir)
+    results = _search(labelled, Recipe(feature_names(labelled), max_rows=max_train_rows), grid, output_dir)
     rows = [(one.settings.n_trees, one.settings.learning_rate, *_outcome(one, results)) for one in results]
     return local_table(spark, rows, f"n_trees int, learning_rate double, {_OUTCOME}")
 
 
 def oversampled_grid_search(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, grid: Sequence[Logistic] = LOGISTIC_GRID
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    grid: Sequence[Logistic] = LOGISTIC_GRID,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Logistic regressions fold by fold, oversampled inside each fold so that validation sees real rows only."""
     labelled = read_table(spark, input_dir, "application_train")
-    recipe = Recipe(numeric_columns(labelled), Vectoriser.for_distances, by_oversampling)
+    recipe = Recipe(numeric_columns(labelled), Vectoriser.for_distances, BY_OVERSAMPLING, max_train_rows)
     results = _search(labelled, recipe, grid, output_dir, with_train_auc=False)
     best = best_of(results)
     rows = [
@@ -79,7 +100,11 @@ def oversampled_grid_search(
 
 
 def evaluate_by_fold(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = Boosting()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Boosting(),
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """F2 and AUC on each fold of the train rows, then on the holdout after a refit.
 
@@ -88,7 +113,7 @@ def evaluate_by_fold(
     folder = output_folder(spark, output_dir, "fold-evaluation")
     labelled = read_table(spark, input_dir, "application_train")
     rows = stratified_split(labelled)
-    folds, whole = prepare_search(train_rows(rows), Recipe(feature_names(labelled)))
+    folds, whole = prepare_search(train_rows(rows), Recipe(feature_names(labelled), max_rows=max_train_rows))
     left_out, refit = all_at_once(spark, lambda: folds.out_of_fold([settings]), lambda: whole.fit(settings))
     refit.save(spark, folder)
 

@@ -4,6 +4,7 @@ A fit returns only the model's parameters. That lets one pass over a table score
 large ensemble stand in for every smaller one that it contains.
 """
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -24,6 +25,12 @@ Link = Callable[[np.ndarray], np.ndarray]
 
 FITTING_SEED = 42
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
+# Every task of a boosting fit unpacks the lineage of all trees since the last checkpoint, so that is kept short.
+_TREES_PER_CHECKPOINT = 4
+
+
+class NotConverged(UserWarning):
+    """A fit was ended by its limit on iterations."""
 
 
 @dataclass(frozen=True)
@@ -42,13 +49,14 @@ class LinearModel:
 class Logistic:
     """Logistic regression that minimises ``c`` times the summed weighted log loss, plus a penalty.
 
-    The penalty is the coefficients' absolute sum (``l1``) or half their squared sum (``l2``).
+    The penalty is the coefficients' absolute sum (``l1``) or half their squared sum (``l2``). A fit runs until
+    it converges, and warns with :class:`NotConverged` if it reaches ``max_iterations`` first.
     """
 
     penalty: str = "l2"
     c: float = 1.0
     tolerance: float = 1e-6
-    max_iterations: int = 100
+    max_iterations: int = 10_000
 
     def fit(self, rows: DataFrame, total_weight: float, features: Sequence[str]) -> LinearModel:
         """Fit on rows of label, weight and feature vector."""
@@ -61,6 +69,8 @@ class Logistic:
             tol=self.tolerance,
             maxIter=self.max_iterations,
         ).fit(rows)
+        if model.summary.totalIterations >= self.max_iterations:
+            warnings.warn(f"{self} stopped before it had converged.", NotConverged, stacklevel=2)
         return LinearModel(model.coefficients.toArray().tolist(), model.intercept)
 
     def is_part_of(self, other: object) -> bool:
@@ -100,8 +110,8 @@ class Forest:
         return _exported(rows.sparkSession, model, np.ones(self.n_trees), features)
 
     def is_part_of(self, other: object) -> bool:
-        """Whether this model can be read off the other's. Trees are independent and grow from the top."""
-        return isinstance(other, Forest) and self.n_trees <= other.n_trees and self.max_depth <= other.max_depth
+        """Whether this model can be read off the other's. A forest's trees are independent draws."""
+        return isinstance(other, Forest) and self.n_trees <= other.n_trees and self.max_depth == other.max_depth
 
     def read_off(self, model: TreeEnsemble) -> TreeEnsemble:
         """This model, from one that it is part of."""
@@ -133,6 +143,7 @@ class Boosting:
             subsamplingRate=self.row_fraction,
             featureSubsetStrategy="all" if self.column_fraction == 1 else str(self.column_fraction),
             minInstancesPerNode=self.min_leaf_rows,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=FITTING_SEED,
         ).fit(rows)
         # MLlib's weighted sum of trees is half the log-odds.

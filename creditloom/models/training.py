@@ -1,9 +1,9 @@
 """Balanced training sets, and fitting any number of candidate models on one."""
 
 import math
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
@@ -11,47 +11,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.columns import APPLICANT, LABEL
-from creditloom.concurrency import MAX_CONCURRENT_JOBS, side_by_side
+from creditloom.concurrency import side_by_side
 from creditloom.models.classifier import Classifier
-from creditloom.models.learners import Settings
-from creditloom.operators.neighbours import NEAR_EXACT
+from creditloom.models.learners import LinearModel, Settings
+from creditloom.models.trees import TreeEnsemble
 from creditloom.operators.oversampling import synthetic_rows, with_synthetic
 from creditloom.operators.preprocess import FEATURES, Vectoriser
-from creditloom.operators.sampling import WEIGHT, balanced_weights, class_sizes, undersample
+from creditloom.operators.sampling import WEIGHT, balanced_weights, class_sizes, sample_exact, undersample
 from creditloom.workspace import checkpointed
 
-Balancing = Callable[[DataFrame], DataFrame]
-
 # A fit runs hundreds of short jobs, so a task should hold millions of feature values. Tasks are kept at the
 # lower size until there are plenty of them, and then grow to the upper one.
 _TASK_VALUES = (3_000_000, 16_000_000)
 _PLENTY_OF_TASKS = 256
-# Every running fit caches its own binned copy of the rows, so their number is limited across all searches.
-_fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
 
 
-def by_weights(vectors: DataFrame) -> DataFrame:
-    """Balance the classes by giving them equal total weight."""
-    return balanced_weights(vectors)
+@dataclass(frozen=True)
+class Balancing:
+    """A way to make the classes count equally: how to get the weighted rows, and their number from the class sizes."""
+
+    apply: Callable[[DataFrame], DataFrame]
+    n_rows: Callable[[Collection[int]], int]
 
 
-def by_undersampling(vectors: DataFrame) -> DataFrame:
-    """Balance the classes by leaving out random rows of the larger one."""
+def _undersampled(vectors: DataFrame) -> DataFrame:
     return undersample(vectors).withColumn(WEIGHT, F.lit(1.0))
 
 
-def by_oversampling(vectors: DataFrame, slack: float = NEAR_EXACT) -> DataFrame:
-    """Balance the classes by adding synthetic rows to the smaller one."""
-    return with_synthetic(vectors, synthetic_rows(vectors, slack=slack)).withColumn(WEIGHT, F.lit(1.0))
+def _oversampled(vectors: DataFrame) -> DataFrame:
+    return with_synthetic(vectors, synthetic_rows(vectors, slack=0.0)).withColumn(WEIGHT, F.lit(1.0))
+
+
+# Equal total weights; fewer rows of the larger class; more rows of the smaller one, between exact neighbours.
+BY_WEIGHTS = Balancing(balanced_weights, sum)
+BY_UNDERSAMPLING = Balancing(_undersampled, lambda sizes: 2 * min(sizes))
+BY_OVERSAMPLING = Balancing(_oversampled, lambda sizes: 2 * max(sizes) if min(sizes) > 1 else sum(sizes))
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How labelled rows become a training set. All that it learns, it learns from the rows it is given."""
+    """How labelled rows become a training set. All that it learns, it learns from the rows it is given.
+
+    With ``max_rows``, only that many of them are used, drawn at random.
+    """
 
     columns: Sequence[str]
     vectorise: Callable[[DataFrame, Sequence[str]], Vectoriser] = Vectoriser.for_trees
-    balance: Balancing = by_weights
+    balance: Balancing = BY_WEIGHTS
+    max_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -69,12 +76,14 @@ class TrainingSet:
         They are partitioned and ordered by their identity alone, so that MLlib's seeded sampling gives the
         same model however the input was laid out and however large the cluster is.
         """
-        vectoriser = recipe.vectorise(labelled, recipe.columns)
-        balanced = recipe.balance(vectoriser.apply(labelled, [APPLICANT, LABEL]))
-        sizes = class_sizes(balanced)
+        if recipe.max_rows is not None:
+            labelled = sample_exact(labelled, recipe.max_rows)
+        sizes = class_sizes(labelled)
         if not all(sizes.values()):
             raise ValueError(f"Training needs rows of both classes, but their counts are {sizes}.")
-        n_rows = sum(sizes.values())
+        vectoriser = recipe.vectorise(labelled, recipe.columns)
+        balanced = recipe.balance.apply(vectoriser.apply(labelled, [APPLICANT, LABEL]))
+        n_rows = recipe.balance.n_rows(sizes.values())
         most, fewest = (n_rows * max(len(vectoriser.names()), 1) / values for values in _TASK_VALUES)
         n_tasks = math.ceil(max(fewest, min(most, _PLENTY_OF_TASKS)))
         identity = [column for column in balanced.columns if column not in (LABEL, WEIGHT, FEATURES)]
@@ -86,19 +95,27 @@ class TrainingSet:
         return self.fit_all([settings])[0]
 
     def fit_all(self, candidates: Sequence[Settings]) -> list[Classifier]:
-        """One classifier per candidate. A candidate that is part of a larger one is read off it, not fitted."""
-        rows = self.rows.withColumn(FEATURES, array_to_vector(FEATURES))
-        names = self.vectoriser.names()
-
-        def fit(settings: Settings):
-            with _fit_slots:
-                return settings.fit(rows, self.n_rows, names)
-
-        distinct = list(dict.fromkeys(candidates))
-        largest = [one for one in distinct if not any(one != other and one.is_part_of(other) for other in distinct)]
-        models = dict(zip(largest, side_by_side(rows.sparkSession, fit, largest)))
-        sources = (models[next(filter(settings.is_part_of, largest))] for settings in candidates)
-        return [
-            Classifier(settings, self.vectoriser, settings.read_off(source))
-            for settings, source in zip(candidates, sources)
-        ]
+        """One classifier per candidate."""
+        return fit_on_each([self], candidates)[0]
+
+
+def fit_on_each(training_sets: Sequence[TrainingSet], candidates: Sequence[Settings]) -> list[list[Classifier]]:
+    """For each training set, one classifier per candidate. One that is part of a larger one is read off it.
+
+    Every running fit caches its own copy of the rows, so all of them share one bounded pool.
+    """
+    distinct = list(dict.fromkeys(candidates))
+    largest = [one for one in distinct if not any(one != other and one.is_part_of(other) for other in distinct)]
+    fits = list(product(largest, range(len(training_sets))))
+
+    def fit(settings: Settings, number: int) -> LinearModel | TreeEnsemble:
+        training = training_sets[number]
+        rows = training.rows.withColumn(FEATURES, array_to_vector(FEATURES))
+        return settings.fit(rows, training.n_rows, training.vectoriser.names())
+
+    def classifier(settings: Settings, number: int) -> Classifier:
+        source = models[next(filter(settings.is_part_of, largest)), number]
+        return Classifier(settings, training_sets[number].vectoriser, settings.read_off(source))
+
+    models = dict(zip(fits, side_by_side(training_sets[0].rows.sparkSession, lambda one: fit(*one), fits)))
+    return [[classifier(settings, number) for settings in candidates] for number in range(len(training_sets))]

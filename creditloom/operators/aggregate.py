@@ -12,7 +12,7 @@ Spec = Mapping[str, Sequence[str]]
 ROW_COUNT = "count(1)"
 FIVE_STATISTICS = ("min", "max", "mean", "sum", "var")
 
-_AGGREGATES = {
+STATISTICS = {
     "min": "min({})",
     "max": "max({})",
     "mean": "avg({})",
@@ -36,9 +36,9 @@ def statistics(spec: Spec, prefix: str = "", where: str | None = None) -> dict[s
     expressions = {}
     for column, names in spec.items():
         for name in names:
-            if name not in _AGGREGATES:
-                raise ValueError(f"Unknown statistic {name!r} for {column}; choose from {list(_AGGREGATES)}.")
-            value = _AGGREGATES[name].format(quoted(column)) + only
+            if name not in STATISTICS:
+                raise ValueError(f"Unknown statistic {name!r} for {column}; choose from {list(STATISTICS)}.")
+            value = STATISTICS[name].format(quoted(column)) + only
             if name == "sum":
                 value = f"coalesce({value}, 0)"
             if where and name in ("sum", "count", "nunique", "size"):

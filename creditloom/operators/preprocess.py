@@ -9,12 +9,14 @@ from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.columns import text_columns
 from creditloom.functions.names import distinct_column_names
 from creditloom.functions.sql_text import array_of, double_literal, finite_double, quoted
 from creditloom.operators.encode import NO_CATEGORIES, Vocabulary
 from creditloom.operators.quantiles import Distribution
+from creditloom.operators.reshape import stack
 
 FEATURES = "features"
 
@@ -94,17 +96,14 @@ class Vectoriser:
 
     @classmethod
     def for_trees(cls, df: DataFrame, columns: Sequence[str]) -> Self:
-        """Rough medians and no scaling, with flags that let a tree tell a filled gap from a real value.
+        """Near-exact medians and no scaling, with flags that let a tree tell a filled gap from a real value.
 
-        The features of one history are all missing together, so columns with the same number of gaps share
-        one flag.
+        Columns that are missing in the very same rows, as those of one history often are, share one flag.
         """
         numeric, text = _by_kind(df, columns)
-        spread = Distribution(df, numeric)
-        first_with_count = {spread.count(column): column for column in reversed(numeric)}
-        n_rows = df.count()
-        flagged = sorted(column for count, column in first_with_count.items() if 0 < count < n_rows)
-        return cls(Preparation.of(spread, scale=False, rank_error=0.05), flagged, Vocabulary.learn(df, text))
+        numbers = Preparation.learn(df, numeric, scale=False, rank_error=0.001)
+        flagged = [column for column in _first_with_each_gap_pattern(df, numeric) if column not in numbers.empty]
+        return cls(numbers, flagged, Vocabulary.learn(df, text))
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> Self:
@@ -125,6 +124,22 @@ class Vectoriser:
         return self.text.with_places(df).select(*keep, features.alias(FEATURES))
 
 
+class Vectorised(Vectoriser):
+    """For rows whose ``features`` already hold the prepared columns."""
+
+    def apply(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``features``."""
+        return df.select(*keep, FEATURES)
+
+
+def _first_with_each_gap_pattern(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """One column for each set of rows in which some are missing. A set is known by the XOR of its rows' hashes."""
+    rows = df.withColumn("_row", F.xxhash64(F.monotonically_increasing_id()))
+    gaps = stack(rows, columns, ["_row"]).where(f"{finite_double('value')} IS NULL")
+    patterns = gaps.groupBy("place").agg(F.bit_xor("_row")).collect()
+    return sorted({pattern: columns[place] for place, pattern in sorted(patterns, reverse=True)}.values())
+
+
 def _by_kind(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
     text = set(text_columns(df))
     return [column for column in columns if column not in text], [column for column in columns if column in text]

@@ -1,4 +1,4 @@
-"""How the stored ``basic`` model does on the labelled applications."""
+"""How a stored model does on the labelled applications, and whether those still stand for the unlabelled ones."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,36 +6,57 @@ from pyspark.sql import functions as F
 from creditloom.columns import LABEL, OUTSIDE_SCORES, PERSONAL_CATEGORIES
 from creditloom.functions.decisions import default_probability
 from creditloom.functions.outcomes import CELLS, Payoffs, f_beta
-from creditloom.models.trees import BASIC_MODEL, load_trees, with_margin
+from creditloom.models.stored import LABELLED, UNLABELLED, StoredModel
+from creditloom.models.trees import BASIC_MODEL, FULL_MODEL, with_margin
 from creditloom.operators import metrics
-from creditloom.operators.reshape import name_at, stack, stack_values
-from creditloom.sources.tables import read_table
+from creditloom.operators.reshape import name_at, stack, stack_values, union_all
+from creditloom.operators.stability import stability
+from creditloom.sources.tables import read_tables
+from creditloom.workspace import stored
 
 
-def confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, input_dir: str, model_name: str = BASIC_MODEL, model_dir: str | None = None
+) -> DataFrame:
     """The model's right and wrong decisions."""
-    return metrics.confusion_matrix(_scored(spark, input_dir), _predicted())
+    scored = StoredModel.load(spark, input_dir, model_name, model_dir).scored(LABELLED)
+    return metrics.confusion_matrix(scored, _predicted())
 
 
-def roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+def roc_curve(
+    spark: SparkSession, input_dir: str, model_name: str = BASIC_MODEL, model_dir: str | None = None
+) -> DataFrame:
     """The model's exact ROC curve."""
-    return metrics.roc_curve(_scored(spark, input_dir), "margin").withColumnRenamed("min_score", "min_margin")
+    scored = StoredModel.load(spark, input_dir, model_name, model_dir).scored(LABELLED)
+    return metrics.roc_curve(scored, "margin").withColumnRenamed("min_score", "min_margin")
 
 
-def approx_roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_roc_curve(
+    spark: SparkSession, input_dir: str, model_name: str = BASIC_MODEL, model_dir: str | None = None
+) -> DataFrame:
     """The model's ROC curve in 99 points, small enough to plot for any portfolio."""
-    return metrics.roc_summary(_scored(spark, input_dir), "margin").withColumnRenamed("cut", "cut_margin")
+    scored = StoredModel.load(spark, input_dir, model_name, model_dir).scored(LABELLED)
+    return metrics.roc_summary(scored, "margin").withColumnRenamed("cut", "cut_margin")
 
 
-def roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
+def roc_auc(
+    spark: SparkSession, input_dir: str, model_name: str = BASIC_MODEL, model_dir: str | None = None
+) -> DataFrame:
     """The model's exact AUC beside that of each outside score, for which a lower value means more risk."""
     risks = {"model": F.col("margin"), **{score: -F.col(score) for score in OUTSIDE_SCORES}}
-    scores = stack(_scored(spark, input_dir).withColumns(risks), list(risks), [LABEL])
+    model = StoredModel.load(spark, input_dir, model_name, model_dir)
+    scores = stack(model.with_applications(model.scored(LABELLED), LABELLED).withColumns(risks), list(risks), [LABEL])
     aucs = metrics.roc_auc(scores, "value", by=["place"])
     return aucs.select(name_at(list(risks)).alias("scorer"), "n_repaid", "n_defaulted", "auc")
 
 
-def business_score(spark: SparkSession, input_dir: str, payoffs: Payoffs = Payoffs()) -> DataFrame:
+def business_score(
+    spark: SparkSession,
+    input_dir: str,
+    payoffs: Payoffs = Payoffs(),
+    model_name: str = BASIC_MODEL,
+    model_dir: str | None = None,
+) -> DataFrame:
     """What the model's decisions are worth to the lender, against granting and against refusing everyone."""
     tn, fp, fn, tp = map(F.col, CELLS)
     policies = {
@@ -48,21 +69,36 @@ def business_score(spark: SparkSession, input_dir: str, payoffs: Payoffs = Payof
         counts = (F.lit(count).cast("long").alias(cell) for count, cell in zip(policies[policy], CELLS))
         return F.struct(F.lit(policy).alias("policy"), *counts)
 
-    counts = _scored(spark, input_dir).agg(*metrics.confusion_counts(_predicted()))
+    scored = StoredModel.load(spark, input_dir, model_name, model_dir).scored(LABELLED)
+    counts = scored.agg(*metrics.confusion_counts(_predicted()))
     return counts.select(F.inline(F.array(*map(outcome, policies)))).withColumns(
         {"gain": payoffs.gain(), "business_score": payoffs.business_score(), "f2": F.bround(f_beta(2), 3)}
     )
 
 
-def threshold_sweep(spark: SparkSession, input_dir: str, payoffs: Payoffs = Payoffs()) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession,
+    input_dir: str,
+    payoffs: Payoffs = Payoffs(),
+    model_name: str = BASIC_MODEL,
+    model_dir: str | None = None,
+) -> DataFrame:
     """The business score at every refusal threshold: what the 50% cut costs, and which cut is best."""
-    scored = _scored(spark, input_dir).withColumn("p_default", default_probability("margin"))
-    return metrics.threshold_sweep(scored, "p_default", payoffs)
+    scored = StoredModel.load(spark, input_dir, model_name, model_dir).scored(LABELLED)
+    return metrics.threshold_sweep(scored.withColumn("p_default", default_probability("margin")), "p_default", payoffs)
 
 
-def metrics_by_segment(spark: SparkSession, input_dir: str, payoffs: Payoffs = Payoffs()) -> DataFrame:
+def metrics_by_segment(
+    spark: SparkSession,
+    input_dir: str,
+    payoffs: Payoffs = Payoffs(),
+    model_name: str = BASIC_MODEL,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Refusals, business score and AUC within each group of applicants, such as a gender or an occupation."""
-    members = stack_values(_scored(spark, input_dir), PERSONAL_CATEGORIES, [LABEL, "margin"], "string")
+    model = StoredModel.load(spark, input_dir, model_name, model_dir)
+    scored = model.with_applications(model.scored(LABELLED), LABELLED)
+    members = stack_values(scored, PERSONAL_CATEGORIES, [LABEL, "margin"], "string")
     return metrics.roc_auc(members, "margin", by=["place", "value"], threshold=0.0).select(
         name_at(PERSONAL_CATEGORIES).alias("feature"),
         F.col("value").alias("category"),
@@ -75,8 +111,14 @@ def metrics_by_segment(spark: SparkSession, input_dir: str, payoffs: Payoffs = P
     )
 
 
-def _scored(spark: SparkSession, input_dir: str) -> DataFrame:
-    return with_margin(read_table(spark, input_dir, "application_train"), load_trees(spark, input_dir, BASIC_MODEL))
+def population_stability(
+    spark: SparkSession, input_dir: str, model_name: str = FULL_MODEL, model_dir: str | None = None
+) -> DataFrame:
+    """Whether the unlabelled applicants still resemble the labelled ones, in a model's margin and in its features."""
+    model, sources = StoredModel.load(spark, input_dir, model_name, model_dir), read_tables(spark, input_dir)
+    rows = model.inputs_of(union_all([sources[LABELLED], sources[UNLABELLED]]), sources)
+    columns = [*model.trees.features, "margin"]
+    return stability(stored(with_margin(rows, model.trees).select(LABEL, *columns), "scored-features"), columns)
 
 
 def _predicted() -> Column:

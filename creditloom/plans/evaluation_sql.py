@@ -2,6 +2,7 @@
 
 from creditloom.columns import OUTSIDE_SCORES, PERSONAL_CATEGORIES
 from creditloom.models.trees_sql import margins_sql
+from creditloom.plans.features_sql import CORE_FEATURE_TABLE_SQL
 from creditloom.plans.exploration_sql import as_stored, cells_sql
 
 _SCORED = f"scored AS MATERIALIZED ({margins_sql('application_train', 'basic')})"
@@ -79,3 +80,33 @@ FROM (
 )
 WHERE value IS NOT NULL GROUP BY 1, 2
 """
+
+POPULATION_STABILITY_SQL = f"""
+WITH population AS MATERIALIZED ({CORE_FEATURE_TABLE_SQL}),
+measured AS MATERIALIZED (
+    SELECT is_labelled, feature, if(isfinite(value), value, NULL) AS value
+    FROM (SELECT target IS NOT NULL AS is_labelled, COLUMNS(*)::DOUBLE FROM ({margins_sql("population", "full")}))
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (is_labelled))))
+    WHERE feature = 'margin' OR feature IN (SELECT unnest(nodes).feature FROM model_trees WHERE model_name = 'full')
+),
+ordered AS (
+    SELECT feature, list(value ORDER BY value) AS known FROM measured WHERE is_labelled AND value IS NOT NULL GROUP BY 1
+),
+deciles AS (SELECT feature, [known[(k * len(known) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM ordered),
+binned AS (
+    SELECT *, len([edge FOR edge IN edges IF value - edge > 1e-9 * greatest(1, abs(value), abs(edge))]) AS n_below
+    FROM measured LEFT JOIN deciles USING (feature)
+),
+shares AS (
+    SELECT feature, if(value IS NULL, 0, 1 + coalesce(n_below, 0))::INT AS bin_no,
+           count(*) FILTER (is_labelled) AS n_labelled, count(*) FILTER (NOT is_labelled) AS n_unlabelled,
+           n_labelled / nullif(sum(n_labelled) OVER (PARTITION BY feature), 0) AS a,
+           n_unlabelled / nullif(sum(n_unlabelled) OVER (PARTITION BY feature), 0) AS b
+    FROM binned GROUP BY 1, 2
+)
+SELECT * EXCLUDE (a, b),
+       if(a + b IS NULL, NULL, (greatest(b, 1e-4) - greatest(a, 1e-4)) * ln(greatest(b, 1e-4) / greatest(a, 1e-4)))
+           AS psi_part,
+       sum(psi_part) OVER (PARTITION BY feature) AS psi
+FROM shares
+"""

@@ -4,49 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.columns import APPLICANT
-from creditloom.features.table import core_feature_table, unlabelled
 from creditloom.models import explanations
 from creditloom.models.shapley import Explainer, with_attributions
-from creditloom.models.trees import BASIC_MODEL, FULL_MODEL, load_trees, with_margin
-from creditloom.sources.tables import read_table, read_tables
+from creditloom.models.stored import LABELLED, UNLABELLED, StoredModel
+from creditloom.models.trees import BASIC_MODEL, FULL_MODEL
 
 
-def tree_attributions(spark: SparkSession, input_dir: str) -> DataFrame:
+def tree_attributions(
+    spark: SparkSession, input_dir: str, model_name: str = BASIC_MODEL, model_dir: str | None = None
+) -> DataFrame:
     """Every unlabelled applicant's margin, split into a base value and one contribution per feature."""
-    explainer = Explainer.by_cover(load_trees(spark, input_dir, BASIC_MODEL))
-    scored = with_margin(read_table(spark, input_dir, "application_test"), explainer.trees)
-    explained = with_attributions(scored, explainer)
+    model = StoredModel.load(spark, input_dir, model_name, model_dir)
+    explainer = Explainer.by_cover(model.trees)
+    explained = with_attributions(model.scored(UNLABELLED), explainer)
     rows = explanations.attribution_rows(explained, explainer.trees.features, [APPLICANT, "margin"])
     return rows.select(APPLICANT, "feature", "phi", F.lit(explainer.base_value).alias("base_value"), "margin")
 
 
-def background_attributions(spark: SparkSession, input_dir: str) -> DataFrame:
+def background_attributions(
+    spark: SparkSession, input_dir: str, model_name: str = BASIC_MODEL, model_dir: str | None = None
+) -> DataFrame:
     """How each feature moves a labelled applicant's margin away from the mean of all labelled applicants."""
-    population = read_table(spark, input_dir, "application_train")
-    explainer = Explainer.against(load_trees(spark, input_dir, BASIC_MODEL), population)
+    model = StoredModel.load(spark, input_dir, model_name, model_dir)
+    population = model.inputs(LABELLED)
+    explainer = Explainer.against(model.trees, population)
     explained = with_attributions(population, explainer)
     rows = explanations.attribution_rows(explained, explainer.trees.features, [APPLICANT])
     return rows.withColumn("base_value", F.lit(explainer.base_value))
 
 
-def global_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+def global_importance(
+    spark: SparkSession, input_dir: str, model_name: str = BASIC_MODEL, model_dir: str | None = None
+) -> DataFrame:
     """The model's features, ranked by their mean absolute contribution over the labelled applications."""
-    trees = load_trees(spark, input_dir, BASIC_MODEL)
-    explained = with_attributions(read_table(spark, input_dir, "application_train"), Explainer.by_cover(trees))
-    return explanations.importance(explained, trees.features)
+    model = StoredModel.load(spark, input_dir, model_name, model_dir)
+    explained = with_attributions(model.inputs(LABELLED), Explainer.by_cover(model.trees))
+    return explanations.importance(explained, model.trees.features)
 
 
-def top_reasons(spark: SparkSession, input_dir: str, n: int = explanations.DEFAULT_REASONS) -> DataFrame:
+def top_reasons(
+    spark: SparkSession,
+    input_dir: str,
+    n: int = explanations.DEFAULT_REASONS,
+    model_name: str = BASIC_MODEL,
+    model_dir: str | None = None,
+) -> DataFrame:
     """The features that weigh most on each unlabelled applicant's score."""
-    trees = load_trees(spark, input_dir, BASIC_MODEL)
-    explained = with_attributions(read_table(spark, input_dir, "application_test"), Explainer.by_cover(trees))
-    return explanations.reason_rows(explained, trees.features, APPLICANT, n)
+    model = StoredModel.load(spark, input_dir, model_name, model_dir)
+    explained = with_attributions(model.inputs(UNLABELLED), Explainer.by_cover(model.trees))
+    return explanations.reason_rows(explained, model.trees.features, APPLICANT, n)
 
 
-def refusal_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Which engineered features chiefly drive the ``full`` model's refusals among the unlabelled applicants."""
-    trees = load_trees(spark, input_dir, FULL_MODEL)
-    portfolio = unlabelled(core_feature_table(read_tables(spark, input_dir), trees.features))
-    refused = with_margin(portfolio, trees).where("margin > 0").select(*trees.features)
+def refusal_reasons(
+    spark: SparkSession, input_dir: str, model_name: str = FULL_MODEL, model_dir: str | None = None
+) -> DataFrame:
+    """Which engineered features chiefly drive a model's refusals among the unlabelled applicants."""
+    model = StoredModel.load(spark, input_dir, model_name, model_dir)
+    trees = model.trees
+    refused = model.scored(UNLABELLED).where("margin > 0").select(*trees.features)
     counts = explanations.main_reason_counts(with_attributions(refused, Explainer.by_cover(trees)), trees.features)
     return counts.withColumnRenamed("n_rows", "n_refused")

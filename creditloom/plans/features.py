@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import APPLICANT, BUREAU_CREDIT, EARLIER_APPLICATION, LABEL, text_columns
 from creditloom.features import applications, histories
-from creditloom.features.table import core_feature_table, feature_names, labelled
+from creditloom.features.table import Encoding, feature_names, feature_table, labelled
 from creditloom.functions.names import clean_name_column
 from creditloom.functions.numeric import finite
 from creditloom.operators import categories
@@ -104,9 +104,13 @@ def clean_feature_names(spark: SparkSession, input_dir: str) -> DataFrame:
     return named.withColumn("clashes", F.count("*").over(Window.partitionBy("table_name", "clean_name")) > 1)
 
 
-def screen_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For each core feature of the labelled rows: its gaps, its infinities and its correlation with default."""
-    table = labelled(core_feature_table(read_tables(spark, input_dir)))
+def screen_features(spark: SparkSession, input_dir: str, all_features: bool = False) -> DataFrame:
+    """For each core feature of the labelled rows: its gaps, its infinities and its correlation with default.
+
+    ``all_features`` screens the indicators and category shares too.
+    """
+    sources = read_tables(spark, input_dir)
+    table = labelled(feature_table(sources, Encoding.learn(sources, categories=all_features)))
     return correlate_with(table, feature_names(table), LABEL).withColumnRenamed("n_pairs", "n_finite")
 
 

@@ -21,14 +21,17 @@ def read_source_files(
     names: Iterable[str] = SOURCES,
     limit: int | None = None,
     infer_types: bool = False,
+    single_line: bool = False,
 ) -> dict[str, DataFrame]:
     """The named sources, each cut to its own first ``limit`` rows if a limit is given.
 
-    ``infer_types`` is for files with other columns than the declared ones.
+    ``infer_types`` is for files with other columns than the declared ones. ``single_line`` promises that no text
+    holds a line break, so that several tasks can share one large file.
     """
 
     def read(name: str) -> DataFrame:
-        return read_csv(spark, find_csv(spark, input_dir, name), None if infer_types else SOURCES[name], limit=limit)
+        schema = None if infer_types else SOURCES[name]
+        return read_csv(spark, find_csv(spark, input_dir, name), schema, limit=limit, single_line=single_line)
 
     names = list(names)
     return dict(zip(names, side_by_side(spark, read, names)))

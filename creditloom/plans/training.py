@@ -1,4 +1,7 @@
-"""Baselines and single classifiers, fitted on the columns of the applications themselves."""
+"""Baselines and single classifiers, fitted on the columns of the applications themselves.
+
+``max_train_rows`` bounds the labelled rows that each fit draws. All rows are still scored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +19,6 @@ from creditloom.operators.sampling import FOLD, SPLIT, class_sizes, stratified_s
 from creditloom.sources.schemas import APPLICATION_SOURCES
 from creditloom.sources.tables import local_table, read_table, read_tables
 
-# Enough iterations that a fit ends because it has converged.
-_AMPLE_ITERATIONS = 2000
-
 
 def baseline_majority(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the unlabelled applications by always predicting the more frequent class."""
@@ -35,44 +35,55 @@ def baseline_stratified(spark: SparkSession, input_dir: str) -> DataFrame:
     return unlabelled.select(APPLICANT, F.lit(share).alias("default_share"), drawn.alias("prediction"))
 
 
-def logistic_regression(spark: SparkSession, input_dir: str, c: float = 1.0) -> DataFrame:
+def logistic_regression(
+    spark: SparkSession, input_dir: str, c: float = 1.0, max_train_rows: int | None = None
+) -> DataFrame:
     """Score the unlabelled applications with a class-balanced, L2-penalised logistic regression."""
     labelled, unlabelled = read_tables(spark, input_dir, APPLICATION_SOURCES).values()
-    settings = Logistic("l2", c, tolerance=1e-9, max_iterations=_AMPLE_ITERATIONS)
-    return _fit_on_numbers(labelled, settings).score(unlabelled, [APPLICANT])
+    return _fit_on_numbers(labelled, Logistic("l2", c, tolerance=1e-9), max_train_rows).score(unlabelled, [APPLICANT])
 
 
-def sparse_logistic_regression(spark: SparkSession, input_dir: str, c: float = 0.1) -> DataFrame:
+def sparse_logistic_regression(
+    spark: SparkSession, input_dir: str, c: float = 0.1, max_train_rows: int | None = None
+) -> DataFrame:
     """The coefficients of a class-balanced, L1-penalised logistic regression, and which features it keeps."""
     labelled = read_table(spark, input_dir, "application_train")
-    fitted = _fit_on_numbers(labelled, Logistic("l1", c, max_iterations=_AMPLE_ITERATIONS))
+    fitted = _fit_on_numbers(labelled, Logistic("l1", c), max_train_rows)
     terms = [*zip(fitted.vectoriser.names(), fitted.model.coefficients), ("intercept", fitted.model.intercept)]
     rows = [(term, coefficient, coefficient != 0) for term, coefficient in terms]
     return local_table(spark, rows, "term string, coefficient double, kept boolean")
 
 
-def random_forest(spark: SparkSession, input_dir: str, settings: Forest = Forest()) -> DataFrame:
+def random_forest(
+    spark: SparkSession, input_dir: str, settings: Forest = Forest(), max_train_rows: int | None = None
+) -> DataFrame:
     """Train a class-balanced random forest on 80% of the applications, and score all of them."""
-    return _score_both_splits(read_table(spark, input_dir, "application_train"), settings)
+    return _score_both_splits(read_table(spark, input_dir, "application_train"), settings, max_train_rows)
 
 
-def boosted_trees(spark: SparkSession, input_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def boosted_trees(
+    spark: SparkSession, input_dir: str, settings: Boosting = Boosting(), max_train_rows: int | None = None
+) -> DataFrame:
     """Train class-balanced boosted trees on 80% of the applications, and score all of them."""
-    return _score_both_splits(read_table(spark, input_dir, "application_train"), settings)
+    return _score_both_splits(read_table(spark, input_dir, "application_train"), settings, max_train_rows)
 
 
-def out_of_fold_predictions(spark: SparkSession, input_dir: str, settings: Settings = Boosting()) -> DataFrame:
+def out_of_fold_predictions(
+    spark: SparkSession, input_dir: str, settings: Settings = Boosting(), max_train_rows: int | None = None
+) -> DataFrame:
     """One prediction per labelled application, from a model that was fitted on the other four folds."""
     labelled = read_table(spark, input_dir, "application_train")
-    scores = CrossValidation.prepare(labelled, Recipe(feature_names(labelled))).out_of_fold([settings])
+    recipe = Recipe(feature_names(labelled), max_rows=max_train_rows)
+    scores = CrossValidation.prepare(labelled, recipe).out_of_fold([settings])
     return scores.select(APPLICANT, LABEL, FOLD, "p_default", prediction("p_default").alias("prediction"))
 
 
-def _fit_on_numbers(labelled: DataFrame, settings: Logistic) -> Classifier:
-    return TrainingSet.prepare(labelled, Recipe(numeric_columns(labelled), Vectoriser.for_distances)).fit(settings)
+def _fit_on_numbers(labelled: DataFrame, settings: Logistic, max_rows: int | None) -> Classifier:
+    recipe = Recipe(numeric_columns(labelled), Vectoriser.for_distances, max_rows=max_rows)
+    return TrainingSet.prepare(labelled, recipe).fit(settings)
 
 
-def _score_both_splits(labelled: DataFrame, settings: Settings) -> DataFrame:
+def _score_both_splits(labelled: DataFrame, settings: Settings, max_rows: int | None) -> DataFrame:
     rows = stratified_split(labelled)
-    classifier = TrainingSet.prepare(train_rows(rows), Recipe(feature_names(labelled))).fit(settings)
+    classifier = TrainingSet.prepare(train_rows(rows), Recipe(feature_names(labelled), max_rows=max_rows)).fit(settings)
     return classifier.score(rows, [APPLICANT, LABEL, SPLIT])

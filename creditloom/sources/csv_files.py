@@ -3,20 +3,21 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from creditloom.functions.sql_text import quoted
-from creditloom.sources.folders import base_name, children, vacated
+from creditloom.operators.reshape import stack_values
+from creditloom.sources.csv_lines import NUMBER_LITERALS
+from creditloom.sources.folders import base_name, children, replacing
 
-# A quote inside a field is doubled, a quoted field may span lines, and white space is data.
+# A quote inside a field is doubled, and white space is data.
 DIALECT = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WIDER = {"int": "bigint"}
 
 
 class HeaderMismatch(ValueError):
@@ -37,6 +38,7 @@ def read_csv(
     schema: StructType | None = None,
     encoding: str = "UTF-8",
     limit: int | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read a CSV file or a folder of them. Empty fields and NaN become null, and names lower case.
 
@@ -44,16 +46,16 @@ def read_csv(
     types are inferred, which costs a pass. With a ``limit``, only the first rows are read, taking the files
     in name order.
 
-    A record may span lines, so one file is one task: deliver a large source as many files.
+    A quoted text may span lines, so a file with text columns is read by one task, unless ``single_line`` promises
+    that none does. All other files are split between as many tasks as their size calls for.
     """
     options = {**DIALECT, "encoding": encoding, "mode": "FAILFAST", "enforceSchema": False}
+    as_text = spark.read.options(**options, multiLine=not single_line).csv(path)
     if schema is None:
-        inferred = spark.read.options(**options, inferSchema=True).csv(path).dtypes
-        # Whole numbers are always 64 bits wide, so that the types do not change from one delivery to the next.
-        schema = StructType.fromDDL(", ".join(f"{quoted(name)} {_WIDER.get(kind, kind)}" for name, kind in inferred))
-    else:
-        _check_header(path, spark.read.options(**options).csv(path).columns, schema.names)
-    reader = spark.read.options(**options).schema(schema)
+        schema = _inferred_schema(as_text)
+    _check_header(path, as_text.columns, schema.names)
+    may_span_lines = not single_line and any(field.dataType == StringType() for field in schema)
+    reader = spark.read.options(**options, multiLine=may_span_lines).schema(schema)
     if limit is None:
         return _normalised(reader.csv(path))
 
@@ -69,10 +71,21 @@ def read_csv(
 def write_csv(df: DataFrame, folder: str, name: str, encoding: str = "UTF-8") -> str:
     """Write the rows as a folder of CSV files called ``<name>.csv``, and return its path."""
     path = f"{folder}/{name}.csv"
-    df.write.options(**DIALECT, encoding=encoding, emptyValue="").csv(vacated(df.sparkSession, path))
+    with replacing(df.sparkSession, path) as draft:
+        df.write.options(**DIALECT, encoding=encoding, emptyValue="").csv(draft)
     return path
 
 
+def _inferred_schema(fields: DataFrame) -> StructType:
+    """Each column of text as 64-bit integers if all its values are such, else as doubles if they are, else as text."""
+    types, value = [*NUMBER_LITERALS, StringType()], F.col("value")
+    fits = [value.rlike(literal) & value.try_cast(kind).isNotNull() for kind, literal in NUMBER_LITERALS.items()]
+    narrowest = F.coalesce(*(F.when(is_fit, number) for number, is_fit in enumerate(fits)), F.lit(len(fits)))
+    values = stack_values(fields, fields.columns, value_type="string").where(~value.isin("", "NaN"))
+    needed = dict(values.groupBy("place").agg(F.max(narrowest)).collect())
+    return StructType([StructField(name, types[needed.get(place, 0)]) for place, name in enumerate(fields.columns)])
+
+
 def _check_header(path: str, header: list[str], declared: list[str]) -> None:
     header, declared = [name.lower() for name in header], [name.lower() for name in declared]
     if header == declared:

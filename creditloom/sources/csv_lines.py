@@ -17,7 +17,7 @@ FAULT = "fault"
 
 # One field and its closing comma. The possessive repeats never backtrack, so a line of any length is safe.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
-_LITERALS = {
+NUMBER_LITERALS = {
     LongType(): r"\A[+-]?[0-9]++\z",
     DoubleType(): r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
 }
@@ -34,7 +34,7 @@ def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
 
     An empty field is null. Nothing is trimmed.
     """
-    if unsupported := [field.name for field in schema if field.dataType not in (StringType(), *_LITERALS)]:
+    if unsupported := [field.name for field in schema if field.dataType not in (StringType(), *NUMBER_LITERALS)]:
         raise TypeError(f"Only text, long and double columns can be parsed, and not {unsupported}.")
     line = F.col(text)
     is_header = line.rlike(rf'(?i)\A("?){re.escape(schema.names[0])}\1(,|\z)')
@@ -44,7 +44,7 @@ def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     records = _with_evaluated(records, "_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1))
     records = _with_evaluated(records, "_string", F.transform("_fields", _unquoted))
     has_bad_number = F.lit(False)
-    for number_type in _LITERALS:
+    for number_type in NUMBER_LITERALS:
         places = [place for place, field in enumerate(schema) if field.dataType == number_type]
         numbers = f"_{number_type.typeName()}"
         records = _with_evaluated(records, numbers, _numbers_at(places, number_type))
@@ -80,7 +80,7 @@ def _unquoted(field: Column) -> Column:
 
 def _numbers_at(places: list[int], number_type: LongType | DoubleType) -> Column:
     def number(text: Column, place: Column) -> Column:
-        return F.when(place.isin(places) & text.rlike(_LITERALS[number_type]), text.try_cast(number_type))
+        return F.when(place.isin(places) & text.rlike(NUMBER_LITERALS[number_type]), text.try_cast(number_type))
 
     numbers = F.transform("_string", number)
     return F.transform(numbers, finite) if number_type == DoubleType() else numbers

@@ -1,11 +1,13 @@
 """Files and folders on whatever file system Spark is using."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 COMPLETION_MARKER = "_SUCCESS"
-EARLIER_VERSIONS = "_earlier"
+DRAFTS, EARLIER_VERSIONS = "_drafts", "_earlier"
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
@@ -23,19 +25,26 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
-def vacated(spark: SparkSession, path: str) -> str:
-    """The path, made free for a new version of an output.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write a new version of an output, which takes the path once the ``with`` block has succeeded.
 
-    Whatever was there is kept, with a timestamp, in the folder ``_earlier`` beside it. So neither a rerun that
-    fails nor a mistaken output folder can destroy data.
+    Until then the earlier version stays readable at the path. Afterwards it is kept, with a timestamp, in the folder
+    ``_earlier`` beside it. So neither a rerun that fails nor a mistaken output folder can destroy data.
     """
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        name = f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{location.getName()}"
-        _, archive = _locate(spark, f"{location.getParent().toString()}/{EARLIER_VERSIONS}/{name}")
-        if not (file_system.mkdirs(archive.getParent()) and file_system.rename(location, archive)):
-            raise OSError(f"The earlier version of {path} could not be kept as {archive.toString()}.")
-    return path
+    if not file_system.exists(location):
+        yield path
+        return
+    name = f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{location.getName()}"
+    parent = location.getParent().toString()
+    draft, archive = (_locate(spark, f"{parent}/{folder}/{name}")[1] for folder in (DRAFTS, EARLIER_VERSIONS))
+    yield draft.toString()
+    if not (file_system.mkdirs(archive.getParent()) and file_system.rename(location, archive)):
+        raise OSError(f"The earlier version of {path} could not be kept as {archive.toString()}.")
+    if not file_system.rename(draft, location):
+        file_system.rename(archive, location)
+        raise OSError(f"The new version of {path} could not be moved there from {draft.toString()}.")
 
 
 def as_uri(spark: SparkSession, path: str) -> str:

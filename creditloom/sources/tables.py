@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.concurrency import side_by_side
-from creditloom.sources.folders import vacated
+from creditloom.sources.folders import replacing
 from creditloom.sources.schemas import SOURCES
 
 
@@ -33,7 +33,8 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = SOURCES
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Store the rows as the named table, in place of any earlier version, and return what was stored."""
     path = table_path(folder, name)
-    df.write.parquet(vacated(df.sparkSession, path))
+    with replacing(df.sparkSession, path) as draft:
+        df.write.parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -67,7 +68,8 @@ def document_path(folder: str, name: str) -> str:
 def write_document(spark: SparkSession, content: Any, folder: str, name: str) -> None:
     """Store settings or fitted statistics as JSON, in place of any earlier version."""
     line = local_table(spark, [(json.dumps(content),)], "value string")
-    line.write.text(vacated(spark, document_path(folder, name)))
+    with replacing(spark, document_path(folder, name)) as draft:
+        line.write.text(draft)
 
 
 def read_document(spark: SparkSession, folder: str, name: str) -> Any:

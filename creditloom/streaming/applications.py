@@ -24,7 +24,7 @@ def stream_application_upsert(spark: SparkSession, lines: Feed, input_dir: str,
     updates = good_lines(lines.read(spark, APPLICATION_LINES), "line_text", APPLICATION)
     updates = updates.select(*APPLICATION.names, *version)
     table = UpsertedTable(spark, output_dir, updates.schema, key=APPLICANT, version=version)
-    if not table.batches():
+    if table.last_batch() is None:
         table.upsert(read_table(spark, input_dir, "application_test").to(updates.schema), _INITIAL_BATCH)
     lines.run(updates, table.upsert)
     return table.read().drop("exported_at")

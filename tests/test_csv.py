@@ -35,6 +35,22 @@ def test_types_can_be_inferred_from_a_file_with_other_conventions(spark, tmp_pat
     assert rows_of(loans) == [(1, 2.5), (2, None)]
 
 
+def test_a_column_is_numeric_only_if_all_its_values_are_numbers(spark, tmp_path):
+    lines = ["late,day,truth,suffix,huge,blank", *["1,2024-01-31,true,1d,1,"] * 3000, f"x,,,2,{2**63},"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    assert [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes] == [*["string"] * 4, "double", "bigint"]
+
+
+@pytest.mark.parametrize("kind, single_line", [("long", False), ("string", True)])
+def test_several_tasks_share_one_large_file(spark, tmp_path, kind, single_line):
+    (tmp_path / "a.csv").write_text("id,value\n" + "".join(f"{number},7\n" for number in range(20_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    rows = read_csv(session, str(tmp_path), StructType.fromDDL(f"id long, value {kind}"), single_line=single_line)
+    ids, tasks = zip(*rows_of(rows.selectExpr("id", "spark_partition_id()")))
+    assert ids == tuple(range(20_000)) and len(set(tasks)) > 3
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="bureau.csv"):
         find_csv(spark, str(tmp_path), "bureau")

@@ -52,14 +52,16 @@ def test_approximate_fill_values_lie_at_the_median(spark, medium_dir, tmp_path):
 
 def test_a_published_model_scores_from_its_files_alone(spark, medium_dir, tmp_path):
     folder = str(tmp_path)
-    scores = publishing.train_and_publish_model(spark, medium_dir, folder, FEW_TREES, ["EXT_SOURCE_1"]).toPandas()
+    ignored = ["EXT_SOURCE_1", "name_family_status"]
+    scores = publishing.train_and_publish_model(spark, medium_dir, folder, FEW_TREES, ignored).toPandas()
     assert ((scores.split == "unlabelled") == scores.target.isna()).all()
     assert scores.sk_id_curr.is_unique and scores.p_default.between(0, 1, inclusive="neither").all()
     holdout = scores[scores.split == "holdout"]
     auc = brute_force.auc(holdout.target, holdout.p_default)
     assert auc > 0.6 and read_pandas(folder, "holdout_metrics").auc[0] == pytest.approx(auc)
     assert read_pandas(folder, "holdout_confusion").n_rows.sum() == len(holdout)
-    assert not {"sk_id_curr", "target", "ext_source_1"} & set(read_document(spark, folder, "model_card")["features"])
+    used = read_document(spark, folder, "model_card")["features"] + load_trees(spark, folder, "published").features
+    assert not [name for name in used if name.startswith(("sk_id", "target", "ext_source_1", "name_family_status"))]
 
     decisions = scoring.score_portfolio(spark, medium_dir, model_name=publishing.PUBLISHED_MODEL, model_dir=folder)
     expected = scores[scores.split == "unlabelled"].sort_values("sk_id_curr")
@@ -85,6 +87,16 @@ def test_explaining_a_trained_model_ranks_every_feature(spark, medium_dir):
     np.testing.assert_allclose(ranking.population_mean_phi, 0, atol=1e-12)
 
 
+def test_holdout_attributions_add_up_beside_the_unprepared_values(spark, medium_dir):
+    cells = publishing.holdout_attributions(spark, medium_dir, settings=FEW_TREES).toPandas()
+    labels = read_pandas(medium_dir, "application_train").query("code_gender != 'XNA'").target.value_counts()
+    applicants = cells.groupby("sk_id_curr")
+    assert applicants.target.first().value_counts().to_dict() == (labels - (0.8 * labels).round()).to_dict()
+    np.testing.assert_allclose(applicants.phi.sum() + cells.base_value[0], applicants.margin.first())
+    values = cells.pivot(index="sk_id_curr", columns="feature", values="feature_value")
+    np.testing.assert_allclose(*values.align(labelled_features(medium_dir), join="inner"), atol=1e-9)
+
+
 def test_tuning_pools_the_train_rows_and_publishes_the_best_trial(spark, small_dir, tmp_path):
     space = SearchSpace(n_trees=[2, 3], max_depth=[1, 2])
     trials = publishing.tune_for_business_cost(spark, small_dir, str(tmp_path), space, n_trials=3).toPandas()
@@ -137,3 +149,17 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, small_dir, t
     assert run(stopped) == (expected, {"sources", "features", "model", "decisions"})
     changed, reused = run(stopped, Boosting(n_trees=2))
     assert changed != expected and reused == {"sources", "features"}
+
+
+def test_undeclared_columns_become_features(spark, small_dir, tmp_path):
+    added = {"application_train": ["'k' || cnt_children % 2 AS kind"], "credit_card_balance": ["sk_dpd / 7 AS weeks"]}
+    added["application_test"] = added["application_train"]
+    for name, rows in read_tables(spark, small_dir).items():
+        write_csv(rows.drop("flag_email").selectExpr("*", *added.get(name, [])), str(tmp_path / "csv"), name)
+    decided = end_to_end.onboard_undeclared_sources(spark, str(tmp_path / "csv"), str(tmp_path), FEW_TREES).toPandas()
+
+    new = [*(f"cc_weeks_{statistic}" for statistic in ("max", "mean", "min", "sum", "var")), "kind_k0", "kind_k1"]
+    assert list(decided.columns[1:8]) == new and set(decided.n_new_features) == {7}
+    assert set(new) <= set(read_document(spark, f"{tmp_path}/model", "model_card")["features"])
+    applicants = read_pandas(small_dir, "application_test").query("code_gender != 'XNA'").set_index("sk_id_curr")
+    assert decided.set_index("sk_id_curr").kind_k1.to_dict() == (applicants.cnt_children % 2 == 1).to_dict()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features.histories import pos_cash_block
 from creditloom.features.incremental import PosCashFeatureStore
-from creditloom.features.table import Encoding, core_feature_table, feature_names, feature_table, unlabelled
+from creditloom.features.table import Encoding, MissingColumns, feature_names, feature_table, sources_about, unlabelled
 from creditloom.jobs.feature_tables import export_unlabelled_features, store_feature_table
 from creditloom.plans.features import one_hot_applications
 from creditloom.sources.tables import read_table, read_tables
@@ -63,7 +63,46 @@ def test_the_csv_export_is_an_exact_round_trip(spark, stored, awkward_dir):
 
 def test_id_label_and_ignored_columns_are_not_features(table):
     rows = table([], "sk_id_curr long, target int, code_gender int, amt_credit double")
-    assert feature_names(rows, ignore=["CODE_GENDER", "absent"]) == ["amt_credit"]
+    with pytest.warns(UserWarning, match="absent"):
+        assert feature_names(rows, ignore=["CODE_GENDER", "absent"]) == ["amt_credit"]
+
+
+@pytest.mark.parametrize(
+    "column, derived",
+    [
+        ("name_family_status", "name_family_status_.*"),
+        ("status", "buro_status_.*"),
+        ("name_contract_type", "(prev_)?name_contract_type_.*"),
+        ("days_birth", "days_birth|days_employed_perc"),
+        ("sk_dpd", "(pos|cc)_sk_dpd_(?!def).*"),
+    ],
+)
+def test_ignoring_a_column_removes_just_what_comes_of_it(stored, column, derived):
+    table, encoding = stored
+    removed = set(feature_names(table)) - set(feature_names(table, [column], encoding))
+    assert len(removed) > 1 and removed == {name for name in table.columns if re.fullmatch(derived, name)}
+
+
+def test_absent_columns_are_named(spark, small_dir):
+    sources = {name: rows.drop("amt_payment", "flag_email") for name, rows in read_tables(spark, small_dir).items()}
+    with pytest.raises(MissingColumns, match="built: installments_payments lacks amt_payment.$"):
+        Encoding.learn(sources)
+
+
+def test_null_is_a_category_in_the_chosen_tables(spark, small_dir):
+    sources = read_tables(spark, small_dir)
+    columns = feature_table(sources, Encoding.learn(sources, missing_as_category=["applications"])).columns
+    assert "occupation_type_nan" in columns and "prev_channel_type_nan_mean" not in columns
+
+
+def test_only_the_chosen_applicants_histories_are_aggregated(spark, small_dir, capsys):
+    sources = read_tables(spark, small_dir)
+    chosen = sources["application_test"]
+    narrowed = sources_about(chosen, sources)
+    payments = narrowed["installments_payments"]
+    assert_same_table(payments, sources["installments_payments"].join(chosen, "sk_id_curr", "left_semi"))
+    assert 0 < narrowed["bureau_balance"].count() < sources["bureau_balance"].count() / 2
+    assert "BroadcastHashJoin LeftSemi" in plan_of(payments, capsys)
 
 
 def test_indicator_names_travel_with_the_indicators(spark, awkward_dir):
@@ -83,7 +122,8 @@ def test_each_source_is_scanned_once_and_no_block_is_shuffled_for_its_join(spark
 
 
 def test_only_the_wanted_features_are_computed(spark, small_dir, capsys):
-    plan = plan_of(core_feature_table(read_tables(spark, small_dir), {"pos_count", "pos_sk_dpd_max"}), capsys)
+    sources = read_tables(spark, small_dir)
+    plan = plan_of(feature_table(sources, Encoding.learn(sources), {"pos_count", "pos_sk_dpd_max"}), capsys)
     assert "ReadSchema: struct<sk_id_curr:bigint,sk_dpd:bigint>" in plan
     assert "installments_payments" not in plan
 

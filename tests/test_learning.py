@@ -1,5 +1,6 @@
 """Fitting, sharing fits between candidates, and keeping left-out rows out of every fit."""
 
+import random
 from dataclasses import replace
 
 import numpy as np
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from creditloom.functions.decisions import default_probability
 from creditloom.models import tuning
 from creditloom.models.classifier import Classifier, score_vectors
-from creditloom.models.learners import FITTING_SEED, Boosting, Forest, Logistic
-from creditloom.models.selection import CrossValidation, grid, prepare_search
-from creditloom.models.training import Recipe, TrainingSet, by_oversampling, by_undersampling, by_weights
+from creditloom.models.learners import FITTING_SEED, Boosting, Forest, Logistic, NotConverged
+from creditloom.models.selection import CrossValidation, grid
+from creditloom.models.training import BY_OVERSAMPLING, BY_UNDERSAMPLING, BY_WEIGHTS, Recipe, TrainingSet
 from creditloom.models.trees import with_margin
+from creditloom.operators.preprocess import Vectoriser
 from tests import brute_force
 from tests.helpers import assert_same_table, rows_of
 
@@ -63,9 +65,9 @@ def test_a_model_read_off_a_larger_one_equals_its_own_fit(training):
     assert read_off.model.value is larger.model.value
 
 
-def test_one_forest_serves_its_whole_grid(training):
+def test_a_grid_fits_one_forest_per_depth(training):
     forests = training.fit_all(grid(Forest, n_trees=[2, 5], max_depth=[1, 4]))
-    assert len({id(forest.model.value) for forest in forests}) == 1
+    assert len({id(forest.model.value) for forest in forests}) == 2
     assert [(len(one.model.roots), len(one.model.levels()) - 1) for one in forests] == [(2, 1), (2, 4), (5, 1), (5, 4)]
     np.testing.assert_allclose(scores_of(forests[2], training), scores_of(training.fit(Forest(5, 1)), training))
 
@@ -115,7 +117,7 @@ def test_nothing_is_learned_from_the_fold_being_scored(loans):
 
 @pytest.mark.parametrize(
     "balance, size",
-    [(by_weights, sum), (by_undersampling, lambda n: 2 * min(n)), (by_oversampling, lambda n: 2 * max(n))],
+    [(BY_WEIGHTS, sum), (BY_UNDERSAMPLING, lambda n: 2 * min(n)), (BY_OVERSAMPLING, lambda n: 2 * max(n))],
     ids=["weights", "undersampling", "oversampling"],
 )
 def test_only_the_fitted_rows_are_balanced(loans, balance, size):
@@ -125,15 +127,42 @@ def test_only_the_fitted_rows_are_balanced(loans, balance, size):
     for number, fold in enumerate(result.folds):
         left_out = rows[rows.fold == number]
         assert fold.n_fitted == size(rows.target[rows.fold != number].value_counts())
+        assert fold.n_fitted == folds.training_sets[number].rows.count()
         assert fold.n_valid == len(left_out)
         assert fold.valid_auc == pytest.approx(brute_force.auc(left_out.target, left_out.x))
 
 
-def test_the_search_grows_its_best_draw_and_refits_the_best_trial(loans):
-    space = tuning.SearchSpace(n_trees=[1, 2, 3, 4, 5], learning_rate=[0.1, 0.3], max_depth=[1, 2])
-    trials, best, refit = tuning.search(*prepare_search(loans, Recipe(COLUMNS)), space, 5, tuning.OBJECTIVES["auc"])
-    assert [trial.settings.n_trees for trial in trials] == [1, 1, 1, 3, 5]
-    winner = max(trials[:3], key=lambda trial: trial.measures.mean_auc)
-    assert {replace(trial.settings, n_trees=1) for trial in trials[3:]} == {winner.settings}
-    assert best.measures.mean_auc == max(trial.measures.mean_auc for trial in trials)
-    assert refit.settings == best.settings and len(refit.model.roots) == best.settings.n_trees
+def test_gaps_share_a_flag_only_if_they_are_in_the_same_rows(table):
+    rows = [(None, 1.0, np.inf, 1.0, None), (1.0, None, 1.0, 2.0, None), (2.0, 2.0, 2.0, 3.0, None)] * 2
+    numbers = table(rows, "a double, b double, like_a double, full double, empty double")
+    assert Vectoriser.for_trees(numbers, numbers.columns).flagged == ["a", "b"]
+
+
+def test_a_fit_that_is_cut_short_says_so(training):
+    with pytest.warns(NotConverged, match="max_iterations=2"):
+        training.fit(Logistic(max_iterations=2))
+
+
+def test_a_bound_on_the_fitted_rows_leaves_every_row_scored(loans):
+    folds = CrossValidation.prepare(loans, Recipe(["x"], max_rows=100), n_folds=2)
+    assert [training.rows.count() for training in folds.training_sets] == [100, 100]
+    assert folds.out_of_fold([Logistic()]).count() == loans.count()
+
+
+def test_every_trial_explores_and_models_grow_while_they_gain(loans):
+    space = tuning.SearchSpace(n_trees=[2, 4, 8], learning_rate=[0.1, 0.3], max_depth=[1, 3])
+    trials = tuning.search(CrossValidation.prepare(loans, Recipe(COLUMNS)), space, 5, tuning.OBJECTIVES["auc"])
+    assert len({trial.settings.learning_rate for trial in trials}) == 5
+    assert [(trial.settings.n_trees, trial.settings.max_depth) for trial in trials[:3]] == [(2, 1), (2, 1), (4, 2)]
+    assert tuning.best_trial(trials).measures.mean_auc == max(trial.measures.mean_auc for trial in trials)
+
+
+def test_the_largest_model_is_within_reach_of_the_usual_trials():
+    space, sizes = tuning.SearchSpace(), set()
+    for seed in range(20):
+        generator = random.Random(seed)
+        settings = space.draw(generator)
+        for _ in range(tuning.N_TRIALS // tuning.TRIALS_AT_ONCE - 1):
+            settings = space.grow(generator, tuning.Trial(settings, None, 0.0, True, True))
+            sizes.add((settings.n_trees, settings.max_depth))
+    assert (600, 7) in sizes and {n_trees for n_trees, _ in sizes} == set(space.n_trees[1:])

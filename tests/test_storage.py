@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from creditloom.concurrency import side_by_side
+from creditloom.operators import joins
 from creditloom.sources.batched_tables import AppendedTable, UpsertedTable
 from creditloom.sources.tables import read_document, read_table, write_document, write_table
 from creditloom.workspace import new_folder, shared_folder
@@ -24,12 +25,40 @@ def test_writing_again_replaces_only_that_table_and_keeps_its_earlier_version(sp
     assert read_document(spark, folder, "facts") == {"median": 0.1, "名": None}
 
 
+def test_a_failed_rerun_leaves_the_earlier_table_at_its_path(spark, table, tmp_path):
+    earlier = write_table(table([(1, "old")], SCHEMA), str(tmp_path), "facts")
+    with pytest.raises(Exception, match="stopped"):
+        write_table(earlier.selectExpr("id", "string(raise_error('stopped')) AS value"), str(tmp_path), "facts")
+    assert rows_of(read_table(spark, str(tmp_path), "facts")) == [(1, "old")]
+
+
+def test_old_batches_are_read_in_few_pieces(spark, table, tmp_path):
+    log = AppendedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), fan_out=3)
+    for batch in [*range(10), 9, 10]:
+        log.append(table([(batch, "a")], SCHEMA), batch)
+    assert rows_of(log.read()) == [(batch, "a") for batch in range(11)]
+    assert len({file.rpartition("/")[0] for file in log.read().inputFiles()}) == 3
+
+
+def test_a_read_about_some_keys_merges_only_those(spark, table, tmp_path):
+    stored = UpsertedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), key="id")
+    stored.upsert(table([(key, "a") for key in range(1000)], SCHEMA), 0)
+    stored.upsert(table([(7, "b")], SCHEMA), 1)
+    assert rows_of(stored.read(about=spark.range(6, 8))) == [(6, "a"), (7, "b")]
+
+
+def test_a_crowded_key_filter_loses_no_wanted_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 4)
+    kept = {row.id for row in joins.key_filter(spark.range(100), "id")(spark.range(1000)).collect()}
+    assert set(range(100)) < kept < set(range(1000))
+
+
 def test_a_replayed_batch_counts_once_and_a_half_written_one_not_at_all(spark, table, tmp_path):
     log = AppendedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
     assert rows_of(log.read()) == []
     for batch in (0, 0, 1):
         log.append(table([(batch, "a")], SCHEMA), batch)
-    next(tmp_path.glob("1_*/_SUCCESS")).unlink()
+    next(tmp_path.glob("**/1/rows_*/_SUCCESS")).unlink()
     assert rows_of(log.read()) == [(0, "a")]
 
 
@@ -39,7 +68,7 @@ def test_upserts_keep_the_latest_row_across_snapshots(spark, table, tmp_path):
         stored.upsert(table(rows, SCHEMA), batch)
     assert rows_of(stored.read()) == [(1, "b"), (2, None), (3, "c")]
     assert rows_of(stored.read(before=2)) == [(1, "b"), (2, "a")]
-    assert stored.batches() == {0, 1, 2, 3}
+    assert [stored.last_batch(before) for before in (0, 2, 9)] == [None, 1, 3]
     assert len({file.rpartition("/")[0] for file in stored.read().inputFiles()}) == 2
 
 
