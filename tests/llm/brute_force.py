@@ -91,7 +91,8 @@ def similarity_classes(texts: Texts, width: int = 5, threshold: float = 0.8) ->
     links = {}
     for doc_id, shingles in sets.items():
         shared = Counter(other for shingle in shingles for other in holders[shingle] if other != doc_id)
-        links[doc_id] = [other for other, n in shared.items() if n / (len(shingles) + len(sets[other]) - n) >= threshold]
+        similarities = {other: n / (len(shingles) + len(sets[other]) - n) for other, n in shared.items()}
+        links[doc_id] = [other for other, similarity in similarities.items() if similarity >= threshold]
 
     classes = {}
     for first in sorted(texts):

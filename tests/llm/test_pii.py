@@ -4,8 +4,6 @@ import hashlib
 import random
 from statistics import fmean
 
-import pytest
-
 from creditloom.llm import queries
 from creditloom.llm.pii import redacted, with_personal_data
 from creditloom.llm.pii_examples import made_up_examples

@@ -20,7 +20,9 @@ from tests.helpers import rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, scrambled_texts
 
 TEXTS = [*AWKWARD_TEXTS, *scrambled_texts(1500), "ab" * 1500]
-PIECES, WORDS, BYTES = map(queries.tokenizer_file, (queries.PIECE_MODEL, queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER))
+PIECES = queries.tokenizer_file(queries.PIECE_MODEL)
+WORDS = queries.tokenizer_file(queries.WORD_TOKENIZER)
+BYTES = queries.tokenizer_file(queries.BYTE_TOKENIZER)
 
 
 def library_ids(path: str, texts) -> list[list[int]]:
