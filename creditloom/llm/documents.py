@@ -21,6 +21,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def has_words() -> Column:
+    """Whether the text is more than white space."""
+    return whole_text().rlike(WORD)
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``. Rows without an id are left out, and of rows that share one the greatest text stays.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.draws import lottery_number
 from creditloom.functions.matrices import to_arrays
 from creditloom.llm.batches import Columns, with_computed
+from creditloom.llm.documents import has_words
 from creditloom.llm.quality_views import VIEWS, telling_terms, view_inputs, views
 from creditloom.llm.shuffles import settled
 
@@ -107,11 +108,11 @@ class QualityModel:
 def train_quality_model(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
     """Co-train on the documents, some of which have a row with their ``doc_id`` in ``labels``.
 
-    Null labels and labels of absent documents are ignored, and several labels of one document are averaged. Of rows
+    Null labels and those of blank or absent documents are ignored, and several of one document are averaged. Of rows
     that share an id, one is learned from. A null or absent ``source`` or ``lang`` is a category of its own.
     """
     names = list(settings.wanted)
-    inputs = docs.where("doc_id IS NOT NULL").select("doc_id", *view_inputs(docs))
+    inputs = docs.where(F.col("doc_id").isNotNull() & has_words()).select("doc_id", *view_inputs(docs))
     known = labels.groupBy("doc_id").agg(*(F.avg(name).alias(name) for name in names)).dropna("all", subset=names)
     present = known.join(inputs.select("doc_id"), "doc_id", "left_semi")
     labelled = settled(_drawn(inputs, present, settings.max_labelled, settings.seed), "quality-labelled")
@@ -164,9 +165,8 @@ def with_quality(docs: DataFrame, model: QualityModel, min_probability: float =
             kept = kept & ((together if model.wanted[name] else 1 - together) >= min_probability)
         return scores | {"kept": kept}
 
-    has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("has_words")
     schema = ", ".join([*(f"{column} double" for own in columns.values() for column in own), "kept boolean"])
-    return with_computed(docs, score, [*view_inputs(docs), has_words], schema)
+    return with_computed(docs, score, [*view_inputs(docs), has_words().alias("has_words")], schema)
 
 
 def without_poor_documents(docs: DataFrame, model: QualityModel, min_probability: float = 0.5) -> DataFrame:

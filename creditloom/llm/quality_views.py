@@ -40,7 +40,7 @@ def telling_terms(labelled: DataFrame, labels: Sequence[str], per_label: int) ->
         n, yes = F.col(label)["n"], F.col(label)["yes"]
         all_n, all_yes = F.lit(overall[label].n), F.lit(overall[label].yes or 0.0)
         evidence = 2 * (_fit(yes, n) + _fit(all_yes - yes, all_n - n) - _fit(all_yes, all_n))
-        best = per_term.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(per_label)
+        best = per_term.where((n > 0) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term").limit(per_label)
         chosen.update(row.term for row in best.select("term").collect())
     return np.array(sorted(chosen), np.int64)
 

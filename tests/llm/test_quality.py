@@ -65,6 +65,13 @@ def test_with_few_labels_the_weaker_view_learns_from_the_stronger(spark, medium_
     assert page_error(2) < page_error(0)
 
 
+def test_a_label_that_is_often_null_is_learned_from_where_it_is_not(spark, medium_dir):
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    patchy = labels.selectExpr("doc_id", "if(doc_id % 3 > 0, quality, NULL) AS quality", "toxic")
+    scored = with_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), train_quality_model(docs, patchy))
+    assert scored.selectExpr("avg(int(round(p_quality) = quality))").first()[0] > 0.97
+
+
 @pytest.mark.parametrize(
     "labels, kept",
     [
