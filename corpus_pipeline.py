@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import as_questions, without_leaks
-from creditloom.llm.documents import WORD
+from creditloom.llm.documents import has_words
 from creditloom.llm.jaccard_join import without_near_copies
 from creditloom.llm.line_dedup import without_repeated_runs
 from creditloom.llm.quality_classifier import train_quality_model, without_poor_documents
@@ -40,7 +40,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     cleaned = without_repeated_runs(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     columns = (changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
-    return cleaned.where(F.col("text").rlike(WORD)).select(*columns)
+    return cleaned.where(has_words()).select(*columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
