@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 Routine = Callable[[pa.RecordBatch], Columns]
 
-SLICE_BYTES = 20 * 2**20
+SLICE_BYTES = 8 * 2**20
 
 
 def with_computed(df: DataFrame, routine: Routine, inputs: Sequence[Column | str], schema: str) -> DataFrame:
@@ -45,6 +45,7 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from in_slices([batch.slice(0, half), batch.slice(half)])
         elif batch.num_rows:
             yield batch
+            pa.default_memory_pool().release_unused()
 
 
 def unpacked(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
