@@ -6,33 +6,38 @@ average, and its sets go on together where they share the token. A pair at the t
 on average, and less similar pairs die out. Splitting ends in two ways:
 
 - a small bucket is compared by brute force, on the tokens;
-- a bucket that splitting does not shrink is a crowd of near copies, and is passed on whole.
+- a large bucket whose sets are much alike on average is a crowd of near copies. Splitting would multiply it
+  without shrinking it, so it is passed on whole.
 
 Runs are repeated until a pair at the threshold is found with the wanted probability at the depth that was reached.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.draws import random_index, uniform
 from creditloom.llm.batches import Columns, computed_rows, utf8_bytes
-from creditloom.llm.components import local_roots
+from creditloom.llm.components import EDGE_SCHEMA, stars
 from creditloom.llm.shuffles import settled, with_group
 
 N_TOKENS = 128
-SMALL_BUCKET = 64
-# A set's paths depend on its own tokens alone, so several splits are made for each shuffle.
-SPLITS_PER_PASS = 3
+SMALL_BUCKET = 256
+# A set's paths depend on its own tokens alone, so several splits are made for each shuffle. The first pass
+# makes enough of them to part most sets that only share a common line or passage.
+FIRST_SPLITS, FURTHER_SPLITS = 6, 3
+# A bucket is a crowd if the mean similarity of its sets is at least this share of the threshold.
+CROWD_SIMILARITY = 0.7
 
 _TOKEN_TYPE = np.dtype(np.uint16)
 _PERMUTATIONS = np.random.default_rng(0).integers(2**32, size=N_TOKENS, dtype=np.uint32) | 1
-_USUAL_DEPTH = 3 * SPLITS_PER_PASS
+_SKETCH_BITS = 32
 _BLOCK = 2048
 
 
@@ -54,30 +59,33 @@ def candidate_edges(sets: DataFrame, threshold: float, recall: float) -> DataFra
     min_shared = _min_shared_tokens(threshold, (1 - recall) / 10)
     depths, edges = [], []
     while _miss_chance(threshold, min_shared, depths) > 1 - recall:
-        expected, n_runs = max([_USUAL_DEPTH, *depths]), 1
-        while _miss_chance(threshold, min_shared, depths + [expected] * n_runs) > 1 - recall:
-            n_runs += 1
-        leaves, depth = _leaves(sets, range(len(depths), len(depths) + n_runs), threshold)
-        depths += [depth] * n_runs
+        planned = [*depths]
+        while _miss_chance(threshold, min_shared, planned) > 1 - recall:
+            planned.append(max([FIRST_SPLITS, *depths]))
+        # One spare run makes up for a few that go deeper than planned.
+        leaves, reached = _leaves(sets, range(len(depths), len(planned) + 1), threshold)
+        depths += reached
         edges.append(_connect(leaves, sets, min_shared))
-    return reduce(DataFrame.union, edges)
+    return settled(reduce(DataFrame.union, edges), "candidate-edges")
 
 
-def _leaves(sets: DataFrame, runs: range, threshold: float) -> tuple[DataFrame, int]:
-    """The members of the buckets in which these runs end, and the greatest number of splits that led to one."""
+def _leaves(sets: DataFrame, runs: range, threshold: float) -> tuple[DataFrame, list[int]]:
+    """The members of the buckets in which these runs end, and for each run the most splits that led to one."""
     tokens = sets.select("doc_id", "tokens")
-    members = tokens.withColumns({"parent_size": F.lit(2**62), "path": F.explode(F.lit(list(runs)))})
-    goes_on = (F.col("group_total") > SMALL_BUCKET) & (2 * F.col("group_total") <= F.col("parent_size"))
-    leaves = []
-    while True:
-        for _ in range(SPLITS_PER_PASS):
+    members = tokens.withColumn("run", F.explode(F.lit(list(runs)))).withColumn("path", F.col("run"))
+    leaves, depths, unfinished = [], Counter(), list(runs)
+    while unfinished:
+        for _ in range(FURTHER_SPLITS if leaves else FIRST_SPLITS):
             members = _split(members, threshold)
+            depths.update(unfinished)
         buckets = settled(with_group(members.drop("tokens"), "path", F.col("doc_id"), min_total=2), "chosen-paths")
-        leaves.append(buckets.where(~goes_on))
-        crowded = buckets.where(goes_on).select("doc_id", "path", F.col("group_total").alias("parent_size"))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, leaves), len(leaves) * SPLITS_PER_PASS
-        members = crowded.join(tokens, "doc_id")
+        large = buckets.where(F.col("group_total") > SMALL_BUCKET).select("doc_id", "run", "path")
+        likeness = large.join(tokens, "doc_id").groupBy("run", "path").agg(_mean_similarity().alias("similarity"))
+        mixed = settled(likeness.where(F.col("similarity") < CROWD_SIMILARITY * threshold), "mixed-buckets")
+        unfinished = mixed.agg(F.collect_set("run")).first()[0]
+        leaves.append(buckets.join(mixed, "path", "left_anti") if unfinished else buckets)
+        members = large.join(mixed, "path", "left_semi").join(tokens, "doc_id")
+    return reduce(DataFrame.unionByName, leaves), list(depths.values())
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:
@@ -85,16 +93,28 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     n_branches = F.floor(uniform("path", 0, "branches") + 1 / threshold)
     branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), n_branches)))
     branch = F.xxhash64("path", "branch")
-    position = random_index(branch, N_TOKENS, 0, "token").cast("int")
-    token = F.substring("tokens", position * _TOKEN_TYPE.itemsize + 1, _TOKEN_TYPE.itemsize)
-    return branches.withColumn("path", F.xxhash64(branch, token)).drop("branch")
+    return branches.withColumn("path", F.xxhash64(branch, _sampled_token(branch))).drop("branch")
+
+
+def _mean_similarity() -> Column:
+    """An aggregate that estimates the mean similarity of a bucket's pairs without forming any.
+
+    Each token is hashed to a sign. At one position, the squared mean sign is on average the share of pairs that agree.
+    """
+    tokens = (_sampled_token(F.xxhash64("path", F.lit(-bit))) for bit in range(_SKETCH_BITS))
+    return sum(F.avg(F.signum(F.xxhash64(token))) ** 2 for token in tokens) / _SKETCH_BITS
+
+
+def _sampled_token(draw: Column) -> Column:
+    position = random_index(draw, N_TOKENS, 0, "token").cast("int")
+    return F.substring("tokens", position * _TOKEN_TYPE.itemsize + 1, _TOKEN_TYPE.itemsize)
 
 
 def _connect(leaves: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
     is_small = F.col("group_total") <= SMALL_BUCKET
     small = leaves.where(is_small).join(sets.select("doc_id", "tokens"), "doc_id")
     buckets = small.groupBy("path").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("members")).drop("path")
-    alike = computed_rows(buckets, partial(_brute_force, min_shared=min_shared), "node long, peer long")
+    alike = computed_rows(buckets, partial(_brute_force, min_shared=min_shared), EDGE_SCHEMA)
     return alike.union(leaves.where(~is_small).select("doc_id", "group_first"))
 
 
@@ -102,14 +122,14 @@ def _brute_force(rows: pa.RecordBatch, min_shared: int) -> Columns:
     """Compare the members of each bucket, and give just enough edges to connect those that share enough tokens."""
     members, bucket = rows["members"].flatten(), rows["members"].value_parent_indices().to_numpy()
     tokens = utf8_bytes(members.field("tokens"))[0].view(_TOKEN_TYPE).reshape(-1, N_TOKENS)
-    doc_ids, node = np.unique(members.field("doc_id").to_numpy(), return_inverse=True)
-    links = []
+    doc_ids, links = members.field("doc_id").to_numpy(), []
     for distance in range(1, SMALL_BUCKET):
         one = np.flatnonzero(bucket[:-distance] == bucket[distance:])
+        if not one.size:
+            break
         one = one[np.count_nonzero(tokens[one] == tokens[one + distance], axis=1) >= min_shared]
-        links.append([node[one], node[one + distance]])
-    roots = doc_ids[local_roots(len(doc_ids), *np.hstack(links))]
-    return {"node": doc_ids[roots != doc_ids], "peer": roots[roots != doc_ids]}
+        links.append([doc_ids[one], doc_ids[one + distance]])
+    return stars(*np.hstack(links))
 
 
 def _shared_token_chances(similarity: float) -> np.ndarray:

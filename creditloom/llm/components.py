@@ -1,31 +1,48 @@
 """Connected components of a graph on 64-bit ids, within one task and across the cluster."""
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm.batches import Columns
 from creditloom.llm.shuffles import settled
 
+# About how many edges a task contracts at a time.
+TASK_EDGES = 1_000_000
+EDGE_SCHEMA = "node long, peer long"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge ties to another, with the least id in its component as ``root``.
 
-    Edges are rows of ``node`` and ``peer``. Every pass ties both ends of an edge to the least neighbour that either
-    has, which about halves the long paths, until only stars are left. Neighbours are combined before the shuffle.
-    Both sides of the joins are stored tables, so adaptive execution can split the partition of a busy root.
+    Edges are stored rows of ``node`` and ``peer``. In every pass, each task first contracts the edges that it holds.
+    Then both ends of an edge are tied to the least neighbour that either has, which about halves the long paths,
+    until only stars are left. Neighbours are combined before the shuffle. Both sides of the joins are stored tables,
+    so adaptive execution can split the partition of a busy root.
     """
-    ends = edges.select(F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer"))
     while True:
-        edges = settled(ends.where("node != peer").distinct(), "component-edges")
+        shares = edges.select("node", "peer").repartition(edges.count() // TASK_EDGES + 1)
+        edges = settled(shares.mapInArrow(_contracted, EDGE_SCHEMA), "component-stars")
         both_ways = edges.union(edges.select("peer", "node"))
-        neighbours = both_ways.groupBy("node").agg(F.min("peer").alias("least"), F.count("*").alias("degree"))
-        nodes = settled(neighbours.select("node", F.least("node", "least").alias("root"), "degree"), "component-nodes")
-        roots = nodes.drop("degree")
-        if nodes.where("root < node AND degree > 1").isEmpty():
+        peers = both_ways.groupBy("node").agg(F.least("node", F.min("peer")).alias("root"), F.max("peer").alias("last"))
+        nodes = settled(peers, "component-nodes")
+        roots = nodes.drop("last")
+        if not nodes.where("root < node AND root < last").count():
             return roots
         rooted = edges.join(roots, "node").join(roots.toDF("peer", "peer_root"), "peer")
-        movers = F.explode(F.array("node", F.greatest("root", "peer_root")))
-        ends = rooted.select(movers.alias("node"), F.least("root", "peer_root").alias("peer"))
+        movers = F.explode(F.array("node", F.greatest("root", "peer_root"))).alias("node")
+        edges = settled(rooted.select(movers, F.least("root", "peer_root").alias("peer")).distinct(), "component-edges")
+
+
+def stars(one: np.ndarray, other: np.ndarray) -> Columns:
+    """Edges that connect the same ids as the given ones: from each ``node`` to the least id that it leads to."""
+    ids, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    roots = ids[local_roots(len(ids), *np.split(ends, 2))]
+    return {"node": ids[roots != ids], "peer": roots[roots != ids]}
 
 
 def local_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -37,3 +54,10 @@ def local_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         while (root != root[root]).any():
             root = root[root]
     return root
+
+
+def _contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = filter(len, batches)
+    for first in batches:
+        edges = pa.Table.from_batches(chain([first], islice(batches, TASK_EDGES // len(first))))
+        yield pa.record_batch(stars(edges["node"].to_numpy(), edges["peer"].to_numpy()))

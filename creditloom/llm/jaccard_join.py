@@ -19,7 +19,7 @@ from creditloom.functions.matrices import to_arrays
 from creditloom.llm.batches import Columns, computed_rows, owners, sorted_distinct, unpacked
 from creditloom.llm.chosen_paths import candidate_edges, minhash_tokens
 from creditloom.llm.components import connected_components, local_roots
-from creditloom.llm.documents import identified, ids_and_texts, with_findings
+from creditloom.llm.documents import identified, ids_and_texts
 from creditloom.llm.shuffles import settled, with_group
 from creditloom.llm.words import window_hashes, word_hashes
 
@@ -58,20 +58,20 @@ def _classes(texts: DataFrame, width: int, threshold: float, recall: float) -> D
     if not (width > 0 and 0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("A shingle needs a word, the threshold must lie in (0, 1] and the recall in (0, 1).")
     sketches = settled(computed_rows(texts, partial(_sketch, width=width), _SKETCH_SCHEMA), "shingle-sketches")
-    equal = with_group(sketches.select("doc_id", "digest"), "digest", F.col("doc_id"))
-    membership = settled(equal.selectExpr("doc_id", "group_first AS node", "group_total AS copies"), "equal-sets")
-    firsts = membership.where("doc_id = node").select("doc_id", "copies")
-    sets = settled(sketches.where("n_shingles > 0").drop("digest").join(firsts, "doc_id"), "distinct-sets")
+    firsts = (F.min(name).alias(name) for name in ("doc_id", "n_shingles", "tokens"))
+    sets = settled(sketches.groupBy("digest").agg(*firsts, F.count("*").alias("copies")), "distinct-sets")
 
-    clusters = connected_components(candidate_edges(sets, threshold, recall)).toDF("doc_id", "cluster")
-    links = settled(_exact_links(texts, sets.drop("tokens").join(clusters, "doc_id"), width, threshold), "links")
+    edges = candidate_edges(sets.where("n_shingles > 0"), threshold, recall)
+    members = sets.join(connected_components(edges).toDF("doc_id", "cluster"), "doc_id")
+    links = settled(_exact_links(texts, members, width, threshold), "links")
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(connected_components(links), "node")
-    # With both sides stored, adaptive execution can split the partition of a set that has very many copies.
-    return membership.join(settled(linked, "linked-sets"), "node", "left").select(
-        "doc_id",
-        F.coalesce("root", "node").alias("class_id"),
+    of_sets = sets.join(linked, F.col("doc_id") == F.col("node"), "left").select(
+        "digest",
+        F.coalesce("root", "doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
     )
+    # With both sides stored, adaptive execution can split the partition of a set that has very many copies.
+    return sketches.join(settled(of_sets, "set-classes"), "digest").select("doc_id", "class_id", "n_links")
 
 
 def _sketch(rows: pa.RecordBatch, width: int) -> Columns:
@@ -99,9 +99,9 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, threshold: fl
     load = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS))
     n_tiles = F.ceil(F.col("group_total") / TILE_SHINGLES).alias("n_tiles")
     sized = with_group(members, "cluster", F.col("doc_id"), load).select("doc_id", "cluster", "copies", n_tiles)
-    tiled = with_findings(texts, sized).where("cluster IS NOT NULL").withColumns(
-        {"tile": F.pmod(F.xxhash64("doc_id"), "n_tiles"), "other": F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))}
-    )
+    own_tile, every_tile = F.pmod(F.xxhash64("doc_id"), "n_tiles"), F.sequence(F.lit(0), F.col("n_tiles") - 1)
+    tiled = texts.join(sized.hint("shuffle_hash"), "doc_id")
+    tiled = tiled.withColumns({"tile": own_tile, "other": F.explode(every_tile)})
     meetings = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     return meetings.groupBy("cluster", "low", "high").applyInArrow(
         lambda rows: _compare_tiles(rows, width, threshold), "node long, peer long, n_links long"

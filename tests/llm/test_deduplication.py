@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from creditloom.llm import batches, chosen_paths, jaccard_join, queries, substring_dedup
+from creditloom.llm import batches, chosen_paths, components, jaccard_join, queries, substring_dedup
 from creditloom.llm.components import connected_components
 from creditloom.llm.jaccard_join import similarity_classes, without_near_copies
 from creditloom.llm.line_dedup import without_repeated_runs
@@ -75,6 +75,7 @@ def test_sample_documents_fall_into_their_true_classes(spark, medium_dir, sample
 
 def test_crowds_chains_and_shared_passages_keep_every_link(corpus, many_partitions, monkeypatch):
     monkeypatch.setattr(chosen_paths, "SMALL_BUCKET", 6)
+    monkeypatch.setattr(chosen_paths, "FIRST_SPLITS", 2)
     monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 32)
     monkeypatch.setattr(jaccard_join, "_MATRIX_COLUMNS", 100)
     crowd = [edited(prose(150, 1), seed % 4, seed) for seed in range(200)]
@@ -99,7 +100,8 @@ def test_the_first_document_of_each_class_stays(corpus):
     assert [row[0] for row in rows_of(kept)] == [4, 8]
 
 
-def test_long_paths_become_stars(table):
+def test_long_paths_become_stars_across_tasks(table, monkeypatch):
+    monkeypatch.setattr(components, "TASK_EDGES", 100)
     nodes = random.Random(0).sample(range(10**6), 600)
     paths = [nodes[:500], nodes[500:]]
     edges = table([pair for path in paths for pair in zip(path, path[1:])], "node long, peer long")
