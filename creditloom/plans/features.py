@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import APPLICANT, BUREAU_CREDIT, EARLIER_APPLICATION, LABEL, text_columns
 from creditloom.features import applications, histories
-from creditloom.features.table import Encoding, feature_names, feature_table, labelled
+from creditloom.features.table import Encoding, core_feature_table, feature_names, feature_table, labelled
 from creditloom.functions.names import clean_name_column
 from creditloom.functions.numeric import finite
 from creditloom.operators import categories
@@ -110,7 +110,7 @@ def screen_features(spark: SparkSession, input_dir: str, all_features: bool = Fa
     ``all_features`` screens the indicators and category shares too.
     """
     sources = read_tables(spark, input_dir)
-    table = labelled(feature_table(sources, Encoding.learn(sources, categories=all_features)))
+    table = labelled(feature_table(sources, Encoding.learn(sources)) if all_features else core_feature_table(sources))
     return correlate_with(table, feature_names(table), LABEL).withColumnRenamed("n_pairs", "n_finite")
 
 

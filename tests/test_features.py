@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from creditloom.features.histories import pos_cash_block
 from creditloom.features.incremental import PosCashFeatureStore
-from creditloom.features.table import Encoding, MissingColumns, feature_names, feature_table, sources_about, unlabelled
+from creditloom.features.table import (
+    Encoding,
+    MissingColumns,
+    core_feature_table,
+    feature_names,
+    feature_table,
+    sources_about,
+    unlabelled,
+)
 from creditloom.jobs.feature_tables import export_unlabelled_features, store_feature_table
 from creditloom.plans.features import one_hot_applications
 from creditloom.sources.tables import read_table, read_tables
@@ -122,8 +130,7 @@ def test_each_source_is_scanned_once_and_no_block_is_shuffled_for_its_join(spark
 
 
 def test_only_the_wanted_features_are_computed(spark, small_dir, capsys):
-    sources = read_tables(spark, small_dir)
-    plan = plan_of(feature_table(sources, Encoding.learn(sources), {"pos_count", "pos_sk_dpd_max"}), capsys)
+    plan = plan_of(core_feature_table(read_tables(spark, small_dir), {"pos_count", "pos_sk_dpd_max"}), capsys)
     assert "ReadSchema: struct<sk_id_curr:bigint,sk_dpd:bigint>" in plan
     assert "installments_payments" not in plan
 
