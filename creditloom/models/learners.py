@@ -25,8 +25,6 @@ Link = Callable[[np.ndarray], np.ndarray]
 
 FITTING_SEED = 42
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
-# Every task of a boosting fit unpacks the lineage of all trees since the last checkpoint, so that is kept short.
-_TREES_PER_CHECKPOINT = 4
 
 
 class NotConverged(UserWarning):
@@ -143,7 +141,6 @@ class Boosting:
             subsamplingRate=self.row_fraction,
             featureSubsetStrategy="all" if self.column_fraction == 1 else str(self.column_fraction),
             minInstancesPerNode=self.min_leaf_rows,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=FITTING_SEED,
         ).fit(rows)
         # MLlib's weighted sum of trees is half the log-odds.
