@@ -12,7 +12,7 @@ left behind are therefore never read.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,7 +28,7 @@ from creditloom.llm.batches import SLICE_BYTES, as_objects, in_slices, unpacked
 from creditloom.llm.documents import identified, ids_and_texts
 from creditloom.llm.elias_fano import SAMPLE_EVERY, EliasFano
 from creditloom.llm.shuffles import settled
-from creditloom.llm.words import Chunks
+from creditloom.llm.words import Chunks, Memo
 from creditloom.operators.ordering import running_totals
 from creditloom.sources.folders import as_uri
 from creditloom.sources.tables import read_table, write_table
@@ -60,12 +60,16 @@ def write_token_files(
     spark = docs.sparkSession
     plain, separating = _tokenizers(tokenizer_path)
     id_type = np.dtype("<u2" if max(end_id, *plain.get_vocab().values()) < 2**16 else "<u4")
-    tokenizers, uri = spark.sparkContext.broadcast((plain, separating)), as_uri(spark, folder)
+    tokenizers, memo, uri = spark.sparkContext.broadcast((plain, separating)), Memo(spark), as_uri(spark, folder)
+
+    def ids_of(texts: pa.Array) -> pa.ListArray:
+        if not by_word:
+            return _encode(as_objects(texts), tokenizers.value[0])
+        chunks = Chunks.of(texts, at_punctuation=True)
+        return chunks.assemble(memo.apply(lambda words: _encode_words(words, *tokenizers.value), chunks.distinct))
 
     def encode(rows: pa.RecordBatch) -> Encoded:
-        plain, separating = tokenizers.value
-        texts = rows["text"]
-        ids, offsets = unpacked(_encode_by_word(texts, plain, separating) if by_word else _encode(texts, plain))
+        ids, offsets = unpacked(ids_of(rows["text"]))
         return rows["doc_id"].to_numpy().copy(), np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,22 +111,20 @@ def _tokenizers(path: str) -> tuple[Tokenizer, Tokenizer]:
     return plain, separating
 
 
-def _encode(texts: pa.Array | Sequence[str], tokenizer: Tokenizer) -> pa.ListArray:
-    strings = as_objects(texts) if isinstance(texts, pa.Array) else texts
-    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings)
+def _encode(texts: Iterable[str], tokenizer: Tokenizer) -> pa.ListArray:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
     return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], pa.list_(pa.uint32()))
 
 
-def _encode_by_word(texts: pa.Array, plain: Tokenizer, separating: Tokenizer) -> pa.ListArray:
+def _encode_words(chunks: pa.StringArray, plain: Tokenizer, separating: Tokenizer) -> pa.ListArray:
     """A call to the library costs as much as a word, so many words go in one, with a separator after each."""
-    chunks = Chunks.of(texts, at_punctuation=True)
-    if pc.any(pc.match_substring(chunks.distinct, _SEPARATOR)).as_py():
-        return chunks.assemble(_encode(chunks.distinct, plain))
-    words = as_objects(chunks.distinct)
+    words = as_objects(chunks)
+    if pc.any(pc.match_substring(chunks, _SEPARATOR)).as_py():
+        return _encode(words, plain)
     calls = [_SEPARATOR.join([*words[at : at + _CHUNKS_PER_CALL], ""]) for at in range(0, len(words), _CHUNKS_PER_CALL)]
     ids, _ = unpacked(_encode(calls, separating))
     is_separator = ids == separating.token_to_id(_SEPARATOR)
-    return chunks.assemble(to_arrays(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1))
+    return to_arrays(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
 
 
 def _write_shard(uri: str, encoded: Iterator[Encoded], id_type: np.dtype, shard_tokens: int) -> pa.RecordBatch:

@@ -1,5 +1,6 @@
 """Cutting a slice of texts into words, so that costly work is done once per distinct word."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 from creditloom.functions.matrices import to_arrays
 from creditloom.llm.batches import as_objects, ranges, unpacked, utf8_bytes
@@ -15,6 +17,7 @@ from creditloom.llm.batches import as_objects, ranges, unpacked, utf8_bytes
 PUNCTUATION = ".,;:!?)\"*&%$#"
 # The odd number nearest to 2^64 over the golden ratio, as the base of polynomial hashes.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+MEMO_BYTES = 48 * 2**20
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,32 @@ class Chunks:
         return pa.ListArray.from_arrays(in_order.offsets.take(self.offsets), in_order.values)
 
 
+class Memo:
+    """What a routine made of the chunks that a Python worker has seen, kept from slice to slice and task to task.
+
+    Each worker fills its own copy of an empty broadcast, up to ``MEMO_BYTES``. Frequent words come early, so a full
+    memo just stays as it is. Losing one costs only time.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._per_worker = spark.sparkContext.broadcast([])
+
+    def apply(self, routine: Callable[[pa.StringArray], pa.Array], chunks: pa.StringArray) -> pa.Array:
+        """``routine(chunks)`` for distinct chunks, of which the routine is given only the unknown ones."""
+        pages: list[pa.RecordBatch] = self._per_worker.value
+        known = pa.chunked_array([page["chunk"] for page in pages], pa.string())
+        places = pc.index_in(known, chunks)
+        recalled = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(chunks)), recalled)
+        page = pa.record_batch({"chunk": chunks.take(unknown), "result": routine(chunks.take(unknown))})
+
+        earlier = pa.Table.from_batches(pages, page.schema)
+        if earlier.nbytes < MEMO_BYTES:
+            pages.append(page)
+        results = pa.concat_arrays([*earlier["result"].filter(places.is_valid()).chunks, page["result"]])
+        return results.take(np.concatenate([recalled, unknown]).argsort())
+
+
 def word_hashes(texts: pa.Array) -> pa.ListArray:
     """For each text, the 64-bit hashes of its words."""
     chunks = Chunks.of(texts)
