@@ -17,17 +17,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
-from creditloom.functions.matrices import to_arrays
-from creditloom.llm.batches import SLICE_BYTES, as_objects, in_slices, unpacked
+from creditloom.llm.batches import SLICE_BYTES, in_slices, unpacked
 from creditloom.llm.documents import identified, ids_and_texts
 from creditloom.llm.elias_fano import SAMPLE_EVERY, EliasFano
 from creditloom.llm.shuffles import settled
+from creditloom.llm.word_encoder import WordEncoder
 from creditloom.llm.words import Chunks, Memo
 from creditloom.operators.ordering import running_totals
 from creditloom.sources.folders import as_uri
@@ -39,8 +37,6 @@ ALL_IDS = (-(2**63), 2**63 - 1)
 
 _SHARD_SCHEMA = "name string, first_doc_id long, last_doc_id long, id_bytes long, n_documents long, n_tokens long"
 _DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
-_SEPARATOR = "\x00"
-_CHUNKS_PER_CALL = 256
 
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -58,15 +54,15 @@ def write_token_files(
     An empty table gives no shards.
     """
     spark = docs.sparkSession
-    plain, separating = _tokenizers(tokenizer_path)
-    id_type = np.dtype("<u2" if max(end_id, *plain.get_vocab().values()) < 2**16 else "<u4")
-    tokenizers, memo, uri = spark.sparkContext.broadcast((plain, separating)), Memo(spark), as_uri(spark, folder)
+    encoder = WordEncoder.from_file(tokenizer_path)
+    id_type = np.dtype("<u2" if max(end_id, encoder.greatest_id) < 2**16 else "<u4")
+    shared, memo, uri = spark.sparkContext.broadcast(encoder), Memo(spark), as_uri(spark, folder)
 
     def ids_of(texts: pa.Array) -> pa.ListArray:
         if not by_word:
-            return _encode(as_objects(texts), tokenizers.value[0])
+            return shared.value.encode_texts(texts)
         chunks = Chunks.of(texts, at_punctuation=True)
-        return chunks.assemble(memo.apply(lambda words: _encode_words(words, *tokenizers.value), chunks.distinct))
+        return chunks.assemble(memo.apply(shared.value.encode_chunks, chunks.distinct))
 
     def encode(rows: pa.RecordBatch) -> Encoded:
         ids, offsets = unpacked(ids_of(rows["text"]))
@@ -101,32 +97,6 @@ def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int]
     return wanted.repartition(max(wanted.count(), 1)).mapInArrow(read, _DOCUMENT_SCHEMA)
 
 
-def _tokenizers(path: str) -> tuple[Tokenizer, Tokenizer]:
-    """The tokenizer without truncation or padding, and a copy in which the separator is a token of its own."""
-    plain = Tokenizer.from_file(path)
-    plain.no_truncation()
-    plain.no_padding()
-    separating = Tokenizer.from_str(plain.to_str())
-    separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-    return plain, separating
-
-
-def _encode(texts: Iterable[str], tokenizer: Tokenizer) -> pa.ListArray:
-    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-    return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], pa.list_(pa.uint32()))
-
-
-def _encode_words(chunks: pa.StringArray, plain: Tokenizer, separating: Tokenizer) -> pa.ListArray:
-    """A call to the library costs as much as a word, so many words go in one, with a separator after each."""
-    words = as_objects(chunks)
-    if pc.any(pc.match_substring(chunks, _SEPARATOR)).as_py():
-        return _encode(words, plain)
-    calls = [_SEPARATOR.join([*words[at : at + _CHUNKS_PER_CALL], ""]) for at in range(0, len(words), _CHUNKS_PER_CALL)]
-    ids, _ = unpacked(_encode(calls, separating))
-    is_separator = ids == separating.token_to_id(_SEPARATOR)
-    return to_arrays(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
-
-
 def _write_shard(uri: str, encoded: Iterator[Encoded], id_type: np.dtype, shard_tokens: int) -> pa.RecordBatch:
     """Write slices of documents until the shard is full or they run out, and describe the shard in one row."""
     files, path = _locate(uri)

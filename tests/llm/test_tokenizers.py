@@ -5,6 +5,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,6 +17,8 @@ from creditloom.llm.elias_fano import EliasFano
 from creditloom.llm.sentence_pieces import with_decoded_text, with_piece_ids
 from creditloom.llm.token_counts import with_token_counts
 from creditloom.llm.token_files import read_token_files, write_token_files
+from creditloom.llm.word_encoder import WordEncoder
+from creditloom.llm.words import Memo
 from tests.helpers import rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, scrambled_texts
 
@@ -105,6 +108,26 @@ def test_boundaries_take_little_more_than_the_logarithm_of_a_documents_length():
     assert 8 * stream.tell() / len(offsets) < np.log2(1024) + 2.2
 
 
+@pytest.mark.parametrize("path", [WORDS, BYTES], ids=["word ends", "separators"])
+def test_words_encoded_together_get_the_ids_they_have_alone(path):
+    encoder, letters = WordEncoder.from_file(path), list(map(chr, range(1, 400)))
+    mixed = [f"{gap}{letter}e{letter}" for letter in letters for gap in ("", " ", "\n")]
+    for chunks in ([], [""], ["Word"], [" 12"], ["a\x00b", " c"], ["end\n", " it's"], letters, mixed):
+        assert encoder.encode_chunks(pa.array(chunks, pa.string())).to_pylist() == library_ids(path, chunks)
+
+
+def test_a_memo_asks_only_for_unknown_words(spark):
+    memo, asked = Memo(spark), []
+
+    def upper(words: pa.StringArray) -> pa.StringArray:
+        asked.extend(words.to_pylist())
+        return pa.array([word.upper() for word in words.to_pylist()], pa.string())
+
+    for words in ("ab", "cba", "bc", "dac"):
+        assert memo.apply(upper, pa.array(list(words))).to_pylist() == list(words.upper())
+    assert asked == list("abcd")
+
+
 @pytest.mark.parametrize("path, by_word, end_id", [(WORDS, True, 2), (BYTES, True, 70_000), (WORDS, False, 2)])
 def test_token_files_hold_the_librarys_ids_in_order(spark, corpus, tmp_path, monkeypatch, path, by_word, end_id):
     monkeypatch.setattr(batches, "SLICE_BYTES", 10_000)
