@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from creditloom.llm.batches import Columns, as_objects, with_computed
 from creditloom.llm.documents import whole_text
-from creditloom.llm.words import PUNCTUATION, Chunks
+from creditloom.llm.words import PUNCTUATION, Chunks, Memo
 
 Ranks = Mapping[tuple[str, str], int]
 
@@ -33,9 +33,9 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ranks, special_strings = _read_tokenizer(tokenizer_path)
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
     special = re.compile("|".join(map(re.escape, sorted(special_strings, key=len, reverse=True))) or "(?!)")
-    alphabet = _byte_alphabet()
+    alphabet, memo = _byte_alphabet(), Memo(docs.sparkSession)
 
-    def count(rows: pa.RecordBatch) -> Columns:
+    def count_chunks(chunks: pa.StringArray) -> pa.Int32Array:
         ranks, splitter = shared_ranks.value, ByteLevel(add_prefix_space=False)
 
         def count_chunk(chunk: str) -> int:
@@ -45,8 +45,11 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             words = (word for part in parts for word, _ in splitter.pre_tokenize_str(part))
             return len(parts) - 1 + sum(count_symbols(word, ranks) for word in words)
 
+        return pa.array(np.fromiter(map(count_chunk, as_objects(chunks)), np.int32))
+
+    def count(rows: pa.RecordBatch) -> Columns:
         chunks = Chunks.of(rows["text"], at_punctuation=True)
-        counts = np.fromiter(map(count_chunk, as_objects(chunks.distinct)), np.int64)
+        counts = memo.apply(count_chunks, chunks.distinct).to_numpy()
         so_far = np.append(0, counts[chunks.indices.to_numpy()].cumsum())
         return {"n_tokens": np.diff(so_far[chunks.offsets])}
 
