@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import as_questions, with_leaks
-from creditloom.llm.documents import WHITE_SPACE
 from creditloom.llm.jaccard_join import similarity_classes
 from creditloom.llm.line_dedup import without_repeated_runs
 from creditloom.llm.pii import train_span_model, with_personal_data
@@ -98,9 +97,9 @@ def token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
 
 def deduplicated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: how many words lie in 20 that occurred earlier, and a digest of the others joined by spaces."""
-    cleaned = without_repeated_passages(read_table(spark, input_dir, "documents").select("doc_id", "text"))
-    kept_words = F.trim(F.regexp_replace("text", rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    cleaned = without_repeated_passages(docs, keep_layout=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ Hashes only decide which blocks meet. A factor is always established by comparin
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,12 @@ _FACTOR_FIELDS = ("doc_id", "start", "end", "source_doc_id", "source_start")
 _SPACED_WORD = re.compile(rb"\s*\S+\s*")
 
 
-def without_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, min_words: int = 20, keep_layout: bool = True) -> DataFrame:
     """Remove from ``text`` each word in a window of ``min_words`` words that also begins earlier.
 
-    A word goes with the white space after it. ``n_words`` counts the words before and ``n_removed`` those that went,
-    and ``passages`` lists the document's :func:`repeated_passages`.
+    A word goes with the white space after it; without ``keep_layout``, the words that stay are joined by one space.
+    ``n_words`` counts the words before and ``n_removed`` those that went, and ``passages`` lists the document's
+    :func:`repeated_passages`.
 
     Every document stays, even if nothing is left of it; a null text comes back empty. Rows without an id are left
     out and rows that share one count once.
@@ -43,7 +46,8 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame
     marked = with_findings(docs, _factors(ids_and_texts(docs), min_words).groupBy("doc_id").agg(passages))
     marked = marked.withColumn("passages", F.coalesce("passages", F.array()))
     inputs = [whole_text().cast("binary").alias("text"), "passages"]
-    return with_computed(marked, _cut_out, inputs, "text string, n_words long, n_removed long")
+    cut_out = partial(_cut_out, keep_layout=keep_layout)
+    return with_computed(marked, cut_out, inputs, "text string, n_words long, n_removed long")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -154,48 +158,51 @@ def _index(rows: pa.RecordBatch, width: int) -> Columns:
 
 def _parse(rows: pa.RecordBatch, width: int) -> Columns:
     """The factors of the last block in each list."""
+    doc_ids, starts, texts = (as_objects(field).tolist() for field in rows["blocks"].flatten().flatten())
     factors = []
-    for blocks in rows["blocks"].to_pylist():
-        doc_id, offset = blocks[-1]["doc_id"], blocks[-1]["start"]
-        for at, length, source, source_at in _factorise([block["text"].split() for block in blocks], width):
-            origin = blocks[source]
-            factors.append((doc_id, offset + at, offset + at + length, origin["doc_id"], origin["start"] + source_at))
+    for first, end in pairwise([0, *rows["blocks"].value_lengths().to_numpy().cumsum().tolist()]):
+        for at, length, source, source_at in _factorise(texts[first:end], width):
+            start, origin = starts[end - 1] + at, first + source
+            factors.append((doc_ids[end - 1], start, start + length, doc_ids[origin], starts[origin] + source_at))
     return dict(zip(_FACTOR_FIELDS, np.array(factors, np.int64).reshape(-1, len(_FACTOR_FIELDS)).T))
 
 
-def _factorise(blocks: Sequence[Sequence[bytes]], width: int) -> Iterator[tuple[int, int, int, int]]:
+def _factorise(blocks: Sequence[bytes], width: int) -> Iterator[tuple[int, int, int, int]]:
     """Greedily parse the last block. Yields each long factor's start, length, source block and start in the source.
 
+    In the dictionary every word stands between two spaces, so a match of bytes from one space to another is a match
+    of whole words. A line break parts the blocks, so no match runs from one into the next.
+
     A window across the end of a factor may repeat some other source. So the parse goes on from the first such
     window, and not from the end.
     """
-    target, earliest = blocks[-1], {}
-    for number, words in reversed(list(enumerate(blocks))):
-        windows = list(zip(*(words[step:] for step in range(width))))
-        earliest.update((windows[at], (number, at)) for at in reversed(range(len(windows))))
-
+    dictionary = b" " + b" \n ".join(blocks) + b" "
+    data, target = np.frombuffer(dictionary, np.uint8), dictionary.rfind(b"\n") + 1
+    gaps = (target + np.flatnonzero(data[target:] == ord(" "))).tolist()
     at = 0
-    while at + width <= len(target):
-        number, source_at = earliest[tuple(target[at : at + width])]
-        length = width
-        if (number, source_at) < (len(blocks) - 1, at):
-            source = blocks[number]
-            longest = min(len(target) - at, len(source) - source_at)
-            while length < longest and target[at + length] == source[source_at + length]:
-                length += 1
-            yield at, length, number, source_at
+    while at + width < len(gaps):
+        own, length = gaps[at], width
+        source = dictionary.find(dictionary[own : gaps[at + width] + 1])
+        if source < own:
+            differs = np.append(data[own:] != data[source : source - own], True)
+            length = bisect_left(gaps, own + int(differs.argmax())) - 1 - at
+            block = dictionary.rfind(b"\n", 0, source) + 1
+            yield at, length, dictionary.count(b"\n", 0, block), dictionary.count(b" ", block, source)
         at += length - width + 1
 
 
-def _cut_out(rows: pa.RecordBatch) -> Columns:
+def _cut_out(rows: pa.RecordBatch, keep_layout: bool) -> Columns:
     result = {"text": [], "n_words": [], "n_removed": []}
     for text, passages in zip(as_objects(rows["text"]), rows["passages"].to_pylist()):
-        is_removed = np.zeros(len(text.split()), bool)
+        words = text.split()
+        is_kept = np.ones(len(words), bool)
         for passage in passages:
-            is_removed[passage["start"] : passage["end"]] = True
-        if passages:
-            text = b"".join(word for word, gone in zip(_SPACED_WORD.findall(text), is_removed.tolist()) if not gone)
+            is_kept[passage["start"] : passage["end"]] = False
+        if not keep_layout:
+            text = b" ".join(compress(words, is_kept.tobytes()) if passages else words)
+        elif passages:
+            text = b"".join(compress(_SPACED_WORD.findall(text), is_kept.tobytes()))
         result["text"].append(text)
-        result["n_words"].append(len(is_removed))
-        result["n_removed"].append(np.count_nonzero(is_removed))
+        result["n_words"].append(len(words))
+        result["n_removed"].append(len(words) - np.count_nonzero(is_kept))
     return result

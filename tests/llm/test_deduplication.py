@@ -58,6 +58,12 @@ def test_a_window_across_two_factors_is_traced_to_its_own_source(corpus):
     docs = corpus(["a b c d", "c d e f", "new\ta b c d e f  end\n"])
     assert rows_of(repeated_passages(docs, 3)) == [(2, 1, 5, 0, 0), (2, 3, 7, 1, 0)]
     assert rows_of(without_repeated_passages(docs, 3))[2][1] == "new\tend\n"
+    assert rows_of(without_repeated_passages(docs, 3, keep_layout=False))[2][1] == "new end"
+
+
+def test_a_factor_holds_only_whole_words(corpus):
+    docs = corpus(["x a b c dd e", "xx a b c d e", "a b c d e", "b c d e"])
+    assert rows_of(repeated_passages(docs, 3))[0] == (1, 1, 4, 0, 1)
 
 
 def test_sample_documents_lose_their_repeated_passages(spark, medium_dir, sample_texts):
