@@ -5,14 +5,15 @@ each one votes on good and on bad documents (Dawid and Skene, 1979), and Bayes'
 into the probability that it is good. Measuring, voting and scoring are built-in SQL, and no text is shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import WORD, whole_text
+from creditloom.llm.documents import WHITE_SPACE, WORD, whole_text
 from creditloom.llm.expressions import let, places
 from creditloom.workspace import stored
 
@@ -30,6 +31,8 @@ MAX_RULES = 12
 # mostly right, which decides only where a corpus is too small to tell.
 _PRIOR_VOTES = np.array([[1.0, 0.5, 1.5], [0.05, 0.45, 2.5]])
 _TOLERANCE = 1e-9
+_WINDOW_WORDS = 3
+_START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -109,17 +112,21 @@ def with_measures(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"),
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
+    # As a column of its own, the sort runs as generated code on unboxed numbers.
+    split = split.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    split = split.withColumn("windows", F.sort_array(_numbered_windows(F.col("hashes"))))
+    word_chars = F.length(F.array_join(words, ""))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
+        "word_chars": word_chars,
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _count_repeated(words, 3),
+        "n_repeat_words": _count_repeated(words, F.col("windows")),
         "n_lines": F.size(lines),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
+        "n_letters": word_chars - F.regexp_count(text, F.lit(rf"[^\p{{L}}{WHITE_SPACE}\p{{M}}]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
-        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_distinct_words": F.size(F.array_distinct("hashes")),
     }
     others = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in counts)
     return split.select(*others, *(count.cast("long").alias(name) for name, count in counts.items()))
@@ -148,24 +155,37 @@ def fit_vote_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> VoteMo
     return VoteModel(rules, shares, chances)
 
 
-def _count_repeated(words: Column, width: int) -> Column:
-    """The number of words that lie in a repeated window.
+def _numbered_windows(hashes: Column) -> Column:
+    """For each window of words, one number with a hash of the words in its high bits and its start in the low ones."""
 
-    Sorting brings equal windows together. Numbers sort many times faster than texts, so windows are first sorted by
-    a hash with their start in its low bits, and only those that meet a twin there are sorted by their words.
+    def number(start: Column) -> Column:
+        later = (F.shiftright(hashes[start + step], 11 * step) for step in range(1, _WINDOW_WORDS))
+        mixed = F.coalesce(reduce(lambda one, other: one.bitwiseXOR(other), later, hashes[start]), F.lit(0))
+        return F.shiftleft(mixed, _START_BITS).bitwiseOR(start)
+
+    return F.transform(places(F.size(hashes) - _WINDOW_WORDS + 1), number)
+
+
+def _count_repeated(words: Column, windows: Column) -> Column:
+    """The number of words that lie in a repeated window, given the sorted :func:`_numbered_windows`.
+
+    Sorting brings equal windows together. Numbers sort many times faster than texts, so only the windows whose
+    hash has a twin are sorted by their words.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(width)]
+    def shares_hash_with_next(at: Column) -> Column:
+        return F.shiftright(windows[at].bitwiseXOR(windows[at + 1]), _START_BITS) == 0
 
-    def twins(values: Column, key: Callable[[Column], Column]) -> Column:
-        def with_equal_neighbour(ordered: Column) -> Column:
-            return F.filter(ordered, lambda own, at: key(own).isin([key(F.get(ordered, at + by)) for by in (-1, 1)]))
+    def phrase(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        text = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-        return let(F.sort_array(values), with_equal_neighbour)
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: own["text"].isin([F.get(ordered, at + by)["text"] for by in (-1, 1)]))
 
-    numbers = F.transform(places(F.size(words) - width + 1), lambda start: F.hash(*window(start)) * 2**32 + start)
-    likely = F.transform(twins(numbers, lambda n: F.shiftright(n, 32)), lambda n: F.pmod(n, F.lit(2**32)).cast("int"))
-    phrases = F.transform(likely, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
-    starts = twins(phrases, lambda phrase: phrase["text"])["start"]
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + width - 1)))))
+    firsts = F.filter(places(F.size(windows) - 1), shares_hash_with_next)
+    likely = F.array_distinct(F.flatten(F.transform(firsts, lambda at: F.array(windows[at], windows[at + 1]))))
+    starts = let(F.sort_array(F.transform(likely, phrase)), with_equal_neighbour)["start"]
+    covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(_WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(covered)))

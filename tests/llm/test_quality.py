@@ -21,6 +21,12 @@ def test_measures_equal_their_definitions(corpus):
     assert [row[1:] for row in found] == list(map(brute_force.measures, texts))
 
 
+def test_letters_of_any_script_and_distinct_words_are_counted(corpus):
+    measured = with_measures(corpus(["Ab, ab\tÉté 42\u00a0 ab\n言葉!", None]))
+    counts = measured.select("doc_id", "n_letters", "n_capitals", "n_distinct_words")
+    assert rows_of(counts) == [(0, 11, 2, 5), (1, 0, 0, 0)]
+
+
 def test_accuracies_are_learned_without_labels(table):
     generator, accuracies = np.random.default_rng(0), {"a": 0.95, "b": 0.85, "c": 0.75, "d": 0.55}
     truth = generator.choice([-1, 1], (20_000, 1), p=[0.3, 0.7])
