@@ -5,6 +5,10 @@
 3. Each cluster's links are established exactly, on the full sets. A large cluster is cut into tiles of bounded size,
    and a task compares two tiles. It returns a count and one edge per document, never the pairs.
 4. The connected components of the links are the classes.
+
+Comparing tiles is quadratic, so a crowd of near copies first gives up its core: the sets that are at most half the
+allowed distance from its centre. Jaccard distance obeys the triangle inequality, so these are all linked to each
+other without being compared. Only the sets outside the core still meet every tile.
 """
 
 from functools import partial
@@ -12,21 +16,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.matrices import to_arrays
-from creditloom.llm.batches import Columns, computed_rows, owners, sorted_distinct, unpacked
+from creditloom.llm.batches import Columns, as_objects, computed_rows, owners, sorted_distinct, unpacked, with_computed
 from creditloom.llm.chosen_paths import candidate_edges, minhash_tokens
 from creditloom.llm.components import connected_components, local_roots
 from creditloom.llm.documents import identified, ids_and_texts
-from creditloom.llm.shuffles import settled, with_group
+from creditloom.llm.shuffles import salted_join, settled, with_group
 from creditloom.llm.words import window_hashes, word_hashes
 
 # On average, a tile holds no more documents and no more shingles than this.
 TILE_DOCUMENTS = 128
 TILE_SHINGLES = 2**19
+# A cluster of more tiles than this is a crowd, and worth the extra pass that finds its core. No link depends on it.
+CROWD_TILES = 32
 
+_ROUNDING = 1e-9
 _MATRIX_COLUMNS = 2**14
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, tokens binary"
 
@@ -97,11 +104,70 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def _exact_links(texts: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
     """Rows of ``node``, a ``peer`` that links lead to, and ``n_links``, which add up per node."""
     load = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS))
-    n_tiles = F.ceil(F.col("group_total") / TILE_SHINGLES).alias("n_tiles")
-    sized = with_group(members, "cluster", F.col("doc_id"), load).select("doc_id", "cluster", "copies", n_tiles)
-    own_tile, every_tile = F.pmod(F.xxhash64("doc_id"), "n_tiles"), F.sequence(F.lit(0), F.col("n_tiles") - 1)
-    tiled = texts.join(sized.hint("shuffle_hash"), "doc_id")
-    tiled = tiled.withColumns({"tile": own_tile, "other": F.explode(every_tile)})
+    members = members.select("doc_id", "cluster", "copies", "n_shingles")
+    members = settled(_with_tile_count(members, "n_tiles", load), "cluster-members")
+    is_crowd = F.col("n_tiles") > CROWD_TILES
+    tiled = _tiled(members.where(~is_crowd).withColumn("n_outer", F.col("n_tiles")), F.lit(False), F.lit(0))
+    crowds = members.where(is_crowd)
+    if crowds.isEmpty():
+        return _compared(texts, tiled, width, threshold)
+
+    cores = settled(_cores(texts, crowds, width, (1 - threshold) / 2 - _ROUNDING), "crowd-cores")
+    marked = crowds.join(cores.select("doc_id", "distance"), "doc_id", "left")
+    in_core = F.col("distance").isNotNull()
+    marked = _with_tile_count(marked, "n_outer", F.when(in_core, 0).otherwise(load))
+    tiled = tiled.union(_tiled(marked.where("n_outer > 0"), in_core, F.col("n_tiles") - F.col("n_outer") + 1))
+    totals = with_group(cores, "cluster", F.col("doc_id"), F.col("copies"))
+    within_cores = totals.select("doc_id", "group_first", F.col("group_total") - F.col("copies"))
+    return _compared(texts, tiled, width, threshold).union(within_cores)
+
+
+def _with_tile_count(members: DataFrame, name: str, load: Column) -> DataFrame:
+    """Add the number of tiles that the loads of each member's cluster fill."""
+    totals = with_group(members, "cluster", F.col("doc_id"), load)
+    return totals.select(*members.columns, F.ceil(F.col("group_total") / TILE_SHINGLES).alias(name))
+
+
+def _tiled(members: DataFrame, in_core: Column, n_core_tiles: Column) -> DataFrame:
+    """Each member's ``tile``, and the ``first`` and ``last`` one that it meets. Tiles of a core count down from -1."""
+    draw = F.xxhash64("doc_id")
+    tile = F.when(in_core, -1 - F.pmod(draw, n_core_tiles)).otherwise(F.pmod(draw, "n_outer"))
+    first, last = F.when(in_core, 0).otherwise(-n_core_tiles), F.col("n_outer") - 1
+    return members.select("doc_id", "cluster", "copies", tile.alias("tile"), first.alias("first"), last.alias("last"))
+
+
+def _cores(texts: DataFrame, crowds: DataFrame, width: int, radius: float) -> DataFrame:
+    """The members whose ``distance`` from the centre of their crowd is at most the radius.
+
+    Any set is a valid centre. The shingles that most documents of one tile have are a good one.
+    """
+
+    def centre(rows: pa.Table) -> pa.Table:
+        sets = _shingle_sets(rows["text"].combine_chunks(), width)
+        shingles, n_holders = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.table({"cluster": rows["cluster"][:1], "centre": [shingles[2 * n_holders > len(sets)].tobytes()]})
+
+    def measure(rows: pa.RecordBatch) -> Columns:
+        centres = (np.frombuffer(packed, np.uint64) for packed in as_objects(rows["centre"]))
+        return {"distance": list(map(_distance, _shingle_sets(rows["text"], width), centres))}
+
+    held = settled(texts.join(crowds.hint("shuffle_hash"), "doc_id"), "crowd-texts")
+    one_tile = held.where(F.pmod(F.xxhash64("doc_id"), "n_tiles") == 0)
+    centres = one_tile.groupBy("cluster").applyInArrow(centre, "cluster long, centre binary")
+    beside = salted_join(held, centres, "cluster", F.col("doc_id"))
+    measured = with_computed(beside, measure, ["text", "centre"], "distance double")
+    return measured.select("doc_id", "cluster", "copies", "distance").where(F.col("distance") <= radius)
+
+
+def _distance(one: np.ndarray, other: np.ndarray) -> float:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 1 - shared / (len(one) + len(other) - shared)
+
+
+def _compared(texts: DataFrame, tiled: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The links that are found where two tiles meet."""
+    tiled = texts.join(tiled.hint("shuffle_hash"), "doc_id")
+    tiled = tiled.withColumn("other", F.explode(F.sequence("first", "last"))).drop("first", "last")
     meetings = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     return meetings.groupBy("cluster", "low", "high").applyInArrow(
         lambda rows: _compare_tiles(rows, width, threshold), "node long, peer long, n_links long"

@@ -16,8 +16,7 @@ def with_group(rows: DataFrame, key: str, place: Column, amount: Column | None =
     The rows of a key are salted by their place over all partitions, and only one subtotal per salt meets in a
     task. The rows are read twice, so they should be stored or cheap to compute.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(place), F.lit(n_salts)))
+    salted = _salted(rows, place)
     subtotals = salted.groupBy(key, "salt").agg(
         F.min(place).alias("first"), F.sum(F.lit(1) if amount is None else amount).alias("total")
     )
@@ -28,6 +27,12 @@ def with_group(rows: DataFrame, key: str, place: Column, amount: Column | None =
     return salted.join(totals.where(F.col("group_total") >= min_total), [key, "salt"]).drop("salt")
 
 
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, place: Column) -> DataFrame:
+    """Join rows whose keys are all hot to a table with one row per key, which is repeated for every salt."""
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), _n_salts(rows) - 1))
+    return _salted(rows, place).join(per_key.withColumn("salt", every_salt), [key, "salt"]).drop("salt")
+
+
 def settled(df: DataFrame, name: str) -> DataFrame:
     """Store the rows in the shared folder, and have Spark release the shuffles that led to them at once.
 
@@ -40,3 +45,11 @@ def settled(df: DataFrame, name: str) -> DataFrame:
         return stored(df, name)
     finally:
         settings.set(_RELEASE_SHUFFLES, earlier)
+
+
+def _salted(rows: DataFrame, place: Column) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(place), _n_salts(rows)))
+
+
+def _n_salts(rows: DataFrame) -> Column:
+    return F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -91,6 +92,20 @@ def test_crowds_chains_and_shared_passages_keep_every_link(corpus, many_partitio
     assert rows_of(similarity_classes(corpus(texts))) == brute_force.similarity_classes(texts)
 
 
+def test_the_core_of_a_crowd_keeps_its_links_without_being_compared(corpus, many_partitions, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 16)
+    monkeypatch.setattr(jaccard_join, "CROWD_TILES", 2)
+    monkeypatch.setattr(jaccard_join, "_compared", compared := Mock(wraps=jaccard_join._compared))
+    tight = [f"{prose(200, 4)} ending{number}" for number in range(100)]
+    loose = [edited(prose(150, 1), seed % 5, seed) for seed in range(150)]
+    chain = [" ".join(prose(900, 2).split()[start : start + 100]) for start in range(0, 800, 8)]
+    pair = [prose(100, 5), prose(99, 5)]
+    texts = with_scattered_ids([*tight, *loose, *loose[:20], *chain, *pair])
+    assert rows_of(similarity_classes(corpus(texts))) == brute_force.similarity_classes(texts)
+    in_tiles = {texts[row.doc_id] for row in compared.call_args.args[1].collect()}
+    assert in_tiles >= set(pair) and in_tiles.isdisjoint(tight)
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_pairs_at_the_very_threshold_are_found_with_the_wanted_recall(corpus, recall):
     """Of a text with 20 shingles, 16 are exactly 80% and 15 are too few."""
