@@ -33,11 +33,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, bring ``n_chars`` up to date, and drop documents with no word left.
+    """Delete every line that occurred earlier, bring ``n_chars`` up to date, and drop documents with no word left.
 
     From here on, rows without an id are gone and rows that shared one are a single row.
     """
-    cleaned = without_repeated_runs(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    cleaned = without_repeated_runs(packed, close_gaps=True)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     columns = (changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
     return cleaned.where(has_words()).select(*columns)

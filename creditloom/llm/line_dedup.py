@@ -3,7 +3,7 @@
 The least line hash in each window of ``run_lines`` lines is a fingerprint. Equal windows pick the same line, so no
 repeated run escapes. Positions are joined on their fingerprint, and matches are extended backwards and forwards to
 whole windows. All positions of a fingerprint are extended together, so a line that a third of the corpus shares
-never leads to pairs. Everything is built-in SQL.
+never leads to pairs. By default a window is one line, so every line is a fingerprint. Everything is built-in SQL.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,15 @@ from creditloom.llm.shuffles import settled, with_group
 _PADDING = " \t\x0b\x0c\r"
 
 
-def without_repeated_runs(docs: DataFrame, run_lines: int = 3) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, run_lines: int = 1, close_gaps: bool = False) -> DataFrame:
     """Delete from ``text`` every run of ``run_lines`` or more lines that also begins earlier.
 
+    By default that is every repeated line, however long or short it is and whatever stands around it.
+
     Earlier means in a document with a smaller id, or higher up in the same one. Runs are judged on the input.
-    Lines are compared without their outer white space, and blank lines are skipped; those inside a deleted run go
-    with it. ``deleted_lines`` lists the numbers, from 0, of the lines that went.
+    Lines are compared without their outer white space, and blank lines are skipped; those inside a deleted window go
+    with it, and with ``close_gaps`` so do all that only separate two deleted lines. ``deleted_lines`` lists the
+    numbers, from 0, of the lines that went.
 
     Every document stays, even if nothing is left of it; a null text comes back empty. Rows without an id are left
     out and rows that share one count once.
@@ -37,6 +40,8 @@ def without_repeated_runs(docs: DataFrame, run_lines: int = 3) -> DataFrame:
     later = with_group(runs, "run", place, min_total=2).where(place > F.col("group_first"))
     numbers = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line")))))
     marked = with_findings(docs, later.groupBy("doc_id").agg(numbers.alias("deleted_lines")))
+    if close_gaps:
+        marked = marked.withColumn("deleted_lines", let(F.split(whole_text(), "\n"), _with_gaps))
 
     def rest_of(lines: Column) -> Column:
         kept = F.array_except(places(F.size(lines)), "deleted_lines")
@@ -50,7 +55,7 @@ def _fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
     """A row per line that some window picks, with the lines ``around`` it and its place ``at`` among those."""
 
     def describe(line: Column, number: Column) -> Column:
-        content = F.btrim(line, F.lit(_PADDING))
+        content = _content(line)
         return F.when(content != "", F.struct(F.xxhash64(content).alias("hash"), number.alias("number")))
 
     def winnow(lines: Column) -> Column:
@@ -81,5 +86,21 @@ def _extended(matches: DataFrame, run_lines: int) -> DataFrame:
     )
 
 
+def _with_gaps(lines: Column) -> Column:
+    """``deleted_lines`` with the numbers between any two of them that have only blank lines in between."""
+    deleted = F.col("deleted_lines")
+
+    def with_gap_above(number: Column, at: Column) -> Column:
+        start = F.when(at > 0, deleted[at - 1] + 1).otherwise(number)
+        is_blank = F.forall(F.slice(lines, start + 1, number - start), lambda line: _content(line) == "")
+        return F.sequence(F.when(is_blank, start).otherwise(number), number)
+
+    return F.flatten(F.transform(deleted, with_gap_above))
+
+
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(_PADDING))
+
+
 def _place_of_least(hashes: Column) -> Column:
     return F.array_position(hashes, F.array_min(hashes)).cast("int") - 1

@@ -83,8 +83,8 @@ def token_files(
 
 
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: its text without the runs of three or more lines that occurred earlier, and how many went."""
-    cleaned = without_repeated_runs(read_table(spark, input_dir, "documents").select("doc_id", "text"))
+    """Per document: its text without the lines that occurred earlier, and how many went."""
+    cleaned = without_repeated_runs(read_table(spark, input_dir, "documents").select("doc_id", "text"), close_gaps=True)
     return cleaned.select("doc_id", "text", F.size("deleted_lines").cast("long").alias("n_deleted_lines"))
 
 

@@ -68,7 +68,7 @@ def words_outside_repeats(texts: Texts, width: int) -> dict[int, list[str]]:
     return kept
 
 
-def lines_outside_repeats(texts: Texts, width: int) -> dict[int, str]:
+def lines_outside_repeats(texts: Texts, width: int, close_gaps: bool = False) -> dict[int, str]:
     lines = {doc_id: (text or "").split("\n") for doc_id, text in texts.items()}
     filled = {doc_id: [number for number, line in enumerate(own) if words_of(line)] for doc_id, own in lines.items()}
     content = {doc_id: [lines[doc_id][number].strip(" \t\v\f\r") for number in own] for doc_id, own in filled.items()}
@@ -76,6 +76,8 @@ def lines_outside_repeats(texts: Texts, width: int) -> dict[int, str]:
     for doc_id, starts in repeated_places(content, width).items():
         numbers = filled[doc_id]
         gone = {number for start in starts for number in range(numbers[start], numbers[start + width - 1] + 1)}
+        if close_gaps:
+            gone |= {number for pair in windows(numbers, 2) if gone.issuperset(pair) for number in range(*pair)}
         kept[doc_id] = "\n".join(line for number, line in enumerate(lines[doc_id]) if number not in gone)
     return kept
 

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+import corpus_pipeline
 from creditloom.llm import batches, chosen_paths, components, jaccard_join, queries, substring_dedup
 from creditloom.llm.components import connected_components
 from creditloom.llm.jaccard_join import similarity_classes, without_near_copies
@@ -33,12 +34,30 @@ def test_exactly_the_later_runs_of_lines_go(corpus, many_partitions, run_lines):
 def test_a_run_is_found_though_each_of_its_lines_first_stood_elsewhere(corpus):
     texts = ["a\n1\nb\n2\nc", "a\nb\nc", "top\na\n\nb\nc\nbottom"]
     expected = [(0, texts[0], []), (1, texts[1], []), (2, "top\nbottom", [1, 2, 3, 4])]
-    assert rows_of(without_repeated_runs(corpus(texts))) == expected
+    assert rows_of(without_repeated_runs(corpus(texts), run_lines=3)) == expected
+
+
+@pytest.mark.parametrize("line", ["Menu", prose(9, 100), prose(60, 100)], ids=["one word", "nine words", "a passage"])
+def test_a_single_line_that_many_documents_share_stays_only_in_the_first(corpus, many_partitions, line):
+    texts = [f"top {number}\n{line}\nbottom {number}" for number in range(60)]
+    expected = [(number, f"top {number}\nbottom {number}", [1]) for number in range(1, 60)]
+    assert rows_of(without_repeated_runs(corpus(texts))) == [(0, texts[0], []), *expected]
+
+
+def test_the_pipeline_drops_copies_of_one_or_two_lines_with_the_repeated_lines(spark, small_dir, corpus):
+    texts = [prose(60, 0), f"{prose(200, 1)}\n\n{prose(200, 2)}"]
+    assert rows_of(corpus_pipeline.deduplicate_lines(spark, corpus(texts * 2), small_dir)) == list(enumerate(texts))
+
+
+def test_blank_lines_go_only_from_between_deleted_lines(corpus):
+    texts = ["a\n\nb", "a\n\n \nb", "top\n\na\n\nb\n\nnew\n\na\n"]
+    expected = [(0, texts[0], []), (1, "", [0, 1, 2, 3]), (2, "top\n\n\nnew\n\n", [2, 3, 4, 8])]
+    assert rows_of(without_repeated_runs(corpus(texts), close_gaps=True)) == expected
 
 
 def test_sample_documents_lose_their_repeated_lines(spark, medium_dir, sample_texts):
     found = rows_of(queries.deduplicated_lines(spark, medium_dir).select("doc_id", "text"))
-    assert dict(found) == brute_force.lines_outside_repeats(sample_texts, 3) != sample_texts
+    assert dict(found) == brute_force.lines_outside_repeats(sample_texts, 1, close_gaps=True) != sample_texts
 
 
 @pytest.mark.parametrize("width, vocabulary", [(1, 4000), (6, 4), (20, 2)])

@@ -1,5 +1,10 @@
 """The whole pipeline on the sample documents, with each stage held against brute force on its own input."""
 
+import shutil
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -10,26 +15,41 @@ from tests.helpers import read_pandas, rows_of
 from tests.llm import brute_force
 
 
-def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, medium_dir, sample_texts):
-    tables = [read_table(spark, medium_dir, "documents")]
+@pytest.fixture
+def input_dir(medium_dir, tmp_path):
+    """The sample tables and a near copy made up for the test, which has a document's words but other spacing."""
+    docs = pq.read_table(f"{medium_dir}/documents.parquet")
+    original = docs.sort_by("doc_id").slice(0, 1).to_pylist()[0]
+    text = "\n".join(line.replace(" ", "  ", 1) for line in original["text"].split("\n"))
+    copy = pa.Table.from_pylist([original | {"doc_id": 2**40, "text": text, "n_chars": len(text)}], docs.schema)
+    pq.write_table(pa.concat_tables([docs, copy]), tmp_path / "documents.parquet")
+    for name in ("labels", "benchmark"):
+        shutil.copy(f"{medium_dir}/{name}.parquet", tmp_path)
+    return str(tmp_path)
+
+
+def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, input_dir):
+    sample_texts = read_pandas(input_dir, "documents").set_index("doc_id").text.to_dict()
+    tables = [read_table(spark, input_dir, "documents")]
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        tables.append(stored(stage(spark, tables[-1], medium_dir), name))
+        tables.append(stored(stage(spark, tables[-1], input_dir), name))
         assert tables[-1].dtypes == tables[0].dtypes and tables[-1].where("n_chars != length(text)").isEmpty()
     good, trimmed, distinct, clean = (dict(rows_of(docs.select("doc_id", "text"))) for docs in tables[1:])
 
-    labels = read_pandas(medium_dir, "labels")
+    labels = read_pandas(input_dir, "labels")
     is_kept = labels.doc_id.isin(good)
     assert good.items() <= sample_texts.items()
     assert is_kept[(labels.quality == 1) & (labels.toxic == 0)].mean() > 0.98
     assert is_kept[labels.quality == 0].mean() < 0.05
 
-    assert trimmed == {key: text for key, text in brute_force.lines_outside_repeats(good, 3).items() if text.strip()}
+    unrepeated = brute_force.lines_outside_repeats(good, 1, close_gaps=True)
+    assert trimmed == {key: text for key, text in unrepeated.items() if text.strip()}
     firsts = {class_id for _, class_id, _ in brute_force.similarity_classes(trimmed)}
     assert distinct == {doc_id: trimmed[doc_id] for doc_id in firsts}
-    items = read_pandas(medium_dir, "benchmark").text
+    items = read_pandas(input_dir, "benchmark").text
     assert clean == {doc_id: text for doc_id, text in distinct.items() if not any(item in text for item in items)}
     assert len(sample_texts) > len(good) > len(trimmed) > len(distinct) > len(clean)
 
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     expected = [(doc_id, model.encode(text), True) for doc_id, text in clean.items()]
-    assert rows_of(corpus_pipeline.run(spark, medium_dir)) == expected
+    assert rows_of(corpus_pipeline.run(spark, input_dir)) == expected
