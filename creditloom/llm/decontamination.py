@@ -1,8 +1,9 @@
 """Finding the documents into which items of a benchmark have leaked.
 
-The items are indexed with BM25 weights. Every passage of every document is a query, which retrieves each item that
-scores a given share of what the item itself would score. A retrieved item is then verified: enough of its question
-or of its answer must stand in the passage word for word. Case and punctuation are ignored throughout.
+The question and the answer of each item are indexed apart, with BM25 weights. Every passage of every document is a
+query, which retrieves each part that scores as much as its faintest leak would. Its item is then verified: enough of
+the question or of the answer must stand in the passage word for word. So retrieval only saves work, and loses
+nothing that verification accepts. Case and punctuation are ignored throughout.
 
 The index goes to the documents, so no text is shuffled for the search. A large benchmark is split into several
 indexes of bounded size, with one pass over the documents for each.
@@ -23,7 +24,7 @@ from creditloom.llm.batches import Columns, computed_rows, owners, places_in, so
 from creditloom.llm.block_max_wand import InvertedIndex
 from creditloom.llm.documents import identified, ids_and_texts, whole_text, with_findings
 from creditloom.llm.shuffles import settled, with_group
-from creditloom.llm.words import Chunks, hashed
+from creditloom.llm.words import Chunks, hashed, window_hashes
 from creditloom.sources.tables import local_table
 
 # The usual BM25 constants: how soon repeats of a term stop counting, and how much an item's length matters.
@@ -32,19 +33,18 @@ K1, B = 1.2, 0.75
 _LEAK_FIELDS = ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
 _LEAK_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 _MIN_STRIDE = 32
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class LeakTest:
     """When an item counts as leaked.
 
-    A passage must reach ``min_score`` of the item's own BM25 score. A word of the item is covered if it lies in
-    ``gram_words`` consecutive words that the passage has too. At least ``min_overlap`` of the question or of the
-    answer must be covered, and ``min_words`` words in all, or else the whole item. ``index_words`` is the number of
-    benchmark words per index, and does not change what is found.
+    A word of the item is covered if it lies in ``gram_words`` consecutive words that a passage has too. At least
+    ``min_overlap`` of the question or of the answer must be covered, and ``min_words`` words in all, or else the
+    whole item. ``index_words`` is the number of benchmark words per index, and does not change what is found.
     """
 
-    min_score: float = 0.4
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 10
@@ -68,7 +68,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest()) -
 
     Items are rows of ``item_id``, ``question`` and ``answer``. Null texts are empty, repeated items count once, and
     an item shorter than ``gram_words`` matches nothing. A part without words has a null overlap. Documents without
-    an id are left out and those that share one count once.
+    an id are left out and those that share one count once. The score is a share of the whole item's own BM25 score.
     """
     docs = identified(docs)
     found = F.array_sort(F.collect_list(F.struct(*_LEAK_FIELDS[1:]))).alias("leaks")
@@ -136,7 +136,7 @@ class _Search:
     """One index with the words of its items.
 
     A passage is two strides long and begins at every stride. No item is longer than a stride, so a leaked one lies
-    whole in some passage.
+    whole in some passage. Entry ``2 * item`` of the index is an item's question, and the next one its answer.
     """
 
     def __init__(self, items: pa.Table, stride: int, test: LeakTest) -> None:
@@ -145,9 +145,16 @@ class _Search:
         postings = items["postings"].combine_chunks()
         hashes, weights = (field.to_numpy() for field in postings.flatten().flatten())
         self._vocabulary, terms = np.unique(hashes, return_inverse=True)
-        self._index = InvertedIndex(terms, postings.value_parent_indices().to_numpy(), weights)
         words, self._word_starts = unpacked(items["words"].combine_chunks())
         self._words = np.searchsorted(self._vocabulary, words)
+        self._grams = sorted_distinct(self._gram_hashes(self._words))
+
+        holders = owners(np.diff(self._word_starts))
+        keys = postings.value_parent_indices().to_numpy() * len(self._vocabulary) + terms
+        order = keys.argsort()
+        self._weights = weights[order][places_in(keys[order], holders * len(self._vocabulary) + self._words)]
+        is_answer = np.arange(len(words)) - self._word_starts[holders] >= self._n_question[holders]
+        self._index = self._indexed(2 * holders + is_answer)
 
     def leaks(self, rows: pa.RecordBatch) -> Columns:
         """A row for each document and item that has leaked into it."""
@@ -157,33 +164,62 @@ class _Search:
         terms, offsets = unpacked(chunks.assemble(numbered))
 
         best = {}
-        for row, passage, item, score in self._retrieve(terms, offsets):
+        for row, passage, item in self._retrieve(terms, offsets):
             covered = self._covered(item, passage.tolist())
             overlaps = [part.mean() if part.size else None for part in np.split(covered, [self._n_question[item]])]
             is_long_enough = covered.sum() >= min(self._test.min_words, covered.size)
             if is_long_enough and max(overlap or 0 for overlap in overlaps) >= self._test.min_overlap:
-                evidence = (covered.sum(), score, *overlaps)
+                evidence = (covered.sum(), self._score(item, passage), *overlaps)
                 best[row, item] = max(best.get((row, item), evidence), evidence)
         doc_ids = rows["doc_id"].to_numpy()
         leaks = [(doc_ids[row], self._item_ids[item], *evidence[1:]) for (row, item), evidence in best.items()]
         return {name: [leak[place] for leak in leaks] for place, name in enumerate(_LEAK_FIELDS)}
 
-    def _retrieve(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, int, float]]:
-        """The row, the passage's terms, the item and the score of every hit. A term of -1 is in no item."""
+    def _indexed(self, entries: np.ndarray) -> InvertedIndex:
+        """Index each word under its entry, with weights scaled so that any leak of the entry scores 1 or more.
+
+        The uses of a term share its weight. No leak scores less than the lightest ``min_overlap`` of the uses.
+        """
+        keys = entries * len(self._vocabulary) + self._words
+        _, firsts, posting, n_uses = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        shares, sizes = self._weights / n_uses[posting], np.bincount(entries)
+        n_needed = np.maximum(np.ceil(self._test.min_overlap * sizes - _ROUNDING), 1)
+        is_needed = np.arange(len(entries)) < (sizes.cumsum() - sizes + n_needed)[entries]
+        least = np.bincount(entries, shares[np.lexsort((shares, entries))] * is_needed)
+        return InvertedIndex(self._words[firsts], entries[firsts], self._weights[firsts] / least[entries[firsts]])
+
+    def _retrieve(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
+        """The row, the passage's terms and the item of every hit. A term of -1 is in no item."""
         lengths = np.diff(offsets)
         n_passages = np.maximum(-(-lengths // self._stride) - 1, 1)
         first_passage = n_passages.cumsum() - n_passages
-        known = np.flatnonzero(terms >= 0)
+        known = self._in_shared_grams(terms)
         row = owners(lengths)[known]
         step = (known - offsets[row]) // self._stride
         holders = (first_passage[row] + np.clip(step - back, 0, n_passages[row] - 1) for back in (0, 1))
         pairs = sorted_distinct(np.concatenate([passage * self._index.n_terms + terms[known] for passage in holders]))
 
         row_of = owners(n_passages)
-        for passage, item, score in self._index.search(*np.divmod(pairs, self._index.n_terms), self._test.min_score):
+        hits = self._index.search(*np.divmod(pairs, self._index.n_terms), 1 - _ROUNDING)
+        for passage, item in {(passage, entry // 2) for passage, entry, _ in hits}:
             row = row_of[passage]
             start = offsets[row] + (passage - first_passage[row]) * self._stride
-            yield row, terms[start : min(start + 2 * self._stride, offsets[row + 1])], item, score
+            yield row, terms[start : min(start + 2 * self._stride, offsets[row + 1])], item
+
+    def _in_shared_grams(self, terms: np.ndarray) -> np.ndarray:
+        """The places of the terms that lie in an n-gram of the benchmark. No other can cover a word of an item."""
+        is_shared = pc.is_in(pa.array(self._gram_hashes(terms)), pa.array(self._grams))
+        starts = np.flatnonzero(is_shared.to_numpy(zero_copy_only=False))
+        return sorted_distinct(np.add.outer(starts, np.arange(self._test.gram_words)).ravel())
+
+    def _gram_hashes(self, terms: np.ndarray) -> np.ndarray:
+        return unpacked(window_hashes(to_arrays(terms.astype(np.uint64)[None]), self._test.gram_words))[0]
+
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        """The share of the item's weight that lies on terms of the passage."""
+        own = slice(*self._word_starts[item : item + 2])
+        terms, firsts = np.unique(self._words[own], return_index=True)
+        return self._weights[own][firsts] @ np.isin(terms, passage)
 
     def _covered(self, item: int, passage: Sequence[int]) -> np.ndarray:
         """For each word of the item, whether it lies in an n-gram that the passage has too."""

@@ -48,6 +48,22 @@ def test_the_overlaps_tell_whether_the_answer_leaked_too(corpus, table):
     assert [(leak.item_id, leak.question_overlap, leak.answer_overlap) for leak in leaks] == [(1, 1, 0), (2, 1, None)]
 
 
+def test_the_shorter_part_of_an_item_leaks_alone(corpus, table):
+    question, answer = prose(12, 5), prose(10, 6)
+    items = table([(1, question, prose(60, 7)), (2, prose(60, 8), answer)], ITEMS)
+    docs = corpus([f"{prose(100, 3)} {part} {prose(100, 4)}" for part in (question, answer)])
+    found = [list(map(tuple, row[2])) for row in rows_of(with_leaks(docs, items))]
+    assert found == [[(1, pytest.approx(12 / 72), 1, 0)], [(2, pytest.approx(10 / 70), 0, 1)]]
+
+
+def test_just_enough_of_a_part_leaks_though_its_words_weigh_little(corpus, table):
+    common = prose(12, 5).split()
+    others = [(number, " ".join(reversed(common)), None) for number in range(10, 30)]
+    items = table([(1, f"{' '.join(common)} {prose(8, 6)}", ANSWER), *others], ITEMS)
+    found = rows_of(with_leaks(corpus([" ".join(common), " ".join(common[1:])]), items))
+    assert [[(leak.item_id, leak.question_overlap) for leak in row[2]] for row in found] == [[(1, 0.6)], []]
+
+
 def test_an_empty_benchmark_leaks_nowhere(corpus, table):
     assert rows_of(with_leaks(corpus([QUESTION]), table([], ITEMS))) == [(0, QUESTION, [])]
 
