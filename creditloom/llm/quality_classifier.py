@@ -23,7 +23,7 @@ from creditloom.functions.draws import lottery_number
 from creditloom.functions.matrices import to_arrays
 from creditloom.llm.batches import Columns, with_computed
 from creditloom.llm.documents import has_words
-from creditloom.llm.quality_views import VIEWS, telling_terms, view_inputs, views
+from creditloom.llm.quality_views import VIEWS, Vocabulary, telling_terms, view_inputs, views
 from creditloom.llm.shuffles import settled
 
 Views = Mapping[str, np.ndarray]
@@ -38,7 +38,8 @@ class CoTraining:
 
     ``wanted`` names the 0/1 label columns, each with the value that a document worth keeping has. A fit uses at most
     ``max_labelled`` labelled documents, and each of the ``exchanges`` adds at most ``max_exchanged`` documents about
-    which a view has at least ``confidence``. Both are random draws.
+    which a view has at least ``confidence``. Both are random draws. Every term that tells of a label is counted: the
+    ``terms_per_label`` clearest in features of their own, and all others in a fixed number of shared ones.
     """
 
     wanted: Mapping[str, int] = field(default_factory=lambda: {"quality": 1, "toxic": 0})
@@ -101,7 +102,7 @@ class QualityModel:
     """The terms that the text view counts, and the classifiers of each label for which there were examples."""
 
     wanted: Mapping[str, int]
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     classifiers: Mapping[str, TwoViews]
 
 

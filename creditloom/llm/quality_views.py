@@ -1,6 +1,7 @@
 """The two views of a document that the quality classifier learns from: what it says, and what kind of page it is."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,24 @@ CATEGORY_SLOTS = {"source": 32, "lang": 8}
 _STEM_LETTERS = 5
 # A term unrelated to a label reaches this G-statistic about once in 100,000 times.
 _MIN_EVIDENCE = 20
+_SHARED_SLOTS = 16
 
 
-def telling_terms(labelled: DataFrame, labels: Sequence[str], per_label: int) -> np.ndarray:
-    """The sorted hashes of the terms whose presence says most about each label, by the G-test."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted hashes of the terms that the text view counts, and the column in which each is counted."""
+
+    terms: np.ndarray
+    columns: np.ndarray
+    n_columns: int
+
+
+def telling_terms(labelled: DataFrame, labels: Sequence[str], per_label: int) -> Vocabulary:
+    """All terms whose presence says something about a label, by the G-test.
+
+    The ``per_label`` clearest of each label have a column to themselves. The others are hashed to ``_SHARED_SLOTS``
+    columns for the label and value that they speak for most, so that terms which share a column never cancel out.
+    """
 
     def analyse(rows: pa.RecordBatch) -> Columns:
         chunks = Chunks.of(rows["text"])
@@ -35,14 +50,21 @@ def telling_terms(labelled: DataFrame, labels: Sequence[str], per_label: int) ->
     present = analysed.select(*labels, F.explode(F.array_distinct("terms")).alias("term"))
     per_term, overall = settled(present.groupBy("term").agg(*tallies), "term-tallies"), labelled.agg(*tallies).first()
 
-    chosen = set()
-    for label in labels:
+    clearest, found = set(), []
+    for number, label in enumerate(labels):
         n, yes = F.col(label)["n"], F.col(label)["yes"]
         all_n, all_yes = F.lit(overall[label].n), F.lit(overall[label].yes or 0.0)
         evidence = 2 * (_fit(yes, n) + _fit(all_yes - yes, all_n - n) - _fit(all_yes, all_n))
-        best = per_term.where((n > 0) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term").limit(per_label)
-        chosen.update(row.term for row in best.select("term").collect())
-    return np.array(sorted(chosen), np.int64)
+        telling = per_term.where((n > 0) & (evidence >= _MIN_EVIDENCE))
+        rows = telling.select("term", evidence.alias("evidence"), (yes * all_n > all_yes * n).alias("is_for")).collect()
+        clearest.update(row.term for row in sorted(rows, key=lambda row: (-row.evidence, row.term))[:per_label])
+        found += [(row.evidence, row.term, 2 * number + row.is_for) for row in rows]
+
+    # A term's strongest evidence comes last, and so decides its group.
+    groups = {term: group for _, term, group in sorted(found)}
+    slots = {term: (-1, term) if term in clearest else (groups[term], term % _SHARED_SLOTS) for term in sorted(groups)}
+    columns = {slot: column for column, slot in enumerate(sorted(set(slots.values())))}
+    return Vocabulary(np.fromiter(slots, np.int64), np.fromiter(map(columns.get, slots.values()), int), len(columns))
 
 
 def view_inputs(docs: DataFrame) -> list[Column]:
@@ -53,20 +75,21 @@ def view_inputs(docs: DataFrame) -> list[Column]:
     return [whole_text().alias("text"), *slots]
 
 
-def views(rows: pa.RecordBatch, vocabulary: np.ndarray) -> dict[str, np.ndarray]:
+def views(rows: pa.RecordBatch, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     """A matrix for each view, with one row per document."""
     return {"text": _text_view(rows["text"], vocabulary), "page": _page_view(rows)}
 
 
-def _text_view(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each telling term occurs, how many words there are, and how much they repeat."""
+def _text_view(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    """How often the telling terms of each column occur, how many words there are, and how much they repeat."""
     chunks = Chunks.of(texts)
     terms, offsets = unpacked(_terms(chunks.distinct))
-    columns = places_in(vocabulary, terms)
-    known = np.flatnonzero(columns >= 0)
-    columns, offsets = unpacked(chunks.assemble(to_arrays(columns[known], np.diff(np.searchsorted(known, offsets)))))
-    cells = owners(np.diff(offsets)) * len(vocabulary) + columns
-    counts = np.bincount(cells, minlength=len(texts) * len(vocabulary)).reshape(len(texts), len(vocabulary))
+    places = places_in(vocabulary.terms, terms)
+    known = np.flatnonzero(places >= 0)
+    columns, width = vocabulary.columns[places[known]], vocabulary.n_columns
+    columns, offsets = unpacked(chunks.assemble(to_arrays(columns, np.diff(np.searchsorted(known, offsets)))))
+    cells = owners(np.diff(offsets)) * width + columns
+    counts = np.bincount(cells, minlength=len(texts) * width).reshape(len(texts), width)
 
     n_words = np.diff(chunks.offsets)
     words = owners(n_words) << 32 | chunks.indices.to_numpy()

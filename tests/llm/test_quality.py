@@ -1,5 +1,7 @@
 """The rules and the classifier against brute force and against labels that they never saw."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -78,6 +80,19 @@ def test_a_label_that_is_often_null_is_learned_from_where_it_is_not(spark, mediu
     assert scored.selectExpr("avg(int(round(p_quality) = quality))").first()[0] > 0.97
 
 
+def test_every_telling_term_counts_however_many_there_are(corpus, table):
+    # Made up for the test: 300 strings of letters stand for toxic words, and each toxic document has 20 of them.
+    words = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    toxic, clean = [" ".join(words[start : start + 20]) for start in range(0, 300, 20)], " ".join(words[300:320])
+    texts = toxic * 20 + [clean] * 300
+    labels = table([(doc_id, None, int(text != clean)) for doc_id, text in enumerate(texts)], LABELS)
+    model = train_quality_model(corpus(texts), labels, CoTraining(exchanges=0))
+    scored = with_quality(corpus([clean, " ".join(words[320:340]), *toxic]), model)
+    p_clean, p_unseen, *p_toxic = (chance for _, chance in rows_of(scored.select("doc_id", "p_toxic_text")))
+    assert p_clean < 0.5 < min(p_toxic) and 1 - min(p_toxic) < (1 - p_unseen) / 2
+    assert len(model.vocabulary.terms) == 2 * 320, "each word and its stem"
+
+
 @pytest.mark.parametrize(
     "labels, kept",
     [
