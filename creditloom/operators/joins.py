@@ -5,12 +5,16 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.sql_text import quoted
+from creditloom.functions.sql_text import array_of, quoted
 
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 1024
-# The size of a key filter in 64-bit words. Of ten million keys it lets 7% of the others through.
-FILTER_WORDS = 2**21
+# A key filter of this many bits per key lets under 1% of the other keys through. Its largest size, 512 MiB, is reached
+# at 270 million keys, and at a billion it still stops 86% of the others.
+FILTER_BITS_PER_KEY = 16
+MIN_FILTER_BITS, MAX_FILTER_BITS = 2**20, 2**32
+_PROBES = 3
+_WORD_BITS, _ROW_WORDS = 64, 8
 
 
 def attach(parent: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
@@ -71,10 +75,18 @@ def look_up(
 def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose key is among the wanted ones, and a few others, without shuffling them.
 
-    It is a Bloom filter with one hash. What is broadcast never exceeds ``FILTER_WORDS`` rows, however many keys
-    there are. Both sides must have the key in the same type.
+    It is a Bloom filter whose size follows from a count of the wanted rows, so those are read twice. All bits of a key
+    lie in one word, which takes one lookup, and a broadcast row holds several words. Both sides must have the key in
+    the same type.
     """
-    word, bit = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    return lambda rows: rows.join(words, (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+    n_bits = min(max(FILTER_BITS_PER_KEY * wanted.count(), MIN_FILTER_BITS), MAX_FILTER_BITS)
+    n_words = -(-n_bits // _WORD_BITS)
+    draw = f"xxhash64({quoted(key)})"
+    word = f"pmod({draw}, {n_words})"
+    row, slot = F.expr(f"{word} DIV {_ROW_WORDS}"), f"int({word} % {_ROW_WORDS})"
+    # Each probe takes another six of the highest bits of the hash.
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({draw}, {58 - 6 * probe}) & 63))" for probe in range(_PROBES))
+    words = array_of(f"bit_or(if({slot} = {own}, {mask}, 0))" for own in range(_ROW_WORDS))
+    bits = F.broadcast(wanted.groupBy(row.alias("_row")).agg(words.alias("_words")))
+    is_wanted = (row == F.col("_row")) & F.expr(f"(~_words[{slot}] & ({mask})) = 0")
+    return lambda rows: rows.join(bits, is_wanted, "left_semi")

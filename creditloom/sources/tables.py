@@ -1,5 +1,6 @@
 """Parquet tables and small JSON documents, kept in a folder under their names."""
 
+import hashlib
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.concurrency import side_by_side
+from creditloom.functions.sql_text import quoted
 from creditloom.sources.folders import replacing
 from creditloom.sources.schemas import SOURCES
 
@@ -30,6 +32,19 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = SOURCES
     return dict(zip(names, side_by_side(spark, lambda name: read_table(spark, folder, name), names)))
 
 
+def fingerprint(tables: Mapping[str, DataFrame]) -> str:
+    """A digest of the tables' names, columns and rows, from one scan. The order and layout of the rows play no part."""
+
+    def describe(name: str) -> list:
+        # The hash passes over nulls, so without their flags a value could move to a neighbouring column unnoticed.
+        cells = ", ".join(f"{column} IS NULL, {column}" for column in map(quoted, tables[name].columns))
+        totals = tables[name].selectExpr("count(*)", f"string(sum(cast(xxhash64({cells}) AS decimal(38, 0))))")
+        return [name, tables[name].dtypes, *totals.first()]
+
+    described = side_by_side(next(iter(tables.values())).sparkSession, describe, sorted(tables))
+    return hashlib.sha256(json.dumps(described).encode()).hexdigest()
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Store the rows as the named table, in place of any earlier version, and return what was stored."""
     path = table_path(folder, name)

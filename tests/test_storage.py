@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from creditloom.concurrency import side_by_side
 from creditloom.operators import joins
 from creditloom.sources.batched_tables import AppendedTable, UpsertedTable
-from creditloom.sources.tables import read_document, read_table, write_document, write_table
+from creditloom.sources.tables import fingerprint, read_document, read_table, write_document, write_table
 from creditloom.workspace import new_folder, shared_folder
 from tests.helpers import rows_of
 
@@ -48,11 +48,30 @@ def test_a_read_about_some_keys_merges_only_those(spark, table, tmp_path):
 
 
 def test_a_crowded_key_filter_loses_no_wanted_row(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 4)
+    monkeypatch.setattr(joins, "MAX_FILTER_BITS", 256)
     kept = {row.id for row in joins.key_filter(spark.range(100), "id")(spark.range(1000)).collect()}
     assert set(range(100)) < kept < set(range(1000))
 
 
+@pytest.mark.parametrize("scaled_up_to, most_passed", [(10**6, 0.01), (10**8, 0.01), (10**9, 0.15)])
+def test_a_key_filter_grows_with_its_keys(spark, monkeypatch, scaled_up_to, most_passed):
+    """The largest filter is shrunk in proportion, so that 100,000 keys crowd it as the larger number would."""
+    n_keys = 100_000
+    monkeypatch.setattr(joins, "MAX_FILTER_BITS", joins.MAX_FILTER_BITS * n_keys // scaled_up_to)
+    keep = joins.key_filter(spark.range(n_keys), "id")
+    assert keep(spark.range(n_keys)).count() == n_keys
+    assert keep(spark.range(-n_keys, 0)).count() < most_passed * n_keys
+
+
+def test_a_fingerprint_tells_rows_apart_but_not_their_order(table):
+    def of(*rows: tuple, schema: str = "a long, b long") -> str:
+        return fingerprint({"numbers": table(rows, schema).repartition(len(rows) + 1)})
+
+    assert of((1, None), (2, 3)) == of((2, 3), (1, None))
+    others = [of(), of((1, None)), of((None, 1)), of((1, None), (1, None)), of((1, None), schema="a long, c long")]
+    assert len(set(others)) == len(others)
+
+
 def test_a_replayed_batch_counts_once_and_a_half_written_one_not_at_all(spark, table, tmp_path):
     log = AppendedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
     assert rows_of(log.read()) == []
