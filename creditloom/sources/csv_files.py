@@ -1,6 +1,7 @@
 """CSV files with a header line, read and written without changing any text."""
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file of this size is worth sharing between tasks.
+LARGE_FILE_BYTES = 32 * 2**20
+
+# A line in which quotes only enclose whole fields, or stand doubled within those.
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 class HeaderMismatch(ValueError):
@@ -46,24 +53,35 @@ def read_csv(
     types are inferred, which costs a pass. With a ``limit``, only the first rows are read, taking the files
     in name order.
 
-    A quoted text may span lines, so a file with text columns is read by one task, unless ``single_line`` promises
-    that none does. All other files are split between as many tasks as their size calls for.
+    A quoted text may span lines, and only a task that reads a file from its start can tell. So many tasks first
+    share each large file to check that all its lines are whole records. If they are, it is inferred and read by many
+    tasks too, and else by one. ``single_line`` promises whole records and saves that pass, as do numeric columns only.
     """
     options = {**DIALECT, "encoding": encoding, "mode": "FAILFAST", "enforceSchema": False}
-    as_text = spark.read.options(**options, multiLine=not single_line).csv(path)
+    files = children(spark, path)
+    is_numeric = schema is not None and all(field.dataType != StringType() for field in schema)
+    if single_line or is_numeric:
+        divisible = set(files)
+    else:
+        divisible = _large_files_of_whole_records(spark, path, encoding) if limit is None else set()
+
+    def read(chosen: list[str], columns: StructType) -> DataFrame:
+        groups = {whole: [file for file in chosen if (file not in divisible) == whole] for whole in (True, False)}
+        parts = [spark.read.csv(own, columns, multiLine=whole, **options) for whole, own in groups.items() if own]
+        return reduce(DataFrame.union, parts)
+
+    as_text = spark.read.csv(path, multiLine=True, **options).schema
     if schema is None:
-        schema = _inferred_schema(as_text)
-    _check_header(path, as_text.columns, schema.names)
-    may_span_lines = not single_line and any(field.dataType == StringType() for field in schema)
-    reader = spark.read.options(**options, multiLine=may_span_lines).schema(schema)
+        schema = _inferred_schema(read(files, as_text))
+    _check_header(path, as_text.names, schema.names)
     if limit is None:
-        return _normalised(reader.csv(path))
+        return _normalised(read(files, schema))
 
-    heads = [reader.csv(path).limit(0)]
-    for file in children(spark, path):
+    heads = [read(files, schema).limit(0)]
+    for file in files:
         if limit == 0:
             break
-        heads.append(reader.csv(file).limit(limit))
+        heads.append(read([file], schema).limit(limit))
         limit -= heads[-1].count()
     return _normalised(reduce(DataFrame.union, heads))
 
@@ -76,6 +94,21 @@ def write_csv(df: DataFrame, folder: str, name: str, encoding: str = "UTF-8") ->
     return path
 
 
+def _large_files_of_whole_records(spark: SparkSession, path: str, encoding: str) -> set[str]:
+    """The large files that give the same rows when they are read line by line.
+
+    A line with a stray quote rules that out to be safe, and so does one of white space, which Spark would skip.
+    """
+    large = children(spark, path, LARGE_FILE_BYTES)
+    if not large or '",\n'.encode(encoding) != b'",\n':
+        return set()
+    line = F.col("value")
+    is_doubtful = (line.contains('"') & ~line.rlike(_WHOLE_RECORD)) | ((line < "!") & line.rlike(r"\A[\x00-\x20]++\z"))
+    doubtful = spark.read.text(large).where(is_doubtful).select("_metadata.file_name").distinct().collect()
+    names = {unquote(row.file_name) for row in doubtful}
+    return {file for file in large if base_name(file) not in names}
+
+
 def _inferred_schema(fields: DataFrame) -> StructType:
     """Each column of text as 64-bit integers if all its values are such, else as doubles if they are, else as text."""
     types, value = [*NUMBER_LITERALS, StringType()], F.col("value")

@@ -10,12 +10,13 @@ COMPLETION_MARKER = "_SUCCESS"
 DRAFTS, EARLIER_VERSIONS = "_drafts", "_earlier"
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
+def children(spark: SparkSession, path: str, min_bytes: int = 0) -> list[str]:
     """Paths of the visible entries of a folder, by name. A file lists itself and a missing path nothing."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    entries = (status.getPath().toString() for status in file_system.listStatus(location))
+    large = (status for status in file_system.listStatus(location) if not min_bytes or status.getLen() >= min_bytes)
+    entries = (status.getPath().toString() for status in large)
     return sorted(entry for entry in entries if not base_name(entry).startswith(("_", ".")))
 
 

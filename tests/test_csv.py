@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from creditloom.plans.files import dictionary_lookup
+from creditloom.sources import csv_files
 from creditloom.sources.csv_files import HeaderMismatch, find_csv, read_csv, write_csv
 from creditloom.sources.csv_lines import good_lines, parse_lines
 from tests.helpers import rows_of
@@ -51,6 +52,37 @@ def test_several_tasks_share_one_large_file(spark, tmp_path, kind, single_line):
     assert ids == tuple(range(20_000)) and len(set(tasks)) > 3
 
 
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """A session in which every file counts as large."""
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    return session
+
+
+def test_a_large_undeclared_file_is_shared_unless_a_text_spans_lines(small_splits, tmp_path):
+    notes = {number: ["plain", "a,b", 'say "hi"'][number % 3] for number in range(40_000)} | {30_000: "1,x\n2,y"}
+    for name, numbers in {"whole.csv": range(20_000), "50% spanning.csv": range(20_000, 40_000)}.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([("id", "note"), *((number, notes[number]) for number in numbers)])
+    rows = rows_of(read_csv(small_splits, str(tmp_path)).selectExpr("id", "note", "spark_partition_id()"))
+    assert [row[:2] for row in rows] == list(notes.items())
+    assert len({row[2] for row in rows[:20_000]}) > 3 and len({row[2] for row in rows[20_000:]}) == 1
+
+
+@pytest.mark.parametrize(
+    "body",
+    ['5" disk,"a\nb"', '"a""\n""b",c', '"a\rb",c', '"a"b,c', '"' + 'x""' * 50_000 + '",c'],
+    ids=["even quotes", "doubled quotes", "carriage return", "stray quote", "very many quotes"],
+)
+def test_checking_a_file_for_whole_records_never_changes_its_rows(small_splits, tmp_path, monkeypatch, body):
+    (tmp_path / "a.csv").write_bytes(f"one,two\n{body}\n".encode())
+    checked = rows_of(read_csv(small_splits, str(tmp_path)))
+    monkeypatch.undo()
+    assert checked == rows_of(read_csv(small_splits, str(tmp_path)))
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="bureau.csv"):
         find_csv(spark, str(tmp_path), "bureau")
