@@ -23,11 +23,15 @@ _KINDS = {kind.__name__: kind for kind in (Logistic, Forest, Boosting)}
 
 @dataclass(frozen=True)
 class Classifier:
-    """Everything needed to turn a row of raw columns into a probability of default."""
+    """Everything needed to turn a row of raw columns into a probability of default.
+
+    ``fit_period`` tells when its fit started and finished. A classifier that was loaded has none.
+    """
 
     settings: Settings
     vectoriser: Vectoriser
     model: LinearModel | TreeEnsemble
+    fit_period: tuple[float, float] | None = None
 
     def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of every row, with its ``p_default`` and ``prediction``."""

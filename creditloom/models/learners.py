@@ -1,22 +1,29 @@
-"""Settings of the three kinds of classifier, each fitted by MLlib.
+"""Settings of the three kinds of classifier, and how each is fitted with MLlib.
 
 A fit returns only the model's parameters. That lets one pass over a table score many models, and lets one
 large ensemble stand in for every smaller one that it contains.
 """
 
 import warnings
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.columns import LABEL
+from creditloom.models import newton
+from creditloom.models.boosting import boost, fit_in_jvm
+from creditloom.models.examples import Examples
 from creditloom.models.trees import TreeEnsemble
+from creditloom.operators.bins import N_BINS
 from creditloom.operators.preprocess import FEATURES
 from creditloom.operators.sampling import WEIGHT
 from creditloom.workspace import new_folder
@@ -25,10 +32,15 @@ Link = Callable[[np.ndarray], np.ndarray]
 
 FITTING_SEED = 42
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
+_L1_SHARES = {"l1": 1.0, "l2": 0.0}
+# How many times its tolerance a finished fit may still be able to gain.
+_NEGLIGIBLE_GAIN = 10
+# MLlib adds the number of a partition to the seed, so the seeds of two rounds must lie far apart.
+_SEED_STRIDE = 2**32
 
 
 class NotConverged(UserWarning):
-    """A fit was ended by its limit on iterations."""
+    """A fit ended short of its optimum, at its limit on iterations or because no step could be found."""
 
 
 @dataclass(frozen=True)
@@ -48,7 +60,7 @@ class Logistic:
     """Logistic regression that minimises ``c`` times the summed weighted log loss, plus a penalty.
 
     The penalty is the coefficients' absolute sum (``l1``) or half their squared sum (``l2``). A fit runs until
-    it converges, and warns with :class:`NotConverged` if it reaches ``max_iterations`` first.
+    it converges, and warns with :class:`NotConverged` if it reaches ``max_iterations`` first or stops on a slope.
     """
 
     penalty: str = "l2"
@@ -56,21 +68,28 @@ class Logistic:
     tolerance: float = 1e-6
     max_iterations: int = 10_000
 
-    def fit(self, rows: DataFrame, total_weight: float, features: Sequence[str]) -> LinearModel:
-        """Fit on rows of label, weight and feature vector."""
+    def fit(self, examples: Examples) -> LinearModel:
+        """Fit on the examples."""
+        rows = examples.as_vectors()
         model = LogisticRegression(
             **_COLUMNS,
             family="binomial",
-            regParam=1 / (self.c * total_weight),
-            elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
+            regParam=1 / (self.c * examples.n_rows),
+            elasticNetParam=_L1_SHARES[self.penalty],
             standardization=False,
             tol=self.tolerance,
             maxIter=self.max_iterations,
         ).fit(rows)
-        if model.summary.totalIterations >= self.max_iterations:
-            warnings.warn(f"{self} stopped before it had converged.", NotConverged, stacklevel=2)
+        negligible = _NEGLIGIBLE_GAIN * self.tolerance * examples.n_rows * model.summary.objectiveHistory[-1]
+        if model.summary.totalIterations >= self.max_iterations or self._gain_left(model, rows) > negligible:
+            _warn_of_early_end(self)
         return LinearModel(model.coefficients.toArray().tolist(), model.intercept)
 
+    def descent(self, n_features: int) -> newton.Descent:
+        """The search for the same optimum in passes that are shared with other candidates."""
+        is_sparse = _L1_SHARES[self.penalty] == 1
+        return newton.Descent(1 / self.c, is_sparse, self.tolerance, self.max_iterations, np.zeros(n_features + 1))
+
     def is_part_of(self, other: object) -> bool:
         """Whether this model can be read off the other's."""
         return self == other
@@ -83,6 +102,22 @@ class Logistic:
         """The function that turns the model's totals into probabilities of default."""
         return _from_log_odds
 
+    def _gain_left(self, model: LogisticRegressionModel, rows: DataFrame) -> float:
+        """The most that a Newton step on one coefficient would take off the summed loss and the penalty."""
+        chance, weight, features = vector_to_array(F.col("probability"))[1], F.col(WEIGHT), F.col(FEATURES)
+        sums = model.transform(rows).select(
+            Summarizer.sum(features, weight * chance),
+            Summarizer.sum(features, weight * F.col(LABEL)),
+            Summarizer.normL2(features, weight * chance * (1 - chance)),
+        )
+        expected, observed, spread = (vector.toArray() for vector in sums.first())
+        slope, coefficients = expected - observed, model.coefficients.toArray()
+        if self.penalty == "l2":
+            slope += coefficients / self.c
+        else:
+            slope += np.where(coefficients, np.sign(coefficients), np.clip(-slope * self.c, -1, 1)) / self.c
+        return (slope**2 / (spread**2 + 1 / self.c)).max() / 2
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -91,21 +126,21 @@ class Forest:
     n_trees: int = 100
     max_depth: int = 10
 
-    def fit(self, rows: DataFrame, total_weight: float, features: Sequence[str]) -> TreeEnsemble:
-        """Fit on rows of label, weight and feature vector.
+    def fit(self, examples: Examples) -> TreeEnsemble:
+        """Fit on the examples.
 
         On a 0/1 label, variance is half the Gini impurity, so MLlib's regressor grows the same trees as its
         classifier. Unlike the classifier it does not merge leaves that favour the same class, which would
         blur the probabilities.
         """
-        model = RandomForestRegressor(
+        forest = RandomForestRegressor(
             **_COLUMNS,
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
             seed=FITTING_SEED,
-        ).fit(rows)
-        return _exported(rows.sparkSession, model, np.ones(self.n_trees), features)
+        )
+        return _exported(fit_in_jvm(forest, examples.as_vectors()), np.ones(self.n_trees), examples)
 
     def is_part_of(self, other: object) -> bool:
         """Whether this model can be read off the other's. A forest's trees are independent draws."""
@@ -122,29 +157,29 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with log loss. Each tree sees a share of the rows, each split of the columns."""
+    """Gradient-boosted trees with log loss. Each tree sees a share of the rows, each split of the columns.
+
+    Trees are grown in rounds, of as many as have learning rates that add up to ``round_step`` at most: see
+    :mod:`creditloom.models.boosting`. With a ``round_step`` of 0, and without sampling, which would make the trees of
+    a round all alike, MLlib's own boosting grows them one by one. That learns about twice as fast at the same rate.
+    """
 
     n_trees: int = 100
     learning_rate: float = 0.05
     max_depth: int = 3
-    row_fraction: float = 1.0
-    column_fraction: float = 1.0
+    row_fraction: float = 0.8
+    column_fraction: float = 0.8
     min_leaf_rows: int = 20
-
-    def fit(self, rows: DataFrame, total_weight: float, features: Sequence[str]) -> TreeEnsemble:
-        """Fit on rows of label, weight and feature vector. The leaves of the result add up to log-odds."""
-        model = GBTClassifier(
-            **_COLUMNS,
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.row_fraction,
-            featureSubsetStrategy="all" if self.column_fraction == 1 else str(self.column_fraction),
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=FITTING_SEED,
-        ).fit(rows)
+    round_step: float = 0.5
+
+    def fit(self, examples: Examples) -> TreeEnsemble:
+        """Fit on the examples. The leaves of the result add up to log-odds."""
+        if self.round_step and min(self.row_fraction, self.column_fraction) < 1:
+            return boost(examples, self._rounds(), self.learning_rate)
+        schedule = {"maxIter": self.n_trees, "stepSize": self.learning_rate, "seed": FITTING_SEED}
+        model = fit_in_jvm(GBTClassifier(**self._tree_options(), **schedule), examples.as_vectors())
         # MLlib's weighted sum of trees is half the log-odds.
-        return _exported(rows.sparkSession, model, 2 * np.array(model.treeWeights), features)
+        return _exported(model, 2 * np.array(list(model.treeWeights())), examples)
 
     def is_part_of(self, other: object) -> bool:
         """Whether this model can be read off the other's. Later trees never change earlier ones."""
@@ -158,10 +193,48 @@ class Boosting:
         """The function that turns the model's totals into probabilities of default."""
         return _from_log_odds
 
+    def _tree_options(self) -> dict:
+        return _COLUMNS | {
+            "maxDepth": self.max_depth,
+            "maxBins": N_BINS,
+            "subsamplingRate": self.row_fraction,
+            "featureSubsetStrategy": "all" if self.column_fraction == 1 else str(self.column_fraction),
+            "minInstancesPerNode": self.min_leaf_rows,
+        }
+
+    def _rounds(self) -> Iterator[RandomForestRegressor]:
+        size = max(1, int(self.round_step / self.learning_rate))
+        for first in range(0, self.n_trees, size):
+            n_trees, seed = min(size, self.n_trees - first), FITTING_SEED + first * _SEED_STRIDE
+            yield RandomForestRegressor(**self._tree_options(), numTrees=n_trees, bootstrap=False, seed=seed)
+
 
 Settings = Logistic | Forest | Boosting
 
 
+def in_groups(candidates: Sequence[Settings], n_features: int) -> list[list[Settings]]:
+    """The candidates in groups for :func:`fit_together`. Logistic regressions share one unless they are too wide."""
+    shared = [one for one in candidates if isinstance(one, Logistic) and n_features <= newton.MAX_FEATURES]
+    groups = [shared[first : first + newton.MAX_CANDIDATES] for first in range(0, len(shared), newton.MAX_CANDIDATES)]
+    return groups + [[one] for one in candidates if one not in shared]
+
+
+def fit_together(group: Sequence[Settings], examples: Examples) -> list[LinearModel | TreeEnsemble]:
+    """A model for each member of a group. Logistic regressions share their passes and reach the optimum of each."""
+    if len(group) == 1:
+        return [group[0].fit(examples)]
+    descents = [settings.descent(len(examples.names)) for settings in group]
+    newton.descend(examples, descents)
+    for settings, descent in zip(group, descents):
+        if not descent.has_converged:
+            _warn_of_early_end(settings)
+    return [LinearModel(descent.point[:-1].tolist(), descent.point[-1].item()) for descent in descents]
+
+
+def _warn_of_early_end(settings: Logistic) -> None:
+    warnings.warn(f"{settings} stopped before it had converged.", NotConverged, stacklevel=3)
+
+
 def _from_log_odds(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
@@ -170,8 +243,9 @@ def _mean_of_trees(n_trees: int, totals: np.ndarray) -> np.ndarray:
     return np.clip(totals / n_trees, 0, 1)
 
 
-def _exported(spark: SparkSession, model: MLWritable, scales: np.ndarray, features: Sequence[str]) -> TreeEnsemble:
-    """The trees of an MLlib ensemble, each scaled by a factor. Python can only see them in the saved files."""
+def _exported(model: JavaObject, scales: np.ndarray, examples: Examples) -> TreeEnsemble:
+    """The trees of an MLlib ensemble, each scaled by a factor. Only the saved files tell all about their nodes."""
+    spark = examples.rows.sparkSession
     folder = new_folder(spark, "mllib")
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data").selectExpr(
@@ -188,7 +262,7 @@ def _exported(spark: SparkSession, model: MLWritable, scales: np.ndarray, featur
     tree, place, feature, threshold, left, right, value, cover = (column.to_numpy() for column in nodes.columns)
     roots = np.flatnonzero(place == 0)
     return TreeEnsemble(
-        features=list(features),
+        features=examples.names,
         roots=roots,
         feature=np.maximum(feature, 0),
         threshold=threshold,

@@ -1,20 +1,20 @@
 """Balanced training sets, and fitting any number of candidate models on one."""
 
 import math
+import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.columns import APPLICANT, LABEL
 from creditloom.concurrency import side_by_side
 from creditloom.models.classifier import Classifier
-from creditloom.models.learners import LinearModel, Settings
-from creditloom.models.trees import TreeEnsemble
+from creditloom.models.examples import Examples
+from creditloom.models.learners import Settings, fit_together, in_groups
+from creditloom.models.ledger import Fit, Ledger
 from creditloom.operators.oversampling import synthetic_rows, with_synthetic
 from creditloom.operators.preprocess import FEATURES, Vectoriser
 from creditloom.operators.sampling import WEIGHT, balanced_weights, class_sizes, sample_exact, undersample
@@ -61,16 +61,15 @@ class Recipe:
     max_rows: int | None = None
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Balanced rows of label, weight and features, kept in the shared folder. Their weights average 1."""
+class TrainingSet(Examples):
+    """Balanced examples, kept in the shared folder. With a ``ledger``, no model is ever fitted on them twice."""
 
-    vectoriser: Vectoriser
-    rows: DataFrame
-    n_rows: int
+    def __init__(self, vectoriser: Vectoriser, rows: DataFrame, n_rows: int, ledger: Ledger | None = None) -> None:
+        super().__init__(rows, n_rows, vectoriser.names())
+        self.vectoriser, self.ledger = vectoriser, ledger
 
     @classmethod
-    def prepare(cls, labelled: DataFrame, recipe: Recipe) -> Self:
+    def prepare(cls, labelled: DataFrame, recipe: Recipe, ledger: Ledger | None = None) -> Self:
         """Vectorise and balance the rows.
 
         They are partitioned and ordered by their identity alone, so that MLlib's seeded sampling gives the
@@ -88,7 +87,7 @@ class TrainingSet:
         n_tasks = math.ceil(max(fewest, min(most, _PLENTY_OF_TASKS)))
         identity = [column for column in balanced.columns if column not in (LABEL, WEIGHT, FEATURES)]
         laid_out = balanced.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
-        return cls(vectoriser, checkpointed(laid_out.select(LABEL, WEIGHT, FEATURES)), n_rows)
+        return cls(vectoriser, checkpointed(laid_out.select(LABEL, WEIGHT, FEATURES)), n_rows, ledger)
 
     def fit(self, settings: Settings) -> Classifier:
         """Fit one classifier."""
@@ -102,20 +101,31 @@ class TrainingSet:
 def fit_on_each(training_sets: Sequence[TrainingSet], candidates: Sequence[Settings]) -> list[list[Classifier]]:
     """For each training set, one classifier per candidate. One that is part of a larger one is read off it.
 
-    Every running fit caches its own copy of the rows, so all of them share one bounded pool.
+    Every running fit caches its own copy of the rows, so all of them share one bounded pool. Each is recorded in
+    its training set's ledger as soon as it has finished.
     """
-    distinct = list(dict.fromkeys(candidates))
+    spark, distinct = training_sets[0].rows.sparkSession, list(dict.fromkeys(candidates))
     largest = [one for one in distinct if not any(one != other and one.is_part_of(other) for other in distinct)]
-    fits = list(product(largest, range(len(training_sets))))
-
-    def fit(settings: Settings, number: int) -> LinearModel | TreeEnsemble:
-        training = training_sets[number]
-        rows = training.rows.withColumn(FEATURES, array_to_vector(FEATURES))
-        return settings.fit(rows, training.n_rows, training.vectoriser.names())
-
-    def classifier(settings: Settings, number: int) -> Classifier:
-        source = models[next(filter(settings.is_part_of, largest)), number]
-        return Classifier(settings, training_sets[number].vectoriser, settings.read_off(source))
 
-    models = dict(zip(fits, side_by_side(training_sets[0].rows.sparkSession, lambda one: fit(*one), fits)))
-    return [[classifier(settings, number) for settings in candidates] for number in range(len(training_sets))]
+    def recall(training: TrainingSet) -> dict[Settings, Fit]:
+        return training.ledger.recall(largest) if training.ledger else {}
+
+    def fit(training: TrainingSet, group: Sequence[Settings]) -> None:
+        started, models = time.time(), fit_together(group, training)
+        finished = {settings: Fit(model, (started, time.time())) for settings, model in zip(group, models)}
+        if training.ledger:
+            training.ledger.record(finished)
+        fits[training].update(finished)
+
+    def classifier(training: TrainingSet, settings: Settings) -> Classifier:
+        source = fits[training][next(filter(settings.is_part_of, largest))]
+        return Classifier(settings, training.vectoriser, settings.read_off(source.model), source.period)
+
+    fits = dict(zip(training_sets, side_by_side(spark, recall, training_sets)))
+    pending = [
+        (training, group)
+        for training, known in fits.items()
+        for group in in_groups([one for one in largest if one not in known], len(training.names))
+    ]
+    side_by_side(spark, lambda work: fit(*work), pending)
+    return [[classifier(training, settings) for settings in candidates] for training in training_sets]

@@ -4,7 +4,7 @@ A model is the rows of one ``model_name`` in the table ``model_trees``: a row pe
 begins with the root and names children by their place in the list.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -126,13 +126,18 @@ class TreeEnsemble:
         left[levels[max_depth]] = right[levels[max_depth]] = levels[max_depth]
         return replace(first, left=left, right=right)
 
-    def totals(self, rows: np.ndarray) -> np.ndarray:
-        """For each row of feature values, the sum of the leaves it reaches. All trees descend in step."""
+    def followed_by(self, later: Self) -> Self:
+        """These trees and then those of another ensemble over the same features."""
+        moved = {name: getattr(later, name) + len(self.value) for name in ("roots", "left", "right")}
+        arrays = {name: array for name, array in (vars(later) | moved).items() if name != "features"}
+        return replace(self, **{name: np.append(getattr(self, name), array) for name, array in arrays.items()})
+
+    def leaves(self, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """For one block of rows of feature values after another, the leaf that each reaches in each tree."""
         # Each feature is laid out twice, with its gaps above and below every threshold, so one comparison decides.
         column = 2 * self.feature.astype(int) + self.missing_left
         children = np.column_stack([self.left, self.right]).ravel()
         depth = len(self.levels()) - 1
-        totals = np.empty(len(rows))
         step = max(1, _BLOCK_VALUES // len(self.roots))
         for start in range(0, len(rows), step):
             block = rows[start : start + step, :, None]
@@ -142,9 +147,24 @@ class TreeEnsemble:
             for _ in range(depth):
                 goes_right = cells.take(row_start + column.take(node)) > self.threshold.take(node)
                 node = children.take(2 * node + goes_right)
-            totals[start : start + step] = self.value.take(node).sum(axis=1)
+            yield slice(start, start + step), node
+
+    def totals(self, rows: np.ndarray) -> np.ndarray:
+        """For each row of feature values, the sum of the leaves it reaches."""
+        totals = np.empty(len(rows))
+        for block, leaves in self.leaves(rows):
+            totals[block] = self.value.take(leaves).sum(axis=1)
         return totals
 
+    def totals_of(self, features: Column) -> Column:
+        """:meth:`totals` for a column of feature arrays."""
+
+        @F.arrow_udf("double")
+        def margin(rows: pa.Array) -> pa.Array:
+            return pa.array(self.totals(to_matrix(rows, len(self.features))))
+
+        return margin(features)
+
     def inputs(self, df: DataFrame) -> Column:
         """The table's values of the model's features, as an array."""
         available = {column.lower() for column in df.columns}
@@ -159,12 +179,7 @@ def with_margin(df: DataFrame, trees: TreeEnsemble) -> DataFrame:
     Only the model's features cross to Python, in Arrow batches. As one ``CASE`` expression, even a hundred
     small trees overflow the JVM's limit on the size of a generated method.
     """
-
-    @F.arrow_udf("double")
-    def margin(rows: pa.Array) -> pa.Array:
-        return pa.array(trees.totals(to_matrix(rows, len(trees.features))))
-
-    return df.withColumn("margin", margin(trees.inputs(df)))
+    return df.withColumn("margin", trees.totals_of(trees.inputs(df)))
 
 
 def load_trees(spark: SparkSession, folder: str, name: str, features: Sequence[str] | None = None) -> TreeEnsemble:

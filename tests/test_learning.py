@@ -1,29 +1,36 @@
 """Fitting, sharing fits between candidates, and keeping left-out rows out of every fit."""
 
 import random
+import warnings
 from dataclasses import replace
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from creditloom.functions.decisions import default_probability
-from creditloom.models import tuning
+from creditloom.models import learners, newton, tuning
+from creditloom.models.boosting import MAX_RESPONSE, boost
 from creditloom.models.classifier import Classifier, score_vectors
 from creditloom.models.learners import FITTING_SEED, Boosting, Forest, Logistic, NotConverged
-from creditloom.models.selection import CrossValidation, grid
+from creditloom.models.ledger import Ledger, busy_seconds
+from creditloom.models.selection import LOGISTIC_GRID, CrossValidation, grid
 from creditloom.models.training import BY_OVERSAMPLING, BY_UNDERSAMPLING, BY_WEIGHTS, Recipe, TrainingSet
 from creditloom.models.trees import with_margin
+from creditloom.operators.bins import N_BINS, Bins
 from creditloom.operators.preprocess import Vectoriser
 from tests import brute_force
 from tests.helpers import assert_same_table, rows_of
 
 COLUMNS = ["x", "gappy", "empty", "kind"]
-SMALL = [Logistic(), Forest(n_trees=6, max_depth=4), Boosting(n_trees=4, learning_rate=0.2)]
+UNSAMPLED = Boosting(n_trees=4, learning_rate=0.2, row_fraction=1.0, column_fraction=1.0)
+SMALL = [Logistic(), Forest(n_trees=6, max_depth=4), UNSAMPLED]
 
 
 @pytest.fixture(scope="module")
@@ -59,12 +66,79 @@ def test_exported_trees_score_as_mllib_does(training):
 
 
 def test_a_model_read_off_a_larger_one_equals_its_own_fit(training):
-    few = Boosting(n_trees=2, row_fraction=0.7, column_fraction=0.7)
+    few = Boosting(n_trees=2, learning_rate=0.25, row_fraction=0.7, column_fraction=0.7)
     read_off, larger = training.fit_all([few, replace(few, n_trees=4)])
     np.testing.assert_allclose(scores_of(read_off, training), scores_of(training.fit(few), training))
     assert read_off.model.value is larger.model.value
 
 
+def test_bins_hold_about_equally_many_rows_and_set_frequent_values_apart(table):
+    spread, gappy = np.arange(640.0), np.where(np.arange(640) % 4, 7.5, np.arange(640.0))
+    columns = np.column_stack([spread, np.ones(640), gappy, spread > 0])
+    rows = table(zip(columns.tolist()), "features array<double>")
+    bins = Bins.learn(rows, 640, 4)
+    numbers = np.array(rows.select(bins.of("features", 4)).toArrow()[0].to_pylist())
+    assert list(bins.columns) == [0, 2, 3] and list(np.bincount(numbers[:, 0])) == [640 // N_BINS] * N_BINS
+    assert list(numbers[:, 1] == 0) == list(gappy == 7.5) and list(numbers[:, 2]) == [-1] + [0] * 639
+    assert list(numbers[:, 1] <= -0.5) == list(gappy <= bins.highest_value(1, -0.5))
+
+
+def test_each_round_takes_a_newton_step_in_every_leaf(training):
+    whole_tree = RandomForestRegressor(labelCol="target", weightCol="weight", numTrees=1, maxDepth=3, bootstrap=False)
+    trees, rows = boost(training, [whole_tree] * 3, 0.5), training.rows.toPandas()
+    ((_, reached),), margins = trees.leaves(np.stack(rows.features)), np.zeros(len(rows))
+    for root, leaves in zip(trees.roots, reached.T, strict=True):
+        chances = 1 / (1 + np.exp(-margins))
+        errors = rows.target - chances
+        curvatures = np.maximum(chances * (1 - chances), errors.abs() / MAX_RESPONSE)
+        gradient, curvature = ((rows.weight * own).groupby(leaves).sum() for own in (errors, curvatures))
+        np.testing.assert_allclose(trees.value[gradient.index], 0.5 * gradient / curvature)
+        assert list(trees.cover[gradient.index]) == list(rows.groupby(leaves).size()) and trees.cover[root] == len(rows)
+        assert trees.value[root] == pytest.approx(np.average(trees.value[leaves], weights=rows.weight), abs=1e-12)
+        margins += trees.value[leaves]
+
+
+def test_trees_grown_in_rounds_score_like_trees_grown_one_by_one(training):
+    in_rounds = Boosting(n_trees=20)
+    together, apart = training.fit_all([in_rounds, replace(in_rounds, round_step=in_rounds.learning_rate)])
+    assert len({str(tree) for tree in together.model.to_nodes().to_pylist()}) == 20
+    assert np.abs(scores_of(together, training) - scores_of(apart, training)).mean() < 0.05
+
+
+def test_boosting_bears_features_that_never_vary(loans):
+    blind = TrainingSet.prepare(loans, Recipe(["empty"]))
+    np.testing.assert_allclose(scores_of(blind.fit(Boosting(n_trees=3)), blind), 0.5, atol=0.01)
+
+
+def test_a_logistic_grid_shares_a_few_passes_and_reaches_mllibs_optima(training, monkeypatch):
+    monkeypatch.setattr(newton, "keyed_sums", passes := Mock(wraps=newton.keyed_sums))
+    with warnings.catch_warnings(action="error", category=NotConverged):
+        shared = training.fit_all(LOGISTIC_GRID)
+        alone = [training.fit(replace(settings, tolerance=1e-10)) for settings in LOGISTIC_GRID[1::4]]
+    assert 0 < passes.call_count < 12
+    for ours, mllibs in zip(shared[1::4], alone):
+        np.testing.assert_allclose(scores_of(ours, training), scores_of(mllibs, training), atol=1e-5)
+    assert np.count_nonzero(shared[0].model.coefficients) < np.count_nonzero(shared[5].model.coefficients)
+
+
+def test_a_ledger_recalls_each_kind_of_fit_for_the_same_rows_only(spark, training, tmp_path):
+    def fit(*facts: str) -> list[Classifier]:
+        ledger = Ledger(spark, str(tmp_path)).within(*facts)
+        return TrainingSet(training.vectoriser, training.rows, training.n_rows, ledger).fit_all(SMALL)
+
+    first, again = fit("these rows"), fit("these rows")
+    for fitted, recalled in zip(first, again):
+        assert recalled.fit_period == fitted.fit_period
+        np.testing.assert_array_equal(scores_of(recalled, training), scores_of(fitted, training))
+    assert not Ledger(spark, str(tmp_path)).within("other rows").recall(SMALL)
+    next(tmp_path.glob("**/_SUCCESS")).unlink()
+    assert sum(one.fit_period != other.fit_period for one, other in zip(first, fit("these rows"))) == 1
+
+
+def test_time_spent_counts_overlaps_once_and_pauses_not_at_all():
+    assert busy_seconds([(100, 101), (1, 5), (2, 3), (4, 7)]) == 7
+
+
 def test_a_grid_fits_one_forest_per_depth(training):
     forests = training.fit_all(grid(Forest, n_trees=[2, 5], max_depth=[1, 4]))
     assert len({id(forest.model.value) for forest in forests}) == 2
@@ -141,6 +215,15 @@ def test_gaps_share_a_flag_only_if_they_are_in_the_same_rows(table):
 def test_a_fit_that_is_cut_short_says_so(training):
     with pytest.warns(NotConverged, match="max_iterations=2"):
         training.fit(Logistic(max_iterations=2))
+    with pytest.warns(NotConverged, match="max_iterations=2"):
+        training.fit_all([Logistic(), Logistic(max_iterations=2)])
+
+
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_a_fit_that_gives_up_on_a_slope_says_so(training, monkeypatch, penalty):
+    monkeypatch.setattr(learners, "LogisticRegression", lambda **given: LogisticRegression(**given | {"maxIter": 2}))
+    with pytest.warns(NotConverged):
+        training.fit(Logistic(penalty))
 
 
 def test_a_bound_on_the_fitted_rows_leaves_every_row_scored(loans):
@@ -157,6 +240,15 @@ def test_every_trial_explores_and_models_grow_while_they_gain(loans):
     assert tuning.best_trial(trials).measures.mean_auc == max(trial.measures.mean_auc for trial in trials)
 
 
+def test_a_size_that_lost_is_tried_again(loans, monkeypatch):
+    def smaller_wins(folds, settings, *_):
+        return tuning.Trial(settings, None, -settings.n_trees, True, False)
+
+    monkeypatch.setattr(tuning, "run_trial", smaller_wins)
+    sizes = [trial.settings.n_trees for trial in tuning.search(SimpleNamespace(rows=loans))]
+    assert sizes == [100, 100, *[200, 100] * 4]
+
+
 def test_the_largest_model_is_within_reach_of_the_usual_trials():
     space, sizes = tuning.SearchSpace(), set()
     for seed in range(20):
