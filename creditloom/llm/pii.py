@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from creditloom.functions.sql_text import double_literal
 from creditloom.llm.documents import whole_text
 from creditloom.llm.expressions import let, running
 from creditloom.llm.pii_candidates import candidates, features
+from creditloom.models.examples import Examples
 from creditloom.models.learners import Boosting, LinearModel, Logistic
 from creditloom.models.trees import TreeEnsemble
 from creditloom.operators.preprocess import FEATURES
@@ -27,7 +27,7 @@ from creditloom.workspace import stored
 
 # The least probability at which a span is redacted. Where a miss costs c false alarms, it should be 1 / (1 + c).
 THRESHOLDS = MappingProxyType({"email": 0.4, "ip": 0.5, "card": 0.25, "phone": 0.4})
-BOOSTING = Boosting(n_trees=20, learning_rate=0.4, max_depth=6, min_leaf_rows=5)
+BOOSTING = Boosting(n_trees=20, learning_rate=0.4, max_depth=6, row_fraction=1, column_fraction=1, min_leaf_rows=5)
 
 _UTF32_BYTES = 4
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
@@ -67,11 +67,11 @@ def train_span_model(examples: DataFrame, boosting: Boosting = BOOSTING) -> Span
     fitting, aside = rows.where("NOT is_set_aside"), rows.where("is_set_aside")
     if fitting.isEmpty() or aside.isEmpty():
         raise ValueError("The examples hold too few uncertain spans to learn from.")
-    trees = boosting.fit(fitting.withColumn(FEATURES, array_to_vector("numbers")), fitting.count(), list(described))
+    trees = boosting.fit(Examples(fitting.withColumnRenamed("numbers", FEATURES), fitting.count(), list(described)))
     # Inside a lambda the trees are interpreted. As generated code they would overflow the size of a JVM method.
     margin = F.expr(f"transform(array(numbers), own -> {_sum_of_trees(trees, 'own')})")
-    margins = aside.withColumn(FEATURES, array_to_vector(margin))
-    return SpanModel(trees, Logistic().fit(stored(margins, "pii-margins"), aside.count(), ["margin"]))
+    margins = stored(aside.withColumn(FEATURES, margin), "pii-margins")
+    return SpanModel(trees, Logistic().fit(Examples(margins, aside.count(), ["margin"])))
 
 
 def with_personal_data(docs: DataFrame, model: SpanModel, thresholds: Mapping[str, float] = THRESHOLDS) -> DataFrame:
