@@ -1,7 +1,5 @@
 """Features that come from the application itself."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +31,13 @@ _AMOUNT_EDGES = range(0, 1_000_001, 100_000)
 _AMOUNT_LABELS = [
     "0-100K",
     "100K-200K",
-    *(f"{low}k-{high}k" for low, high in pairwise(range(200, 901, 100))),
+    "200k-300k",
+    "300k-400k",
+    "400k-500k",
+    "500k-600k",
+    "600k-700k",
+    "700k-800k",
+    "800k-900k",
     "900k-1M",
     "1M Above",
 ]

@@ -87,11 +87,18 @@ def read_encoding(spark: SparkSession, folder: str) -> Encoding:
     return Encoding.from_document(read_document(spark, folder, ENCODING))
 
 
-def check_columns(sources: Sources) -> None:
-    """Raise :class:`MissingColumns` unless the sources have every column that a feature needs."""
-    own = {APPLICANT, *applications.TWO_VALUED, *(name for pair in applications.RATIOS.values() for name in pair)}
-    needed = {"application_train": {LABEL, *own}, "application_test": own, **histories.needed_columns()}
-    absent = {table: sorted(names - set(map(str.lower, sources[table].columns))) for table, names in needed.items()}
+def check_columns(sources: Sources, encoding: Encoding | None = None) -> None:
+    """Raise :class:`MissingColumns` unless the sources have every column that a feature needs.
+
+    With an ``encoding``, that includes the text columns behind its indicators and shares.
+    """
+    texts = {name: set(encoding.of(name).categories if encoding else ()) for name in (APPLICATIONS, *HISTORY_SOURCES)}
+    operands = {name for pair in applications.RATIOS.values() for name in pair}
+    own = {APPLICANT, *applications.TWO_VALUED, *operands, *texts[APPLICATIONS]}
+    needed = {"application_test": own, "application_train": {LABEL, *own}}
+    needed |= {name: columns | texts[name] for name, columns in histories.needed_columns().items()}
+    present = {table: set(map(str.lower, sources[table].columns)) for table in needed if table in sources}
+    absent = {table: sorted(set(map(str.lower, needed[table])) - names) for table, names in present.items()}
     if problems := [f"{table} lacks {', '.join(names)}" for table, names in absent.items() if names]:
         raise MissingColumns(f"The features cannot be built: {'; '.join(problems)}.")
 
@@ -104,7 +111,8 @@ def sources_about(chosen: DataFrame, sources: Sources) -> Sources:
     of_applicants = key_filter(chosen, APPLICANT)
     kept = {name: of_applicants(sources[name]) for name in HISTORY_SOURCES if name != "bureau_balance"}
     kept["bureau_balance"] = key_filter(kept["bureau"], BUREAU_CREDIT)(sources["bureau_balance"])
-    return {"application_train": sources["application_train"].limit(0), "application_test": chosen, **kept}
+    no_others = chosen.limit(0).withColumn(LABEL, F.lit(None).cast("int"))
+    return {"application_train": no_others, "application_test": chosen, **kept}
 
 
 def feature_table(sources: Sources, encoding: Encoding, only: Collection[str] | None = None) -> DataFrame:
@@ -134,6 +142,11 @@ def core_feature_table(sources: Sources, only: Collection[str] | None = None) ->
     return feature_table(sources, Encoding.learn(sources, categories=False), only)
 
 
+def core_columns(sources: Sources, encoding: Encoding) -> list[str]:
+    """The columns of :func:`core_feature_table`. Nothing is read."""
+    return feature_table(sources, Encoding(encoding.codes, {})).columns
+
+
 def labelled(table: DataFrame) -> DataFrame:
     """The applications whose outcome is known."""
     return table.where(F.col(LABEL).isNotNull())

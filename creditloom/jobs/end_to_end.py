@@ -55,7 +55,7 @@ def files_to_decisions(
 
     stages = Stages(spark, f"{folder}/stages")
     stages.run("sources", [input_dir, infer_types, single_line], load)
-    stages.run("features", None, lambda: store_feature_table(spark, sources, features))
+    stages.run("features", None, lambda: store_feature_table(tables.read_tables(spark, sources), features))
     stages.run("model", [asdict(settings), list(ignore), max_train_rows], train)
     stages.run("decisions", None, lambda: _decide(read_feature_table(spark, features), model, decisions))
     times = tables.local_table(spark, stages.times, "stage string, seconds double, was_reused boolean")
@@ -68,6 +68,7 @@ def onboard_undeclared_sources(
     input_dir: str,
     output_dir: str | None = None,
     settings: Boosting = publishing.PRODUCTION_SETTINGS,
+    single_line: bool = False,
 ) -> DataFrame:
     """Take CSV sources with other columns than the declared ones all the way to decisions.
 
@@ -75,7 +76,7 @@ def onboard_undeclared_sources(
     with the features that undeclared columns gave rise to, and with their number, ``n_new_features``.
     """
     folder = output_folder(spark, output_dir, "onboarding")
-    decisions = files_to_decisions(spark, input_dir, folder, settings, infer_types=True)
+    decisions = files_to_decisions(spark, input_dir, folder, settings, infer_types=True, single_line=single_line)
     table, encoding = read_feature_table(spark, f"{folder}/features"), read_encoding(spark, f"{folder}/features")
     loaded = tables.read_tables(spark, f"{folder}/sources")
     undeclared = {column for name in SOURCES for column in loaded[name].columns if column not in SOURCES[name].names}

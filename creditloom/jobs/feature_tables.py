@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import APPLICANT, LABEL
 from creditloom.features.incremental import PosCashFeatureStore
-from creditloom.features.table import ENCODING, Encoding, feature_table, sources_about
+from creditloom.features.table import ENCODING, Encoding, Sources, core_columns, feature_table, sources_about
 from creditloom.sources.csv_files import read_csv, write_csv
 from creditloom.sources.folders import replacing
 from creditloom.sources.schemas import HISTORY_SOURCES
@@ -19,13 +19,13 @@ _PARTITION = "is_labelled"
 
 
 def store_feature_table(
-    spark: SparkSession, input_dir: str, folder: str, missing_as_category: Collection[str] = HISTORY_SOURCES
+    sources: Sources, folder: str, missing_as_category: Collection[str] = HISTORY_SOURCES
 ) -> tuple[DataFrame, Encoding]:
     """Compute the whole feature table once, store it with its encoding, and return both.
 
     Labelled and unlabelled rows go to separate partitions of the table, each sorted by applicant.
     """
-    sources = read_tables(spark, input_dir)
+    spark = sources["application_train"].sparkSession
     encoding = Encoding.learn(sources, missing_as_category=missing_as_category)
     table = feature_table(sources, encoding).selectExpr("*", f"{LABEL} IS NOT NULL AS {_PARTITION}")
     with replacing(spark, table_path(folder, FEATURE_TABLE)) as draft:
@@ -51,11 +51,9 @@ def build_feature_table(
     Returns the stored table's core columns, which are the same for any data, or else ``all_features``.
     ``missing_as_category`` names the tables in which null is a category: histories, or ``applications``.
     """
-    folder = output_folder(spark, output_dir, "features")
-    table, encoding = store_feature_table(spark, input_dir, folder, missing_as_category)
-    if all_features:
-        return table
-    return table.select(feature_table(read_tables(spark, input_dir), Encoding(encoding.codes, {})).columns)
+    sources = read_tables(spark, input_dir)
+    table, encoding = store_feature_table(sources, output_folder(spark, output_dir, "features"), missing_as_category)
+    return table if all_features else table.select(core_columns(sources, encoding))
 
 
 def export_unlabelled_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from tests.helpers import assert_same_table, read_pandas
 
 @pytest.fixture(scope="module")
 def stored(spark, awkward_dir, tmp_path_factory):
-    return store_feature_table(spark, awkward_dir, str(tmp_path_factory.mktemp("features")))
+    return store_feature_table(read_tables(spark, awkward_dir), str(tmp_path_factory.mktemp("features")))
 
 
 def plan_of(df, capsys) -> str:
