@@ -15,13 +15,17 @@ from creditloom.jobs import (
     end_to_end,
     feature_tables,
     ingestion,
+    model_change,
+    new_applications,
     preparation,
+    pruning,
     publishing,
     reports,
     scoring,
     searches,
     service,
 )
+from creditloom.jobs.experiments import BALANCING_METHODS
 from creditloom.models.selection import grid
 from creditloom.models.tuning import OBJECTIVES
 from creditloom.plans import (
@@ -41,6 +45,7 @@ from creditloom.streaming.feeds import Feed
 
 _MODULES = (
     *(end_to_end, ingestion, reports, feature_tables, preparation, searches, comparison, publishing, scoring, service),
+    *(pruning, new_applications, model_change),
     *(applications, payments, requests),
     *(files, profiling, exploration, features, sampling, training, evaluation, explanation, clients),
 )
@@ -51,12 +56,20 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "output_dir": {"help": "folder to write to", "required": True},
     "model_dir": {"help": "folder of the model, if it does not lie beside the input tables"},
     "model_name": {"help": "name of the stored model"},
+    "old_model_name": {"help": "name of the model in service"},
+    "old_model_dir": {"help": "its folder, if it does not lie beside the input tables"},
+    "new_model_name": {"help": "name of the model that is to replace it"},
+    "new_model_dir": {"help": "its folder, if it does not lie beside the input tables"},
+    "algorithm": {"choices": comparison.ALGORITHMS, "help": "the kind of classifier"},
+    "balancing_method": {"choices": list(BALANCING_METHODS), "help": "how the classes are made to count equally"},
+    "metrics": {"nargs": "+", "choices": comparison.METRICS, "help": "what to lay out"},
+    "max_correlation": {"type": float, "help": "a feature that correlates more than this with a kept one is dropped"},
     "table": {"help": "name of the table to read"},
     "applicant": {"type": int, "help": "applicant id"},
     "load": {"type": int, "help": "number of this load; must be higher than those merged before"},
     "limit": {"type": int, "help": "read only this many rows of each source"},
     "infer_types": {"action": "store_true", "help": "take the columns from the files, not the declared schemas"},
-    "single_line": {"action": "store_true", "help": "no text spans lines, so several tasks may share one file"},
+    "single_line": {"action": "store_true", "help": "no text spans lines, so large files need no check for that"},
     "all_features": {"action": "store_true", "help": "include the indicators and category shares"},
     "missing_as_category": {"nargs": "*", "help": "tables in which null is a category: histories, or applications"},
     "max_train_rows": {"type": int, "help": "fit on at most this many random labelled rows"},
@@ -101,7 +114,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
     command = commands()[options["command"]]
-    values = {parameter.name: _value(parameter, options) for parameter in _parameters(command)}
+    values = {}
+    for parameter in _parameters(command):
+        values[parameter.name] = _value(parameter, options | values)
     result = command(create_session(f"creditloom {options['command']}"), **values)
     if options["save"]:
         result.write.parquet(options["save"])
@@ -144,7 +159,8 @@ def _value(parameter: inspect.Parameter, options: dict[str, Any]) -> Any:
     if given is None:
         return default
     if parameter.name == "grid":
-        return grid(type(default[0]), **given)
+        usual = default or comparison.GRIDS.get(options["algorithm"])
+        return usual and grid(type(usual[0]), **given)
     if parameter.name == "grids":
         return {algorithm: grid(type(default[algorithm][0]), **values) for algorithm, values in given.items()}
     return replace(default, **given) if isinstance(given, dict) else given

@@ -21,6 +21,11 @@ class Payoffs:
         """The total worth of the decisions."""
         return self._worth(*map(F.col, CELLS))
 
+    def worth_of(self, defaulted: Column, refused: Column) -> Column:
+        """The worth of one decision, from its 0/1 label and prediction."""
+        repaid, granted = 1 - defaulted, 1 - refused
+        return self._worth(repaid * granted, repaid * refused, defaulted * granted, defaulted * refused)
+
     def business_score(self) -> Column:
         """The gain, rescaled so that granting every loan is 0 and never being wrong is 1.
 

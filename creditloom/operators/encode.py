@@ -95,6 +95,14 @@ class Vocabulary:
 
         return F.array_compact(F.array(*map(set_name, self.categories))).cast("array<string>")
 
+    def with_unseen(self, df: DataFrame, name: str) -> DataFrame:
+        """Add an array of the columns, in table order, whose value is neither null nor in the vocabulary."""
+        numbers = {column.lower(): number for number, column in enumerate(self.categories)}
+        known = [column for column in df.columns if column.lower() in numbers]
+        unseen = F.array(*(F.when(F.col(f"_place_{numbers[column.lower()]}") == 0, column) for column in known))
+        listed = F.array_compact(unseen.cast("array<string>"))
+        return self.with_places(df).select(*map(quoted, df.columns), listed.alias(name))
+
     def with_places(self, df: DataFrame) -> DataFrame:
         """Look each text up once, so that every indicator is an integer comparison."""
         return _with_places(df, self.categories)

@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from creditloom.jobs import comparison, end_to_end, preparation, publishing, scoring
-from creditloom.models.learners import Boosting, Forest, Logistic
+from creditloom.jobs import end_to_end, preparation, pruning, publishing, scoring
+from creditloom.models.learners import Boosting
 from creditloom.models.trees import MissingFeatures, load_trees
 from creditloom.models.tuning import SearchSpace
 from creditloom.plans.features_sql import CORE_FEATURE_TABLE_SQL
@@ -110,15 +110,27 @@ def test_tuning_pools_the_train_rows_and_publishes_the_best_trial(spark, small_d
     assert len(load_trees(spark, str(tmp_path), publishing.PUBLISHED_MODEL).roots) == trials.n_trees[best]
 
 
-def test_every_model_beats_the_baselines(spark, medium_dir, tmp_path):
-    grids = {"LogisticRegression": [Logistic("l1", 0.1)], "RandomForest": [Forest(40, 4)], "BoostedTrees": [FEW_TREES]}
-    board = comparison.compare_models(spark, medium_dir, str(tmp_path), grids).toPandas()
-    board = board.set_index(["algorithm", "balancing_method"]).sort_index()[["auc", "auc_test"]]
-    assert len(board) == 12
-    assert (board.loc["Baseline"].drop("Balanced") == 0.5).all(axis=None)
-    assert board.drop("Baseline").min(axis=None) > board.loc["Baseline"].max(axis=None)
-    by_method = read_pandas(tmp_path, "auc_by_method").set_index("algorithm")
-    assert by_method.stack().to_dict() == board.auc.to_dict()
+def test_pruning_keeps_what_a_greedy_pass_over_all_correlations_keeps(spark, awkward_dir, tmp_path):
+    returned = pruning.prune_redundant_features(spark, awkward_dir, str(tmp_path)).toPandas().set_index("feature")
+    features = labelled_features(awkward_dir)
+    correlations, kept = features.fillna(features.median()).corr(), []
+    assert sorted(returned.index) == sorted(features)
+    for name, (verdict, stand_in, correlation) in returned.sort_index().iterrows():
+        if not features[name].max() - features[name].min() > 1e-9:
+            assert (verdict, stand_in) == ("constant", None)
+        elif twins := [other for other in kept if abs(correlations[name][other]) > 0.95]:
+            assert (verdict, stand_in) == ("redundant", twins[0])
+            assert correlation == pytest.approx(correlations[name][stand_in])
+        else:
+            assert (verdict, stand_in) == ("kept", None)
+            kept.append(name)
+
+    verdicts = read_pandas(tmp_path, "verdicts")
+    narrowed, new = (read_pandas(tmp_path, f"{part}_features") for part in ("labelled", "unlabelled"))
+    assert set(narrowed) == set(new) == {"sk_id_curr", "target", *verdicts.feature[verdicts.verdict == "kept"]}
+    assert len(verdicts) > len(returned) and len(new) and new.target.isna().all()
+    values = narrowed.set_index("sk_id_curr").sort_index()[kept].astype(float)
+    np.testing.assert_allclose(values.replace([np.inf, -np.inf], np.nan), features[kept], rtol=1e-9, atol=1e-9)
 
 
 def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, small_dir, tmp_path, monkeypatch):

@@ -7,11 +7,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from creditloom.jobs import publishing, scoring, service
+from creditloom.features.table import MissingColumns
+from creditloom.jobs import model_change, new_applications, publishing, scoring, service
 from creditloom.models.learners import Boosting
+from creditloom.models.trees import MODEL_SCHEMA
 from creditloom.plans import evaluation, explanation
-from creditloom.sources.schemas import APPLICATION
+from creditloom.sources.schemas import APPLICATION, HISTORY_SOURCES
+from creditloom.sources.tables import read_tables, write_table, write_tables
 from creditloom.streaming import requests
 from creditloom.streaming.feeds import Feed
 from tests.helpers import linked_copy, read_pandas, rows_of
@@ -39,6 +43,17 @@ def deliver(medium_dir, tmp_path):
     return add
 
 
+def delivery_of(lines, tables_dir: str, folder) -> str:
+    """The tables with made-up application lines, each given as its day, applicant and gender."""
+    delivery, rest = linked_copy(tables_dir, folder, without="application_lines"), "," * (len(APPLICATION) - 3)
+    rows = [
+        {"line_id": day, "exported_at": datetime(2024, 3, day), "line_text": f"{applicant},,{gender}{rest}"}
+        for day, applicant, gender in lines
+    ]
+    pq.write_table(pa.Table.from_pylist(rows), f"{delivery}/application_lines.parquet")
+    return delivery
+
+
 def test_every_job_gives_the_published_models_risk(spark, medium_dir, published, deliver, tmp_path):
     model, risks = published
     decisions = scoring.score_portfolio(spark, medium_dir, **model).toPandas()
@@ -70,20 +85,72 @@ def test_the_service_resumes_with_its_model_and_refuses_another(spark, medium_di
         service.serve_published_model(spark, feed, medium_dir, folder, medium_dir, "full")
 
 
+def test_a_change_of_model_lists_whom_it_would_decide_otherwise(spark, medium_dir, published, tmp_path):
+    (model, risks), folder = published, str(tmp_path)
+    successor = {f"new_{name}": value for name, value in model.items()}
+    transitions = model_change.assess_model_change(spark, medium_dir, folder, **successor).toPandas()
+    old = scoring.score_portfolio(spark, medium_dir, model_name="basic").toPandas().set_index("sk_id_curr").p_default
+    expected = pd.concat([old, risks], axis=1, join="inner", keys=["old_p_default", "new_p_default"]).sort_index()
+    changed = read_pandas(folder, "changed_decisions").set_index("sk_id_curr")[expected.columns]
+    pd.testing.assert_frame_equal(changed, expected[(expected > 0.5).sum(axis=1) == 1])
+
+    measures = read_pandas(folder, "model_metrics").set_index("model")
+    gains = measures.tn - measures.fp - 10 * measures.fn
+    assert transitions.gain_change.sum() == gains.new - gains.old and set(transitions.new_auc) == {measures.auc.new}
+
+
+def test_new_applications_are_decided_from_the_saved_model_alone(spark, small_dir, tmp_path):
+    trained = new_applications.decide_after_training(spark, small_dir, str(tmp_path), Boosting(8, min_leaf_rows=5))
+    first = trained.toPandas().set_index("sk_id_curr")
+    known, new = (read_pandas(small_dir, f"application_{x}").query("code_gender != 'XNA'") for x in ("train", "test"))
+    texts = new.set_index("sk_id_curr").select_dtypes("object")
+    is_unseen = texts.notna() & ~texts.isin(known.to_dict("list"))
+    assert first.unseen_columns.map(list).to_dict() == {key: list(row.index[row]) for key, row in is_unseen.iterrows()}
+
+    def decide(name: str, sources: dict) -> pd.DataFrame:
+        write_tables(sources, str(tmp_path / name))
+        decided = new_applications.decide_new_applications(spark, str(tmp_path / name), str(tmp_path / "model"))
+        return decided.toPandas().set_index("sk_id_curr")
+
+    # Half of the applications arrive again, one of them with categories that are made up for the test.
+    sources, half = read_tables(spark, small_dir, ["application_test", *HISTORY_SOURCES]), first[::2]
+    odd_one = half.unseen_columns.map(len).idxmin()
+    made_up = {"application_test": ["occupation_type", "flag_own_car"], "pos_cash_balance": ["name_contract_status"]}
+    for name, columns in made_up.items():
+        changes = {column: F.expr(f"if(sk_id_curr = {odd_one}, 'never seen', {column})") for column in columns}
+        sources[name] = sources[name].withColumns(changes).where(F.col("sk_id_curr").isin(half.index.tolist()))
+    second = decide("half", sources)
+    assert list(second.unseen_columns[odd_one]) == ["flag_own_car", "occupation_type"]
+    assert second.flag_own_car[odd_one] == -1 and 0 < second.p_default[odd_one] < 1
+    pd.testing.assert_frame_equal(second.drop(odd_one), half.drop(odd_one))
+
+    for name, column in [("application_test", "ext_source_2"), ("bureau", "credit_type")]:
+        with pytest.raises(MissingColumns, match=column):
+            decide(column, sources | {name: sources[name].drop(column)})
+
+
+def test_a_line_that_shifts_the_codes_of_others_changes_their_decisions(spark, table, small_dir, tmp_path_factory):
+    folder, model_dir = (str(tmp_path_factory.mktemp(name)) for name in ("decisions", "model"))
+    leaves = [(None, None, None, None, None, value, 1) for value in (-1.0, 1.0)]
+    refuses_the_fourth_code = [("code_gender", 2.5, True, 1, 2, None, 2), *leaves]
+    write_table(table([(0, "full", refuses_the_fourth_code)], MODEL_SCHEMA), model_dir, "model_trees")
+
+    def rescore(*lines: tuple[int, object, str]) -> dict:
+        delivery = delivery_of(lines, small_dir, tmp_path_factory.mktemp("delivery"))
+        changes = service.rescore_changed_applications(spark, delivery, folder, model_dir=model_dir)
+        return {row.sk_id_curr: (row.line_id, row.decision) for row in changes.where("outcome != 'same'").collect()}
+
+    assert rescore((1, 8, "third")) == {8: (1, "granted")}
+    assert rescore((2, 7, "earlier")) == {7: (2, "granted"), 8: (1, "refused")}
+
+
 def test_only_newer_lines_change_the_stored_decisions(spark, small_dir, tmp_path_factory, monkeypatch):
     folder = str(tmp_path_factory.mktemp("decisions"))
     known = read_pandas(small_dir, "application_test").query("code_gender != 'XNA'").sk_id_curr.iloc[0]
     labelled = read_pandas(small_dir, "application_train").sk_id_curr[0]
 
     def rescore(*lines: tuple[int, object, str]) -> dict:
-        """Deliver made-up lines, each given as its day, applicant and gender."""
-        delivery = linked_copy(small_dir, tmp_path_factory.mktemp("delivery"), without="application_lines")
-        rest = "," * (len(APPLICATION) - 3)
-        rows = [
-            {"line_id": day, "exported_at": datetime(2024, 3, day), "line_text": f"{applicant},,{gender}{rest}"}
-            for day, applicant, gender in lines
-        ]
-        pq.write_table(pa.Table.from_pylist(rows), f"{delivery}/application_lines.parquet")
+        delivery = delivery_of(lines, small_dir, tmp_path_factory.mktemp("delivery"))
         changes = service.rescore_changed_applications(spark, delivery, folder)
         return dict(changes.where("outcome != 'same'").select("sk_id_curr", "outcome").collect())
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from creditloom.columns import IDS
-from creditloom.operators import profile, quantiles
+from creditloom.operators import profile, quantiles, redundancy, sums
 from creditloom.operators.correlation import correlate_with, correlation_matrix
 from creditloom.operators.density import class_densities, place_on_densities
 from creditloom.operators.quantiles import Distribution
@@ -121,3 +121,27 @@ def test_a_value_off_the_curve_has_height_zero_and_a_missing_curve_none(table):
 def assert_near_rank(values, estimate, fraction, error):
     assert (values < estimate).sum() <= (fraction + error) * len(values) + 1
     assert (values <= estimate).sum() >= (fraction - error) * len(values) - 1
+
+
+def test_sums_of_many_tasks_meet_in_several_steps(spark, monkeypatch):
+    monkeypatch.setattr(sums, "FAN_IN", 3)
+    rows = spark.range(1000, numPartitions=11).where("id >= 200")
+    powers = sums.summed(rows, lambda batch: np.power.outer(batch["id"].to_numpy(), [[0.0, 1.0], [2.0, 3.0]]).sum(0))
+    assert powers.ravel().tolist() == [sum(number**power for number in range(200, 1000)) for power in range(4)]
+
+
+@pytest.mark.parametrize("columns_per_scan", [2, 100])
+def test_only_a_kept_column_stands_in_for_another(spark, monkeypatch, columns_per_scan):
+    monkeypatch.setattr(redundancy, "COLUMNS_PER_SCAN", columns_per_scan)
+    a, noise = np.random.default_rng(0).normal(size=(2, 501))
+    columns = {"a": a + 1e9, "near_a": a + 0.25 * noise, "near_that": a + 0.5 * noise, "flat": 1 + 1e-12 * a}
+    columns |= {"void": np.where(a > 0, inf, nan), "mirror": np.where(a == np.median(a), -inf, -a)}
+    rows = spark.createDataFrame(pd.DataFrame(columns)).repartition(3).checkpoint()
+    assert redundancy.judge_columns(rows, list(columns)) == [
+        ("a", "kept", None, None),
+        ("near_a", "redundant", "a", pytest.approx(np.corrcoef(a, columns["near_a"])[0, 1])),
+        ("near_that", "kept", None, None),
+        ("flat", "constant", None, None),
+        ("void", "constant", None, None),
+        ("mirror", "redundant", "a", pytest.approx(-1)),
+    ]
