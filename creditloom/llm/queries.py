@@ -1,4 +1,4 @@
-"""Each corpus operator applied, with its production settings, to the whole ``documents`` table of a folder."""
+"""Each corpus operator applied, with production settings, to a folder's whole ``documents`` or ``conversations``."""
 
 import os
 
@@ -11,12 +11,15 @@ from creditloom.llm.line_dedup import without_repeated_runs
 from creditloom.llm.pii import train_span_model, with_personal_data
 from creditloom.llm.pii_candidates import KINDS
 from creditloom.llm.pii_examples import made_up_examples
+from creditloom.llm.prefix_trie import PrefixTrie, prefix_trie, with_ending_digests
 from creditloom.llm.quality_classifier import train_quality_model, with_quality
 from creditloom.llm.quality_rules import judge_by_rules
 from creditloom.llm.sentence_pieces import with_piece_ids
+from creditloom.llm.spelling_variants import group_spellings, word_occurrences
 from creditloom.llm.substring_dedup import without_repeated_passages
 from creditloom.llm.token_counts import with_token_counts
 from creditloom.llm.token_files import read_token_files, write_token_files
+from creditloom.llm.toxicity import score_corpus
 from creditloom.sources.tables import read_table
 from creditloom.workspace import output_folder
 
@@ -24,6 +27,7 @@ PIECE_MODEL, WORD_TOKENIZER, BYTE_TOKENIZER = "piece_bpe_32k.model", "word_bpe_4
 END_ID = 2
 CONTEXT_TOKENS = 512
 MIN_WORDS = 50
+TOXIC_SCORE = 0.7
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -113,3 +117,28 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its class and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
     return similarity_classes(read_table(spark, input_dir, "documents").select("doc_id", "text"))
+
+
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per repeated word of seven letters or more: its near words, and the frequent one that it may stand for."""
+    return group_spellings(word_occurrences(read_table(spark, input_dir, "documents")))
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The :func:`trie_report` of the conversations."""
+    return trie_report(prefix_trie(read_table(spark, input_dir, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Per beginning of a conversation: how many share it, how they branch, what that saves, and who ends there."""
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return with_ending_digests(trie).select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, and the verdict. A third of ``labels`` is held out to judge those by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
+    _, scored = score_corpus(docs, labels.where(~held_out))
+    predicted = (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)

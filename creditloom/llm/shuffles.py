@@ -16,21 +16,21 @@ def with_group(rows: DataFrame, key: str, place: Column, amount: Column | None =
     The rows of a key are salted by their place over all partitions, and only one subtotal per salt meets in a
     task. The rows are read twice, so they should be stored or cheap to compute.
     """
-    salted = _salted(rows, place)
-    subtotals = salted.groupBy(key, "salt").agg(
+    dealt = salted(rows, place)
+    subtotals = dealt.groupBy(key, "salt").agg(
         F.min(place).alias("first"), F.sum(F.lit(1) if amount is None else amount).alias("total")
     )
     group = Window.partitionBy(key)
     totals = subtotals.select(
         key, "salt", F.min("first").over(group).alias("group_first"), F.sum("total").over(group).alias("group_total")
     )
-    return salted.join(totals.where(F.col("group_total") >= min_total), [key, "salt"]).drop("salt")
+    return dealt.join(totals.where(F.col("group_total") >= min_total), [key, "salt"]).drop("salt")
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, place: Column) -> DataFrame:
     """Join rows whose keys are all hot to a table with one row per key, which is repeated for every salt."""
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), _n_salts(rows) - 1))
-    return _salted(rows, place).join(per_key.withColumn("salt", every_salt), [key, "salt"]).drop("salt")
+    return salted(rows, place).join(per_key.withColumn("salt", every_salt), [key, "salt"]).drop("salt")
 
 
 def settled(df: DataFrame, name: str) -> DataFrame:
@@ -47,7 +47,8 @@ def settled(df: DataFrame, name: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, earlier)
 
 
-def _salted(rows: DataFrame, place: Column) -> DataFrame:
+def salted(rows: DataFrame, place: Column) -> DataFrame:
+    """Add a ``salt`` that deals the rows, by their place, over as many values as a shuffle has partitions."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(place), _n_salts(rows)))
 
 

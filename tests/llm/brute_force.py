@@ -1,5 +1,6 @@
 """Plain Python versions of the corpus operators, written straight from their definitions."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
@@ -104,3 +105,46 @@ def similarity_classes(texts: Texts, width: int = 5, threshold: float = 0.8) ->
                 classes[doc_id] = first
                 pending += links[doc_id]
     return [(doc_id, classes[doc_id], len(links[doc_id])) for doc_id in sorted(texts)]
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", re.sub("[A-Z]+", lambda capitals: capitals[0].lower(), text or ""))
+
+
+def spelling_groups(occurrences: Sequence[str], min_letters: int = 7, dominance: int = 10) -> list[tuple]:
+    """Each word's form, root, count, number of near words and its form's count, by trying every edit of it."""
+    counts = {word: n for word, n in Counter(occurrences).items() if n >= 2 and len(word) >= min_letters}
+    alphabet, near, forms = {"", *"".join(counts)}, {}, {}
+    for word in counts:
+        places = range(len(word) + 1)
+        edits = {word[:at] + letter + word[at + gone :] for at in places for letter in alphabet for gone in (0, 1)}
+        near[word] = sorted((edits & counts.keys()) - {word}, key=lambda other: (-counts[other], other))
+        if near[word] and counts[near[word][0]] >= dominance * counts[word]:
+            forms[word] = near[word][0]
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), counts[word], len(near[word]), counts.get(forms.get(word)))
+        for word in sorted(counts)
+    ]
+
+
+def trie_nodes(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[tuple]:
+    """The report on every beginning of the conversations, each of which is its roles and texts in order."""
+    members, n_children, n_leaves, saved, rows = defaultdict(list), Counter(), Counter(), Counter(), []
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for path in sorted(members, key=len, reverse=True):
+        own, parent = members[path], path[:-1]
+        n_leaves[path] += not n_children[path]
+        saved[path] += (len(own) - 1) * len(words_of(path[-1][1])) if path else 0
+        ends = ",".join(str(conv_id) for conv_id in own if len(conversations[conv_id]) == len(path))
+        counts = len(own), n_children[path], n_leaves[path], saved[path], hashlib.sha256(ends.encode()).hexdigest()
+        rows.append((own[0], len(path), members[parent][0] if path else None, *counts))
+        n_children[parent] += 1
+        n_leaves[parent] += n_leaves[path]
+        saved[parent] += saved[path]
+    return sorted(rows)

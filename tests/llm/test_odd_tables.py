@@ -18,6 +18,7 @@ from creditloom.llm.sentence_pieces import with_piece_ids
 from creditloom.llm.substring_dedup import without_repeated_passages
 from creditloom.llm.token_counts import with_token_counts
 from creditloom.llm.token_files import read_token_files, write_token_files
+from creditloom.llm.toxicity import score_corpus
 from creditloom.sources.tables import read_table
 from tests.helpers import rows_of
 from tests.llm.corpora import prose
@@ -43,6 +44,7 @@ EXPECTED_IDS = {
     "quality classifier": EVERY_ROW,
     "quality rules": EVERY_ROW,
     "token counts": EVERY_ROW,
+    "toxicity": EVERY_ROW,
     "token files": EVERY_ID,
     "repeated runs": EVERY_ID,
     "repeated passages": EVERY_ID,
@@ -71,6 +73,7 @@ def operators(spark, small_dir, span_model, tmp_path):
         "quality classifier": lambda docs: with_quality(docs, train_quality_model(docs, labels)),
         "quality rules": judge_by_rules,
         "token counts": lambda docs: with_token_counts(docs, queries.tokenizer_file(queries.BYTE_TOKENIZER)),
+        "toxicity": lambda docs: score_corpus(docs, labels)[1],
         "token files": through_files,
         "repeated runs": without_repeated_runs,
         "repeated passages": without_repeated_passages,
