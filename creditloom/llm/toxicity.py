@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from creditloom.columns import LABEL
 from creditloom.functions.matrices import to_arrays, to_matrix
 from creditloom.llm.batches import Columns, with_computed
-from creditloom.llm.documents import whole_text
+from creditloom.llm.documents import ids_and_texts, whole_text, with_findings
 from creditloom.llm.label_model import LabelModel
 from creditloom.llm.shuffles import settled
 from creditloom.llm.toxicity_voters import Voters, learn_voters
 from creditloom.models.examples import Examples
 from creditloom.models.learners import LinearModel, Logistic
 from creditloom.models.newton import descend
+from creditloom.operators.joins import key_filter
 from creditloom.operators.preprocess import FEATURES
 from creditloom.operators.sampling import WEIGHT
 
@@ -55,10 +56,12 @@ def score_corpus(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS)
     ignored, and a document with several is toxic if any says so. Repeated rows and null ids are scored like any other.
     ``max_terms`` bounds the words, and the stems, that the model may learn.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    known = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("is_toxic")).dropna()
-    known = settled(known, "toxicity-labels")
-    voters = learn_voters(texts.join(known, "doc_id").drop("doc_id"), max_terms)
+    texts = ids_and_texts(docs)
+    per_document = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = settled(per_document.agg(F.max(F.col("toxic") == 1).alias("is_toxic")).dropna(), "toxicity-labels")
+    # Unlabelled texts are dropped at the scan, so only the labelled ones are shuffled to their labels.
+    labelled = key_filter(known, "doc_id")(texts).join(known.hint("shuffle_hash"), "doc_id")
+    voters = learn_voters(labelled.drop("doc_id"), max_terms)
 
     def describe(rows: pa.RecordBatch) -> Columns:
         return dict(zip(("votes", FEATURES), map(to_arrays, voters.describe(rows["text"]))))
@@ -67,7 +70,7 @@ def score_corpus(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS)
         return {"toxicity": model.scores(to_matrix(rows[FEATURES], len(voters.feature_names)))}
 
     described = with_computed(texts, describe, ["text"], f"votes array<tinyint>, {FEATURES} array<float>").drop("text")
-    described = settled(described.join(known, "doc_id", "left"), "toxicity-votes")
+    described = settled(with_findings(described, known), "toxicity-votes")
     label_model = _fit_label_model(described, len(voters.names))
     model = ToxicityModel(voters, label_model, _fit_classifier(described, voters, label_model))
     return model, with_computed(described, score, [FEATURES], "toxicity double").select("doc_id", "toxicity")
