@@ -2,15 +2,14 @@
 
 The question and the answer of each item are indexed apart, with BM25 weights. Every passage of every document is a
 query, which retrieves each part that scores as much as its faintest leak would. Its item is then verified: enough of
-the question or of the answer must stand in the passage word for word. So retrieval only saves work, and loses
-nothing that verification accepts. Case and punctuation are ignored throughout.
+the question or of the answer must stand there word for word, within a span that the item's own length sets. So
+retrieval only saves work, and no verdict depends on other items. Case and punctuation are ignored throughout.
 
 The index goes to the documents, so no text is shuffled for the search. A large benchmark is split into several
 indexes of bounded size, with one pass over the documents for each.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -23,6 +22,7 @@ from creditloom.functions.matrices import to_arrays
 from creditloom.llm.batches import Columns, computed_rows, owners, places_in, sorted_distinct, unpacked, with_computed
 from creditloom.llm.block_max_wand import InvertedIndex
 from creditloom.llm.documents import identified, ids_and_texts, whole_text, with_findings
+from creditloom.llm.leak_rule import LeakTest
 from creditloom.llm.shuffles import settled, with_group
 from creditloom.llm.words import Chunks, hashed, window_hashes
 from creditloom.sources.tables import local_table
@@ -32,25 +32,9 @@ K1, B = 1.2, 0.75
 
 _LEAK_FIELDS = ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
 _LEAK_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-_MIN_STRIDE = 32
 _ROUNDING = 1e-9
 
 
-@dataclass(frozen=True)
-class LeakTest:
-    """When an item counts as leaked.
-
-    A word of the item is covered if it lies in ``gram_words`` consecutive words that a passage has too. At least
-    ``min_overlap`` of the question or of the answer must be covered, and ``min_words`` words in all, or else the
-    whole item. ``index_words`` is the number of benchmark words per index, and does not change what is found.
-    """
-
-    gram_words: int = 4
-    min_overlap: float = 0.6
-    min_words: int = 10
-    index_words: int = 1_000_000
-
-
 def as_questions(benchmark: DataFrame) -> DataFrame:
     """For items that are one ``text``: its last sentence or line as the ``answer``, and the rest as the ``question``.
 
@@ -64,11 +48,14 @@ def as_questions(benchmark: DataFrame) -> DataFrame:
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:
-    """Add ``leaks``: the items found in each document, each with the score and the overlaps of its best passage.
+    """Add ``leaks``: the items found in each document, each with the score and the overlaps of its best span.
+
+    The best span is the one that covers most words of the item, and the earliest on a tie. Its score is the share of
+    the item's BM25 weight that it covers.
 
     Items are rows of ``item_id``, ``question`` and ``answer``. Null texts are empty, repeated items count once, and
-    an item shorter than ``gram_words`` matches nothing. A part without words has a null overlap. Documents without
-    an id are left out and those that share one count once. The score is a share of the whole item's own BM25 score.
+    an item without words matches nothing. A part without words has a null overlap. Documents without an id are left
+    out and those that share one count once.
     """
     docs = identified(docs)
     found = F.array_sort(F.collect_list(F.struct(*_LEAK_FIELDS[1:]))).alias("leaks")
@@ -83,8 +70,8 @@ def without_leaks(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest()
 
 
 def _leaks(docs: DataFrame, items: DataFrame, test: LeakTest) -> DataFrame:
-    items = settled(_analysed(items).where(F.size("words") >= test.gram_words), "benchmark-items")
-    n_items, n_words, longest = items.agg(F.count("*"), F.sum(F.size("words")), F.max(F.size("words"))).first()
+    items = settled(_analysed(items).where(F.size("words") > 0), "benchmark-items")
+    n_items, n_words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
     found = [local_table(docs.sparkSession, [], _LEAK_SCHEMA)]
     if n_items:
         weighted = settled(items.join(_weights(items, n_items, n_words / n_items), "item"), "benchmark-weights")
@@ -92,7 +79,7 @@ def _leaks(docs: DataFrame, items: DataFrame, test: LeakTest) -> DataFrame:
         for number in range(n_indexes):
             share = weighted.where(F.pmod("item", F.lit(n_indexes)) == number).toArrow()
             if share.num_rows:
-                search = _Search(share.sort_by("item"), max(longest, _MIN_STRIDE), test)
+                search = _Search(share.sort_by("item"), test)
                 found.append(settled(computed_rows(ids_and_texts(docs), search.leaks, _LEAK_SCHEMA), "leaks"))
     return reduce(DataFrame.union, found)
 
@@ -135,26 +122,34 @@ def _weights(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
 class _Search:
     """One index with the words of its items.
 
-    A passage is two strides long and begins at every stride. No item is longer than a stride, so a leaked one lies
-    whole in some passage. Entry ``2 * item`` of the index is an item's question, and the next one its answer.
+    A passage is two strides long and begins at every stride. No item's span is longer than a stride, so each span
+    lies whole in some passage. Entry ``2 * item`` of the index is an item's question, and the next one its answer.
     """
 
-    def __init__(self, items: pa.Table, stride: int, test: LeakTest) -> None:
-        self._stride, self._test = stride, test
+    def __init__(self, items: pa.Table, test: LeakTest) -> None:
+        self._test = test
         self._item_ids, self._n_question = items["item_id"].to_pylist(), items["n_question"].to_numpy()
         postings = items["postings"].combine_chunks()
         hashes, weights = (field.to_numpy() for field in postings.flatten().flatten())
         self._vocabulary, terms = np.unique(hashes, return_inverse=True)
         words, self._word_starts = unpacked(items["words"].combine_chunks())
         self._words = np.searchsorted(self._vocabulary, words)
-        self._grams = sorted_distinct(self._gram_hashes(self._words))
+        self._stride = test.span(np.diff(self._word_starts).max()) + test.gram_words
 
         holders = owners(np.diff(self._word_starts))
         keys = postings.value_parent_indices().to_numpy() * len(self._vocabulary) + terms
         order = keys.argsort()
         self._weights = weights[order][places_in(keys[order], holders * len(self._vocabulary) + self._words)]
         is_answer = np.arange(len(words)) - self._word_starts[holders] >= self._n_question[holders]
-        self._index = self._indexed(2 * holders + is_answer)
+        entries = 2 * holders + is_answer
+
+        # A short part decides only together with all the rest of its item, so it needs no entry beside a longer one.
+        sizes = np.bincount(entries, minlength=2 * len(items)).reshape(-1, 2)
+        is_indexed = ((sizes >= test.gram_words) | (sizes == sizes.max(axis=1, keepdims=True))).ravel()[entries]
+        entries, words = entries[is_indexed], self._words[is_indexed]
+        self._index = self._indexed(entries, words, self._weights[is_indexed])
+        widths = np.minimum(sizes, test.gram_words).ravel()[entries]
+        self._grams = {width: _distinct_grams(words, entries, widths == width, width) for width in np.unique(widths)}
 
     def leaks(self, rows: pa.RecordBatch) -> Columns:
         """A row for each document and item that has leaked into it."""
@@ -165,31 +160,29 @@ class _Search:
 
         best = {}
         for row, passage, item in self._retrieve(terms, offsets):
-            covered = self._covered(item, passage.tolist())
-            overlaps = [part.mean() if part.size else None for part in np.split(covered, [self._n_question[item]])]
-            is_long_enough = covered.sum() >= min(self._test.min_words, covered.size)
-            if is_long_enough and max(overlap or 0 for overlap in overlaps) >= self._test.min_overlap:
-                evidence = (covered.sum(), self._score(item, passage), *overlaps)
-                best[row, item] = max(best.get((row, item), evidence), evidence)
+            parts = np.split(self._words[slice(*self._word_starts[item : item + 2])], [self._n_question[item]])
+            covered = self._test.leaked_words([part.tolist() for part in parts], passage.tolist())
+            if covered.sum() > np.sum(best.get((row, item), 0)):
+                best[row, item] = covered
         doc_ids = rows["doc_id"].to_numpy()
-        leaks = [(doc_ids[row], self._item_ids[item], *evidence[1:]) for (row, item), evidence in best.items()]
+        leaks = [(doc_ids[row], self._item_ids[item], *self._evidence(item, own)) for (row, item), own in best.items()]
         return {name: [leak[place] for leak in leaks] for place, name in enumerate(_LEAK_FIELDS)}
 
-    def _indexed(self, entries: np.ndarray) -> InvertedIndex:
+    def _indexed(self, entries: np.ndarray, words: np.ndarray, weights: np.ndarray) -> InvertedIndex:
         """Index each word under its entry, with weights scaled so that any leak of the entry scores 1 or more.
 
         The uses of a term share its weight. No leak scores less than the lightest ``min_overlap`` of the uses.
         """
-        keys = entries * len(self._vocabulary) + self._words
+        keys = entries * len(self._vocabulary) + words
         _, firsts, posting, n_uses = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        shares, sizes = self._weights / n_uses[posting], np.bincount(entries)
+        shares, sizes = weights / n_uses[posting], np.bincount(entries)
         n_needed = np.maximum(np.ceil(self._test.min_overlap * sizes - _ROUNDING), 1)
         is_needed = np.arange(len(entries)) < (sizes.cumsum() - sizes + n_needed)[entries]
         least = np.bincount(entries, shares[np.lexsort((shares, entries))] * is_needed)
-        return InvertedIndex(self._words[firsts], entries[firsts], self._weights[firsts] / least[entries[firsts]])
+        return InvertedIndex(words[firsts], entries[firsts], weights[firsts] / least[entries[firsts]])
 
     def _retrieve(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
-        """The row, the passage's terms and the item of every hit. A term of -1 is in no item."""
+        """The row, the passage's terms and the item of every hit, in text order. A term of -1 is in no item."""
         lengths = np.diff(offsets)
         n_passages = np.maximum(-(-lengths // self._stride) - 1, 1)
         first_passage = n_passages.cumsum() - n_passages
@@ -201,32 +194,28 @@ class _Search:
 
         row_of = owners(n_passages)
         hits = self._index.search(*np.divmod(pairs, self._index.n_terms), 1 - _ROUNDING)
-        for passage, item in {(passage, entry // 2) for passage, entry, _ in hits}:
+        for passage, item in sorted({(passage, entry // 2) for passage, entry, _ in hits}):
             row = row_of[passage]
             start = offsets[row] + (passage - first_passage[row]) * self._stride
             yield row, terms[start : min(start + 2 * self._stride, offsets[row + 1])], item
 
     def _in_shared_grams(self, terms: np.ndarray) -> np.ndarray:
         """The places of the terms that lie in an n-gram of the benchmark. No other can cover a word of an item."""
-        is_shared = pc.is_in(pa.array(self._gram_hashes(terms)), pa.array(self._grams))
-        starts = np.flatnonzero(is_shared.to_numpy(zero_copy_only=False))
-        return sorted_distinct(np.add.outer(starts, np.arange(self._test.gram_words)).ravel())
+        places = []
+        for width, grams in self._grams.items():
+            is_shared = pc.is_in(window_hashes(to_arrays(terms.astype(np.uint64)[None]), width).flatten(), grams)
+            places.append(np.add.outer(np.flatnonzero(np.asarray(is_shared)), np.arange(width)).ravel())
+        return sorted_distinct(np.concatenate(places))
+
+    def _evidence(self, item: int, covered: np.ndarray) -> list[float | None]:
+        """The share of the item's weight that lies on covered terms, and the covered share of each part."""
+        own = slice(*self._word_starts[item : item + 2])
+        _, firsts = np.unique(self._words[own][covered], return_index=True)
+        overlaps = (part.mean() if part.size else None for part in np.split(covered, [self._n_question[item]]))
+        return [self._weights[own][covered][firsts].sum(), *overlaps]
 
-    def _gram_hashes(self, terms: np.ndarray) -> np.ndarray:
-        return unpacked(window_hashes(to_arrays(terms.astype(np.uint64)[None]), self._test.gram_words))[0]
 
-    def _score(self, item: int, passage: np.ndarray) -> float:
-        """The share of the item's weight that lies on terms of the passage."""
-        own = slice(*self._word_starts[item : item + 2])
-        terms, firsts = np.unique(self._words[own], return_index=True)
-        return self._weights[own][firsts] @ np.isin(terms, passage)
-
-    def _covered(self, item: int, passage: Sequence[int]) -> np.ndarray:
-        """For each word of the item, whether it lies in an n-gram that the passage has too."""
-        words = self._words[self._word_starts[item] : self._word_starts[item + 1]].tolist()
-        width, covered = self._test.gram_words, np.zeros(len(words), bool)
-        present = set(zip(*(passage[step:] for step in range(width))))
-        for start, gram in enumerate(zip(*(words[step:] for step in range(width)))):
-            if gram in present:
-                covered[start : start + width] = True
-        return covered
+def _distinct_grams(words: np.ndarray, entries: np.ndarray, is_chosen: np.ndarray, width: int) -> pa.Array:
+    """The hashes of the n-grams of the chosen words that lie within one entry."""
+    parts = to_arrays(words[is_chosen].astype(np.uint64), np.bincount(entries[is_chosen]))
+    return window_hashes(parts, width).flatten().unique()

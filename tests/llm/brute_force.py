@@ -3,7 +3,9 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
 
 Texts = Mapping[int, str | None]
 
@@ -148,3 +150,57 @@ def trie_nodes(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[t
         n_leaves[parent] += n_leaves[path]
         saved[parent] += saved[path]
     return sorted(rows)
+
+
+def leak_overlaps(text: str, question: str, answer: str) -> list[float | None] | None:
+    """The overlaps of the earliest span that covers most of a leaked item, by trying every span of the text."""
+    words, parts, best = text.split(), [question.split(), answer.split()], None
+    n_words = sum(map(len, parts))
+    for first in range(len(words)):
+        covered = []
+        for part in parts:
+            width = min(4, len(part))
+            grams = set(windows(words[first : first + 2 * n_words + 16 + width - 1], width))
+            starts = [start for start, gram in enumerate(windows(part, width)) if gram in grams]
+            covered.append(len({start + step for start in starts for step in range(width)}))
+        has_part = any(len(part) >= 4 and own / len(part) >= 0.6 for own, part in zip(covered, parts))
+        if (sum(covered) == n_words or (sum(covered) >= 10 and has_part)) and sum(covered) > sum(best or []):
+            best = covered
+    return best and [own / len(part) if part else None for own, part in zip(best, parts)]
+
+
+def co_training(views: Mapping[str, np.ndarray], labels: np.ndarray, exchanges: int, confidence: float) -> np.ndarray:
+    """Each row's probability from two views that teach each other. A label that is not known is NaN."""
+
+    def chance(log_odds: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-log_odds))
+
+    def fit(rows: np.ndarray, outcomes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        def design(some: np.ndarray) -> np.ndarray:
+            return np.column_stack([some - rows.mean(axis=0, dtype=float), np.ones(len(some))])
+
+        x, weights = design(rows), np.zeros(design(rows).shape[1])
+        for _ in range(200):
+            p = chance(x @ weights)
+            curvature = (x.T * p * (1 - p)) @ x + 0.3 * np.eye(len(weights))
+            weights += 0.2 * np.linalg.solve(curvature, x.T @ (outcomes - p) - 0.3 * weights)
+        return lambda some: design(some) @ weights
+
+    is_known = ~np.isnan(labels)
+    fold = np.where(is_known, (is_known.cumsum() - 1) % 3, -1)
+    taught, is_taken = {name: labels.copy() for name in views}, is_known.copy()
+    for _ in range(exchanges + 1):
+        margins, held_out = {}, []
+        for name, rows in views.items():
+            used = [~np.isnan(taught[name]) & (fold != left_out) for left_out in range(4)]
+            *by_fold, whole = (fit(rows[chosen], taught[name][chosen])(rows) for chosen in used)
+            unseen = np.choose(fold[is_known], [own[is_known] for own in by_fold])
+            calibrated = fit(unseen, labels[is_known])
+            margins[name] = calibrated(whole)
+            held_out.append(calibrated(unseen))
+        is_new = ~is_taken
+        for teacher, pupil in zip(views, reversed(views)):
+            is_sure = is_new & (chance(np.abs(margins[teacher])) >= confidence)
+            taught[pupil][is_sure] = margins[teacher][is_sure] > 0
+            is_taken |= is_sure
+    return chance(fit(np.column_stack(held_out), labels[is_known])(np.column_stack(list(margins.values()))))

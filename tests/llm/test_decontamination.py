@@ -1,12 +1,16 @@
 """Retrieval against scoring every item, and benchmark items planted in made-up documents."""
 
+import random
+
 import numpy as np
 import pytest
 
 from creditloom.llm import block_max_wand, queries
 from creditloom.llm.block_max_wand import InvertedIndex
-from creditloom.llm.decontamination import LeakTest, as_questions, with_leaks, without_leaks
+from creditloom.llm.decontamination import as_questions, with_leaks, without_leaks
+from creditloom.llm.leak_rule import LeakTest
 from tests.helpers import rows_of
+from tests.llm import brute_force
 from tests.llm.corpora import edited, prose
 
 ITEMS = "item_id long, question string, answer string"
@@ -37,8 +41,8 @@ def test_altered_copies_leak_but_scattered_words_do_not(corpus, table, index_wor
     others = [(number, prose(20, number), None) for number in range(10, 15)]
     items = table([(5, QUESTION, ANSWER)] * 2 + [(None, None, None), (6, "yes", ""), *others], ITEMS)
     leaked = [QUESTION.upper().replace(" ", ",\n") + f"? {ANSWER}!", f"{edited(QUESTION, 2, 0)} {ANSWER}", QUESTION]
-    clean = [" ".join(reversed(f"{QUESTION} {ANSWER}".split())), ANSWER, "yes", prose(500, 9), None]
-    docs = corpus([*leaked, prose(20, 12), *clean])
+    clean = [" ".join(reversed(f"{QUESTION} {ANSWER}".split())), ANSWER, "yesterday", prose(500, 9), None]
+    docs = corpus([*leaked, "Yes.", prose(20, 12), *clean])
     assert [row[1] for row in rows_of(without_leaks(docs, items, LeakTest(index_words=index_words)))] == clean
 
 
@@ -64,6 +68,32 @@ def test_just_enough_of_a_part_leaks_though_its_words_weigh_little(corpus, table
     assert [[(leak.item_id, leak.question_overlap) for leak in row[2]] for row in found] == [[(1, 0.6)], []]
 
 
+def test_short_items_leak_when_they_are_quoted_whole(corpus, table):
+    question = "What is the capital city of Burkina Faso?"
+    items = table([(1, question, "Ouagadougou"), (2, "veni vidi vici", None), (3, "Seven squared?", "49")], ITEMS)
+    texts = {f"Q: {question} Answer: Ouagadougou": [1], "He said veni, vidi, vici.": [2], "seven squared is 49": [3]}
+    texts |= dict.fromkeys([question, "Ouagadougou", "veni vidi", f"{question} {prose(40, 0)} Ouagadougou"], [])
+    found = rows_of(with_leaks(corpus(list(texts)), items))
+    assert [[leak.item_id for leak in row[2]] for row in found] == list(texts.values())
+
+
+@pytest.mark.parametrize("unrelated_words", [0, 900])
+def test_every_document_and_item_get_the_overlaps_of_their_best_span(corpus, table, unrelated_words):
+    chance = random.Random(0)
+    items = [(key, prose(chance.randint(1, 24), key, 60), prose(key % 8, -key, 60)) for key in range(1, 25)]
+
+    def patchwork(seed: int) -> str:
+        words = " ".join(chance.choice(items)[1:]).split()
+        pieces = [words[chance.choice([0, chance.randrange(len(words))]) :][: chance.randint(3, 20)] for _ in range(4)]
+        return " ".join(f"{' '.join(piece)} {prose(chance.choice([0, 3, 40]), seed, 90)}" for piece in pieces)
+
+    texts = list(map(patchwork, range(60)))
+    found = with_leaks(corpus(texts), table([*items, (99, prose(unrelated_words, 99), None)], ITEMS))
+    for (_, _, leaks), text in zip(rows_of(found), texts, strict=True):
+        expected = {key: brute_force.leak_overlaps(text, *parts) for key, *parts in items}
+        assert {leak.item_id: list(leak[2:]) for leak in leaks} == {key: own for key, own in expected.items() if own}
+
+
 def test_an_empty_benchmark_leaks_nowhere(corpus, table):
     assert rows_of(with_leaks(corpus([QUESTION]), table([], ITEMS))) == [(0, QUESTION, [])]
 
