@@ -1,9 +1,12 @@
-"""Deleting runs of lines that occurred earlier in the corpus, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+"""Deleting lines that occurred earlier in the corpus, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-The least line hash in each window of ``run_lines`` lines is a fingerprint. Equal windows pick the same line, so no
-repeated run escapes. Positions are joined on their fingerprint, and matches are extended backwards and forwards to
-whole windows. All positions of a fingerprint are extended together, so a line that a third of the corpus shares
-never leads to pairs. By default a window is one line, so every line is a fingerprint. Everything is built-in SQL.
+The least line hash in each window of lines is a fingerprint. Equal windows pick the same line, so no repeated run of
+that length escapes. Positions are joined on their fingerprint, and matches are extended backwards and forwards to
+whole windows, which overlap to cover the whole run. All positions of a fingerprint are extended together, so a line
+that a third of the corpus shares never leads to pairs.
+
+Winnowing promises nothing about shorter repeats, so the lines outside repeated runs are then compared one by one.
+Lines count as equal by hashes of 128 bits. Everything is built-in SQL.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,18 +16,21 @@ from creditloom.llm.documents import identified, whole_text, with_findings
 from creditloom.llm.expressions import let, places
 from creditloom.llm.shuffles import settled, with_group
 
+WINDOW_LINES = 4
+
 _PADDING = " \t\x0b\x0c\r"
 
 
 def without_repeated_runs(docs: DataFrame, run_lines: int = 1, close_gaps: bool = False) -> DataFrame:
     """Delete from ``text`` every run of ``run_lines`` or more lines that also begins earlier.
 
-    By default that is every repeated line, however long or short it is and whatever stands around it.
+    By default that is every repeated line, however long or short it is and whatever stands around it: runs are
+    winnowed with a window of ``WINDOW_LINES``, and shorter repeats caught after them. Any other length is the window.
 
     Earlier means in a document with a smaller id, or higher up in the same one. Runs are judged on the input.
-    Lines are compared without their outer white space, and blank lines are skipped; those inside a deleted window go
-    with it, and with ``close_gaps`` so do all that only separate two deleted lines. ``deleted_lines`` lists the
-    numbers, from 0, of the lines that went.
+    Lines are compared without their outer white space, and blank lines are skipped; those among ``run_lines`` deleted
+    ones go with them, and with ``close_gaps`` so do all that only separate two deleted lines. ``deleted_lines`` lists
+    the numbers, from 0, of the lines that went.
 
     Every document stays, even if nothing is left of it; a null text comes back empty. Rows without an id are left
     out and rows that share one count once.
@@ -32,58 +38,92 @@ def without_repeated_runs(docs: DataFrame, run_lines: int = 1, close_gaps: bool
     if run_lines < 1:
         raise ValueError("A run has at least one line.")
     docs = identified(docs)
-    fingerprints = settled(_fingerprints(docs, run_lines), "line-fingerprints")
-    matches = with_group(fingerprints, "fingerprint", F.col("doc_id"), min_total=2)
-    runs = settled(_extended(matches, run_lines), "line-runs")
-
-    place = F.struct("doc_id", "first_line")
-    later = with_group(runs, "run", place, min_total=2).where(place > F.col("group_first"))
-    numbers = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line")))))
-    marked = with_findings(docs, later.groupBy("doc_id").agg(numbers.alias("deleted_lines")))
+    lines = settled(hashed_lines(docs), "line-hashes")
+    if run_lines == 1:
+        in_runs = settled(_per_document(repeated_windows(lines, WINDOW_LINES)), "repeated-runs")
+        repeats = in_runs.union(_shorter_repeats(lines, in_runs))
+    else:
+        with_blanks = F.sequence(F.array_min("numbers"), F.array_max("numbers"))
+        repeats = repeated_windows(lines, run_lines).withColumn("numbers", with_blanks)
+    marked = with_findings(docs, _per_document(repeats).withColumnRenamed("numbers", "deleted_lines"))
     if close_gaps:
         marked = marked.withColumn("deleted_lines", let(F.split(whole_text(), "\n"), _with_gaps))
 
-    def rest_of(lines: Column) -> Column:
-        kept = F.array_except(places(F.size(lines)), "deleted_lines")
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    def rest_of(own: Column) -> Column:
+        kept = F.array_except(places(F.size(own)), "deleted_lines")
+        return F.array_join(F.transform(kept, lambda number: own[number]), "\n")
 
     text = F.when(F.isnull("deleted_lines"), whole_text()).otherwise(let(F.split(whole_text(), "\n"), rest_of))
     return marked.withColumns({"text": text, "deleted_lines": F.coalesce("deleted_lines", F.array())})
 
 
-def _fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
-    """A row per line that some window picks, with the lines ``around`` it and its place ``at`` among those."""
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``lines``: the ``hash``, ``check`` and ``number`` of each. A blank one is null."""
+
+    def describe(content: Column, number: Column) -> Column:
+        halves = F.xxhash64(content).alias("hash"), F.xxhash64(F.lit("check"), content).alias("check")
+        return F.when(content != "", F.struct(*halves, number.alias("number")))
 
-    def describe(line: Column, number: Column) -> Column:
-        content = _content(line)
-        return F.when(content != "", F.struct(F.xxhash64(content).alias("hash"), number.alias("number")))
+    contents = F.transform(F.split(whole_text(), "\n"), _content)
+    return docs.select("doc_id", F.transform(contents, describe).alias("lines"))
+
+
+def fingerprints(hashed: DataFrame, window_lines: int) -> DataFrame:
+    """A row per line that some window picks, with the lines ``around`` it and its place ``at`` among those."""
 
     def winnow(lines: Column) -> Column:
         def pick(start: Column) -> Column:
-            return start + _place_of_least(F.slice(lines, start + 1, run_lines)["hash"])
+            return start + _place_of_least(F.slice(lines, start + 1, window_lines)["hash"])
 
         def with_context(picked: Column) -> Column:
-            at = F.least(picked, F.lit(run_lines - 1))
-            around = F.slice(lines, picked - at + 1, at + run_lines)
+            at = F.least(picked, F.lit(window_lines - 1))
+            around = F.slice(lines, picked - at + 1, at + window_lines)
             return F.struct(lines[picked]["hash"].alias("fingerprint"), at.alias("at"), around.alias("around"))
 
-        return F.transform(F.array_distinct(F.transform(places(F.size(lines) - run_lines + 1), pick)), with_context)
+        return F.transform(F.array_distinct(F.transform(places(F.size(lines) - window_lines + 1), pick)), with_context)
 
-    lines = F.array_compact(F.transform(F.split(whole_text(), "\n"), describe))
-    return docs.select("doc_id", F.inline(let(lines, winnow)))
+    return hashed.select("doc_id", F.inline(let(F.array_compact("lines"), winnow)))
 
 
-def _extended(matches: DataFrame, run_lines: int) -> DataFrame:
-    """Each matched position grown, by some lines backwards and the rest forwards, into the windows that picked it."""
+def repeated_windows(hashed: DataFrame, window_lines: int) -> DataFrame:
+    """The ``doc_id`` and line ``numbers`` of each window of the :func:`hashed_lines` that also begins earlier."""
+    picked = settled(fingerprints(hashed, window_lines), "line-fingerprints")
+    matches = with_group(picked, "fingerprint", F.col("doc_id"), min_total=2)
+    # Each match is grown, by some lines backwards and the rest forwards, into the windows that picked it.
     reach = matches.withColumn("back", F.explode(F.sequence(F.lit(0), "at")))
-    window = F.slice("around", F.col("at") - F.col("back") + 1, run_lines)
-    whole = reach.where((F.size(window) == run_lines) & (_place_of_least(window["hash"]) == F.col("back")))
-    return whole.select(
-        "doc_id",
-        window["hash"].alias("run"),
-        F.array_min(window["number"]).alias("first_line"),
-        F.array_max(window["number"]).alias("last_line"),
-    )
+    window = F.slice("around", F.col("at") - F.col("back") + 1, window_lines)
+    whole = reach.where((F.size(window) == window_lines) & (_place_of_least(window["hash"]) == F.col("back")))
+    return _later_copies(whole, window)
+
+
+def texts_before_deletion(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each original of which the cleaned document with that id kept some or all lines."""
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
+    kept = cleaned.select("doc_id", lines.alias("kept")).hint("shuffle_hash")
+    both = originals.select("doc_id", "text").join(kept, "doc_id")
+    return both.where(F.size(F.array_except("kept", lines)) == 0).drop("kept")
+
+
+def _shorter_repeats(hashed: DataFrame, in_runs: DataFrame) -> DataFrame:
+    """The repeated lines outside the runs. The first use of a line is in no repeated run, so it is among these."""
+    outside = F.array_except(F.array_compact(F.col("lines")["number"]), F.coalesce("numbers", F.array()))
+    others = F.transform(outside, lambda number: F.col("lines")[number])
+    singles = with_findings(hashed, in_runs).select("doc_id", F.explode(others).alias("line"))
+    return _later_copies(singles, F.array("line"))
+
+
+def _later_copies(rows: DataFrame, lines: Column) -> DataFrame:
+    """The ``doc_id`` and ``numbers`` of each row's lines, for all but the earliest of the rows with equal lines."""
+    content = F.struct(*(F.xxhash64(lines[half]).alias(half) for half in ("hash", "check")))
+    uses = settled(rows.select("doc_id", content.alias("content"), lines["number"].alias("numbers")), "line-uses")
+    place = F.struct("doc_id", F.col("numbers")[0].alias("first_line"))
+    later = with_group(uses, "content", place, min_total=2).where(place > F.col("group_first"))
+    return later.select("doc_id", "numbers")
+
+
+def _per_document(repeats: DataFrame) -> DataFrame:
+    numbers = F.array_sort(F.array_distinct(F.flatten(F.collect_list("numbers"))))
+    return repeats.groupBy("doc_id").agg(numbers.alias("numbers"))
 
 
 def _with_gaps(lines: Column) -> Column:
