@@ -6,9 +6,10 @@
    and a task compares two tiles. It returns a count and one edge per document, never the pairs.
 4. The connected components of the links are the classes.
 
-Comparing tiles is quadratic, so a crowd of near copies first gives up its core: the sets that are at most half the
-allowed distance from its centre. Jaccard distance obeys the triangle inequality, so these are all linked to each
-other without being compared. Only the sets outside the core still meet every tile.
+Comparing tiles is quadratic, so a crowd of near copies is first held against its centre. Two sets differ just
+where their differences from the centre do, so only those few shingles travel and are compared, and a tile holds
+many more members. The sets within half the allowed distance of the centre are the core. Jaccard distance obeys the
+triangle inequality, so these are all linked to each other without being compared. Only the others meet every tile.
 """
 
 from functools import partial
@@ -28,13 +29,14 @@ from creditloom.llm.shuffles import salted_join, settled, with_group
 from creditloom.llm.words import window_hashes, word_hashes
 
 # On average, a tile holds no more documents and no more shingles than this.
-TILE_DOCUMENTS = 128
-TILE_SHINGLES = 2**19
-# A cluster of more tiles than this is a crowd, and worth the extra pass that finds its core. No link depends on it.
-CROWD_TILES = 32
+TILE_DOCUMENTS = 1024
+TILE_SHINGLES = 2**18
+# A cluster of more tiles than this is a crowd, and worth the extra pass that finds its centre. No link depends on it.
+CROWD_TILES = 3
 
 _ROUNDING = 1e-9
-_MATRIX_COLUMNS = 2**14
+_SHINGLE_BYTES = 8
+_MATRIX_COLUMNS = 2**12
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, tokens binary"
 
 
@@ -52,13 +54,18 @@ def similarity_classes(
     return _classes(ids_and_texts(identified(docs)), shingle_words, threshold, recall)
 
 
+def later_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """The stored ``doc_id`` of every document but the first in each of the :func:`similarity_classes`."""
+    classes = similarity_classes(docs, shingle_words, threshold, recall)
+    return settled(classes.where("class_id != doc_id").select("doc_id"), "near-copies")
+
+
 def without_near_copies(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
     """The document with the least id in each of the :func:`similarity_classes`, with all its columns."""
-    docs = identified(docs)
-    copies = _classes(ids_and_texts(docs), shingle_words, threshold, recall).where("class_id != doc_id")
-    return docs.join(settled(copies.select("doc_id"), "near-copies").hint("shuffle_hash"), "doc_id", "left_anti")
+    copies = later_copies(docs, shingle_words, threshold, recall)
+    return identified(docs).join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def _classes(texts: DataFrame, width: int, threshold: float, recall: float) -> DataFrame:
@@ -103,27 +110,33 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def _exact_links(texts: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
     """Rows of ``node``, a ``peer`` that links lead to, and ``n_links``, which add up per node."""
-    load = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS))
+
+    def shingles(rows: pa.RecordBatch) -> Columns:
+        return {"shingles": [own.tobytes() for own in _shingle_sets(rows["text"], width)]}
+
     members = members.select("doc_id", "cluster", "copies", "n_shingles")
-    members = settled(_with_tile_count(members, "n_tiles", load), "cluster-members")
-    is_crowd = F.col("n_tiles") > CROWD_TILES
-    tiled = _tiled(members.where(~is_crowd).withColumn("n_outer", F.col("n_tiles")), F.lit(False), F.lit(0))
-    crowds = members.where(is_crowd)
-    if crowds.isEmpty():
-        return _compared(texts, tiled, width, threshold)
-
-    cores = settled(_cores(texts, crowds, width, (1 - threshold) / 2 - _ROUNDING), "crowd-cores")
-    marked = crowds.join(cores.select("doc_id", "distance"), "doc_id", "left")
-    in_core = F.col("distance").isNotNull()
-    marked = _with_tile_count(marked, "n_outer", F.when(in_core, 0).otherwise(load))
-    tiled = tiled.union(_tiled(marked.where("n_outer > 0"), in_core, F.col("n_tiles") - F.col("n_outer") + 1))
-    totals = with_group(cores, "cluster", F.col("doc_id"), F.col("copies"))
+    members = settled(_with_tile_count(members, "n_tiles", _load(F.col("n_shingles"))), "cluster-members")
+    held = with_computed(texts.join(members.hint("shuffle_hash"), "doc_id"), shingles, ["text"], "shingles binary")
+    sets, is_crowd = settled(held.drop("text"), "member-sets"), F.col("n_tiles") > CROWD_TILES
+    tiled = _tiled(sets.where(~is_crowd).withColumn("n_outer", F.col("n_tiles")), F.lit(False), F.lit(0))
+    if members.where(is_crowd).isEmpty():
+        return _compared(tiled, threshold)
+
+    crowds = settled(_off_centre(sets.where(is_crowd)).drop("n_tiles"), "crowd-differences")
+    in_core, load = F.col("distance") <= (1 - threshold) / 2 - _ROUNDING, _load(F.length("shingles") / _SHINGLE_BYTES)
+    counted = _with_tile_count(_with_tile_count(crowds, "n_tiles", load), "n_outer", F.when(~in_core, load))
+    tiled = tiled.union(_tiled(counted, in_core, F.col("n_tiles") - F.col("n_outer") + 1))
+    totals = with_group(crowds.where(in_core), "cluster", F.col("doc_id"), F.col("copies"))
     within_cores = totals.select("doc_id", "group_first", F.col("group_total") - F.col("copies"))
-    return _compared(texts, tiled, width, threshold).union(within_cores)
+    return _compared(tiled, threshold).union(within_cores)
+
+
+def _load(n_shingles: Column) -> Column:
+    return n_shingles + TILE_SHINGLES // TILE_DOCUMENTS
 
 
 def _with_tile_count(members: DataFrame, name: str, load: Column) -> DataFrame:
-    """Add the number of tiles that the loads of each member's cluster fill."""
+    """Add the number of tiles that the loads of each member's cluster fill. A cluster of null loads is left out."""
     totals = with_group(members, "cluster", F.col("doc_id"), load)
     return totals.select(*members.columns, F.ceil(F.col("group_total") / TILE_SHINGLES).alias(name))
 
@@ -132,69 +145,69 @@ def _tiled(members: DataFrame, in_core: Column, n_core_tiles: Column) -> DataFra
     """Each member's ``tile``, and the ``first`` and ``last`` one that it meets. Tiles of a core count down from -1."""
     draw = F.xxhash64("doc_id")
     tile = F.when(in_core, -1 - F.pmod(draw, n_core_tiles)).otherwise(F.pmod(draw, "n_outer"))
-    first, last = F.when(in_core, 0).otherwise(-n_core_tiles), F.col("n_outer") - 1
-    return members.select("doc_id", "cluster", "copies", tile.alias("tile"), first.alias("first"), last.alias("last"))
+    reach = {"tile": tile, "first": F.when(in_core, 0).otherwise(-n_core_tiles), "last": F.col("n_outer") - 1}
+    return members.withColumns(reach).select("doc_id", "cluster", "copies", "n_shingles", "shingles", *reach)
 
 
-def _cores(texts: DataFrame, crowds: DataFrame, width: int, radius: float) -> DataFrame:
-    """The members whose ``distance`` from the centre of their crowd is at most the radius.
+def _off_centre(crowds: DataFrame) -> DataFrame:
+    """Each member with only the ``shingles`` in which it differs from its crowd's centre, and its ``distance`` from it.
 
     Any set is a valid centre. The shingles that most documents of one tile have are a good one.
     """
 
     def centre(rows: pa.Table) -> pa.Table:
-        sets = _shingle_sets(rows["text"].combine_chunks(), width)
-        shingles, n_holders = np.unique(np.concatenate(sets), return_counts=True)
-        return pa.table({"cluster": rows["cluster"][:1], "centre": [shingles[2 * n_holders > len(sets)].tobytes()]})
+        shingles, n_holders = np.unique(np.concatenate(_sets(rows["shingles"])), return_counts=True)
+        return pa.table({"cluster": rows["cluster"][:1], "centre": [shingles[2 * n_holders > len(rows)].tobytes()]})
 
-    def measure(rows: pa.RecordBatch) -> Columns:
-        centres = (np.frombuffer(packed, np.uint64) for packed in as_objects(rows["centre"]))
-        return {"distance": list(map(_distance, _shingle_sets(rows["text"], width), centres))}
+    def subtract(rows: pa.RecordBatch) -> Columns:
+        pairs = list(zip(_sets(rows["shingles"]), _sets(rows["centre"])))
+        differences = [np.setxor1d(*pair, assume_unique=True) for pair in pairs]
+        distances = [2 * len(own) / (len(own) + sum(map(len, pair))) for own, pair in zip(differences, pairs)]
+        return {"shingles": [own.tobytes() for own in differences], "distance": distances}
 
-    held = settled(texts.join(crowds.hint("shuffle_hash"), "doc_id"), "crowd-texts")
-    one_tile = held.where(F.pmod(F.xxhash64("doc_id"), "n_tiles") == 0)
+    # The member that names the cluster is always taken, so that no crowd is left without a centre.
+    one_tile = crowds.where((F.pmod(F.xxhash64("doc_id"), "n_tiles") == 0) | (F.col("doc_id") == F.col("cluster")))
     centres = one_tile.groupBy("cluster").applyInArrow(centre, "cluster long, centre binary")
-    beside = salted_join(held, centres, "cluster", F.col("doc_id"))
-    measured = with_computed(beside, measure, ["text", "centre"], "distance double")
-    return measured.select("doc_id", "cluster", "copies", "distance").where(F.col("distance") <= radius)
-
-
-def _distance(one: np.ndarray, other: np.ndarray) -> float:
-    shared = len(np.intersect1d(one, other, assume_unique=True))
-    return 1 - shared / (len(one) + len(other) - shared)
+    beside = salted_join(crowds, centres, "cluster", F.col("doc_id"))
+    return with_computed(beside, subtract, ["shingles", "centre"], "shingles binary, distance double").drop("centre")
 
 
-def _compared(texts: DataFrame, tiled: DataFrame, width: int, threshold: float) -> DataFrame:
+def _compared(tiled: DataFrame, threshold: float) -> DataFrame:
     """The links that are found where two tiles meet."""
-    tiled = texts.join(tiled.hint("shuffle_hash"), "doc_id")
     tiled = tiled.withColumn("other", F.explode(F.sequence("first", "last"))).drop("first", "last")
-    meetings = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    meetings = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other")
     return meetings.groupBy("cluster", "low", "high").applyInArrow(
-        lambda rows: _compare_tiles(rows, width, threshold), "node long, peer long, n_links long"
+        lambda rows: _compare_tiles(rows, threshold), "node long, peer long, n_links long"
     )
 
 
-def _compare_tiles(rows: pa.Table, width: int, threshold: float) -> pa.Table:
+def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
     """The links between the documents of two tiles, or within one."""
-    doc_ids, copies, tile, other = (rows[name].to_numpy() for name in ("doc_id", "copies", "tile", "other"))
-    sets = _shingle_sets(rows["text"].combine_chunks(), width)
-    sizes, shared = np.array([len(shingles) for shingles in sets]), _shared_counts(sets)
-    is_linked = (shared / (sizes[:, None] + sizes - shared) >= threshold) & (other[:, None] == tile)
-    np.fill_diagonal(is_linked, False)
-    peers = doc_ids[local_roots(len(sets), *np.nonzero(is_linked))]
-    return pa.table({"node": doc_ids, "peer": peers, "n_links": is_linked @ copies}).filter(is_linked.any(axis=1))
-
-
-def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two different sets share, as products of a 0/1 matrix of the shingles that recur."""
-    shingles, holder = np.concatenate(sets), owners(np.array([len(own) for own in sets]))
-    _, which, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    doc_ids, copies, sizes, tile = (rows[name].to_numpy() for name in ("doc_id", "copies", "n_shingles", "tile"))
+    low, high = (np.flatnonzero(tile == rows[side][0].as_py()) for side in ("low", "high"))
+    apart, both = _differing_counts(_sets(rows["shingles"]), low, high), sizes[low, None] + sizes[high]
+    one, other = np.nonzero((both - apart) / (both + apart) >= threshold)
+    one, other = low[one], high[other]
+    one, other = (ends[(tile[one] != tile[other]) | (one < other)] for ends in (one, other))
+    n_links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(rows)).astype(np.int64)
+    peers = doc_ids[local_roots(len(rows), one, other)]
+    return pa.table({"node": doc_ids, "peer": peers, "n_links": n_links}).filter(n_links > 0)
+
+
+def _differing_counts(sets: list[np.ndarray], some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many shingles some sets differ from others, by products of a 0/1 matrix of the shingles that recur."""
+    sizes = np.array([len(own) for own in sets])
+    _, which, n_holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     recurs = n_holders > 1
-    holder, column = holder[recurs[which]], (recurs.cumsum() - 1)[which[recurs[which]]]
-    shared = np.zeros((len(sets), len(sets)))
+    holder, column = owners(sizes)[recurs[which]], (recurs.cumsum() - 1)[which[recurs[which]]]
+    differing = np.add.outer(sizes[some], sizes[others], dtype=float)
     for first in range(0, recurs.sum(), _MATRIX_COLUMNS):
         inside = (column >= first) & (column < first + _MATRIX_COLUMNS)
         holds = np.zeros((len(sets), column[inside].max() - first + 1), np.float32)
         holds[holder[inside], column[inside] - first] = 1
-        shared += holds @ holds.T
-    return shared
+        differing -= 2 * (holds[some] @ holds[others].T)
+    return differing
+
+
+def _sets(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(own, np.uint64) for own in as_objects(packed)]

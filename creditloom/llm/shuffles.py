@@ -28,9 +28,9 @@ def with_group(rows: DataFrame, key: str, place: Column, amount: Column | None =
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, place: Column) -> DataFrame:
-    """Join rows whose keys are all hot to a table with one row per key, which is repeated for every salt."""
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), _n_salts(rows) - 1))
-    return salted(rows, place).join(per_key.withColumn("salt", every_salt), [key, "salt"]).drop("salt")
+    """Join stored rows with hot keys to a table with one row per key, which is repeated for each salt in use."""
+    dealt = salted(rows, place)
+    return dealt.join(dealt.select(key, "salt").distinct().join(per_key, key), [key, "salt"]).drop("salt")
 
 
 def settled(df: DataFrame, name: str) -> DataFrame:

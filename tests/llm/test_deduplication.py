@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 import corpus_pipeline
-from creditloom.llm import batches, chosen_paths, components, jaccard_join, queries, substring_dedup
+from creditloom.llm import batches, chosen_paths, components, jaccard_join, line_dedup, queries, substring_dedup
 from creditloom.llm.components import connected_components
 from creditloom.llm.jaccard_join import similarity_classes, without_near_copies
 from creditloom.llm.line_dedup import without_repeated_runs
@@ -37,6 +37,15 @@ def test_a_run_is_found_though_each_of_its_lines_first_stood_elsewhere(corpus):
     assert rows_of(without_repeated_runs(corpus(texts), run_lines=3)) == expected
 
 
+def test_a_few_fingerprints_are_extended_to_a_whole_run(corpus, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_shorter_repeats", after_runs := Mock(wraps=line_dedup._shorter_repeats))
+    run = prose(60, 0).replace(" ", "\n")
+    cleaned = without_repeated_runs(corpus([f"alone\nfirst\n{run}", f"top\n{run}\nbottom\nalone"]))
+    lines, in_runs = after_runs.call_args.args
+    assert line_dedup.fingerprints(lines, line_dedup.WINDOW_LINES).where("doc_id = 1").count() < 30
+    assert rows_of(in_runs) == [(1, list(range(1, 61)))] and rows_of(cleaned)[1][1] == "top\nbottom"
+
+
 @pytest.mark.parametrize("line", ["Menu", prose(9, 100), prose(60, 100)], ids=["one word", "nine words", "a passage"])
 def test_a_single_line_that_many_documents_share_stays_only_in_the_first(corpus, many_partitions, line):
     texts = [f"top {number}\n{line}\nbottom {number}" for number in range(60)]
@@ -121,8 +130,9 @@ def test_the_core_of_a_crowd_keeps_its_links_without_being_compared(corpus, many
     pair = [prose(100, 5), prose(99, 5)]
     texts = with_scattered_ids([*tight, *loose, *loose[:20], *chain, *pair])
     assert rows_of(similarity_classes(corpus(texts))) == brute_force.similarity_classes(texts)
-    in_tiles = {texts[row.doc_id] for row in compared.call_args.args[1].collect()}
-    assert in_tiles >= set(pair) and in_tiles.isdisjoint(tight)
+    in_tiles = {texts[row.doc_id]: len(row.shingles) // 8 for row in compared.call_args.args[0].collect()}
+    assert in_tiles.keys() >= set(pair) and in_tiles.keys().isdisjoint(tight)
+    assert max(in_tiles.get(text, 0) for text in loose) == 2 * 4 * 5, "only what four edits take away and add"
 
 
 @pytest.mark.parametrize("recall", [0.9, 0.999])
