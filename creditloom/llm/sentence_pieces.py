@@ -1,7 +1,8 @@
 """Encoding texts as SentencePiece ids with a batched Viterbi search, and decoding them again.
 
 All distinct words of one length advance through their lattices together. At each letter, the hashes of the
-substrings that end there probe the sorted piece keys, and one maximum over them stores the backpointers.
+substrings that end there probe the sorted piece keys, and one maximum over them stores the backpointers. A very long
+word has no others to advance with, so all its positions are probed together instead.
 
 For a unigram model the best path is the one with the highest sum of scores. The scores of a BPE model are merge
 priorities, and their best sum is not what the model was trained on. But a sequence of pieces is the result of
@@ -9,6 +10,8 @@ merging exactly if each adjacent pair of them is. The search therefore bars all
 path: the same ids as the ``sentencepiece`` library gives.
 """
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +26,8 @@ from creditloom.llm.words import Chunks
 
 _NO_PIECE = -1
 _LATTICE_LETTERS = 2**18
+# Words go one by one, in blocks of so many letters, if they are longer than this plus twice their number.
+_BLOCK_LETTERS, _LONG_WORD = 2**13, 32
 
 
 def with_piece_ids(docs: DataFrame, model_path: str) -> DataFrame:
@@ -30,7 +35,7 @@ def with_piece_ids(docs: DataFrame, model_path: str) -> DataFrame:
 
     Text is lost where the model normalises it or lacks a character, and ``▁`` comes back as a space. No begin or
     end id is added, and user-defined symbols are not treated specially. Null and empty texts have no ids, and
-    repeated rows are each encoded. No row is moved.
+    repeated rows are each encoded. Time is linear in a text's length, with or without spaces. No row is moved.
     """
     model = SentencePieceProcessor(model_file=model_path)
     table, shared_model = PieceTable(model), docs.sparkSession.sparkContext.broadcast(model)
@@ -90,7 +95,11 @@ def _segment(letters: np.ndarray, word_starts: np.ndarray, table: PieceTable) ->
         starts, step = word_starts[:-1][lengths == length], max(1, _LATTICE_LETTERS // length)
         for first in range(0, len(starts), step):
             cells = starts[first : first + step, None] + np.arange(length)
-            pieces[cells] = _trace_back(_backpointers(letters[cells], table), table)
+            if length > _LONG_WORD + 2 * len(cells):
+                last_piece = np.array([_backpointers_of_one(word, table) for word in letters[cells]], np.int32)
+            else:
+                last_piece = _backpointers(letters[cells], table)
+            pieces[cells] = _trace_back(last_piece, table)
     return pieces
 
 
@@ -115,6 +124,42 @@ def _backpointers(words: np.ndarray, table: PieceTable) -> np.ndarray:
     return last_piece
 
 
+def _backpointers_of_one(word: np.ndarray, table: PieceTable) -> array:
+    """:func:`_backpointers` for one word. Only the maxima are taken letter by letter."""
+    longest = int(table.lengths.max())
+    best, last_piece = array("d", [0.0]) + array("d", [-np.inf]) * len(word), array("i", [_NO_PIECE]) * (len(word) + 1)
+    for first in range(0, len(word), _BLOCK_LETTERS):
+        # A piece that ends in the block, and the one before it, may begin this far back.
+        offset = max(first - 2 * longest, 0)
+        ending, starting = _lattice(word[offset : first + _BLOCK_LETTERS], longest, table)
+        barred = _barred_pairs(ending, starting, table) if table.is_bpe else set()
+        ends, columns = np.nonzero((ending != table.unknown) & (np.arange(len(ending)) > first - offset)[:, None])
+        pieces = ending[ends, columns]
+        arcs = (offset + ends - columns - 1, offset + ends, pieces, table.scores[pieces])
+        for start, end, piece, score in zip(*(own.tolist() for own in arcs)):
+            if best[start] + score > best[end] and (last_piece[start], piece) not in barred:
+                best[end], last_piece[end] = best[start] + score, piece
+    return last_piece
+
+
+def _lattice(letters: np.ndarray, longest: int, table: PieceTable) -> np.ndarray:
+    """For each position the pieces of 1, 2, 3 and more letters that end there, and those that start there."""
+    lattice, hashes = np.full((2, len(letters) + 1, longest), table.unknown), np.zeros(len(letters), np.uint64)
+    for column in range(min(longest, len(letters))):
+        hashes = extended(hashes[: len(letters) - column], letters[column:])
+        lattice[0, column + 1 :, column] = lattice[1, : len(hashes), column] = table.probe(hashes)
+    return lattice
+
+
+def _barred_pairs(ending: np.ndarray, starting: np.ndarray, table: PieceTable) -> set[tuple[int, int]]:
+    """The pairs of pieces that meet at some position, but that merging would not leave side by side."""
+    left, right = np.hsplit(np.unique(np.hstack([ending, starting]), axis=0), 2)
+    position, one, other = np.nonzero((left != table.unknown)[:, :, None] & (right != table.unknown)[:, None])
+    left, right = left[position, one], right[position, other]
+    is_barred = ~table.stay_apart(left, right)
+    return set(zip(left[is_barred].tolist(), right[is_barred].tolist()))
+
+
 def _trace_back(last_piece: np.ndarray, table: PieceTable) -> np.ndarray:
     pieces = np.full_like(last_piece, _NO_PIECE)
     rows, ends = np.arange(len(pieces)), np.full(len(pieces), pieces.shape[1] - 1)

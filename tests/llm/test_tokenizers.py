@@ -1,6 +1,7 @@
 """Token counts, SentencePiece ids and token files against the libraries that define them."""
 
 import io
+import random
 import struct
 import zlib
 
@@ -68,6 +69,13 @@ def test_bpe_pieces_equal_the_librarys_and_decode_to_the_text(corpus):
     assert [row[1] for row in rows_of(with_decoded_text(encoded, PIECES))] == texts
 
 
+def test_very_long_unbroken_runs_get_the_librarys_pieces(corpus):
+    chance = random.Random(0)
+    texts = ["-" * 200_000, "".join(chance.choices("ACGT", k=200_000)), "".join(chance.choices("aeinrst", k=20_000))]
+    expected = SentencePieceProcessor(model_file=PIECES).encode(texts)
+    assert [row[2:] for row in rows_of(with_piece_ids(corpus(texts), PIECES))] == [(ids, True) for ids in expected]
+
+
 def test_sample_documents_get_the_librarys_pieces(spark, medium_dir, sample_texts):
     expected = SentencePieceProcessor(model_file=PIECES).encode(list(sample_texts.values()))
     found = rows_of(queries.sentence_pieces(spark, medium_dir))
@@ -75,10 +83,10 @@ def test_sample_documents_get_the_librarys_pieces(spark, medium_dir, sample_text
 
 
 def test_unigram_pieces_equal_the_librarys(corpus, tmp_path):
-    pieces = "▁ a e t n s h i g th he the ▁t ▁the in ing an ta tea ▁a es".split()
+    pieces = "▁ a e t n s h i g th he the ▁t ▁the in ing an ta tea ▁a es at ht".split()
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram_model(dict(zip(pieces, np.random.default_rng(0).uniform(-9, -2, len(pieces))))))
-    texts = scrambled_texts(500)
+    texts = [*scrambled_texts(500), "tea" * 20, "teath" * 3000]
     found = rows_of(with_piece_ids(corpus(texts), str(path)))
     assert [row[2] for row in found] == SentencePieceProcessor(model_file=str(path)).encode(texts)
 
