@@ -1,4 +1,4 @@
-"""Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
+"""Finding and redacting e-mail addresses, IP addresses, card numbers, phone numbers, and keys and tokens.
 
 Generous patterns propose overlapping spans (:mod:`~creditloom.llm.pii_candidates`). Spans in a strict, validated form
 are certain. Boosted trees judge the others by format and context, and their calibrated probability is held against a
@@ -6,10 +6,11 @@ threshold for each kind. The trees are compiled to one SQL expression, so a scan
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from types import MappingProxyType
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.columns import LABEL
@@ -20,15 +21,17 @@ from creditloom.llm.expressions import let, running
 from creditloom.llm.pii_candidates import candidates, features
 from creditloom.models.examples import Examples
 from creditloom.models.learners import Boosting, LinearModel, Logistic
-from creditloom.models.trees import TreeEnsemble
+from creditloom.models.trees import TreeEnsemble, load_trees, save_trees
 from creditloom.operators.preprocess import FEATURES
 from creditloom.operators.sampling import WEIGHT
+from creditloom.sources.tables import read_document, write_document
 from creditloom.workspace import stored
 
 # The least probability at which a span is redacted. Where a miss costs c false alarms, it should be 1 / (1 + c).
-THRESHOLDS = MappingProxyType({"email": 0.4, "ip": 0.5, "card": 0.25, "phone": 0.4})
+THRESHOLDS = MappingProxyType({"email": 0.4, "ip": 0.5, "card": 0.25, "phone": 0.4, "secret": 0.25})
 BOOSTING = Boosting(n_trees=20, learning_rate=0.4, max_depth=6, row_fraction=1, column_fraction=1, min_leaf_rows=5)
 
+_MODEL = "span_model"
 _UTF32_BYTES = 4
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
@@ -40,6 +43,17 @@ class SpanModel:
     trees: TreeEnsemble
     calibration: LinearModel
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder, in place of any earlier one."""
+        save_trees(spark, self.trees, folder, _MODEL)
+        write_document(spark, {"features": self.trees.features, **asdict(self.calibration)}, folder, _MODEL)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that :meth:`save` stored."""
+        document = read_document(spark, folder, _MODEL)
+        return cls(load_trees(spark, folder, _MODEL, document.pop("features")), LinearModel(**document))
+
     def probability_sql(self, values: str) -> str:
         """SQL for the probability of personal data, given SQL for the array of feature values."""
         slope, intercept = map(double_literal, (self.calibration.coefficients[0], self.calibration.intercept))

@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.expressions import let, places, running
 
-KINDS = ("email", "ip", "card", "phone")
+# The kinds that have a strict form, and all kinds.
+STRICT_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*STRICT_KINDS, "secret")
 CONTEXT_CHARS = 32
 
-# Words that announce personal data, that announce some other number, and that follow a quantity.
+# Words that announce personal data, a secret or some other number, and that follow a quantity.
 _PERSONAL_CUES = (
     "call|phone|telephone|téléphone|telefon|teléfono|tel|fax|mobile|cell|contact|reach|write|mail|email|e-mail|"
     "card|visa|mastercard|amex|carte|karte|tarjeta|paid|ip|address|host|client|login"
 )
+_SECRET_CUES = "key|token|secret|password|passwd|bearer|auth|credentials?"
 _OTHER_CUES = (
     "version|release|build|firmware|section|order|invoice|tracking|serial|isbn|sku|ticket|ref|reference|id|"
-    "total|price|population|timestamp|date|dated|checksum"
+    "total|price|population|timestamp|date|dated|checksum|commit|hash"
 )
 _UNITS = "eur|euros?|usd|dollars?|km|kg|bytes|ms|units|people|items|views"
+# How the keys of some widely used services begin.
+_KEY_PREFIXES = "AKIA|AIza|gh[opsu]_|glpat-|sk[-_]|xox[abp]-"
 _COMMON_DOMAINS = "com|org|net|edu|gov|info|io|de|fr|es|uk"
 
 _AT = r"(?:\x20?[\[({](?i:at)[\])}]\x20?|\x20(?i:at|@)\x20)"
@@ -87,6 +92,8 @@ GENERATORS = (
     Generator("card", "[0-9]", r"(?<!\d)\d{4}([\x20.-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)"),
     Generator("phone", "[0-9]", r"(?<!\d)(?:\+1\x20?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-]?)\d{3}[\x20.-]?\d{4}(?!\d)"),
     Generator("phone", "[0-9]", r"(?<!\d)(?:\(\d{2,5}\)|\d{2,5}+)(?:[\x20./-]\d{2,8}+){1,5}+(?!\d)"),
+    # Keys and tokens: long runs that mix letters and digits.
+    Generator("secret", "[0-9]", r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++"),
 )
 
 
@@ -129,6 +136,8 @@ def features(span: Column) -> dict[str, Column]:
         "is_date": value.rlike(_DATE),
         "has_common_domain": value.rlike(rf"(?i)\b({_COMMON_DOMAINS})$"),
         "follows_personal_cue": before.rlike(rf"(?iU)\b({_PERSONAL_CUES})\b"),
+        "has_key_prefix": value.rlike(f"^({_KEY_PREFIXES})"),
+        "follows_secret_cue": before.rlike(rf"(?i)({_SECRET_CUES})\W+(is\W+)?\z"),
         "follows_other_cue": before.rlike(rf"(?iU)\b({_OTHER_CUES})\W+(\w+\W+)?$"),
         "precedes_unit": after.rlike(rf"(?i)^\s?({_UNITS})\b"),
         "is_inside_word": before.rlike(r"\p{L}\z") | after.rlike(r"^\p{L}"),

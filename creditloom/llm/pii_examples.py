@@ -7,6 +7,7 @@ then a second value follows at once, so that spans across two values are seen to
 import json
 import random
 import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,15 @@ class _Family:
     """Values of one ``kind``, or look-alikes if that is None. The other fields list alternatives, split by ``|``.
 
     In a format, ``#`` is a digit, ``%`` a hexadecimal digit and ``<name>`` one of ``_PARTS``. An empty cue or
-    ending is a value that stands among ordinary words.
+    ending is a value that stands among ordinary words. ``passes_luhn`` says whether the check digit must be right or
+    wrong, if that matters.
     """
 
     kind: str | None
     formats: str
     cues: str = ""
     endings: str = "||.|,|!"
+    passes_luhn: bool | None = None
 
 
 _PARTS = {
@@ -36,13 +39,19 @@ _PARTS = {
     "domain": "com org net de fr es edu".split(),
     "byte": [str(number) for number in range(256)],
     "large": [str(number) for number in range(256, 9999, 7)],
+    "any": list(string.ascii_letters + string.digits),
     "lead": list("23456789"),
     "year": [str(year) for year in range(1950, 2030)],
     "month": [f"{month:02}" for month in range(1, 13)],
     "day": [f"{day:02}" for day in range(1, 29)],
 }
 _LONG_NUMBERS = "################|################|#### #### #### ####|####-####-####-####|###############"
+_CARD_NUMBERS = f"{_LONG_NUMBERS}|####.####.####.####|#### ###### #####"
+_RANDOM_STRINGS = "|".join(["%" * 32, "%" * 40, "%" * 64, "<any>" * 24, "<any>" * 44])
 _FAMILIES = (
+    _Family("secret", _RANDOM_STRINGS, 'token = "|api_key:|secret|Bearer|the password is|ACCESS_KEY='),
+    _Family("secret", f"AKIA{'%' * 16}|ghp_{'<any>' * 36}|sk-{'<any>' * 32}|xoxb-##########-{'<any>' * 24}"),
+    _Family(None, _RANDOM_STRINGS, "||commit|checksum|hash:|id"),
     _Family(
         "email",
         "<accented>@<word>.<domain>|<name> at <word> dot <domain>|<name> [at] <word> [dot] <domain>|"
@@ -58,7 +67,10 @@ _FAMILIES = (
         "||from host|client address|ip",
     ),
     _Family(None, "<month>:<day>:<day>|#:##:##|#.#.<large>.<large>|##.#.<large>.##", "||version|build|after"),
-    _Family("card", f"{_LONG_NUMBERS}|####.####.####.####|#### ###### #####", "|||card|visa|paid with|card number"),
+    _Family("card", _CARD_NUMBERS, "|||card|visa|paid with|card number", passes_luhn=True),
+    _Family("card", _CARD_NUMBERS, "card|visa|paid with|card number", passes_luhn=False),
+    _Family(None, _CARD_NUMBERS, passes_luhn=False),
+    _Family(None, _CARD_NUMBERS, "12|2048|7", passes_luhn=False),
     _Family(None, _LONG_NUMBERS, "order|tracking number|invoice no.|serial|ref:|ticket|id"),
     _Family(None, "0.################|<word>################<word>|%%%%a##########f%%%%|%%%%%%%%%%%%%%%%%%%%%%%%"),
     _Family(
@@ -78,7 +90,7 @@ _UNANNOUNCED = [family for family in _FAMILIES if family.kind and "" in family.c
 _NEIGHBOUR_CHANCE = 0.2
 
 
-def made_up_examples(spark: SparkSession, size: int = 6_000, seed: int = 42) -> DataFrame:
+def made_up_examples(spark: SparkSession, size: int = 8_000, seed: int = 42) -> DataFrame:
     """``size`` rows of ``text`` and the ``spans`` of personal data in it."""
     chance = random.Random(seed)
     examples = [_example(_FAMILIES[number % len(_FAMILIES)], chance) for number in range(size)]
@@ -100,7 +112,16 @@ def _example(family: _Family, chance: random.Random) -> dict:
     parts, spans = [*words(0), *one_of(family.cues).split()], []
     for own in [family, chance.choice(_UNANNOUNCED)] if has_neighbour else [family]:
         start = len(" ".join([*parts, ""]))
-        parts.append(re.sub(r"<(\w+)>|#|%", fill, one_of(own.formats)))
+        value = re.sub(r"<(\w+)>|#|%", fill, one_of(own.formats))
+        if own.passes_luhn is not None:
+            value = f"{value[:-1]}{(_check_digit(value[:-1]) + (0 if own.passes_luhn else chance.randint(1, 9))) % 10}"
+        parts.append(value)
         if own.kind:
             spans.append({"kind": own.kind, "start": start, "end": start + len(parts[-1])})
     return {"text": " ".join([" ".join(parts) + one_of(family.endings), *words(1)]), "spans": spans}
+
+
+def _check_digit(number: str) -> int:
+    """The digit that makes a number pass the Luhn check when it is appended."""
+    digits = [int(digit) for digit in reversed(number) if digit.isdigit()]
+    return -sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(digits)) % 10

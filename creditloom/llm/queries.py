@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from creditloom.llm.decontamination import as_questions, with_leaks
 from creditloom.llm.jaccard_join import similarity_classes
 from creditloom.llm.line_dedup import without_repeated_runs
-from creditloom.llm.pii import train_span_model, with_personal_data
-from creditloom.llm.pii_candidates import KINDS
+from creditloom.llm.pii import SpanModel, train_span_model, with_personal_data
+from creditloom.llm.pii_candidates import KINDS, STRICT_KINDS
 from creditloom.llm.pii_examples import made_up_examples
 from creditloom.llm.prefix_trie import PrefixTrie, prefix_trie, with_ending_digests
 from creditloom.llm.quality_classifier import train_quality_model, with_quality
@@ -35,9 +35,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: the certain spans of personal data, counted by kind and as a digest, and all spans."""
-    model = train_span_model(made_up_examples(spark))
+def personal_data(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per document: the certain spans of personal data, counted by kind and as a digest, and all spans.
+
+    Without the folder of a saved model, one is trained on made-up sentences.
+    """
+    model = SpanModel.load(spark, model_dir) if model_dir else train_span_model(made_up_examples(spark))
     found = with_personal_data(read_table(spark, input_dir, "documents"), model)
     certain = F.filter("spans", lambda span: span["is_certain"])
 
@@ -52,7 +55,7 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
 
     digest = F.sha2(listed(certain), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, STRICT_KINDS), digest, listed(F.col("spans")).alias("spans"))
 
 
 def sentence_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

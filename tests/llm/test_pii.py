@@ -5,13 +5,14 @@ import random
 from statistics import fmean
 
 from creditloom.llm import queries
-from creditloom.llm.pii import redacted, with_personal_data
+from creditloom.llm.pii import SpanModel, redacted, with_personal_data
 from creditloom.llm.pii_examples import made_up_examples
 from tests.helpers import rows_of
 from tests.llm.brute_force import strict_spans
 from tests.llm.corpora import AWKWARD_TEXTS
 
 CARD = "4111111111111111"
+DIGEST = hashlib.sha1(b"made up").hexdigest()
 
 
 def certain_spans(docs, model) -> list[set]:
@@ -37,12 +38,15 @@ def test_context_and_format_decide_on_the_other_spans(corpus, span_model):
     redactions = {
         "﻿🙂 ann@example.org,﻿ 10.0.0.1\n": "﻿🙂 [EMAIL],﻿ [IP]\n",
         "Mail zoé.b@example.org or joe [at] example [dot] com today": "Mail [EMAIL] or [EMAIL] today",
-        f"Cards {CARD} 4111111111111112 were stolen": "Cards [CARD] [CARD] were stolen",
+        f"Both {CARD} 5555555555554444 were stolen": "Both [CARD] [CARD] were stolen",
+        "My card number 4111111111111112 has a typo": "My card number [CARD] has a typo",
+        f'Set token = "{DIGEST}" or use ghp_{DIGEST[:36]}': 'Set token = "[SECRET]" or use [SECRET]',
         "Please call 2025550143 or (202) 555-0199.": "Please call [PHONE] or [PHONE].",
         "Ring +1 (202) 555-0143 from 2001:db8:85a3::8a2e:370:7334": "Ring [PHONE] from [IP]",
     }
     harmless = [
         "Your order 2025550143 has tracking number 4111111111111112.",
+        f"The sign read 4111111111111112 until commit {DIGEST} changed it.",
         "Version 2.0.1500.3000 came out on 2021-03-14 at 10:15:20.",
         "It cost 12 500 000 EUR in 1998-2004, and pi is 3.1415926535897932.",
     ]
@@ -58,6 +62,20 @@ def test_the_model_is_accurate_on_unseen_examples(spark, span_model):
     assert fmean(is_right) > 0.98 and fmean(is_found) > 0.95
 
 
+def test_values_planted_in_sample_documents_are_found_and_look_alikes_left(corpus, sample_texts, span_model):
+    values = {"5555.5555.5555.4444": 1, "(202) 555-0199": 1, "kim [at] example [dot] org": 1, f"key: {DIGEST}": 1}
+    values |= {"5555555555554445": 0, "5555-5555-5555-4443": 0, "2019-11-05": 0, "12 500 000": 0, DIGEST: 0}
+    plain = [text for text in sample_texts.values() if " " in text and not set(text) & set("@0123456789")]
+    planted = list(zip(plain, list(values) * 40))
+    found = rows_of(with_personal_data(corpus([text.replace(" ", f" {own} ", 1) for text, own in planted]), span_model))
+    assert len(found) == 360 and fmean(len(row[2]) == values[own] for row, (_, own) in zip(found, planted)) > 0.99
+
+
+def test_a_saved_model_judges_as_before(spark, span_model, tmp_path):
+    span_model.save(spark, str(tmp_path))
+    assert SpanModel.load(spark, str(tmp_path)).probability_sql("x") == span_model.probability_sql("x")
+
+
 def test_sample_documents_get_their_counts_and_digests(spark, medium_dir, sample_texts):
     for row in queries.personal_data(spark, medium_dir).collect():
         text = sample_texts[row.doc_id]
