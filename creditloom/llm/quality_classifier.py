@@ -9,18 +9,19 @@ Features, pseudo-labels and scores are computed for all documents on the cluster
 process, on a number of rows that :class:`CoTraining` bounds.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.draws import lottery_number
 from creditloom.functions.matrices import to_arrays
+from creditloom.functions.sql_text import quoted
 from creditloom.llm.batches import Columns, with_computed
 from creditloom.llm.documents import has_words
 from creditloom.llm.quality_views import VIEWS, Vocabulary, telling_terms, view_inputs, views
@@ -29,6 +30,7 @@ from creditloom.llm.shuffles import settled
 Views = Mapping[str, np.ndarray]
 
 _N_FOLDS = 3
+_DESCRIPTION = (*VIEWS, "has_words")
 _VIEW_SCHEMA = ", ".join(f"{view} array<float>" for view in VIEWS)
 
 
@@ -112,31 +114,71 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: CoTraining
     Null labels and those of blank or absent documents are ignored, and several of one document are averaged. Of rows
     that share an id, one is learned from. A null or absent ``source`` or ``lang`` is a category of its own.
     """
-    names = list(settings.wanted)
-    inputs = docs.where(F.col("doc_id").isNotNull() & has_words()).select("doc_id", *view_inputs(docs))
+    return _co_trained(docs, labels, settings, ["doc_id"])[0]
+
+
+def with_quality(docs: DataFrame, model: QualityModel, min_probability: float = 0.5) -> DataFrame:
+    """Add ``p_<label>``, ``p_<label>_text`` and ``p_<label>_page`` for each label, and the verdict ``kept``.
+
+    A document is kept if every label has its wanted value with ``min_probability`` or more. A label without
+    examples has null probabilities and rejects nothing. A null or blank text is never kept. Each row is scored
+    alone, whatever its id, and none is moved.
+    """
+    inputs = [*view_inputs(docs), has_words().alias("has_words")]
+    return _with_verdicts(docs, model, min_probability, inputs, lambda rows: views(rows, model.vocabulary))
+
+
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(), min_probability: float = 0.5
+) -> DataFrame:
+    """Train on the documents and give each row's ``doc_id`` with the columns that :func:`with_quality` would add.
+
+    They are scored from the views that training has stored, so no text is described twice.
+    """
+    model, described = _co_trained(docs, labels, settings, ["doc_id"])
+    return _with_verdicts(described, model, min_probability).drop("row", *_DESCRIPTION)
+
+
+def without_poor_documents(
+    docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(), min_probability: float = 0.5
+) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with their own columns."""
+    model, described = _co_trained(docs, labels, settings, docs.columns)
+    return _with_verdicts(described, model, min_probability).where("kept").select("row.*")
+
+
+def _co_trained(
+    docs: DataFrame, labels: DataFrame, settings: CoTraining, carried: Sequence[str]
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and every document's id and views, with the ``carried`` columns as its ``row``."""
+    names, is_usable = list(settings.wanted), "doc_id IS NOT NULL AND has_words"
+    row = F.struct(*map(quoted, carried)).alias("row")
+    inputs = docs.select("doc_id", row, has_words().alias("has_words"), *view_inputs(docs))
+    usable, read = inputs.where(is_usable).drop("row"), inputs.columns[3:]
     known = labels.groupBy("doc_id").agg(*(F.avg(name).alias(name) for name in names)).dropna("all", subset=names)
-    present = known.join(inputs.select("doc_id"), "doc_id", "left_semi")
-    labelled = settled(_drawn(inputs, present, settings.max_labelled, settings.seed), "quality-labelled")
+    present = known.join(usable.select("doc_id"), "doc_id", "left_semi")
+    labelled = settled(_drawn(usable, present, settings.max_labelled, settings.seed), "quality-labelled")
     vocabulary = telling_terms(labelled, names, settings.terms_per_label)
 
     def with_views(rows: DataFrame) -> DataFrame:
         def describe(part: pa.RecordBatch) -> Columns:
             return {view: to_arrays(matrix) for view, matrix in views(part, vocabulary).items()}
 
-        return with_computed(rows, describe, inputs.columns[1:], _VIEW_SCHEMA)
+        return with_computed(rows, describe, read, _VIEW_SCHEMA)
 
     examples = with_views(labelled).select("doc_id", *names, *VIEWS).toArrow().sort_by("doc_id")
     learners = {name: _Learner(examples.filter(examples[name].is_valid()), name) for name in names}
     learners = {name: learner for name, learner in learners.items() if learner.outcomes.size}
     classifiers = {name: learner.fit() for name, learner in learners.items()}
+    described = with_views(inputs).select("doc_id", "row", *_DESCRIPTION)
     if not (learners and settings.exchanges):
-        return QualityModel(settings.wanted, vocabulary, classifiers)
+        return QualityModel(settings.wanted, vocabulary, classifiers), described
 
-    described = settled(with_views(inputs).select("doc_id", *VIEWS), "quality-views")
-    taken = known.select("doc_id")
+    described = settled(described, "quality-views")
+    pupils, taken = described.where(is_usable).select("doc_id", *VIEWS), known.select("doc_id")
     for _ in range(settings.exchanges):
-        sure = _confident(described, classifiers, settings.confidence).join(taken, "doc_id", "left_anti").distinct()
-        exchanged = settled(_drawn(described, sure, settings.max_exchanged, settings.seed), "quality-exchanged")
+        sure = _confident(pupils, classifiers, settings.confidence).join(taken, "doc_id", "left_anti").distinct()
+        exchanged = settled(_drawn(pupils, sure, settings.max_exchanged, settings.seed), "quality-exchanged")
         rows = exchanged.toArrow().sort_by("doc_id")
         if not rows.num_rows:
             break
@@ -144,20 +186,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: CoTraining
             learner.exchange(_matrices(rows), classifiers[name], settings.confidence)
         classifiers = {name: learner.fit() for name, learner in learners.items()}
         taken = taken.union(exchanged.select("doc_id"))
-    return QualityModel(settings.wanted, vocabulary, classifiers)
-
+    return QualityModel(settings.wanted, vocabulary, classifiers), described
 
-def with_quality(docs: DataFrame, model: QualityModel, min_probability: float = 0.5) -> DataFrame:
-    """Add ``p_<label>``, ``p_<label>_text`` and ``p_<label>_page`` for each label, and the verdict ``kept``.
 
-    A document is kept if every label has its wanted value with ``min_probability`` or more. A label without
-    examples has null probabilities and rejects nothing. A null or blank text is never kept. Each row is scored
-    alone, whatever its id, and none is moved.
-    """
+def _with_verdicts(
+    docs: DataFrame,
+    model: QualityModel,
+    min_probability: float,
+    inputs: Sequence[Column | str] = _DESCRIPTION,
+    describe: Callable[[pa.RecordBatch], Views] | None = None,
+) -> DataFrame:
+    """Score rows from their stored views, or else from those that ``describe`` makes of other inputs."""
     columns = {name: [f"p_{name}", *(f"p_{name}_{view}" for view in VIEWS)] for name in model.wanted}
 
     def score(rows: pa.RecordBatch) -> Columns:
-        described = views(rows, model.vocabulary)
+        described = (describe or _matrices)(rows)
         scores = {column: pa.nulls(len(rows), pa.float64()) for own in columns.values() for column in own}
         kept = rows["has_words"].to_numpy(zero_copy_only=False)
         for name, classifier in model.classifiers.items():
@@ -167,14 +210,7 @@ def with_quality(docs: DataFrame, model: QualityModel, min_probability: float =
         return scores | {"kept": kept}
 
     schema = ", ".join([*(f"{column} double" for own in columns.values() for column in own), "kept boolean"])
-    return with_computed(docs, score, [*view_inputs(docs), has_words().alias("has_words")], schema)
-
-
-def without_poor_documents(docs: DataFrame, model: QualityModel, min_probability: float = 0.5) -> DataFrame:
-    """The rows that :func:`with_quality` keeps, with their own columns."""
-    described = [column for column in docs.columns if column.lower() in ("text", "source", "lang")]
-    packed = docs.select(*described, F.struct("*").alias("row"))
-    return with_quality(packed, model, min_probability).where("kept").select("row.*")
+    return with_computed(docs, score, inputs, schema)
 
 
 class _Learner:

@@ -12,7 +12,7 @@ from creditloom.llm.pii import SpanModel, train_span_model, with_personal_data
 from creditloom.llm.pii_candidates import KINDS, STRICT_KINDS
 from creditloom.llm.pii_examples import made_up_examples
 from creditloom.llm.prefix_trie import PrefixTrie, prefix_trie, with_ending_digests
-from creditloom.llm.quality_classifier import train_quality_model, with_quality
+from creditloom.llm.quality_classifier import judge_quality
 from creditloom.llm.quality_rules import judge_by_rules
 from creditloom.llm.sentence_pieces import with_piece_ids
 from creditloom.llm.spelling_variants import group_spellings, word_occurrences
@@ -66,9 +66,7 @@ def sentence_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | No
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: how likely it is good and how likely toxic, learned from ``labels``, and whether to keep it."""
-    docs = read_table(spark, input_dir, "documents").select("doc_id", "text", "source", "lang")
-    model = train_quality_model(docs, read_table(spark, input_dir, "labels"))
-    return with_quality(docs, model).drop("text", "source", "lang")
+    return judge_quality(*(read_table(spark, input_dir, name) for name in ("documents", "labels")))
 
 
 def quality_votes(spark: SparkSession, input_dir: str) -> DataFrame:

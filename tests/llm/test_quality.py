@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from creditloom.llm import queries
-from creditloom.llm.quality_classifier import CoTraining, train_quality_model, with_quality
+from creditloom.llm.quality_classifier import CoTraining, judge_quality, train_quality_model, with_quality
 from creditloom.llm.quality_rules import Rule, fit_vote_model, with_measures
+from creditloom.llm.quality_views import view_inputs, views
 from creditloom.sources.tables import read_table
 from tests.helpers import read_pandas, rows_of, sample_dir
 from tests.llm import brute_force
@@ -61,6 +62,18 @@ def test_the_classifier_is_accurate_and_calibrated_on_held_out_labels(spark):
     assert held_out.query("quality == 1 and toxic == 0").kept.mean() > 0.99
 
 
+def test_co_training_equals_plain_numpy(spark, small_dir):
+    docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    settings = CoTraining({"quality": 1}, confidence=0.9)
+    vocabulary = train_quality_model(docs, labels, CoTraining({"quality": 1}, exchanges=0)).vocabulary
+    (rows,) = docs.select("doc_id", *view_inputs(docs)).toArrow().sort_by("doc_id").combine_chunks().to_batches()
+    known = read_pandas(small_dir, "labels").set_index("doc_id").quality.reindex(rows["doc_id"].to_numpy()).to_numpy()
+    expected = [brute_force.co_training(views(rows, vocabulary), known, n, 0.9) for n in (settings.exchanges, 0)]
+    found = rows_of(judge_quality(docs, labels, settings).select("doc_id", "p_quality"))
+    np.testing.assert_allclose([chance for _, chance in found], expected[0], atol=1e-3)
+    assert np.abs(expected[0] - expected[1]).max() > 0.01
+
+
 def test_with_few_labels_the_weaker_view_learns_from_the_stronger(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
 
