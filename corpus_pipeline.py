@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``labels`` and ``benchmark``, and works
-on all that the stage before it kept. All but the last return the columns that they were given, whatever their names.
-An empty table passes through every stage as an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where the folder holds ``documents``, ``labels`` and ``benchmark``, and
+works on all that the stage before it kept. All but the last return the columns that they were given, whatever their
+names. An empty table passes through every stage as an empty table.
 
 As a command: ``spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR`` writes the table ``encoded_documents``.
 """
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import as_questions, without_leaks
-from creditloom.llm.documents import has_words
-from creditloom.llm.jaccard_join import without_near_copies
-from creditloom.llm.line_dedup import without_repeated_runs
-from creditloom.llm.quality_classifier import train_quality_model, without_poor_documents
+from creditloom.llm.documents import has_words, identified
+from creditloom.llm.jaccard_join import later_copies
+from creditloom.llm.line_dedup import texts_before_deletion, without_repeated_runs
+from creditloom.llm.quality_classifier import without_poor_documents
 from creditloom.llm.queries import PIECE_MODEL, tokenizer_file
 from creditloom.llm.sentence_pieces import with_piece_ids
 from creditloom.llm.shuffles import settled
@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each row is judged alone, so repeated rows and null ids pass like any other.
     """
-    return without_poor_documents(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
+    return without_poor_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +45,15 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each group of exact and near copies. Blank texts are no one's copy."""
-    return without_near_copies(docs)
+    """Keep the document with the least id in each group of exact and near copies. Blank texts are no one's copy.
+
+    Line dedup has left a near copy with just the lines in which it differs from its model. So the documents are also
+    compared as they stood before that, which the folder's ``documents`` tell. A later copy in either form goes.
+    """
+    docs = identified(docs)
+    as_they_were = settled(texts_before_deletion(docs, read_table(spark, sf_dir, "documents")), "whole-texts")
+    copies = later_copies(as_they_were).union(later_copies(docs))
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
