@@ -14,15 +14,18 @@ from creditloom.workspace import stored
 from tests.helpers import read_pandas, rows_of
 from tests.llm import brute_force
 
+MADE_UP_IDS = (2**40, 2**40 + 1)
+
 
 @pytest.fixture
 def input_dir(medium_dir, tmp_path):
-    """The sample tables and a near copy made up for the test, which has a document's words but other spacing."""
+    """The sample tables and two near copies made up for the test: one with other spacing, one with another word."""
     docs = pq.read_table(f"{medium_dir}/documents.parquet")
     original = docs.sort_by("doc_id").slice(0, 1).to_pylist()[0]
-    text = "\n".join(line.replace(" ", "  ", 1) for line in original["text"].split("\n"))
-    copy = pa.Table.from_pylist([original | {"doc_id": 2**40, "text": text, "n_chars": len(text)}], docs.schema)
-    pq.write_table(pa.concat_tables([docs, copy]), tmp_path / "documents.parquet")
+    respaced = "\n".join(line.replace(" ", "  ", 1) for line in original["text"].split("\n"))
+    texts = zip(MADE_UP_IDS, [respaced, f"{original['text']} indeed"])
+    copies = [original | {"doc_id": doc_id, "text": text, "n_chars": len(text)} for doc_id, text in texts]
+    pq.write_table(pa.concat_tables([docs, pa.Table.from_pylist(copies, docs.schema)]), tmp_path / "documents.parquet")
     for name in ("labels", "benchmark"):
         shutil.copy(f"{medium_dir}/{name}.parquet", tmp_path)
     return str(tmp_path)
@@ -44,8 +47,12 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, input_dir):
 
     unrepeated = brute_force.lines_outside_repeats(good, 1, close_gaps=True)
     assert trimmed == {key: text for key, text in unrepeated.items() if text.strip()}
-    firsts = {class_id for _, class_id, _ in brute_force.similarity_classes(trimmed)}
-    assert distinct == {doc_id: trimmed[doc_id] for doc_id in firsts}
+    forms = trimmed, {doc_id: good[doc_id] for doc_id in trimmed}
+    first_now, first_before = ({first for _, first, _ in brute_force.similarity_classes(texts)} for texts in forms)
+    assert distinct == {doc_id: trimmed[doc_id] for doc_id in first_now & first_before}
+    assert trimmed.keys() - distinct.keys() > set(MADE_UP_IDS)
+    classes = [first for doc_id, first, _ in brute_force.similarity_classes(good) if doc_id in distinct]
+    assert len(set(classes)) == len(classes)
     items = read_pandas(input_dir, "benchmark").text
     assert clean == {doc_id: text for doc_id, text in distinct.items() if not any(item in text for item in items)}
     assert len(sample_texts) > len(good) > len(trimmed) > len(distinct) > len(clean)
