@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from creditloom.functions.sql_text import quoted
 from creditloom.operators.reshape import stack_values
 from creditloom.sources.csv_lines import NUMBER_LITERALS
+from creditloom.sources.csv_records import cut_into_records, is_doubtful
 from creditloom.sources.folders import base_name, children, replacing
 
 # A quote inside a field is doubled, and white space is data.
@@ -22,10 +23,6 @@ DIALECT = {
 # A file of this size is worth sharing between tasks.
 LARGE_FILE_BYTES = 32 * 2**20
 
-# A line in which quotes only enclose whole fields, or stand doubled within those.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
 
 class HeaderMismatch(ValueError):
     """The header of a source does not list the declared columns."""
@@ -53,24 +50,29 @@ def read_csv(
     types are inferred, which costs a pass. With a ``limit``, only the first rows are read, taking the files
     in name order.
 
-    A quoted text may span lines, and only a task that reads a file from its start can tell. So many tasks first
-    share each large file to check that all its lines are whole records. If they are, it is inferred and read by many
-    tasks too, and else by one. ``single_line`` promises whole records and saves that pass, as do numeric columns only.
+    A large file is inferred and read by many tasks. Since a quoted text may span lines, they first check that all its
+    lines are whole records; ``single_line`` promises that and saves the pass, as do numeric columns only. Any other
+    large file is cut into records by :mod:`~creditloom.sources.csv_records`, or read by one task where that fails.
     """
     options = {**DIALECT, "encoding": encoding, "mode": "FAILFAST", "enforceSchema": False}
     files = children(spark, path)
+    as_text = spark.read.csv(path, multiLine=True, **options).schema
     is_numeric = schema is not None and all(field.dataType != StringType() for field in schema)
     if single_line or is_numeric:
-        divisible = set(files)
+        large, divisible = [], set(files)
     else:
-        divisible = _large_files_of_whole_records(spark, path, encoding) if limit is None else set()
+        large = children(spark, path, LARGE_FILE_BYTES) if limit is None else []
+        divisible = _files_of_whole_records(spark, large, encoding)
+    cut = cut_into_records(spark, [file for file in large if file not in divisible], as_text.names, encoding)
 
     def read(chosen: list[str], columns: StructType) -> DataFrame:
-        groups = {whole: [file for file in chosen if (file not in divisible) == whole] for whole in (True, False)}
+        uncut = [file for file in chosen if file not in cut.files]
+        groups = {whole: [file for file in uncut if (file not in divisible) == whole] for whole in (True, False)}
         parts = [spark.read.csv(own, columns, multiLine=whole, **options) for whole, own in groups.items() if own]
+        if cut.files:
+            parts.append(cut.rows.select(F.from_csv("text", columns.toDDL(), options).alias("row")).select("row.*"))
         return reduce(DataFrame.union, parts)
 
-    as_text = spark.read.csv(path, multiLine=True, **options).schema
     if schema is None:
         schema = _inferred_schema(read(files, as_text))
     _check_header(path, as_text.names, schema.names)
@@ -94,19 +96,16 @@ def write_csv(df: DataFrame, folder: str, name: str, encoding: str = "UTF-8") ->
     return path
 
 
-def _large_files_of_whole_records(spark: SparkSession, path: str, encoding: str) -> set[str]:
-    """The large files that give the same rows when they are read line by line.
+def _files_of_whole_records(spark: SparkSession, files: list[str], encoding: str) -> set[str]:
+    """The files that give the same rows when they are read line by line.
 
     A line with a stray quote rules that out to be safe, and so does one of white space, which Spark would skip.
     """
-    large = children(spark, path, LARGE_FILE_BYTES)
-    if not large or '",\n'.encode(encoding) != b'",\n':
+    if not files or '",\n'.encode(encoding) != b'",\n':
         return set()
-    line = F.col("value")
-    is_doubtful = (line.contains('"') & ~line.rlike(_WHOLE_RECORD)) | ((line < "!") & line.rlike(r"\A[\x00-\x20]++\z"))
-    doubtful = spark.read.text(large).where(is_doubtful).select("_metadata.file_name").distinct().collect()
-    names = {unquote(row.file_name) for row in doubtful}
-    return {file for file in large if base_name(file) not in names}
+    doubtful = spark.read.text(files).where(is_doubtful(F.col("value"))).select("_metadata.file_name").distinct()
+    names = {unquote(row.file_name) for row in doubtful.collect()}
+    return {file for file in files if base_name(file) not in names}
 
 
 def _inferred_schema(fields: DataFrame) -> StructType:

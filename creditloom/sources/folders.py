@@ -1,7 +1,7 @@
 """Files and folders on whatever file system Spark is using."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -20,6 +20,13 @@ def children(spark: SparkSession, path: str, min_bytes: int = 0) -> list[str]:
     return sorted(entry for entry in entries if not base_name(entry).startswith(("_", ".")))
 
 
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The beginning of a file, or all of a shorter one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     file_system, marker = _locate(spark, f"{path}/{COMPLETION_MARKER}")

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql.types import StructType
@@ -61,14 +62,48 @@ def small_splits(spark, monkeypatch):
     return session
 
 
-def test_a_large_undeclared_file_is_shared_unless_a_text_spans_lines(small_splits, tmp_path):
+def test_a_large_undeclared_file_is_shared_even_if_a_text_spans_lines(small_splits, tmp_path):
     notes = {number: ["plain", "a,b", 'say "hi"'][number % 3] for number in range(40_000)} | {30_000: "1,x\n2,y"}
     for name, numbers in {"whole.csv": range(20_000), "50% spanning.csv": range(20_000, 40_000)}.items():
         with open(tmp_path / name, "w", newline="") as file:
             csv.writer(file).writerows([("id", "note"), *((number, notes[number]) for number in numbers)])
     rows = rows_of(read_csv(small_splits, str(tmp_path)).selectExpr("id", "note", "spark_partition_id()"))
     assert [row[:2] for row in rows] == list(notes.items())
-    assert len({row[2] for row in rows[:20_000]}) > 3 and len({row[2] for row in rows[20_000:]}) == 1
+    assert len({row[2] for row in rows[:20_000]}) > 3 and len({row[2] for row in rows[20_000:]}) > 3
+
+
+def write_notes(path, notes, line_end="\n", encoding="UTF-8", header=("id", "note")):
+    with open(path, "w", newline="", encoding=encoding) as file:
+        csv.writer(file, lineterminator=line_end).writerows([header, *enumerate(notes)])
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+def test_texts_across_splits_and_batches_give_the_rows_of_one_reader(small_splits, tmp_path, monkeypatch, encoding):
+    generator, parts = random.Random(0), ["word", "é", ",", '"', "\n", "\r\n", "\r", " ", "\\", "\n7,x\n"]
+    for name, line_end in {"unix.csv": "\n", "dos 100%.csv": "\r\n"}.items():
+        notes = ["".join(generator.choices(parts, k=generator.randint(0, 12))) for _ in range(6_000)]
+        write_notes(tmp_path / name, [*notes, 'a "long" text\n' * 8_000, *notes[:9]], line_end, encoding)
+    small_splits.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    shared = rows_of(read_csv(small_splits, str(tmp_path), encoding=encoding).selectExpr("*", "spark_partition_id()"))
+    monkeypatch.undo()
+    assert [row[:2] for row in shared] == rows_of(read_csv(small_splits, str(tmp_path), encoding=encoding))
+    assert len(shared) == 12_020 and max(Counter(row[2] for row in shared).values()) < 3_000
+
+
+def test_a_file_that_misleads_a_task_is_still_read_right(small_splits, tmp_path):
+    """The long text looks like records, and the tasks that lie within it see no quote."""
+    notes = ["first", "7,x\n" * 40_000, "last"]
+    write_notes(tmp_path / "a b.csv", notes)
+    write_notes(tmp_path / "c.csv", ["two\nlines"])
+    assert rows_of(read_csv(small_splits, str(tmp_path))) == sorted([*enumerate(notes), (0, "two\nlines")])
+
+
+@pytest.mark.parametrize("text", ['note,id\n1,"a\nb"\n', 'id,note\nx,"a\nb"\n', 'id,note\n1,"a\nb",2\n'])
+def test_a_wrong_header_or_record_stops_the_read_of_texts_that_span_lines(small_splits, tmp_path, text):
+    write_notes(tmp_path / "a.csv", ["two\nlines"] * 9)
+    (tmp_path / "b.csv").write_text(text)
+    with pytest.raises(Exception, match="header|MALFORMED_RECORD"):
+        read_csv(small_splits, str(tmp_path), StructType.fromDDL("id long, note string")).collect()
 
 
 @pytest.mark.parametrize(
