@@ -97,11 +97,12 @@ def repeated_windows(hashed: DataFrame, window_lines: int) -> DataFrame:
 
 
 def texts_before_deletion(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of each original of which the cleaned document with that id kept some or all lines."""
+    """``doc_id`` and ``text`` of each original of which the cleaned document with that id kept only some lines."""
     lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
     kept = cleaned.select("doc_id", lines.alias("kept")).hint("shuffle_hash")
     both = originals.select("doc_id", "text").join(kept, "doc_id")
-    return both.where(F.size(F.array_except("kept", lines)) == 0).drop("kept")
+    was_cut = let(lines, lambda own: (F.size("kept") < F.size(own)) & (F.size(F.array_except("kept", own)) == 0))
+    return both.where(was_cut).drop("kept")
 
 
 def _shorter_repeats(hashed: DataFrame, in_runs: DataFrame) -> DataFrame:

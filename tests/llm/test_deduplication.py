@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from creditloom.llm import batches, chosen_paths, components, jaccard_join, line_dedup, queries, substring_dedup
 from creditloom.llm.components import connected_components
-from creditloom.llm.jaccard_join import similarity_classes, without_near_copies
+from creditloom.llm.jaccard_join import later_copies_in_any_version, similarity_classes, without_near_copies
 from creditloom.llm.line_dedup import without_repeated_runs
 from creditloom.llm.substring_dedup import repeated_passages, without_repeated_passages
 from tests.helpers import rows_of
@@ -150,6 +150,22 @@ def test_the_first_document_of_each_class_stays(corpus):
     assert [row[0] for row in rows_of(kept)] == [4, 8]
 
 
+def test_a_document_goes_if_any_of_its_versions_copies_an_earlier_document(table):
+    one, other, own = (prose(200, seed) for seed in range(3))
+    versions = [
+        *[(-5, one), (-5, "short"), (3, edited(one, 1, 0)), (3, "what was left")],
+        *[(2**62, other), (2**62 + 1, "unlike the rest"), (2**62 + 1, other), (2**62 + 1, one)],
+        *[(8, own), (8, own), (8, edited(own, 1, 0)), (None, own), (9, None), (10, None), (10, "")],
+    ]
+    rows = table(versions, "doc_id long, text string").selectExpr("*", "0 AS owner", "0 AS class_id")
+    assert rows_of(later_copies_in_any_version(rows)) == [(3,), (2**62 + 1,)]
+
+
+def test_only_documents_that_lost_lines_have_an_earlier_text(corpus):
+    originals, cleaned = corpus(["a\nb", "c\nc", "d\ne", "f\ng", None]), corpus(["b", "c", "d\ne", "other", ""])
+    assert rows_of(line_dedup.texts_before_deletion(cleaned, originals)) == [(0, "a\nb"), (1, "c\nc")]
+
+
 def test_long_paths_become_stars_across_tasks(table, monkeypatch):
     monkeypatch.setattr(components, "TASK_EDGES", 100)
     nodes = random.Random(0).sample(range(10**6), 600)
