@@ -50,10 +50,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute the rows once and keep them as Parquet, for later passes that read only some columns."""
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+    """Compute the rows once and keep them as Parquet, for later passes that read only some columns.
+
+    ``compression`` names another codec than the session's.
+    """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
