@@ -60,22 +60,6 @@ def later_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     return settled(classes.where("class_id != doc_id").select("doc_id"), "near-copies")
 
 
-def later_copies_in_any_version(
-    versions: DataFrame, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
-) -> DataFrame:
-    """:func:`later_copies` for documents with several texts, such as before and after cleaning, each in its own row.
-
-    All texts are joined at once. A document is a later copy if any of its texts is in one class with a text of a
-    document with a smaller id; likeness among its own texts does not count. Rows without an id are left out.
-    """
-    owned = ids_and_texts(versions.dropna(subset="doc_id")).toDF("owner", "text")
-    texts = settled(owned.withColumn("doc_id", F.monotonically_increasing_id()), "versions")
-    classes = _classes(texts.select("doc_id", "text"), shingle_words, threshold, recall)
-    linked = settled(classes.where("n_links > 0").join(texts.select("doc_id", "owner"), "doc_id"), "linked-versions")
-    later = with_group(linked, "class_id", F.col("owner")).where("owner > group_first")
-    return settled(later.select(F.col("owner").alias("doc_id")).distinct(), "near-copies")
-
-
 def without_near_copies(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
