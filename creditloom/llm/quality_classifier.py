@@ -142,9 +142,16 @@ def judge_quality(
 def without_poor_documents(
     docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(), min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with their own columns."""
-    model, described = _co_trained(docs, labels, settings, docs.columns)
-    return _with_verdicts(described, model, min_probability).where("kept").select("row.*")
+    """The rows that :func:`judge_quality` keeps, with their own columns.
+
+    No copy of the corpus is stored. A verdict finds its row by a 128-bit hash of the id and of all that the views
+    read, so rows that share an id or have none are still judged alone.
+    """
+    digest = F.struct(*(F.xxhash64(F.lit(half), "doc_id", *view_inputs(docs)).alias(half) for half in ("low", "high")))
+    model, described = _co_trained(docs.withColumn("digest", digest), labels, settings, ["digest"])
+    poor = _with_verdicts(described, model, min_probability).where("NOT kept").select("row.digest")
+    rejected = settled(poor.distinct(), "quality-rejected").hint("shuffle_hash")
+    return docs.join(rejected, digest == rejected["digest"], "left_anti")
 
 
 def _co_trained(

@@ -33,7 +33,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, place: Column) ->
     return dealt.join(dealt.select(key, "salt").distinct().join(per_key, key), [key, "salt"]).drop("salt")
 
 
-def settled(df: DataFrame, name: str) -> DataFrame:
+def settled(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Store the rows in the shared folder, and have Spark release the shuffles that led to them at once.
 
     Otherwise shuffle files stay until a garbage collection, and a job of several steps needs disk for all of them.
@@ -42,7 +42,7 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     earlier = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stored(df, name)
+        return stored(df, name, compression)
     finally:
         settings.set(_RELEASE_SHUFFLES, earlier)
 
