@@ -50,8 +50,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Line dedup has left a near copy with just the lines in which it differs from its model. So the documents are also
     compared as they stood before that, which the folder's ``documents`` tell. A later copy in either form goes.
     """
-    docs = identified(docs)
-    as_they_were = settled(texts_before_deletion(docs, read_table(spark, sf_dir, "documents")), "whole-texts")
+    docs, originals = identified(docs), read_table(spark, sf_dir, "documents")
+    as_they_were = settled(texts_before_deletion(docs, originals), "whole-texts", compression="zstd")
     copies = later_copies(as_they_were).union(later_copies(docs))
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
 
