@@ -26,6 +26,7 @@ from creditloom.functions.draws import random_index, uniform
 from creditloom.llm.batches import Columns, computed_rows, utf8_bytes
 from creditloom.llm.components import EDGE_SCHEMA, stars
 from creditloom.llm.shuffles import settled, with_group
+from creditloom.operators.joins import key_filter
 
 N_TOKENS = 128
 SMALL_BUCKET = 256
@@ -78,7 +79,7 @@ def _leaves(sets: DataFrame, runs: range, threshold: float) -> tuple[DataFrame,
         for _ in range(FURTHER_SPLITS if leaves else FIRST_SPLITS):
             members = _split(members, threshold)
             depths.update(unfinished)
-        buckets = settled(with_group(members.drop("tokens"), "path", F.col("doc_id"), min_total=2), "chosen-paths")
+        buckets = _in_company(members.drop("tokens"))
         large = buckets.where(F.col("group_total") > SMALL_BUCKET).select("doc_id", "run", "path")
         likeness = large.join(tokens, "doc_id").groupBy("run", "path").agg(_mean_similarity().alias("similarity"))
         mixed = settled(likeness.where(F.col("similarity") < CROWD_SIMILARITY * threshold), "mixed-buckets")
@@ -88,6 +89,17 @@ def _leaves(sets: DataFrame, runs: range, threshold: float) -> tuple[DataFrame,
     return reduce(DataFrame.unionByName, leaves), list(depths.values())
 
 
+def _in_company(members: DataFrame) -> DataFrame:
+    """The members whose path another has too, with their bucket's ``group_first`` id and ``group_total`` size.
+
+    Nearly every path is walked alone. So only the bare paths are shuffled at first, and a filter of those that recur
+    picks the few members that have to travel.
+    """
+    shared = settled(members.groupBy("path").count().where("count > 1").select("path"), "shared-paths")
+    picked = settled(key_filter(shared, "path")(members), "path-members")
+    return settled(with_group(picked, "path", F.col("doc_id"), min_total=2), "chosen-paths")
+
+
 def _split(members: DataFrame, threshold: float) -> DataFrame:
     """Lengthen each path by the member's token at each position that the path samples."""
     n_branches = F.floor(uniform("path", 0, "branches") + 1 / threshold)

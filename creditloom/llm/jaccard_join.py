@@ -27,6 +27,7 @@ from creditloom.llm.components import connected_components, local_roots
 from creditloom.llm.documents import identified, ids_and_texts
 from creditloom.llm.shuffles import salted_join, settled, with_group
 from creditloom.llm.words import window_hashes, word_hashes
+from creditloom.operators.joins import key_filter
 
 # On average, a tile holds no more documents and no more shingles than this.
 TILE_DOCUMENTS = 1024
@@ -116,7 +117,9 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, threshold: fl
 
     members = members.select("doc_id", "cluster", "copies", "n_shingles")
     members = settled(_with_tile_count(members, "n_tiles", _load(F.col("n_shingles"))), "cluster-members")
-    held = with_computed(texts.join(members.hint("shuffle_hash"), "doc_id"), shingles, ["text"], "shingles binary")
+    # Most texts are in no cluster. They are dropped at the scan, so they are not shuffled.
+    wanted = key_filter(members, "doc_id")(texts).join(members.hint("shuffle_hash"), "doc_id")
+    held = with_computed(wanted, shingles, ["text"], "shingles binary")
     sets, is_crowd = settled(held.drop("text"), "member-sets"), F.col("n_tiles") > CROWD_TILES
     tiled = _tiled(sets.where(~is_crowd).withColumn("n_outer", F.col("n_tiles")), F.lit(False), F.lit(0))
     if members.where(is_crowd).isEmpty():
