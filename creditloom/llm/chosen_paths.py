@@ -123,8 +123,11 @@ def _sampled_token(draw: Column) -> Column:
 
 
 def _connect(leaves: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
+    """The edges of all buckets. Near copies meet on dozens of paths, so buckets with the same members count once."""
     is_small = F.col("group_total") <= SMALL_BUCKET
-    small = leaves.where(is_small).join(sets.select("doc_id", "tokens"), "doc_id")
+    listed = leaves.where(is_small).groupBy("path").agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+    merged = listed.groupBy("doc_ids").agg(F.min("path").alias("path"))
+    small = merged.select("path", F.explode("doc_ids").alias("doc_id")).join(sets.select("doc_id", "tokens"), "doc_id")
     buckets = small.groupBy("path").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("members")).drop("path")
     alike = computed_rows(buckets, partial(_brute_force, min_shared=min_shared), EDGE_SCHEMA)
     return alike.union(leaves.where(~is_small).select("doc_id", "group_first"))

@@ -144,6 +144,13 @@ def test_pairs_at_the_very_threshold_are_found_with_the_wanted_recall(corpus, re
     assert not any(n_links for _, _, n_links in found[2000:])
 
 
+def test_a_pair_that_meets_on_many_paths_is_compared_once(corpus, monkeypatch):
+    monkeypatch.setattr(chosen_paths, "computed_rows", compared := Mock(wraps=chosen_paths.computed_rows))
+    texts = [prose(n_words, seed) for seed in range(30) for n_words in (200, 199)]
+    assert rows_of(similarity_classes(corpus(texts))) == [(doc_id, doc_id // 2 * 2, 1) for doc_id in range(60)]
+    assert compared.call_args.args[0].count() == 30
+
+
 def test_the_first_document_of_each_class_stays(corpus):
     text = prose(200, 0)
     kept = without_near_copies(corpus({9: text, 4: edited(text, 1, 0), 7: text, 8: edited(text, 40, 0)}))
