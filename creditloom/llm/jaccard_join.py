@@ -12,7 +12,8 @@ many more members. The sets within half the allowed distance of the centre are t
 triangle inequality, so these are all linked to each other without being compared. Only the others meet every tile.
 """
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from creditloom.llm.chosen_paths import candidate_edges, minhash_tokens
 from creditloom.llm.components import connected_components, local_roots
 from creditloom.llm.documents import identified, ids_and_texts
 from creditloom.llm.shuffles import salted_join, settled, with_group
-from creditloom.llm.words import window_hashes, word_hashes
+from creditloom.llm.words import HASH_BASE, window_hashes, word_hashes
 from creditloom.operators.joins import key_filter
 
 # On average, a tile holds no more documents and no more shingles than this.
@@ -52,7 +53,7 @@ def similarity_classes(
     A text shorter than a shingle is one shingle. A null text or one without words has no links. Rows without an id
     are left out and rows that share one count once.
     """
-    return _classes(ids_and_texts(identified(docs)), shingle_words, threshold, recall)
+    return _classes(ids_and_texts(identified(docs)).withColumn("version", F.lit(0)), shingle_words, threshold, recall)
 
 
 def later_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -61,6 +62,23 @@ def later_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     return settled(classes.where("class_id != doc_id").select("doc_id"), "near-copies")
 
 
+def later_copies_in_any_version(
+    versions: Sequence[DataFrame], shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
+) -> DataFrame:
+    """The :func:`later_copies` of several versions of a corpus, such as before and after cleaning, each id once.
+
+    One join serves all versions, but a text is only linked to texts of its own version. Each version is read once.
+    Rows without an id are left out, and rows that share one are further texts of that document.
+    """
+    parts = (ids_and_texts(docs).withColumn("version", F.lit(number)) for number, docs in enumerate(versions))
+    owned = reduce(DataFrame.union, parts).dropna(subset="doc_id").withColumnRenamed("doc_id", "owner")
+    texts = settled(owned.withColumn("doc_id", F.monotonically_increasing_id()), "versions", compression="zstd")
+    classes = _classes(texts.drop("owner"), shingle_words, threshold, recall)
+    linked = settled(classes.where("n_links > 0").join(texts.select("doc_id", "owner"), "doc_id"), "linked-versions")
+    later = with_group(linked, "class_id", F.col("owner")).where("owner > group_first")
+    return settled(later.select(F.col("owner").alias("doc_id")).distinct(), "near-copies")
+
+
 def without_near_copies(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
@@ -91,7 +109,7 @@ def _classes(texts: DataFrame, width: int, threshold: float, recall: float) -> D
 
 def _sketch(rows: pa.RecordBatch, width: int) -> Columns:
     """Each set's size, 128-bit digest and tokens. Empty sets get different digests, since they are not linked."""
-    sets, doc_ids = _shingle_sets(rows["text"], width), rows["doc_id"].to_numpy()
+    sets, doc_ids = _shingle_sets(rows, width), rows["doc_id"].to_numpy()
     return {
         "doc_id": doc_ids,
         "n_shingles": [len(shingles) for shingles in sets],
@@ -100,27 +118,29 @@ def _sketch(rows: pa.RecordBatch, width: int) -> Columns:
     }
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    words, offsets = unpacked(word_hashes(texts))
+def _shingle_sets(rows: pa.RecordBatch, width: int) -> list[np.ndarray]:
+    """The hashes of each ``text``'s shingles. They are shifted by its ``version``, so two versions share none."""
+    words, offsets = unpacked(word_hashes(rows["text"]))
     lengths = np.diff(offsets)
     padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
     padded = to_arrays(np.insert(words, offsets[1:].repeat(padding), 0), lengths + padding)
     shingles, offsets = unpacked(window_hashes(padded, width))
-    return [sorted_distinct(own) for own in np.split(shingles, offsets[1:-1])]
+    shifts = (rows["version"].to_numpy().astype(np.uint64) * HASH_BASE).repeat(np.diff(offsets))
+    return [sorted_distinct(own) for own in np.split(shingles + shifts, offsets[1:-1])]
 
 
 def _exact_links(texts: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
     """Rows of ``node``, a ``peer`` that links lead to, and ``n_links``, which add up per node."""
 
     def shingles(rows: pa.RecordBatch) -> Columns:
-        return {"shingles": [own.tobytes() for own in _shingle_sets(rows["text"], width)]}
+        return {"shingles": [own.tobytes() for own in _shingle_sets(rows, width)]}
 
     members = members.select("doc_id", "cluster", "copies", "n_shingles")
     members = settled(_with_tile_count(members, "n_tiles", _load(F.col("n_shingles"))), "cluster-members")
     # Most texts are in no cluster. They are dropped at the scan, so they are not shuffled.
     wanted = key_filter(members, "doc_id")(texts).join(members.hint("shuffle_hash"), "doc_id")
-    held = with_computed(wanted, shingles, ["text"], "shingles binary")
-    sets, is_crowd = settled(held.drop("text"), "member-sets"), F.col("n_tiles") > CROWD_TILES
+    held = with_computed(wanted, shingles, ["text", "version"], "shingles binary")
+    sets, is_crowd = settled(held.drop("text", "version"), "member-sets"), F.col("n_tiles") > CROWD_TILES
     tiled = _tiled(sets.where(~is_crowd).withColumn("n_outer", F.col("n_tiles")), F.lit(False), F.lit(0))
     if members.where(is_crowd).isEmpty():
         return _compared(tiled, threshold)

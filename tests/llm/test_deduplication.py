@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from creditloom.llm import batches, chosen_paths, components, jaccard_join, line_dedup, queries, substring_dedup
 from creditloom.llm.components import connected_components
-from creditloom.llm.jaccard_join import similarity_classes, without_near_copies
+from creditloom.llm.jaccard_join import later_copies_in_any_version, similarity_classes, without_near_copies
 from creditloom.llm.line_dedup import without_repeated_runs
 from creditloom.llm.substring_dedup import repeated_passages, without_repeated_passages
 from tests.helpers import rows_of
@@ -157,6 +157,15 @@ def test_the_first_document_of_each_class_stays(corpus):
     assert [row[0] for row in rows_of(kept)] == [4, 8]
 
 
+def test_a_document_goes_if_it_copies_an_earlier_one_within_any_version(table):
+    one, other, third = (prose(200, seed) for seed in range(3))
+    before = [(-5, one), (3, edited(one, 1, 0)), (7, third), (7, third), (None, third), (9, None), (2**62 + 1, one)]
+    after = [(-5, "short"), (3, "what was left"), (8, third), (9, ""), (10, ""), (2**62, other), (2**62 + 1, other)]
+    clashing = ["0 AS owner", "0 AS version", "0 AS class_id"]
+    versions = [table(rows, "doc_id long, text string").selectExpr("*", *clashing) for rows in (before, after)]
+    assert rows_of(later_copies_in_any_version(versions)) == [(3,), (2**62 + 1,)], "8 equals 7 only across versions"
+
+
 def test_long_paths_become_stars_across_tasks(table, monkeypatch):
     monkeypatch.setattr(components, "TASK_EDGES", 100)
     nodes = random.Random(0).sample(range(10**6), 600)
