@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import as_questions, without_leaks
 from creditloom.llm.documents import has_words, identified
-from creditloom.llm.jaccard_join import later_copies
+from creditloom.llm.jaccard_join import later_copies_in_any_version
 from creditloom.llm.line_dedup import texts_before_deletion, without_repeated_runs
 from creditloom.llm.quality_classifier import without_poor_documents
 from creditloom.llm.queries import PIECE_MODEL, tokenizer_file
@@ -51,8 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     compared as they stood before that, which the folder's ``documents`` tell. A later copy in either form goes.
     """
     docs, originals = identified(docs), read_table(spark, sf_dir, "documents")
-    as_they_were = settled(texts_before_deletion(docs, originals), "whole-texts", compression="zstd")
-    copies = later_copies(as_they_were).union(later_copies(docs))
+    copies = later_copies_in_any_version([docs, texts_before_deletion(docs, originals)])
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
