@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from creditloom.models import boosting, histograms, learners, shards, training
-from creditloom.models.learners import Boosting
+from creditloom.models.learners import Boosting, Forest
 from creditloom.models.training import Recipe, TrainingSet
 from tests import brute_force
 
@@ -70,3 +70,15 @@ def test_every_boosted_tree_learns_from_its_own_repeatable_sample(loans, rows, m
     monkeypatch.setattr(histograms, "FAN_IN", 32)
     fewer = loans.fit(replace(settings, n_trees=3)).model
     np.testing.assert_allclose(fewer.totals(features), trees.pruned(3, 2).totals(features), atol=1e-9)
+
+
+def test_a_forest_on_shards_bootstraps_all_rows_and_scores_like_mllibs(loans, rows, make_large):
+    settings, features = Forest(n_trees=40, max_depth=10), np.stack(rows.features)
+    expected = settings.link()(loans.fit(settings).model.totals(features))
+    make_large()
+    trees = loans.fit(settings).model
+    scores, splits = settings.link()(trees.totals(features)), trees.left != trees.right
+    assert set(trees.cover[trees.roots]) == {N_ROWS} and len(trees.levels()) == 11
+    assert list(trees.cover[splits]) == list(trees.cover[trees.left[splits]] + trees.cover[trees.right[splits]])
+    assert np.diff(trees.roots).max() > 256 and np.abs(scores - expected).mean() < 0.06
+    assert brute_force.auc(rows.target, scores) == pytest.approx(brute_force.auc(rows.target, expected), abs=0.02)
