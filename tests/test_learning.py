@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from creditloom.functions.decisions import default_probability
-from creditloom.models import learners, newton, tuning
+from creditloom.models import learners, newton, ranking, tuning
 from creditloom.models.boosting import MAX_RESPONSE, boost
 from creditloom.models.classifier import Classifier, score_vectors
 from creditloom.models.learners import FITTING_SEED, Boosting, Forest, Logistic, NotConverged
@@ -206,6 +206,19 @@ def test_only_the_fitted_rows_are_balanced(loans, balance, size):
         assert fold.valid_auc == pytest.approx(brute_force.auc(left_out.target, left_out.x))
 
 
+def test_aucs_are_exact_when_the_scores_fill_many_slices(loans, monkeypatch):
+    monkeypatch.setattr(ranking, "SLICE_ROWS", 40)
+    folds, candidates = CrossValidation.prepare(loans, Recipe(COLUMNS), n_folds=2), [Logistic(), Boosting(n_trees=1)]
+    fits = folds.fit(candidates)
+    monkeypatch.setattr(CrossValidation, "fit", lambda *_: fits)
+    for candidate, result in enumerate(folds.evaluate(candidates)):
+        measured, classifier = result.folds[0], fits[0][candidate]
+        for auc, rows in ((measured.train_auc, folds.training_sets[0].rows), (measured.valid_auc, folds.left_out[0])):
+            scored = score_vectors(rows, [classifier], ["target"]).toPandas()
+            assert auc == pytest.approx(brute_force.auc(scored.target, scored.p_default), abs=1e-12)
+    assert ranking.exact_aucs(folds.left_out[0].where("target = 0"), 40, fits[0]) == [None, None]
+
+
 def test_gaps_share_a_flag_only_if_they_are_in_the_same_rows(table):
     rows = [(None, 1.0, np.inf, 1.0, None), (1.0, None, 1.0, 2.0, None), (2.0, 2.0, 2.0, 3.0, None)] * 2
     numbers = table(rows, "a double, b double, like_a double, full double, empty double")
