@@ -5,8 +5,8 @@ One logistic classifier reads a document's text and another its page metadata. I
 unlabelled documents, and what one of them is confident about becomes a training label for the other. At the end
 their calibrated opinions are weighed against each other on the labelled documents.
 
-Features, pseudo-labels and scores are computed for all documents on the cluster. The coefficients are fitted in one
-process, on a number of rows that :class:`CoTraining` bounds.
+Features, pseudo-labels and scores are computed for all documents on the cluster. Each label's coefficients are fitted
+by one task, on a number of rows that :class:`CoTraining` bounds. Only the coefficients reach the calling process.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.draws import lottery_number
 from creditloom.functions.matrices import to_arrays
-from creditloom.functions.sql_text import quoted
+from creditloom.functions.sql_text import quoted, text_array
 from creditloom.llm.batches import Columns, with_computed
 from creditloom.llm.documents import has_words
 from creditloom.llm.quality_views import VIEWS, Vocabulary, telling_terms, view_inputs, views
 from creditloom.llm.shuffles import settled
+from creditloom.operators.reshape import union_all
 
 Views = Mapping[str, np.ndarray]
 
@@ -92,6 +93,16 @@ class TwoViews:
     by_view: Mapping[str, Linear]
     combined: Linear
 
+    @classmethod
+    def from_lists(cls, lists: Sequence[Sequence[float]]) -> Self:
+        """The classifiers that gave these :meth:`to_lists`."""
+        *alone, combined = (Linear(np.array(own[:-1]), own[-1]) for own in lists)
+        return cls(dict(zip(VIEWS, alone)), combined)
+
+    def to_lists(self) -> list[list[float]]:
+        """The weights and then the intercept, of each view and last of their combination."""
+        return [[*own.weights, own.intercept] for own in (*map(self.by_view.get, VIEWS), self.combined)]
+
     def probabilities(self, rows: Views) -> tuple[np.ndarray, Views]:
         """The probability that the label is 1, from both views together and from each alone."""
         margins = {view: self.by_view[view](rows[view]) for view in VIEWS}
@@ -173,29 +184,45 @@ def _co_trained(
 
         return with_computed(rows, describe, read, _VIEW_SCHEMA)
 
-    examples = with_views(labelled).select("doc_id", *names, *VIEWS).toArrow().sort_by("doc_id")
-    learners = {name: _Learner(examples.filter(examples[name].is_valid()), name) for name in names}
-    learners = {name: learner for name, learner in learners.items() if learner.outcomes.size}
-    classifiers = {name: learner.fit() for name, learner in learners.items()}
+    lessons = settled(with_views(labelled).select("doc_id", *names, *VIEWS), "quality-examples")
+    classifiers, teachers = _fitted(lessons, names, [], settings.confidence), []
     described = with_views(inputs).select("doc_id", "row", *_DESCRIPTION)
-    if not (learners and settings.exchanges):
+    if not (classifiers and settings.exchanges):
         return QualityModel(settings.wanted, vocabulary, classifiers), described
 
     described = settled(described, "quality-views")
     pupils, taken = described.where(is_usable).select("doc_id", *VIEWS), known.select("doc_id")
-    for _ in range(settings.exchanges):
+    for number in range(settings.exchanges):
         sure = _confident(pupils, classifiers, settings.confidence).join(taken, "doc_id", "left_anti").distinct()
         exchanged = settled(_drawn(pupils, sure, settings.max_exchanged, settings.seed), "quality-exchanged")
-        rows = exchanged.toArrow().sort_by("doc_id")
-        if not rows.num_rows:
+        if exchanged.isEmpty():
             break
-        for name, learner in learners.items():
-            learner.exchange(_matrices(rows), classifiers[name], settings.confidence)
-        classifiers = {name: learner.fit() for name, learner in learners.items()}
+        lessons = union_all([lessons, exchanged.withColumn("_exchange", F.lit(number))])
+        teachers.append(classifiers)
+        classifiers = _fitted(lessons, list(classifiers), teachers, settings.confidence)
         taken = taken.union(exchanged.select("doc_id"))
     return QualityModel(settings.wanted, vocabulary, classifiers), described
 
 
+def _fitted(
+    lessons: DataFrame, names: Sequence[str], teachers: Sequence[Mapping[str, TwoViews]], confidence: float
+) -> dict[str, TwoViews]:
+    """The classifiers of each label that has examples. The rows of an ``_exchange`` are labelled by its teachers."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        name, rows = rows["_label"][0].as_py(), rows.sort_by("doc_id")
+        learner, coefficients = _Learner(rows.filter(rows[name].is_valid()), name), []
+        for number, earlier in enumerate(teachers):
+            learner.exchange(_matrices(rows.filter(pc.equal(rows["_exchange"], number))), earlier[name], confidence)
+        if learner.outcomes.size:
+            coefficients = learner.fit().to_lists()
+        return pa.table({"name": [name], "coefficients": pa.array([coefficients], pa.list_(pa.list_(pa.float64())))})
+
+    by_label = lessons.withColumn("_label", F.explode(text_array(names))).groupBy("_label")
+    found = dict(by_label.applyInArrow(fit, "name string, coefficients array<array<double>>").collect())
+    return {name: TwoViews.from_lists(found[name]) for name in names if found.get(name)}
+
+
 def _with_verdicts(
     docs: DataFrame,
     model: QualityModel,

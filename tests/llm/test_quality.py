@@ -4,9 +4,10 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from creditloom.llm import queries
-from creditloom.llm.quality_classifier import CoTraining, judge_quality, train_quality_model, with_quality
+from creditloom.llm.quality_classifier import CoTraining, Linear, judge_quality, train_quality_model, with_quality
 from creditloom.llm.quality_rules import Rule, fit_vote_model, with_measures
 from creditloom.llm.quality_views import view_inputs, views
 from creditloom.sources.tables import read_table
@@ -120,3 +121,17 @@ def test_scant_labels_give_defined_verdicts(corpus, table, labels, kept):
     docs = corpus([prose(40, 0), prose(50, 1), None, " \n"])
     scored = with_quality(docs, train_quality_model(docs, table(labels, LABELS)))
     assert [row[-1] for row in rows_of(scored)] == [kept, kept, False, False]
+
+
+def test_coefficients_are_fitted_in_tasks_and_not_in_the_calling_process(spark, medium_dir, monkeypatch):
+    fit = Linear.fit.__func__
+
+    def fit_in_task(*arguments):
+        if TaskContext.get() is None:
+            raise AssertionError("The training rows were collected.")
+        return fit(*arguments)
+
+    monkeypatch.setattr(Linear, "fit", classmethod(fit_in_task))
+    model = train_quality_model(*(read_table(spark, medium_dir, name) for name in ("documents", "labels")))
+    assert list(model.classifiers) == ["quality", "toxic"]
+    assert all(own.by_view["text"].weights.any() for own in model.classifiers.values())
