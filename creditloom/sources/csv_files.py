@@ -22,6 +22,9 @@ DIALECT = {
 }
 # A file of this size is worth sharing between tasks.
 LARGE_FILE_BYTES = 32 * 2**20
+_SUGGESTING_ROWS = 1000
+# For each of the NUMBER_LITERALS, text that is certain to be within its range.
+_SURE_FITS = (r"[+-]?[0-9]{1,18}+", r"[+-]?[0-9]++\.?+[0-9]*+(?:[eE][+-]?[0-9]{1,2}+)?+")
 
 
 class HeaderMismatch(ValueError):
@@ -109,13 +112,27 @@ def _files_of_whole_records(spark: SparkSession, files: list[str], encoding: str
 
 
 def _inferred_schema(fields: DataFrame) -> StructType:
-    """Each column of text as 64-bit integers if all its values are such, else as doubles if they are, else as text."""
-    types, value = [*NUMBER_LITERALS, StringType()], F.col("value")
+    """Each column of text as 64-bit integers if all its values are such, else as doubles if they are, else as text.
+
+    Some rows suggest the types. One pattern then tests every row against them as a whole, and only the rows that fail
+    are taken apart into their values.
+    """
+    types, suggested = [*NUMBER_LITERALS, StringType()], _needed_types(fields.limit(_SUGGESTING_ROWS))
+    numbers = {name: _SURE_FITS[kind] for name, kind in zip(fields.columns, suggested) if kind < len(_SURE_FITS)}
+    line = F.concat_ws(",", *(F.coalesce(quoted(name), F.lit("")) for name in numbers))
+    pattern = ",".join(f"(?:{literal}|NaN)?+" for literal in numbers.values())
+    needed = map(max, suggested, _needed_types(fields.where(~line.rlike(rf"\A{pattern}\z"))))
+    return StructType([StructField(name, types[kind]) for name, kind in zip(fields.columns, needed)])
+
+
+def _needed_types(fields: DataFrame) -> list[int]:
+    """For each column of text, the place of the first of the ``NUMBER_LITERALS`` that all its values fit, or beyond."""
+    value = F.col("value")
     fits = [value.rlike(literal) & value.try_cast(kind).isNotNull() for kind, literal in NUMBER_LITERALS.items()]
     narrowest = F.coalesce(*(F.when(is_fit, number) for number, is_fit in enumerate(fits)), F.lit(len(fits)))
     values = stack_values(fields, fields.columns, value_type="string").where(~value.isin("", "NaN"))
     needed = dict(values.groupBy("place").agg(F.max(narrowest)).collect())
-    return StructType([StructField(name, types[needed.get(place, 0)]) for place, name in enumerate(fields.columns)])
+    return [needed.get(place, 0) for place in range(len(fields.columns))]
 
 
 def _check_header(path: str, header: list[str], declared: list[str]) -> None:

@@ -199,3 +199,18 @@ def test_lines_from_a_csv_writer_parse_back_exactly(table):
 
     lines = table(map(line, records), "text string")
     assert rows_of(good_lines(lines, "text", StructType.fromDDL(SCHEMA)).drop("text")) == records
+
+
+def test_only_rows_that_defy_the_suggested_types_are_taken_apart(spark, tmp_path, monkeypatch):
+    late = ["1,0.5,1,1,1,a", f"1,1,{2**63},1,1,a", '1,1,1,"1,1",1,a', f"{2**63 - 1},1,1,1,1,a", "1,1,1,1,1e,a"]
+    (tmp_path / "loans.csv").write_text("\n".join(["a,b,c,d,e,f", *["-1,,NaN,4,2.5e3,x"] * 3000, *late]))
+    taken_apart, stack_values = [], csv_files.stack_values
+
+    def counted(fields, *arguments, **options):
+        taken_apart.append(fields.count())
+        return stack_values(fields, *arguments, **options)
+
+    monkeypatch.setattr(csv_files, "stack_values", counted)
+    types = [kind for _, kind in read_csv(spark, str(tmp_path / "loans.csv")).dtypes]
+    assert types == ["bigint", "double", "double", "string", "string", "string"]
+    assert taken_apart == [1000, len(late)]
