@@ -22,6 +22,7 @@ DIALECT = {
 }
 # A file of this size is worth sharing between tasks.
 LARGE_FILE_BYTES = 32 * 2**20
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 500_000}
 _SUGGESTING_ROWS = 1000
 # For each of the NUMBER_LITERALS, text that is certain to be within its range.
 _SURE_FITS = (r"[+-]?[0-9]{1,18}+", r"[+-]?[0-9]++\.?+[0-9]*+(?:[eE][+-]?[0-9]{1,2}+)?+")
@@ -56,6 +57,7 @@ def read_csv(
     A large file is inferred and read by many tasks. Since a quoted text may span lines, they first check that all its
     lines are whole records; ``single_line`` promises that and saves the pass, as do numeric columns only. Any other
     large file is cut into records by :mod:`~creditloom.sources.csv_records`, or read by one task where that fails.
+    A gzipped file is always read by one task.
     """
     options = {**DIALECT, "encoding": encoding, "mode": "FAILFAST", "enforceSchema": False}
     files = children(spark, path)
@@ -65,6 +67,7 @@ def read_csv(
         large, divisible = [], set(files)
     else:
         large = children(spark, path, LARGE_FILE_BYTES) if limit is None else []
+        large = [file for file in large if not file.endswith(".gz")]
         divisible = _files_of_whole_records(spark, large, encoding)
     cut = cut_into_records(spark, [file for file in large if file not in divisible], as_text.names, encoding)
 
@@ -91,11 +94,14 @@ def read_csv(
     return _normalised(reduce(DataFrame.union, heads))
 
 
-def write_csv(df: DataFrame, folder: str, name: str, encoding: str = "UTF-8") -> str:
-    """Write the rows as a folder of CSV files called ``<name>.csv``, and return its path."""
+def write_csv(df: DataFrame, folder: str, name: str, encoding: str = "UTF-8", compressed: bool = False) -> str:
+    """Write the rows as a folder of CSV files called ``<name>.csv``, and return its path.
+
+    ``compressed`` files are gzipped. One task has to read the whole of such a file, so their rows are limited.
+    """
     path = f"{folder}/{name}.csv"
     with replacing(df.sparkSession, path) as draft:
-        df.write.options(**DIALECT, encoding=encoding, emptyValue="").csv(draft)
+        df.write.options(**DIALECT, **(_GZIP if compressed else {}), encoding=encoding, emptyValue="").csv(draft)
     return path
 
 
