@@ -1,6 +1,7 @@
 """A published model in service, and decisions that follow changed applications."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.features.table import MissingColumns
+from creditloom.features.table import MissingColumns, feature_table
 from creditloom.jobs import model_change, new_applications, publishing, scoring, service
 from creditloom.models.learners import Boosting
 from creditloom.models.trees import MODEL_SCHEMA
@@ -85,6 +86,14 @@ def test_the_service_resumes_with_its_model_and_refuses_another(spark, medium_di
         service.serve_published_model(spark, feed, medium_dir, folder, medium_dir, "full")
 
 
+def test_the_service_builds_the_features_of_each_application_once(
+    spark, medium_dir, published, deliver, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("creditloom.models.stored.feature_table", build := Mock(wraps=feature_table))
+    service.serve_published_model(spark, deliver(0), medium_dir, str(tmp_path / "service"), **published[0])
+    assert build.call_count == 2
+
+
 def test_a_change_of_model_lists_whom_it_would_decide_otherwise(spark, medium_dir, published, tmp_path):
     (model, risks), folder = published, str(tmp_path)
     successor = {f"new_{name}": value for name, value in model.items()}
