@@ -16,6 +16,7 @@ from creditloom.features.table import (
     core_feature_table,
     feature_names,
     feature_table,
+    partitions_for,
     sources_about,
     unlabelled,
 )
@@ -148,3 +149,17 @@ def test_merged_loads_equal_a_rebuild_despite_repeats_and_failures(spark, awkwar
     assert_same_table(store.read().drop("last_load"), pos_cash_block(balances))
     with pytest.raises(ValueError, match="below load 30"):
         store.merge(loads[0], 15)
+
+
+def test_large_sources_are_shuffled_before_they_grow_wide(spark, awkward_dir, stored, monkeypatch, capsys):
+    sources, (expected, encoding) = read_tables(spark, awkward_dir), stored
+    assert partitions_for(sources) is None
+    monkeypatch.setattr("creditloom.features.table.TASK_APPLICATIONS", -(-expected.count() // 5))
+    assert partitions_for(sources) == 5
+    table = feature_table(sources, encoding, n_partitions=5)
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(table, capsys))
+    assert len(widths) == 8 and max(map(int, widths)) <= len(sources["application_train"].columns)
+    assert_same_table(table, expected)
+
+    one_borrower = spark.range(3_000_000).selectExpr("1L AS sk_id_curr")
+    assert partitions_for(sources | {"pos_cash_balance": one_borrower}) is None
