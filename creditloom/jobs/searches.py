@@ -26,8 +26,9 @@ from creditloom.models.training import BY_OVERSAMPLING, BY_UNDERSAMPLING, Recipe
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.preprocess import Vectoriser
 from creditloom.operators.sampling import FOLD, HOLDOUT, holdout_rows, stratified_split, train_rows
+from creditloom.session import compilable_code
 from creditloom.sources.tables import local_table, read_table, write_table
-from creditloom.workspace import output_folder
+from creditloom.workspace import checkpointed, output_folder
 
 _OUTCOME = "mean_train_auc double, mean_valid_auc double, is_best boolean"
 
@@ -115,11 +116,15 @@ def evaluate_by_fold(
     rows = stratified_split(labelled)
     folds, whole = prepare_search(train_rows(rows), Recipe(feature_names(labelled), max_rows=max_train_rows))
     left_out, refit = all_at_once(spark, lambda: folds.out_of_fold([settings]), lambda: whole.fit(settings))
-    refit.save(spark, folder)
 
     on_folds = left_out.select(F.concat(F.lit("fold_"), FOLD).alias("subset"), LABEL, "p_default")
     on_holdout = refit.score(holdout_rows(rows), [LABEL]).select(F.lit(HOLDOUT), LABEL, "p_default")
-    measures = roc_auc(on_folds.union(on_holdout), "p_default", ["subset"], REFUSAL_THRESHOLD)
+    with compilable_code(spark):
+        measures, _ = all_at_once(
+            spark,
+            lambda: checkpointed(roc_auc(on_folds.union(on_holdout), "p_default", ["subset"], REFUSAL_THRESHOLD)),
+            lambda: refit.save(spark, folder),
+        )
     mean_auc = measures.where(F.col("subset") != HOLDOUT).agg(F.avg("auc").alias("mean_fold_auc"))
     write_table(mean_auc, folder, "mean_fold_auc")
     report = measures.select(
