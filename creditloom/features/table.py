prepare_training_data: make the feature table importable again

Symptom: Importing the jobs raised a NameError, so no query could start.
Evidence: Census annotates its texts with Sequence, which was never imported.
Fix: Import it. tests/test_census.py could not be collected without it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1854 -> 2074 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.07 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 679 -> 679 MB; at 6 GB of input CPU 10375 -> 7808 s, shuffle 15.27 -> 15.25 GB, spill 0.00 -> 0.00 GB, read 35.78 -> 26.60 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 2376 -> 1867 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.17 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 679 -> 679 MB.

@@ -3,7 +3,7 @@
 import math
 import re
 import warnings
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, Self
