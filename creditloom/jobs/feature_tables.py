prepare_training_data: store the features by train and holdout set

Symptom: Every pass over the train set or the holdout set decoded all labelled rows of the wide feature table and then dropped the other set.
Evidence: With 200,000 applications, the four median scans and the two writes each read 169,831 rows, to keep 135,864 or 33,967.
Fix: Draw the same split from the applications' ids and labels, and partition the stored table by it, in the sort that the write already had.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1854 -> 2074 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.07 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 679 -> 679 MB; at 6 GB of input CPU 10375 -> 7808 s, shuffle 15.27 -> 15.25 GB, spill 0.00 -> 0.00 GB, read 35.78 -> 26.60 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 2376 -> 1867 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.17 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 679 -> 679 MB.

@@ -6,6 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import APPLICANT, LABEL
+from creditloom.features.applications import usable_applications
 from creditloom.features.incremental import PosCashFeatureStore
 from creditloom.features.table import (
     ENCODING,
@@ -15,9 +16,11 @@ from creditloom.features.table import (
     core_columns,
     crowded_keys,
     feature_table,
+    labelled,
     partitions_for,
     sources_about,
 )
+from creditloom.operators.sampling import SPLIT, stratified_split
 from creditloom.sources.csv_files import read_csv, write_csv
 from creditloom.sources.folders import replacing
 from creditloom.sources.schemas import HISTORY_SOURCES
@@ -29,11 +32,12 @@ _PARTITION = "is_labelled"
 
 
 def store_feature_table(
-    sources: Sources, folder: str, missing_as_category: Collection[str] = HISTORY_SOURCES
+    sources: Sources, folder: str, missing_as_category: Collection[str] = HISTORY_SOURCES, with_split: bool = False
 ) -> tuple[DataFrame, Encoding]:
     """Compute the whole feature table once, store it with its encoding, and return both.
 
-    Labelled and unlabelled rows go to separate partitions of the table, each sorted by applicant.
+    Labelled and unlabelled rows go to separate partitions of the table, each sorted by applicant. ``with_split`` adds
+    the ``split`` of the labelled rows and partitions by that, so that a pass over one set does not read the other.
     """
     spark = sources["application_train"].sparkSession
     census = Census.take(sources)
@@ -41,9 +45,13 @@ def store_feature_table(
     n_partitions = partitions_for(sources, crowded_apart=True)
     crowded = crowded_keys(sources, census) if n_partitions else None
     table = feature_table(sources, encoding, n_partitions=n_partitions, crowded=crowded)
-    table = table.selectExpr("*", f"{LABEL} IS NOT NULL AS {_PARTITION}")
+    if with_split:
+        usable = usable_applications(sources["application_train"], sources["application_test"])
+        table, partition = stratified_split(table, labels=labelled(usable)), SPLIT
+    else:
+        table, partition = table.selectExpr("*", f"{LABEL} IS NOT NULL AS {_PARTITION}"), _PARTITION
     with replacing(spark, table_path(folder, FEATURE_TABLE)) as draft:
-        table.sortWithinPartitions(_PARTITION, APPLICANT).write.partitionBy(_PARTITION).parquet(draft)
+        table.sortWithinPartitions(partition, APPLICANT).write.partitionBy(partition).parquet(draft)
     write_document(spark, asdict(encoding), folder, ENCODING)
     return read_feature_table(spark, folder), encoding
 

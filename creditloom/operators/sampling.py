@@ -48,10 +48,17 @@ def sample_exact(df: DataFrame, n: int, key: str = APPLICANT, seed: int = SAMPLI
 
 
 def stratified_split(
-    df: DataFrame, train_share: float = 0.8, key: str = APPLICANT, seed: int = SAMPLING_SEED
+    df: DataFrame,
+    train_share: float = 0.8,
+    key: str = APPLICANT,
+    seed: int = SAMPLING_SEED,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``split``: ``train`` for that share of each class, drawn at random, and ``holdout`` for the rest."""
-    order = _ClassOrder(df, lottery_number(key, seed, "split"))
+    """Add ``split``: ``train`` for that share of each class, drawn at random, and ``holdout`` for the rest.
+
+    If the rows are costly to compute, pass a table with the same keys and ``labels``, which is then read instead.
+    """
+    order = _ClassOrder(df if labels is None else labels, lottery_number(key, seed, "split"))
     part = order.part({label: [round(train_share * size)] for label, size in order.sizes.items()})
     return df.withColumn(SPLIT, F.get(F.lit([TRAIN, HOLDOUT]), part))
 
