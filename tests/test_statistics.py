@@ -1,6 +1,7 @@
 """Quantiles, profiles, correlations and densities against NumPy."""
 
 from math import inf, nan
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,16 @@ def test_medians_skip_what_is_not_finite(table):
     assert (spread.count("x"), spread.minimum("x"), spread.maximum("x"), spread.maximum("empty")) == (4, 1, 4, None)
 
 
+def test_values_that_differ_by_rounding_cost_no_further_scan(table, monkeypatch):
+    close = [1.01 + step * 1e-13 for step in range(10)]
+    values = [*[1.001] * 45, *close, *[1.02] * 45]
+    spread = Distribution(table(zip([*values, None, inf, nan]), "x double"), ["x"])
+    monkeypatch.setattr(quantiles, "_histograms", scan := Mock(wraps=quantiles._histograms))
+    assert spread.values_at({"x": range(100)}) == {("x", rank): value for rank, value in enumerate(values)}
+    assert scan.call_count == 1
+    assert spread.medians(rank_error=0.05) == {"x": close[-1]}
+
+
 def test_long_ids_keep_every_digit(table):
     ids = [-(2**63), *range(2**63 - 9, 2**63)]
     found = Distribution(table(zip(ids), "id long"), ["id"], "long").values_at({"id": range(10)})
